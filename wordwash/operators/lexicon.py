@@ -145,6 +145,19 @@ def lexicon_gaps(counts: DataFrame, lexicon: DataFrame) -> DataFrame:
     )
 
 
+def commonest_tags(sentences: DataFrame) -> DataFrame:
+    """``word, seen, tag``: how often each word of ``tokens`` is tagged, and how most often."""
+    commonest = F.min(F.struct(-F.col("count"), "tag"))["tag"]
+    return (
+        sentences.select(F.inline("tokens"))
+        .dropna()
+        .groupBy("word", "tag")
+        .count()
+        .groupBy("word")
+        .agg(F.sum("count").alias("seen"), commonest.alias("tag"))
+    )
+
+
 def shortest(word: Column) -> Column:
     """Aggregate: the shortest non-null word, and of those the first in code point order."""
     return F.min(F.when(word.isNotNull(), F.struct(F.length(word), word.alias("word"))))["word"]

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wordwash.functions.times import utc_day
 from wordwash.operators.cleaning import Cleaner
 from wordwash.operators.execution import materialize
+from wordwash.operators.lexicon import commonest_tags
 from wordwash.operators.records import RECORD_KEY, decode
 from wordwash.sources.stored import DELETED, KeyedTable, TotalsTable
 
@@ -43,15 +44,7 @@ def refresh_lexicon(lexicon: KeyedTable, sentences: DataFrame, min_seen: int = 3
 
     Returns the stored lexicon afterwards, with how often each word was ``seen`` and the ``action``.
     """
-    commonest = F.min(F.struct(-F.col("count"), "tag"))["tag"]
-    evidence = (
-        sentences.select(F.inline("tokens"))
-        .dropna()
-        .groupBy("word", "tag")
-        .count()
-        .groupBy("word")
-        .agg(F.sum("count").alias("seen"), commonest.alias("learned"))
-    )
+    evidence = commonest_tags(sentences).withColumnRenamed("tag", "learned")
     action = (
         F.when((F.col("seen") < min_seen) | F.col("learned").eqNullSafe(F.col("tag")), "keep")
         .when(F.col("listed"), "update")

@@ -1,0 +1,55 @@
+"""The hours that a batch touches, so that a job reads only that much of its history."""
+
+import operator
+from collections.abc import Iterable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from wordwash.functions.times import HOUR, period_number
+
+# With more separate stretches of time than this, a filter takes in the gaps between them too.
+_MAX_STRETCHES = 64
+
+
+class Hours:
+    """A set of UTC hours, numbered from 1970. Its size depends on the calendar, not on rows."""
+
+    def __init__(self, numbers: Iterable[int]):
+        self.numbers = sorted(set(numbers))
+
+    @classmethod
+    def of(cls, rows: DataFrame, time: str) -> "Hours":
+        """The hours in which the rows' times fall."""
+        hours = rows.select(period_number(F.col(time), HOUR)).distinct()
+        return cls(number for (number,) in hours.collect())
+
+    def __bool__(self) -> bool:
+        return bool(self.numbers)
+
+    def reach(self, first: str, last: str | None = None, before: int = 0, after: int = 0) -> Column:
+        """A filter that passes at least the rows within so many hours before or after these.
+
+        A row lasts from its time ``first`` to its time ``last``, or is just the instant ``first``.
+        """
+        stretches: list[list[int]] = []
+        for number in self.numbers:
+            if stretches and number - before <= stretches[-1][1]:
+                stretches[-1][1] = number + after + 1
+            else:
+                stretches.append([number - before, number + after + 1])
+        if len(self.numbers) - self._adjacent() > _MAX_STRETCHES:
+            stretches = [[stretches[0][0], stretches[-1][1]]]
+        overlaps = (
+            (F.col(last or first) >= _start_of(start)) & (F.col(first) < _start_of(end))
+            for start, end in stretches
+        )
+        return reduce(operator.or_, overlaps, F.lit(False))
+
+    def _adjacent(self) -> int:
+        return sum(later == earlier + 1 for earlier, later in zip(self.numbers, self.numbers[1:]))
+
+
+def _start_of(hour: int) -> Column:
+    return F.timestamp_micros(F.lit(hour * HOUR))
