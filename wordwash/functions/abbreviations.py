@@ -1,14 +1,18 @@
 """Rules that expand chat shorthand."""
 
+import operator
+import re
 from collections.abc import Sequence
 from enum import Enum, auto
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wordwash.functions.arrays import is_among, string_array
-from wordwash.functions.text import split_runs, trim_space
+from wordwash.functions.patterns import WORD_CHAR
+from wordwash.functions.text import trim_space
 
 
 class Match(Enum):
@@ -50,38 +54,67 @@ ABBREVIATIONS = (
     Rule("rt", "", Match.ENDING),
 )
 
+# No lower-cased text holds a capital, so one can mark the places at which to cut it.
+_CUT = "X"
 
-def expand_word(word: Column, rules: Sequence[Rule] = ABBREVIATIONS) -> Column:
-    """What the rules make of one lower-case word: none, one or several words.
 
-    A rule for the whole word decides alone. Failing that, the rules for parts of a word apply
-    in their order. All of this is string comparison, which costs far less than a regex per rule.
+def fix_abbreviations(text: Column, rules: Sequence[Rule] = ABBREVIATIONS) -> Column:
+    """Lower-case a text, expand its shorthand and trim it; all else stays as typed.
+
+    A rule for a whole word decides alone. In all other words, the rules for parts of a word apply
+    in their order. One scan cuts out the whole words, however many rules there are.
     """
-    expanded = word
-    for term, replacement, match in rules:
-        if match is Match.ANYWHERE:
-            expanded = F.replace(expanded, F.lit(term), F.lit(replacement))
-        elif match is Match.ENDING:
-            rewritten = replace_ending(expanded, term, replacement)
-            expanded = F.coalesce(rewritten, expanded)
+    shorthand = "|".join(
+        re.escape(term) + ("+" if match is Match.STRETCHED else "")
+        for term, _, match in rules
+        if match in (Match.WORD, Match.STRETCHED)
+    )
+    marked = F.lower(text)
+    if shorthand:
+        whole_word = f"(?<!{WORD_CHAR})(?:{shorthand})(?!{WORD_CHAR})"
+        marked = F.regexp_replace(marked, whole_word, f"{_CUT}$0{_CUT}")
 
-    for term, replacement, match in reversed(rules):
-        if match is Match.STRETCHED:
-            same_stem = F.rtrim(word, F.lit(term[-1])) == term.rstrip(term[-1])
-            expanded = F.when(word.startswith(term) & same_stem, replacement).otherwise(expanded)
+    def rewrite(piece: Column, index: Column) -> Column:
+        return F.when(index % 2 == 1, _whole(piece, rules)).otherwise(_parts(piece, rules))
 
-    whole = {rule.term: rule.replacement for rule in reversed(rules) if rule.match is Match.WORD}
-    replacements = F.map_from_arrays(string_array(whole), string_array(whole.values()))
-    return F.when(is_among(word, whole), replacements[word]).otherwise(expanded)
+    return trim_space(F.array_join(F.transform(F.split(marked, _CUT), rewrite), ""))
 
 
-def replace_ending(word: Column, ending: str, replacement: str) -> Column:
-    """A word with ``ending`` replaced, or null if it ends otherwise."""
-    stem = F.left(word, F.length(word) - len(ending))
-    return F.when(word.endswith(ending), F.concat(stem, F.lit(replacement)))
+def expand_word(word: Column, rules: Sequence[Rule] = ABBREVIATIONS) -> Column:
+    """What the rules make of one lower-case word: none, one or several words."""
+    return F.coalesce(_whole(word, rules), _parts(word, rules))
 
 
-def fix_abbreviations(text: Column, rules: Sequence[Rule] = ABBREVIATIONS) -> Column:
-    """Lower-case a text, expand its shorthand and trim it; all else stays as typed."""
-    runs = F.transform(split_runs(F.lower(text)), lambda run: expand_word(run, rules))
-    return trim_space(F.array_join(runs, ""))
+def may_change(word: Column, rules: Sequence[Rule] = ABBREVIATIONS) -> Column:
+    """A quick test, by bytes alone, that holds for every word which the rules rewrite."""
+    tests = [is_among(word, (rule.term for rule in rules if rule.match is Match.WORD))]
+    for term, _, match in rules:
+        if match is Match.STRETCHED:
+            tests.append(word.startswith(term))
+        elif match is Match.ANYWHERE:
+            tests.append(word.contains(term))
+        elif match is Match.ENDING:
+            tests.append(word.endswith(term))
+    return reduce(operator.or_, tests)
+
+
+def _whole(word: Column, rules: Sequence[Rule]) -> Column:
+    """The replacement for a whole word, or null if no rule has one."""
+    exact = {rule.term: rule.replacement for rule in reversed(rules) if rule.match is Match.WORD}
+    replacements = F.map_from_arrays(string_array(exact), string_array(exact.values()))
+    replaced = F.when(is_among(word, exact), replacements[word])
+    for term, replacement, match in rules:
+        if match is Match.STRETCHED:
+            same_stem = F.rtrim(word, F.lit(term[-1])) == term.rstrip(term[-1])
+            replaced = replaced.when(word.startswith(term) & same_stem, replacement)
+    return replaced
+
+
+def _parts(text: Column, rules: Sequence[Rule]) -> Column:
+    for term, replacement, match in rules:
+        if match is Match.ANYWHERE:
+            text = F.replace(text, F.lit(term), F.lit(replacement))
+        elif match is Match.ENDING:
+            literal = re.sub(r"[\\$]", r"\\\g<0>", replacement)
+            text = F.regexp_replace(text, f"{re.escape(term)}(?!{WORD_CHAR})", literal)
+    return text

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wordwash.functions.abbreviations import ABBREVIATIONS, Rule, expand_word
+from wordwash.functions.abbreviations import ABBREVIATIONS, Rule, expand_word, may_change
 from wordwash.functions.arrays import is_among
 from wordwash.functions.patterns import (
     DIGIT,
@@ -48,15 +48,29 @@ def plain_words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(PLAIN_WORD), 0)
 
 
+def lower_without_links(text: Column) -> Column:
+    """The first two steps of cleaning. No later step looks across a space."""
+    return F.when(text.contains("://"), remove_links(F.lower(text))).otherwise(F.lower(text))
+
+
+def remaining_words(unlinked: Column) -> Column:
+    """The plain words of :func:`lower_without_links` once mentions, marks and digits are gone."""
+    return plain_words(_delete_marks(unlinked))
+
+
 def words_without_features(text: Column) -> Column:
     """Stage one: the plain words left once links, mentions, punctuation and digits are gone."""
-    return plain_words(_delete_features(text))
+    return remaining_words(lower_without_links(text))
 
 
 def expand_words(words: Column, rules: Sequence[Rule] = ABBREVIATIONS) -> Column:
     """Stage two: a list of lower-case words with its shorthand expanded, word by word."""
-    expanded = join_words(F.transform(words, lambda word: expand_word(word, rules)))
-    return F.array_remove(F.split(expanded, " "), "")
+
+    def expand(word: Column) -> Column:
+        replacement = F.array_remove(F.split(expand_word(word, rules), " "), "")
+        return F.when(may_change(word, rules), replacement).otherwise(F.array(word))
+
+    return F.flatten(F.transform(words, expand))
 
 
 def drop_stopwords(words: Column, stopwords: Iterable[str] = ENGLISH_STOPWORDS) -> Column:
@@ -66,7 +80,7 @@ def drop_stopwords(words: Column, stopwords: Iterable[str] = ENGLISH_STOPWORDS)
 
 def remove_features(text: Column) -> Column:
     """Stage one as text. It starts with a space if the first word went and a later one stayed."""
-    remainder = _delete_features(text)
+    remainder = _delete_marks(lower_without_links(text))
     lead = F.when(remainder.rlike(rf"\A{SPACE}*+{PLAIN_WORD}"), "").otherwise(" ")
     return F.rtrim(F.concat(lead, join_words(plain_words(remainder))))
 
@@ -85,5 +99,5 @@ def clean_text(
     return join_words(drop_stopwords(expand_words(words_without_features(text), rules), stopwords))
 
 
-def _delete_features(text: Column) -> Column:
-    return F.regexp_replace(remove_links(F.lower(text)), _MENTION_MARK_OR_DIGIT, "")
+def _delete_marks(unlinked: Column) -> Column:
+    return F.regexp_replace(unlinked, _MENTION_MARK_OR_DIGIT, "")

@@ -6,7 +6,7 @@ Each function gives a list in lower case, in order of appearance and with repeat
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wordwash.functions.cleaning import remove_links
+from wordwash.functions.cleaning import lower_without_links
 from wordwash.functions.patterns import HASHTAG, LINK, MENTION
 
 
@@ -17,12 +17,12 @@ def link_hosts(text: Column) -> Column:
 
 def mentions(text: Column) -> Column:
     """The names after ``@``, outside links."""
-    return _find(text, "@", MENTION, remove_links(F.lower(text)))
+    return _find(text, "@", MENTION, lower_without_links(text))
 
 
 def hashtags(text: Column) -> Column:
     """The tags after ``#``, outside links."""
-    return _find(text, "#", HASHTAG, remove_links(F.lower(text)))
+    return _find(text, "#", HASHTAG, lower_without_links(text))
 
 
 def _find(text: Column, sign: str, pattern: str, searched: Column) -> Column:

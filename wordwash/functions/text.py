@@ -31,9 +31,15 @@ def trim_space(text: Column) -> Column:
     return F.regexp_replace(text, rf"\A{SPACE}+|{SPACE}(?<!{SPACE}{{2}}){SPACE}*+\z", "")
 
 
+def replace_ending(word: Column, ending: str, replacement: str) -> Column:
+    """A word with ``ending`` replaced, or null if it ends otherwise."""
+    stem = F.left(word, F.length(word) - len(ending))
+    return F.when(word.endswith(ending), F.concat(stem, F.lit(replacement)))
+
+
 def strip_non_ascii(text: Column) -> Column:
     """Only the code points 1 to 126 of a text, so NUL and DEL go too."""
-    return F.regexp_replace(text, r"[^\x01-\x7e]", "")
+    return F.regexp_replace(text, r"[^\x01-\x7e]+", "")
 
 
 def is_blank(text: Column) -> Column:

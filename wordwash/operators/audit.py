@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordwash.functions.abbreviations import ABBREVIATIONS, Rule, expand_word
+from wordwash.functions.abbreviations import ABBREVIATIONS, Rule, expand_word, may_change
 from wordwash.functions.arrays import string_array, word_tallies
 from wordwash.functions.cleaning import expand_words, words_without_features
 from wordwash.functions.text import split_words
@@ -52,7 +52,7 @@ def abbreviation_changes(
 ) -> DataFrame:
     """The words of ``text`` that the rules rewrite. Those in the lexicon are likely damage."""
     words = words_without_features(F.col("text"))
-    changed = F.filter(words, lambda word: expand_word(word, rules) != word)
+    changed = F.filter(words, lambda w: may_change(w, rules) & (expand_word(w, rules) != w))
     return (
         evaluate_once(posts, "words", changed)
         .select(F.inline(word_tallies(F.col("words"))))

@@ -1,4 +1,4 @@
-"""Clean the text of a table or a stream. Nothing here shuffles."""
+"""Clean the text of a table or a stream. Only counting shuffles."""
 
 from collections.abc import Iterable, Sequence
 from functools import lru_cache
@@ -10,9 +10,9 @@ from wordwash.functions.abbreviations import ABBREVIATIONS, Rule
 from wordwash.functions.cleaning import (
     drop_stopwords,
     expand_words,
-    remove_links,
+    lower_without_links,
+    remaining_words,
     remove_mentions,
-    words_without_features,
 )
 from wordwash.functions.grammar import replace_words
 from wordwash.functions.patterns import WORD_CHAR
@@ -52,8 +52,23 @@ class Cleaner:
         self, rows: DataFrame, text: str | Column = "text", into: str = "words"
     ) -> DataFrame:
         """Add the list of a text's cleaned words, which is null for null text. All rows stay."""
-        source = rows.withColumn(into, column(text) if isinstance(text, str) else text)
-        return self.without_stopwords(source.withColumn(into, _expanded(into, self.rules)), into)
+        unlinked = lower_without_links(column(text) if isinstance(text, str) else text)
+        return self._finish(rows.withColumn(into, unlinked), into)
+
+    def count_words(self, rows: DataFrame, *keys: str, text: str = "text") -> DataFrame:
+        """``word, count`` of a table's cleaned words, separately for each value of ``keys``.
+
+        The pieces between spaces are counted first, so that each different piece is cleaned once
+        and not at every occurrence. That pays where the keys are few, such as days.
+        """
+        pieces = F.explode(F.split(lower_without_links(column(text)), " ")).alias(_WORDS)
+        counted = rows.select(*keys, pieces).groupBy(*keys, _WORDS).count()
+        return (
+            self._finish(counted, _WORDS)
+            .select(*keys, F.explode(_WORDS).alias("word"), "count")
+            .groupBy(*keys, "word")
+            .agg(F.sum("count").alias("count"))
+        )
 
     def without_stopwords(self, rows: DataFrame, words: str = "words") -> DataFrame:
         """Take the stopwords out of a column that holds lists of words."""
@@ -63,6 +78,10 @@ class Cleaner:
         marked = self._stopwords.attach(rows, words, "_stopped")
         return evaluate_once(marked, words, kept).drop("_stopped")
 
+    def _finish(self, rows: DataFrame, unlinked: str) -> DataFrame:
+        expanded = rows.withColumn(unlinked, _expanded(unlinked, self.rules))
+        return self.without_stopwords(expanded, unlinked)
+
 
 def expand_slang(rows: DataFrame, slang_rules: DataFrame, text: str = "text") -> DataFrame:
     """Apply a table of shorthand (``term``, ``expansion``) and count the hits in ``replaced``.
@@ -72,7 +91,7 @@ def expand_slang(rows: DataFrame, slang_rules: DataFrame, text: str = "text") ->
     """
     terms = slang_rules.where(F.col("term").rlike(rf"\A{WORD_CHAR}+\z"))
     expansions = WordLookup(terms.selectExpr("term AS word", "expansion AS value"))
-    runs = split_runs(remove_mentions(remove_links(F.lower(column(text)))))
+    runs = split_runs(remove_mentions(lower_without_links(column(text))))
     found = expansions.attach(evaluate_once(rows, "_runs", runs), "_runs", "_expansions")
     return found.withColumns(
         {
@@ -92,8 +111,8 @@ def _load_stopwords(table: DataFrame) -> frozenset[str] | WordLookup:
 
 # Building these two expressions takes hundreds of calls into the JVM, so they are kept.
 @lru_cache(maxsize=16)
-def _expanded(text: str, rules: tuple[Rule, ...]) -> Column:
-    return expand_words(words_without_features(column(text)), rules)
+def _expanded(unlinked: str, rules: tuple[Rule, ...]) -> Column:
+    return expand_words(remaining_words(column(unlinked)), rules)
 
 
 @lru_cache(maxsize=16)

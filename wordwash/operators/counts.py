@@ -33,9 +33,9 @@ def with_day(posts: DataFrame) -> DataFrame:
     return posts.where(time.isNotNull()).withColumn("day", utc_day(time))
 
 
-def top_words_per_day(posts: DataFrame, limit: int = 20) -> DataFrame:
-    """Each day's commonest words, with their share of all that day's words."""
-    counts = materialize(count_words(with_day(posts), "day"))
+def top_words_per_day(counts: DataFrame, limit: int = 20) -> DataFrame:
+    """Each day's commonest of ``day, word, count``, with their share of all that day's words."""
+    counts = materialize(counts)
     totals = counts.groupBy("day").agg(F.sum("count").alias("total"))
     return (
         top_per_group(counts, ["day"], [F.desc("count"), "word"], limit)

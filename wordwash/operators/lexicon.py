@@ -6,12 +6,16 @@ A lexicon has one reading per word. :mod:`wordwash.models.tagger` reads words in
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordwash.functions.abbreviations import replace_ending
 from wordwash.functions.grammar import content_text, is_content_tag, replace_words, word_class
-from wordwash.functions.text import join_words, split_at_ascii_space, split_words, strip_non_ascii
+from wordwash.functions.text import (
+    join_words,
+    replace_ending,
+    split_at_ascii_space,
+    split_words,
+    strip_non_ascii,
+)
 from wordwash.functions.times import utc_day
 from wordwash.operators.cleaning import Cleaner
-from wordwash.operators.counts import count_words
 from wordwash.operators.execution import column, evaluate_once
 from wordwash.operators.lookup import WordLookup
 
@@ -68,7 +72,7 @@ class ContentLemmas:
 
     def apply(self, posts: DataFrame) -> DataFrame:
         """Replace ``text`` by ``lemm_text``, and drop the posts in which no word is left."""
-        worded = _with_ascii_words(posts, self._cleaner).drop("text")
+        worded = self._cleaner.with_words(posts, strip_non_ascii(F.col("text"))).drop("text")
         return (
             self._lemmas.attach(worded, "words", "lemm_text")
             .withColumn("lemm_text", join_words(F.col("lemm_text")))
@@ -80,7 +84,7 @@ class ContentLemmas:
 def count_content_lemmas(posts: DataFrame, cleaner: Cleaner, lexicon: DataFrame) -> DataFrame:
     """The word count of :class:`ContentLemmas`. Counting first leaves one lookup per word."""
     return (
-        count_words(_with_ascii_words(posts, cleaner))
+        cleaner.count_words(posts.select(strip_non_ascii(F.col("text")).alias("text")))
         .join(_content_lemmas(lexicon), "word")
         .select(F.explode(split_at_ascii_space(F.col("value"))).alias("word"), "count")
         .groupBy("word")
@@ -171,9 +175,5 @@ def _content_lemmas(lexicon: DataFrame) -> DataFrame:
     return lexicon.where(is_content_tag(F.col("tag"))).select("word", _lemma().alias("value"))
 
 
-def _with_ascii_words(posts: DataFrame, cleaner: Cleaner) -> DataFrame:
-    return cleaner.with_words(posts, strip_non_ascii(F.col("text")))
-
-
 def _with_split(rows: DataFrame, text: str) -> DataFrame:
     return evaluate_once(rows, "_words", split_words(column(text)))

@@ -96,11 +96,10 @@ class WordCountTable:
 
     def _count(self, dated: DataFrame, *keys: str) -> DataFrame:
         return (
-            self._cleaner.with_words(dated)
-            .select("day", F.explode("words").alias("word"))
+            self._cleaner.count_words(dated, "day")
             .groupBy(*keys, "word")
             .agg(
-                F.count("*").alias("count"),
+                F.sum("count").alias("count"),
                 F.min("day").alias("first_day"),
                 F.max("day").alias("last_day"),
             )

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wordwash.operators import sketches
-from wordwash.operators.counts import count_words
-from wordwash.plans.inputs import posts_with_words
+from wordwash.plans.inputs import archive_word_counts, posts_with_words
 from wordwash.session import shared_folder
 from wordwash.sources.stored import Table
 from wordwash.sources.tables import read_table
@@ -22,7 +21,7 @@ def approx_word_frequencies(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The count of every lexicon word, looked up in a stored summary of fixed size."""
-    sketch = sketches.count_min_sketch(count_words(posts_with_words(spark, data_dir)))
+    sketch = sketches.count_min_sketch(archive_word_counts(spark, data_dir))
     words = read_table(spark, data_dir, "lexicon")
     return sketches.estimate_counts(words, _stored(sketch, output_dir))
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordwash.operators.cleaning import Cleaner
+from wordwash.operators.counts import with_day
 from wordwash.sources.tables import read_table, read_texts
 
 
@@ -12,6 +13,17 @@ def load_cleaner(spark: SparkSession, data_dir: str, list_name: str = "english")
     return Cleaner(read_table(spark, data_dir, "stop_words").where(F.col("list_name") == list_name))
 
 
+def archive_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``word, count`` for the cleaned words of all archived posts."""
+    return load_cleaner(spark, data_dir).count_words(read_texts(spark, data_dir, "posts"))
+
+
+def archive_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``day, word, count`` for the cleaned words of the archived posts that have a time."""
+    posts = with_day(read_texts(spark, data_dir, "posts"))
+    return load_cleaner(spark, data_dir).count_words(posts, "day")
+
+
 def posts_with_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """All archived posts, with their cleaned ``words``."""
     return load_cleaner(spark, data_dir).with_words(read_texts(spark, data_dir, "posts"))

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wordwash.operators import lexicon, spelling
-from wordwash.operators.counts import count_words
 from wordwash.operators.maintenance import refresh_lexicon
 from wordwash.operators.records import decode
 from wordwash.plans import sql
-from wordwash.plans.inputs import load_cleaner, posts_with_words
+from wordwash.plans.inputs import archive_word_counts, load_cleaner, posts_with_words
 from wordwash.session import shared_folder
 from wordwash.sources.stored import KeyedTable
 from wordwash.sources.tables import SCHEMAS, read_table, read_texts
@@ -94,7 +93,7 @@ FROM uses GROUP BY CUBE (dated, class) HAVING count(*) > 0
 
 def lexicon_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned words that the lexicon lacks, with a lemma where a suffix rule finds one."""
-    counts = count_words(posts_with_words(spark, data_dir))
+    counts = archive_word_counts(spark, data_dir)
     return lexicon.lexicon_gaps(counts, read_table(spark, data_dir, "lexicon"))
 
 
@@ -119,7 +118,7 @@ SELECT word, count, suggested_lemma FROM gaps LEFT JOIN valid USING (word)
 
 def spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A known word for each unknown one that is one slip away, as material for new rules."""
-    counts = count_words(posts_with_words(spark, data_dir))
+    counts = archive_word_counts(spark, data_dir)
     return spelling.spelling_suggestions(counts, read_table(spark, data_dir, "lexicon"))
 
 

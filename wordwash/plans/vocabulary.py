@@ -7,7 +7,12 @@ from wordwash.functions.times import utc_day
 from wordwash.operators import cooccurrence, counts
 from wordwash.operators.maintenance import WordCountTable
 from wordwash.plans import sql
-from wordwash.plans.inputs import load_cleaner, posts_with_words
+from wordwash.plans.inputs import (
+    archive_daily_counts,
+    archive_word_counts,
+    load_cleaner,
+    posts_with_words,
+)
 from wordwash.session import shared_folder
 from wordwash.sources.tables import read_table, read_texts
 
@@ -25,7 +30,7 @@ FROM (SELECT unnest(regexp_extract_all(text, '[^\t-\r ]+')) AS word FROM posts)
 
 def clean_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each word occurs in the cleaned posts."""
-    return counts.count_words(posts_with_words(spark, data_dir))
+    return archive_word_counts(spark, data_dir)
 
 
 CLEAN_WORD_COUNT_SQL = f"SELECT * FROM {sql.WORD_COUNTS}"
@@ -54,7 +59,7 @@ GROUP BY word
 
 def top_words_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty commonest cleaned words of each UTC day."""
-    return counts.top_words_per_day(posts_with_words(spark, data_dir))
+    return counts.top_words_per_day(archive_daily_counts(spark, data_dir))
 
 
 TOP_WORDS_PER_DAY_SQL = f"""

@@ -67,7 +67,7 @@ class NewWords(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, cleaner: Cleaner, archive: DataFrame):
         super().__init__(spark, folder)
         self._cleaner = cleaner
-        self._known = materialize(count_words(cleaner.with_words(archive)).select("word"))
+        self._known = materialize(cleaner.count_words(archive).select("word"))
         schema = "word string, count bigint, first_seen timestamp, first_author_id string"
         self.table = KeyedTable(spark, f"{folder}/words", schema, ["word"], prune=True)
 
