@@ -1,0 +1,19 @@
+"""Clean and analyse short posts with PySpark, on tables and on streams."""
+
+from wordwash.operators.cleaning import Cleaner
+from wordwash.operators.counts import word_count
+from wordwash.operators.lexicon import lemmatize, pos_filter
+from wordwash.operators.records import decode, encode
+from wordwash.streaming.cleaning import CleaningStream
+from wordwash.streaming.settings import Settings
+
+__all__ = [
+    "Cleaner",
+    "CleaningStream",
+    "Settings",
+    "decode",
+    "encode",
+    "lemmatize",
+    "pos_filter",
+    "word_count",
+]

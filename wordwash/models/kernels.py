@@ -98,16 +98,6 @@ def nearest_words(queries: pa.Table, targets: pa.Table, count: int) -> pa.Table:
     )
 
 
-def best_classes(cues: pa.ListArray, evidence: np.ndarray, prior: np.ndarray) -> pa.ListArray:
-    """For lists of tokens, each an equally long list of buckets, the best-scoring class of each."""
-    tokens = to_matrix(cues.flatten())
-    best = np.empty(len(tokens), dtype=np.int32)
-    for start in range(0, len(tokens), _ROWS_PER_PRODUCT):
-        part = slice(start, start + _ROWS_PER_PRODUCT)
-        best[part] = (evidence[tokens[part].T].sum(axis=0) + prior).argmax(axis=1)
-    return pa.ListArray.from_arrays(cues.offsets, best, mask=cues.is_null())
-
-
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Each row scaled to length 1; a row of zeros stays."""
     lengths = np.linalg.norm(matrix, axis=1, keepdims=True)

@@ -9,17 +9,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordwash.functions.arrays import let, string_array
+from wordwash.functions.arrays import string_array
 from wordwash.functions.grammar import content_text, replace_words
 from wordwash.functions.text import join_words, split_words
-from wordwash.models.kernels import best_classes
-from wordwash.models.sparse import bucket_of
+from wordwash.models.cues import BUCKETS, best_tags, cue_lists
 from wordwash.operators.execution import evaluate_once, join_summary
 from wordwash.operators.lexicon import commonest_tags, shortest
 from wordwash.operators.lookup import WordLookup
 
-# The model is at most CUE_BUCKETS x MAX_TAGS floats, 64 MB. Tag sets have fewer than 50 tags.
-CUE_BUCKETS = 1 << 18
+# The model is at most BUCKETS x MAX_TAGS floats, 64 MB. Tag sets have fewer than 50 tags.
 MAX_TAGS = 64
 _SMOOTHING = 1.0
 _BASELINE_TAG = "NN"
@@ -34,12 +32,16 @@ class Tagger:
     @classmethod
     def train(cls, sentences: DataFrame, path: str) -> "Tagger":
         """Learn from the ``tokens`` (word, tag) of sentences, and save the model in a new folder."""
-        tokens = F.col("tokens")
+
+        @F.arrow_udf("array<array<int>>")
+        def cues(words: pa.Array) -> pa.Array:
+            return cue_lists(words)
+
         (
-            sentences.select(tokens["tag"].alias("tag"), _cues(tokens["word"]).alias("cues"), tokens)
-            .select(F.inline(F.arrays_zip("tag", "cues", "tokens")))
-            .where(F.col("tag").isNotNull() & F.col("tokens.word").isNotNull())
-            .select("tag", F.explode("cues").alias("bucket"))
+            evaluate_once(sentences.select("tokens"), "cues", cues(F.col("tokens.word")))
+            .select(F.inline(F.arrays_zip("tokens", "cues")))
+            .where(F.col("tokens.word").isNotNull() & F.col("tokens.tag").isNotNull())
+            .select("tokens.tag", F.explode("cues").alias("bucket"))
             .groupBy("bucket", "tag")
             .count()
             .write.parquet(path)
@@ -57,15 +59,13 @@ class Tagger:
         tags = [row.tag for row in totals.orderBy(F.desc("total"), "tag").take(MAX_TAGS)]
         if not tags:
             return rows.withColumn(into, F.transform(words, lambda _: F.lit(None).cast("string")))
-        model = rows.sparkSession.sparkContext.broadcast(self._evidence(tags))
+        model = rows.sparkSession.sparkContext.broadcast((pa.array(tags), *self._evidence(tags)))
 
-        @F.arrow_udf("array<int>")
-        def choose_tags(cues: pa.Array) -> pa.Array:
-            return best_classes(cues, *model.value)
+        @F.arrow_udf("array<string>")
+        def choose_tags(texts: pa.Array) -> pa.Array:
+            return best_tags(texts, *model.value)
 
-        cued = evaluate_once(rows, into, _cues(F.col(words)))
-        chosen = evaluate_once(cued, into, choose_tags(into))
-        return chosen.withColumn(into, F.transform(into, lambda tag: string_array(tags)[tag]))
+        return evaluate_once(rows, into, choose_tags(words))
 
     def _evidence(self, tags: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """By how much each cue raises the log-odds of each tag, and the tags' log priors."""
@@ -73,7 +73,7 @@ class Tagger:
         seen = self._counts.select("bucket", number, "count").where(number >= 0).toArrow()
         bucket, tag, count = (values.to_numpy() for values in seen.columns)
         prior = np.bincount(tag, count) / count.sum()
-        evidence = np.zeros((CUE_BUCKETS, len(tags)), dtype=np.float32)
+        evidence = np.zeros((BUCKETS, len(tags)), dtype=np.float32)
         evidence[bucket, tag] = np.log1p(count / (_SMOOTHING * prior[tag]))
         return evidence, np.log(prior).astype(np.float32)
 
@@ -127,47 +127,3 @@ def lemmatize_in_context(posts: DataFrame, tagger: Tagger, inflections: DataFram
         .withColumn("lemm_text", join_words(lemmas))
         .drop("words", "readings")
     )
-
-
-def _cues(words: Column) -> Column:
-    """For each of a list of words, the buckets of its cues."""
-
-    def without_marks(word: Column) -> Column:
-        return F.regexp_replace(word, r"[^\p{L}\p{N}]", "")
-
-    def describe(bare: Column) -> Column:
-        form = F.lower(bare)
-        casing = 2 * (bare == form).cast("int") + (bare == F.upper(bare)).cast("int")
-        return F.struct(form.alias("form"), casing.alias("casing"))
-
-    def cues_of_all(described: Column) -> Column:
-        def cues_of_one(token: Column, index: Column) -> Column:
-            second_last, last, following = (
-                F.get(described, index + offset)["form"] for offset in (-2, -1, 1)
-            )
-            form, casing = token["form"], token["casing"]
-            cues = [
-                [form],
-                [form, casing],
-                [_ending(form, 2)],
-                [_ending(form, 3)],
-                [_ending(form, 1), casing],
-                [casing, index == 0],
-                [last],
-                [last, _ending(form, 2)],
-                [_ending(last, 2)],
-                [second_last],
-                [following],
-                [_ending(following, 2)],
-            ]
-            return F.array(
-                *(bucket_of(CUE_BUCKETS, F.lit(kind), *cue) for kind, cue in enumerate(cues))
-            )
-
-        return F.transform(described, cues_of_one)
-
-    return let(F.transform(F.transform(words, without_marks), describe), cues_of_all)
-
-
-def _ending(word: Column, letters: int) -> Column:
-    return F.substring(word, -letters, letters)

@@ -1,11 +1,13 @@
 """Small means to get the physical plan that large inputs need."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordwash.session import shared_folder
+from wordwash.session import checkpoint_root, shared_folder
+from wordwash.sources.files import OwnFolders
 
 
 def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -23,10 +25,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     They are then computed once however often they are used, outlive any executor, and have a true
     size from which Spark decides whether to broadcast them.
     """
-    spark = rows.sparkSession
-    path = shared_folder(spark, "stage")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _through_files(rows.sparkSession, rows, shared_folder(rows.sparkSession, "stage"))
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a :func:`materialize` whose tables are removed at the end of the ``with`` block."""
+    folders = OwnFolders(spark)
+    prefix = f"{checkpoint_root(spark)}/temporary-"
+    try:
+        yield lambda rows: _through_files(spark, rows, folders.new(prefix))
+    finally:
+        folders.discard_all()
 
 
 def join_summary(
@@ -43,3 +53,8 @@ def join_summary(
 def column(name: str) -> Column:
     """The top-level column of exactly this name, even if it holds dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")
+
+
+def _through_files(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

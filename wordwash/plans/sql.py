@@ -17,7 +17,9 @@ def utc(time: str) -> str:
 
 def lower(text: str) -> str:
     """Unicode lower case. DuckDB's own lacks the final sigma and the dotted capital I."""
-    sigma = rf"regexp_replace({text}, '([\p{{Lu}}\p{{Ll}}])Σ(\PL|$)', '\1ς\2', 'g')"
+    skipped = r"\p{Cf}\p{Mn}\p{Me}\p{Lm}\p{Sk}.:\x27’"
+    final = rf"([\p{{Lu}}\p{{Ll}}][{skipped}]*)Σ([{skipped}]*([^\p{{Lu}}\p{{Ll}}{skipped}]|$))"
+    sigma = rf"regexp_replace({text}, '{final}', '\1ς\2', 'g')"
     return f"lower(replace({sigma}, chr(304), 'i' || chr(775)))"
 
 

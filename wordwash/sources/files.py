@@ -65,6 +65,11 @@ class OwnFolders:
             system, path = _locate(self._spark, location)
             system.delete(path, True)
 
+    def discard_all(self) -> None:
+        """Remove every folder that :meth:`new` of this object named."""
+        for location in list(self._made):
+            self.discard(location)
+
 
 def _locate(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)

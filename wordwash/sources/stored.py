@@ -67,6 +67,10 @@ class Table:
         self._parts = self._list_parts()
         return self._scan(self._live_parts())
 
+    def is_new(self) -> bool:
+        """Whether no write has finished yet."""
+        return not self._parts
+
     def has(self, label: str) -> bool:
         """Whether a write with this label has finished."""
         return any(part.label == label for part in self._parts)

@@ -9,11 +9,11 @@ from wordwash.operators.features import with_mentioned
 from wordwash.operators.ordering import LEAST, with_preceding
 from wordwash.operators.records import RECORD_KEY, decode
 from wordwash.sources.stored import DELETED, KeyedTable
-from wordwash.streaming.hours import Hours
-from wordwash.streaming.job import MergingJob, first_sightings
+from wordwash.streaming.history import Hours
+from wordwash.streaming.job import RecordJob
 
 
-class AuthorSessions(MergingJob):
+class AuthorSessions(RecordJob):
     """Each author's bursts of posts, which a pause of over ``gap_minutes`` ends.
 
     Records less than the gap apart always share a session. They are therefore summed per slot of
@@ -34,7 +34,7 @@ class AuthorSessions(MergingJob):
         posts = self._cleaner.with_words(decode(records).where(F.col("author_id").isNotNull()))
         length = F.array_size("words").alias("words")
         sized = posts.select(*RECORD_KEY, "record_time", "author_id", length)
-        return first_sightings(sized.where(F.col("words") > 0))
+        return sized.where(F.col("words") > 0)
 
     def merge(self, batch: DataFrame, label: str) -> None:
         touched = Hours.of(batch, "record_time")
@@ -48,7 +48,8 @@ class AuthorSessions(MergingJob):
             F.sum("words").alias("words"),
         )
         margin = -(-self._gap // HOUR)
-        stored = self.table.read(touched.reach("first_at", "last_at", margin, margin))
+        nearby = self.table.read(touched.reach("first_at", "last_at", margin, margin))
+        stored = nearby.join(batch.select("author_id").distinct(), "author_id", "semi")
         self.table.write(self._join_up(slots.unionByName(stored, allowMissingColumns=True)), label)
 
     def _join_up(self, pieces: DataFrame) -> DataFrame:
@@ -76,7 +77,7 @@ class AuthorSessions(MergingJob):
         )
 
 
-class ReplyTimes(MergingJob):
+class ReplyTimes(RecordJob):
     """Each mention with the time of the first mention back within ``within_minutes``.
 
     Mentions aren't paired with all their answers. The instants at which two accounts mention each
@@ -92,7 +93,7 @@ class ReplyTimes(MergingJob):
             "topic_partition bigint, record_offset bigint, target string, source string, "
             "asked_at timestamp, answered_at timestamp"
         )
-        keys = ["asked_at", *RECORD_KEY, "target"]
+        keys = ["asked_at", *RECORD_KEY, "target", "source"]
         self.table = KeyedTable(spark, f"{folder}/mentions", schema, keys, prune=True)
 
     def transform(self, records: DataFrame) -> DataFrame:
@@ -115,15 +116,11 @@ class ReplyTimes(MergingJob):
 
         reply = F.when(F.col("upward"), F.col("next_downward")).otherwise(F.col("next_upward"))
         in_time = F.unix_micros(reply) - F.unix_micros("asked_at") <= self._within
+        answer = F.least("answered_at", F.when(in_time, reply))
         changes = (
             mentions.join(self._next_mentions(mentions), [*self._PAIR, "asked_at"])
-            .groupBy(*self.table.keys, "source")
-            .agg(
-                F.min(F.least("answered_at", F.when(in_time, reply))).alias("answered_at"),
-                F.min("answered_at").alias("stored_answer"),
-                F.max("stored").alias("stored"),
-            )
-            .where(~F.col("stored") | ~F.col("answered_at").eqNullSafe(F.col("stored_answer")))
+            .where(~F.col("stored") | ~answer.eqNullSafe(F.col("answered_at")))
+            .withColumn("answered_at", answer)
         )
         self.table.write(changes, label)
 

@@ -3,12 +3,11 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wordwash.session import checkpoint_root
-from wordwash.sources.files import OwnFolders
+from wordwash.operators.execution import temporary_tables
 from wordwash.sources.stored import Table
+from wordwash.streaming.history import SeenRecords
 from wordwash.streaming.writer import Writer
 
 
@@ -47,39 +46,28 @@ class StreamJob(ABC):
             batch.write.format("noop").mode("append").save()
 
 
-class MergingJob(StreamJob):
-    """A job that combines each batch with what it has stored before."""
+class RecordJob(StreamJob):
+    """A job that merges each record into its tables once, however often it is delivered.
 
-    def store(self, batch: DataFrame, label: str) -> None:
-        """Set the batch aside while it is merged.
-
-        It can then be read several times without running the stream again, and in the job's own
-        session: that of a stateful stream lacks adaptive execution, which splits hot join keys.
-        """
-        folders = OwnFolders(self.spark)
-        path = folders.new(f"{checkpoint_root(self.spark)}/batch-")
-        try:
-            batch.write.parquet(path)
-            self.merge(self.spark.read.schema(batch.schema).parquet(path), label)
-        finally:
-            folders.discard(path)
+    That holds even if the checkpoint is lost and the topic is read again. :meth:`transform` must
+    keep no state, and must leave ``topic_partition`` and ``record_offset`` in the rows.
+    """
 
-    @abstractmethod
-    def merge(self, batch: DataFrame, label: str) -> None:
-        """Revise the stored tables. A repeated call with the same label must change nothing."""
+    output_mode = "append"
 
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._seen = SeenRecords(spark, f"{folder}/seen")
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, in the batch that first brings it. Needs update mode.
+    def store(self, batch: DataFrame, label: str) -> None:
+        """Records are marked as seen last, so a batch repeated after a crash has the same rows."""
+        if self._seen.has(label):
+            return
+        with temporary_tables(self.spark) as set_aside:
+            arrived = set_aside(batch.distinct())
+            self.merge(self._seen.unseen(arrived), label)
+            self._seen.add(arrived, label)
 
-    Unlike ``dropDuplicates`` this aggregates before the shuffle, so a flood of copies doesn't land
-    on one task. ``current_timestamp`` is the time of the batch, also when that is repeated; a row
-    is new if all its sightings have the same one. A watermark on a column bounds the state.
-    """
-    return (
-        stream.withColumn("_seen", F.current_timestamp())
-        .groupBy(stream.columns)
-        .agg((F.min("_seen") == F.max("_seen")).alias("_new"))
-        .where("_new")
-        .drop("_new")
-    )
+    @abstractmethod
+    def merge(self, batch: DataFrame, label: str) -> None:
+        """Revise the tables by new records. A repeated call with its label must change nothing."""

@@ -12,7 +12,7 @@ from wordwash.operators.lexicon import ContentLemmas
 from wordwash.operators.records import RECORD_KEY, decode, validate
 from wordwash.operators.search import SearchMatcher, search_terms
 from wordwash.sources.stored import KeyedTable, Table
-from wordwash.streaming.job import StreamJob, first_sightings
+from wordwash.streaming.job import RecordJob, StreamJob
 
 _RECORD = "topic_partition bigint, record_offset bigint"
 
@@ -93,19 +93,36 @@ class LemmaPosts(StreamJob):
 
 
 class FirstDeliveries(StreamJob):
-    """Appends a cleaned post when its payload is first seen on a UTC day, and drops resends."""
+    """Appends a cleaned post when its payload is first seen on a UTC day, and drops resends.
 
-    def __init__(self, spark: SparkSession, folder: str, cleaner: Cleaner):
+    Payloads are remembered for ever, unless a ``lateness`` such as "3 days" lets old days go;
+    records that come later than that are then dropped.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, cleaner: Cleaner, lateness: str | None = None
+    ):
         super().__init__(spark, folder)
         self._cleaner = cleaner
+        self._lateness = lateness
         self.table = Table(spark, f"{folder}/posts", "day date, author_id string, text string")
 
     def transform(self, records: DataFrame) -> DataFrame:
+        """Unlike ``dropDuplicates``, an aggregation shrinks a flood of copies before the shuffle.
+
+        ``current_timestamp`` is the time of the batch, also when that is repeated. A payload is
+        new if all its sightings have the same one.
+        """
+        if self._lateness:
+            records = records.withWatermark("record_time", self._lateness)
         digested = records.withColumn("digest", F.unhex(F.sha2("value", 256)))
-        posts = self._cleaner.clean(decode(digested))
-        daily = posts.select(F.window("record_time", "1 day"), "digest", "author_id", "text")
-        return first_sightings(daily).select(
-            utc_day(F.col("window.start")).alias("day"), "author_id", "text"
+        return (
+            self._cleaner.clean(decode(digested))
+            .withColumn("sighted", F.current_timestamp())
+            .groupBy(F.window("record_time", "1 day"), "digest", "author_id", "text")
+            .agg((F.min("sighted") == F.max("sighted")).alias("new"))
+            .where("new")
+            .select(utc_day(F.col("window.start")).alias("day"), "author_id", "text")
         )
 
 
@@ -127,7 +144,7 @@ class AuthorLatest(StreamJob):
         )
 
 
-class SearchAlerts(StreamJob):
+class SearchAlerts(RecordJob):
     """Appends one alert for each saved search and each record that holds all its words."""
 
     def __init__(self, spark: SparkSession, folder: str, cleaner: Cleaner, searches: DataFrame):
@@ -140,7 +157,10 @@ class SearchAlerts(StreamJob):
     def transform(self, records: DataFrame) -> DataFrame:
         matches = self._matcher.matches(self._cleaner.with_words(decode(records)))
         alerts = matches.withColumn("text", join_words(F.col("words")))
-        return first_sightings(alerts.select(self.table.schema.names))
+        return alerts.select(self.table.schema.names)
+
+    def merge(self, batch: DataFrame, label: str) -> None:
+        self.table.write(batch, label)
 
 
 class SentimentScoring(StreamJob):

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordwash.functions.features import hashtags
-from wordwash.functions.text import join_words, split_at_ascii_space
+from wordwash.functions.text import join_words
 from wordwash.functions.times import HOUR, period_number, utc_hour
 from wordwash.operators.cleaning import Cleaner
 from wordwash.operators.counts import count_words
@@ -15,11 +15,11 @@ from wordwash.operators.execution import evaluate_once
 from wordwash.operators.ordering import top_per_group
 from wordwash.operators.records import RECORD_KEY, decode
 from wordwash.sources.stored import DELETED, KeyedTable, Table, TotalsTable
-from wordwash.streaming.hours import Hours
-from wordwash.streaming.job import MergingJob, first_sightings
+from wordwash.streaming.history import Hours
+from wordwash.streaming.job import RecordJob
 
 
-class TopHashtags(MergingJob):
+class TopHashtags(RecordJob):
     """The ``limit`` leading hashtags of every window of ``hours`` hours, moving on hourly.
 
     The table is keyed by window and rank, so a new leader overwrites the one that fell out.
@@ -36,7 +36,7 @@ class TopHashtags(MergingJob):
 
     def transform(self, records: DataFrame) -> DataFrame:
         tagged = evaluate_once(decode(records), "words", hashtags(F.col("text")))
-        return _new_records(tagged.where(F.array_size("words") > 0))
+        return _with_held_words(tagged.where(F.array_size("words") > 0))
 
     def merge(self, batch: DataFrame, label: str) -> None:
         touched = Hours.of(batch, "record_time")
@@ -56,7 +56,7 @@ class TopHashtags(MergingJob):
         self.table.write(top_per_group(totals, ["window_start"], order, self._limit), label)
 
 
-class WordBursts(MergingJob):
+class WordBursts(RecordJob):
     """Flags a word in an hour if its rate is over ``factor`` times that of the 24 hours before.
 
     The first 24 hours of the stream have no past to compare with, and are never flagged.
@@ -83,24 +83,24 @@ class WordBursts(MergingJob):
         self.table = KeyedTable(spark, f"{folder}/flags", schema, keys, prune=True)
 
     def transform(self, records: DataFrame) -> DataFrame:
-        return _new_records(self._cleaner.with_words(decode(records)))
+        return _with_held_words(self._cleaner.with_words(decode(records)))
 
     def merge(self, batch: DataFrame, label: str) -> None:
         touched = Hours.of(batch, "record_time")
         if not touched:
             return
-        added = _records_per_hour(batch)
-        self._hourly.write(added, label)
+        self._hourly.write(_records_per_hour(batch), label)
 
         least = batch.agg(F.unix_micros(F.min("record_time")).alias("micros"))
         earliest, stored = least.first().micros, self._origin.read().first()
         if stored is not None and stored.micros <= earliest:
-            self._revise(touched, stored.micros, added.select("word").distinct(), label)
+            words = batch.select(F.explode(_held_words()).alias("word")).distinct()
+            self._revise(touched, stored.micros, words, label)
             return
         # The stream began earlier than was known, so its former first day counts for every word.
         former = [stored.micros // HOUR] if stored is not None else []
         self._revise(Hours([*touched.numbers, *former]), earliest, None, label)
-        self._origin.replace(self.spark.range(1).select(F.lit(earliest).cast("long").alias("micros")))
+        self._origin.replace(least)
 
     def _revise(self, touched: Hours, origin: int, words: DataFrame | None, label: str) -> None:
         span = self._PAST_HOURS
@@ -133,15 +133,17 @@ def _hourly_table(spark: SparkSession, folder: str) -> TotalsTable:
     return TotalsTable(spark, f"{folder}/hourly", schema, {"records": F.sum}, prune=True)
 
 
-def _new_records(posts: DataFrame) -> DataFrame:
-    """Each record once, with its distinct words as one string, which is compact in the state."""
+def _with_held_words(posts: DataFrame) -> DataFrame:
+    """Each record with its distinct words as one string, which is compact in a shuffle."""
     held = join_words(F.array_distinct("words")).alias("held")
-    return first_sightings(posts.select(*RECORD_KEY, "record_time", held))
+    return posts.select(*RECORD_KEY, "record_time", held)
 
 
 def _records_per_hour(batch: DataFrame) -> DataFrame:
-    hourly = batch.select(
-        utc_hour(F.col("record_time")).alias("hour_start"),
-        split_at_ascii_space(F.col("held")).alias("words"),
-    )
+    hour = utc_hour(F.col("record_time")).alias("hour_start")
+    hourly = batch.select(hour, _held_words().alias("words"))
     return count_words(hourly, "hour_start").withColumnRenamed("count", "records")
+
+
+def _held_words() -> Column:
+    return F.array_remove(F.split("held", " "), "")
