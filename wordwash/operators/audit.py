@@ -5,10 +5,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordwash.functions.abbreviations import ABBREVIATIONS, Rule, expand_word, may_change
+from wordwash.functions.abbreviations import (
+    ABBREVIATIONS,
+    Rule,
+    expand_word,
+    fix_abbreviations,
+    may_change,
+)
 from wordwash.functions.arrays import string_array, word_tallies
-from wordwash.functions.cleaning import expand_words, words_without_features
-from wordwash.functions.text import split_words
+from wordwash.functions.cleaning import (
+    expand_words,
+    plain_words,
+    remove_digits,
+    remove_links,
+    remove_mentions,
+    remove_punctuation,
+    words_without_features,
+)
+from wordwash.functions.text import join_words, split_words
 from wordwash.operators.cleaning import Cleaner
 from wordwash.operators.execution import evaluate_once
 
@@ -47,6 +61,24 @@ def cleaning_funnel(posts: DataFrame, cleaner: Cleaner) -> DataFrame:
     )
 
 
+def cleaning_steps(posts: DataFrame, cleaner: Cleaner) -> DataFrame:
+    """Add a column for ``text`` as it stands after each single step, ending with ``cleaned``."""
+    steps = {
+        "lowered": F.lower,
+        "no_links": remove_links,
+        "no_mentions": remove_mentions,
+        "no_punctuation": remove_punctuation,
+        "no_digits": remove_digits,
+        "plain_words": lambda text: join_words(plain_words(text)),
+        "expanded": lambda text: fix_abbreviations(text, cleaner.rules),
+    }
+    text = F.col("text")
+    for name, step in steps.items():
+        posts, text = posts.withColumn(name, step(text)), F.col(name)
+    kept = cleaner.without_stopwords(posts.withColumn("cleaned", split_words(text)), "cleaned")
+    return kept.withColumn("cleaned", join_words(F.col("cleaned")))
+
+
 def abbreviation_changes(
     posts: DataFrame, lexicon: DataFrame, rules: Sequence[Rule] = ABBREVIATIONS
 ) -> DataFrame:

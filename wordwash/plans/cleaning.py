@@ -95,6 +95,25 @@ FROM (VALUES ('raw', 1), ('features', 2), ('abbreviations', 3), ('stopwords', 4)
 """
 
 
+def cleaning_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each post after every single step of cleaning, to see why a word vanished or changed."""
+    posts = read_texts(spark, data_dir, "posts").select("post_id", "text")
+    return audit.cleaning_steps(posts, load_cleaner(spark, data_dir))
+
+
+CLEANING_STEPS_SQL = rf"""
+SELECT post_id, text, {sql.lower("text")} AS lowered,
+       {sql.delete("lowered", sql.LINK)} AS no_links,
+       {sql.delete("no_links", f"@{sql.WORD}+")} AS no_mentions,
+       {sql.delete("no_mentions", "[[:punct:]]")} AS no_punctuation,
+       regexp_replace(no_punctuation, '\p{{Nd}}', '', 'g') AS no_digits,
+       {sql.plain(sql.split("no_digits"))} AS plain_words,
+       {sql.expanded("plain_words")} AS expanded,
+       CASE WHEN text IS NOT NULL THEN cleaned END AS cleaned
+FROM {sql.with_words("posts")}
+"""
+
+
 def abbreviation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the abbreviation rules rewrite, to expose ordinary words that they damage."""
     posts = read_texts(spark, data_dir, "posts")
