@@ -7,13 +7,27 @@ from pyspark.sql import SparkSession
 from tests.odd_tables import odd_tables
 from tests.support import Tables
 
+# The tests run thousands of tiny queries, whose time would otherwise go to compiling code and to
+# the shell commands behind each local checkpoint file.
+MANY_SMALL_QUERIES = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a zone that is no whole number of hours from UTC, which no result may show."""
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=MANY_SMALL_QUERIES)
         .config("spark.driver.memory", "4g")
+        .config("spark.sql.crossJoin.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))

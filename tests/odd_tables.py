@@ -38,7 +38,14 @@ BAD_PAYLOADS = [
     b'{ "text" : "\\u0063offee\\nbreak" , "author_id" : "b\\u006fb" }',
     b'{"author_id":"ann","text":null,"_unparsed":"a field with an unlucky name"}',
     b'{"author_id":"ann","text":"still fine","_unparsed":"a field with an unlucky name"}',
+    b'{"data":{"author_id":"bob","text":"Wrapped up"},"body":"second choice"}',
+    b'{"author_id":7,"body":"other field"}',
+    b'["cy","listed post"]',
+    b'{"author_id":"ann","text":"half a letter caf\xc3',
+    b'{"author_id": "ann", "text": "half an escape \\u00',
 ]
+RECORD_KEYS = [b"ann", b"ann", b"bob", "émile".encode(), b"\xff", b"", None]
+PHRASES = [None, "", "the and", "Coffee", "coffee", '"happy" train #tea', "city city", "zebra"]
 LEXICON = [
     ("coffee", "NN", "coffee"),
     ("Coffee", "NNP", "Coffee"),
@@ -101,16 +108,13 @@ def odd_tables() -> dict[str, list[tuple]]:
             ("ann", "a name"),
             (", ", "not a word"),
         ],
-        "saved_searches": list(
-            enumerate(
-                [None, "", "the and", "Coffee", "coffee", '"happy" train #tea', "city city", "zebra"]
-            )
-        ),
+        "saved_searches": list(enumerate(PHRASES)),
     }
 
 
 def _text(chance: random.Random) -> str:
-    pieces = (chance.choice(chance.choice([COMMON, ODD_PIECES])) for _ in range(chance.randint(1, 9)))
+    length = chance.randint(1, 9)
+    pieces = (chance.choice(chance.choice([COMMON, ODD_PIECES])) for _ in range(length))
     return "".join(piece + chance.choice(SEPARATORS) for piece in pieces)
 
 
@@ -136,7 +140,8 @@ def _records(chance: random.Random) -> list[tuple]:
         delay = chance.choice([0] * 12 + [10, 30, 60, 24 * 60, 30 * 60])
         nudge = timedelta(microseconds=chance.choice([0, 0, 0, 1, -1]))
         time = minute(number // 24 * 120 + chance.choice([0, 30, 60]) - delay) + nudge
-        records.append((offsets[partition], partition, "posts", None, payload, time, 0))
+        key = RECORD_KEYS[number % len(RECORD_KEYS)] if partition != 5 else None
+        records.append((offsets[partition], partition, "posts", key, payload, time, 0))
     return records + chance.sample(records, 30) + [records[100]] * 40
 
 

@@ -14,6 +14,7 @@ from tests.support import assert_same, frame, minute, record, rows
 from wordwash import CleaningStream, Settings, cli
 from wordwash.plans import delivery, sql
 from wordwash.plans.catalog import JOBS
+from wordwash.plans.live import open_job
 from wordwash.sources.topics import RECORD_SCHEMA, FolderTopic, KafkaTopic, from_kafka, open_topic
 from wordwash.streaming.settings import ENVIRONMENT
 from wordwash.streaming.sinks import configured_sinks, topic_sink
@@ -71,6 +72,7 @@ def test_server_addresses_select_the_connectors(spark):
         "subscribe": "raw",
         "startingOffsets": "latest",
         "failOnDataLoss": "false",
+        "minPartitions": str(spark.sparkContext.defaultParallelism),
         "maxOffsetsPerTrigger": "9",
     }
 
@@ -107,6 +109,15 @@ def test_a_running_stream_picks_up_records_and_stops(spark, settings, publish):
     assert rows(stream.sinks[0].target.read()) == [('{"text":"live post"}',)]
 
 
+def test_each_batch_reports_how_many_records_became_posts(spark, settings, publish):
+    publish(record(0, "ann", "kept"), record(1, "ann", "the"), record(2, "ann", None))
+    stream = CleaningStream(spark, replace(settings, starting_position="earliest"))
+    query = stream.start(availableNow=True)
+    query.awaitTermination()
+    observed = json.loads(query.lastProgress.json)["observedMetrics"]
+    assert observed == {"received": {"records": 3, "texts": 2}, "cleaned": {"posts": 1}}
+
+
 def test_stopping_logs_errors(spark, settings, monkeypatch, caplog):
     stream = CleaningStream(spark, settings)
     stream.stop()
@@ -170,6 +181,15 @@ def test_the_command_line_streams(spark, settings, publish, monkeypatch):
     assert delivered_texts(spark, settings) == ["hello day"]
 
 
+def test_the_command_line_watches_a_topic_and_resumes(spark, odd, publish, tmp_path):
+    folder = f"{tmp_path}/job"
+    command = ["watch", "word_counts", str(tmp_path), "raw", odd.path, folder, "--until-drained"]
+    for offset in range(2):
+        publish(record(offset, "ann", "The tea, the tea!"))
+        cli.main(command)
+    assert rows(open_job(spark, "word_counts", odd.path, folder).read()) == [("tea", 4)]
+
+
 def test_the_command_line_lists_and_runs_jobs(spark, odd, tmp_path, capsys):
     cli.main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)

@@ -14,6 +14,7 @@ from wordwash.graphs.components import connected_components
 from wordwash.plans import authors, networks, sql
 
 LINKS = "source string, target string, weight bigint"
+CLIQUES = "names array<string>, weight bigint"
 
 
 def solve(links: dict[tuple[str, str], int]) -> dict[str, float]:
@@ -61,11 +62,13 @@ def test_keyword_rank(spark, odd):
         assert (neighbours, strength) == (len(weights), sum(weights))
 
 
-def test_author_influence(spark, small):
-    links = {row[:2]: row[2] for row in rows(small.sql(authors.MENTION_EDGES_SQL))}
+@pytest.mark.parametrize("size", ["small", "odd"])
+def test_author_influence(spark, request, size):
+    tables = request.getfixturevalue(size)
+    links = {row[:2]: row[2] for row in rows(tables.sql(authors.MENTION_EDGES_SQL))}
     scores = solve(links)
     shares = {name: score / sum(scores.values()) for name, score in scores.items()}
-    found = rows(networks.author_influence(spark, small.path))
+    found = rows(networks.author_influence(spark, tables.path))
     assert {account: score for account, _, score in found} == pytest.approx(shares, rel=2e-6)
     incoming = Counter(target for _, target in links)
     assert all(mentioned_by == incoming[account] for account, mentioned_by, _ in found)
@@ -84,19 +87,28 @@ def test_planted_communities_are_found(spark):
     groups = [[f"{letter}{n}" for n in range(6)] for letter in "abcd"]
     links = {pair: 3 for group in groups for pair in combinations(group, 2)}
     links |= {("a0", "b0"): 1, ("b1", "c1"): 1, ("x", "y"): 1}
-    found = find_communities(link_table(spark, links)).select("name", "community")
+    found = find_communities(frame(spark, list(links.items()), CLIQUES)).select("name", "community")
     expected = [(name, group[0]) for group in [*groups, ["x", "y"]] for name in group]
     assert_same(found, expected)
 
 
-def test_hashtag_communities(spark, medium):
+def test_cliques_with_hundreds_of_millions_of_links(spark):
+    cliques = [([f"{letter}{n:05}" for n in range(20_000)], 2) for letter in "ab"]
+    found = find_communities(frame(spark, cliques, CLIQUES))
+    groups = found.groupBy("community", "strength").count()
+    assert_same(groups, [("a00000", 2 * 19_999, 20_000), ("b00000", 2 * 19_999, 20_000)])
+
+
+@pytest.mark.parametrize(("size", "least_modularity"), [("medium", 0.5), ("odd", -0.01)])
+def test_hashtag_communities(spark, request, size, least_modularity):
+    tables = request.getfixturevalue(size)
     links, strengths = Counter(), Counter()
-    for (tags,) in rows(medium.sql(f"SELECT {sql.signed('#', 'text')} FROM posts")):
+    for (tags,) in rows(tables.sql(f"SELECT {sql.signed('#', 'text')} FROM posts")):
         for pair in combinations(sorted(set(tags or ())), 2):
             links[pair] += 1
             strengths.update(pair)
-    found = rows(networks.hashtag_communities(spark, medium.path))
+    found = rows(networks.hashtag_communities(spark, tables.path))
     assert {tag: strength for tag, strength, _ in found} == strengths
     community = {tag: name for tag, _, name in found}
     assert all(name <= tag and community[name] == name for tag, name in community.items())
-    assert modularity(links, community) >= 0.5
+    assert modularity(links, community) >= least_modularity

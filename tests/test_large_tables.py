@@ -24,7 +24,8 @@ def test_lookup_keeps_order_repeats_and_empty_lists(spark, limit):
     texts = frame(spark, [(words,) for words in lists], "words array<string>")
     found = WordLookup(entries, limit).attach(texts, "words", "values")
     assert ("ArrowEvalPython" in physical_plan(found)) == (limit > 0)
-    assert_same(found.select("values"), [((2, None, 1, 2, None, None),), ((1,),), ((1,),), ((),), (None,)])
+    expected = [(2, None, 1, 2, None, None), (1,), (1,), (), None]
+    assert_same(found.select("values"), [(values,) for values in expected])
 
 
 def test_a_large_lookup_refuses_a_stream(spark):
@@ -35,7 +36,8 @@ def test_a_large_lookup_refuses_a_stream(spark):
 
 
 @pytest.mark.parametrize(
-    "name", ["clean_posts", "clean_word_count", "clean_with_slang_rules", "pos_filter", "lemma_posts"]
+    "name",
+    ["clean_posts", "clean_word_count", "clean_with_slang_rules", "pos_filter", "lemma_posts"],
 )
 def test_word_lists_that_must_be_joined(spark, odd, monkeypatch, name):
     joining = partial(WordLookup, max_broadcast_bytes=0)

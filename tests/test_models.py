@@ -14,7 +14,7 @@ from wordwash.functions.grammar import CONTENT_TAGS
 from wordwash.models import vectors
 from wordwash.models.sentiment import LABELS, SentimentModel
 from wordwash.models.subjects import SubjectModel
-from wordwash.models.tagger import Tagger
+from wordwash.models.tagger import Tagger, tag_tokens
 from wordwash.plans import learning, sql
 from wordwash.plans.inputs import posts_with_words
 from wordwash.sources.tables import SCHEMAS
@@ -39,7 +39,8 @@ def test_every_held_out_word_gets_a_known_tag(spark, odd):
     found = learning.train_pos_tagger(spark, odd.path)
     held_out = """
         SELECT sentence_id, position, token.word, token.tag
-        FROM (SELECT sentence_id, unnest(tokens) AS token, generate_subscripts(tokens, 1) AS position
+        FROM (SELECT sentence_id, unnest(tokens) AS token,
+                     generate_subscripts(tokens, 1) AS position
               FROM tagged_sentences WHERE sentence_id % 5 = 0)
         WHERE token.word IS NOT NULL"""
     assert_same(found.drop("predicted_tag"), odd.sql(held_out))
@@ -66,6 +67,13 @@ def test_a_saved_tagger_reads_context_within_one_text_only(spark, tmp_path):
     assert tags(None, []) == [None, ()]
 
 
+def test_a_large_tag_set_loses_no_tag(spark, tmp_path):
+    examples = [[(f"{n:03}", f"T{n}")] for n in range(150)]
+    sentences = frame(spark, list(enumerate(examples)), SCHEMAS["tagged_sentences"])
+    found = rows(tag_tokens(Tagger.train(sentences, f"{tmp_path}/tagger"), sentences))
+    assert len(found) == 150 and all(tag == predicted for *_, tag, predicted in found)
+
+
 def test_lemmas_follow_the_tags(spark, odd):
     lemmas = {("leaves", "n"): "leaf", ("leaves", "v"): "leave", ("trains", "n"): "train"}
     lemmas["walked", "v"] = "walk"
@@ -190,21 +198,25 @@ def test_author_clusters(spark, request, name, least_gain):
 def test_words_used_alike_become_neighbours(spark):
     chance = random.Random(3)
     kinds = {kind: [f"{kind}{n}" for n in range(6)] for kind in "abcdef"}
-    lists = [[chance.choice(kinds[kind]) for kind in chance.choice(["abc", "def"])] for _ in range(3000)]
+    patterns = (chance.choice(["abc", "def"]) for _ in range(3000))
+    lists = [[chance.choice(kinds[kind]) for kind in pattern] for pattern in patterns]
     posts = frame(spark, [(words,) for words in [*lists, None, [], ["alone"]]], WORD_LISTS)
     found = rows(vectors.nearest_neighbours(vectors.word_vectors(posts)))
     assert len(found) == 36 * 5
     assert all(word[0] == neighbour[0] and word != neighbour for word, _, neighbour, _ in found)
 
 
-def test_neighbours_are_exact_when_crowded_cells_are_split(spark):
+@pytest.mark.parametrize("established", [400, 150])
+def test_every_word_gets_exactly_its_nearest_established_words(spark, established):
     points = np.random.default_rng(4).normal(size=(400, 8)) + 2
     points /= np.linalg.norm(points, axis=1, keepdims=True)
-    values = [(str(number), point.tolist()) for number, point in enumerate(points)]
-    table = frame(spark, values, "word string, vector array<float>")
-    found = vectors.nearest_neighbours(table, limit=3, cell_size=25)
-    order = np.argsort(-points @ points.T, axis=1)
-    expected = [(str(n), rank, str(order[n, rank])) for n in range(400) for rank in (1, 2, 3)]
+    values = [(str(n), 10**6 if n < established else 5, points[n].tolist()) for n in range(400)]
+    table = frame(spark, values, "word string, count bigint, vector array<float>")
+    found = vectors.nearest_neighbours(table, limit=3)
+    cosines = points @ points[:established].T
+    np.fill_diagonal(cosines, -1)
+    order = np.argsort(-cosines, axis=1)
+    expected = [(str(n), rank + 1, str(order[n, rank])) for n in range(400) for rank in range(3)]
     assert_same(found.drop("similarity"), expected)
 
 

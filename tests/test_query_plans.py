@@ -1,12 +1,16 @@
 """What the physical plans must look like for the jobs to scale."""
 
+import os
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, physical_plan, rows
 from wordwash import Cleaner, decode, lemmatize, pos_filter, word_count
 from wordwash.operators.ordering import top_per_group
-from wordwash.session import session_settings
+from wordwash.session import fitted_partitions, session_settings
 from wordwash.sources.tables import read_table, spread
 
 
@@ -27,6 +31,12 @@ def test_cleaning_runs_once_in_the_jvm_without_a_shuffle(posts):
     assert "Python" not in plan and "Exchange" not in plan
 
 
+def test_single_words_are_cleaned_in_one_compiled_loop(posts):
+    steps = physical_plan(Cleaner().each_word(posts).select("word")).strip().splitlines()
+    assert all("*(1)" in step for step in steps[:-1])
+    assert "ReadSchema: struct<text:string>" in steps[-1]
+
+
 def test_filters_and_columns_reach_the_scan(posts):
     plan = physical_plan(Cleaner().clean(posts).where("post_id > 7").select("text"))
     assert "GreaterThan(post_id,7)" in plan
@@ -64,3 +74,20 @@ def test_only_a_table_with_too_few_splits_is_spread(spark, posts, tmp_path):
     path = str(tmp_path / "posts")
     posts.repartition(spark.sparkContext.defaultParallelism).write.parquet(path)
     assert "Exchange" not in physical_plan(spread(spark.read.parquet(path), path))
+
+
+@pytest.mark.parametrize("in_one_group", [True, False])
+def test_a_large_file_is_spread_only_if_it_is_one_row_group(spark, tmp_path, in_one_group):
+    cores, path = spark.sparkContext.defaultParallelism, str(tmp_path / "table.parquet")
+    table = pa.table({"value": [os.urandom(1 << 20) for _ in range(4 * cores)]})
+    pq.write_table(table, path, row_group_size=len(table) if in_one_group else 4)
+    is_spread = "Exchange" in physical_plan(spread(spark.read.parquet(path), path))
+    assert is_spread == (in_one_group and cores > 1)
+
+
+def test_fixed_partitions_are_fitted_to_the_need(spark):
+    cores = spark.sparkContext.defaultParallelism
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
+        for needed, expected in [(0, cores), (3000, 3000), (9000, 5000)]:
+            with fitted_partitions(spark, needed):
+                assert spark.conf.get("spark.sql.shuffle.partitions") == str(expected)

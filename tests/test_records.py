@@ -9,6 +9,7 @@ from tests.support import assert_same, frame, rows
 from wordwash import Cleaner, decode, encode
 from wordwash.operators import topic_health
 from wordwash.operators.records import validate
+from wordwash.operators.recovery import recover
 from wordwash.plans import records
 from wordwash.sources.tables import read_table
 
@@ -43,6 +44,22 @@ def test_validation_names_the_fault_and_keeps_the_bytes(payloads):
     assert found == [(value, outcome[2]) for value, outcome in PAYLOADS.items()]
 
 
+def test_recovery_finds_only_texts_that_decoding_misses(spark):
+    outcomes = {
+        b'{"author_id":"a","text":"sound","body":"ignored"}': None,
+        b'{"data":{"author_id":"a","text":"inner"}}': ("wrapped", "a", "inner"),
+        b'{"Text":"first","body":"second"}': ("capitalised", None, "first"),
+        b'["a","listed"]': ("array", "a", "listed"),
+        b'{"author_id":"a","text":"two whole caf\xc3': ("cut_off", "a", "two whole "),
+        b'{"author_id":"a","text":"brok': None,
+        b'{"author_id":"a b"}': None,
+        None: None,
+    }
+    schema = "topic_partition bigint, record_offset bigint, value binary"
+    found = recover(frame(spark, [(0, 0, value) for value in outcomes], schema))
+    assert_same(found.select("repair", "author_id", "text"), list(filter(None, outcomes.values())))
+
+
 def test_decoding_with_another_schema(spark):
     values = frame(spark, [(b'{"likes":3,"tags":["a"]}',), (b'{"likes":',)], "value binary")
     decoded = decode(values, StructType.fromDDL("likes int, tags array<string>"))

@@ -61,10 +61,9 @@ def test_compaction_keeps_the_content_and_bounds_the_folders(spark, tmp_path):
 
 def test_only_folders_made_by_the_same_object_are_removed(spark, tmp_path):
     (tmp_path / "theirs").mkdir()
-    folders = OwnFolders(spark)
-    Path(folders.new(f"{tmp_path}/mine-")).mkdir()
-    folders.discard(str(tmp_path / "theirs"))
-    folders.discard_all()
+    with OwnFolders(spark) as folders:
+        Path(folders.new(f"{tmp_path}/mine-")).mkdir()
+        folders.discard(str(tmp_path / "theirs"))
     assert [path.name for path in tmp_path.iterdir()] == ["theirs"]
 
 

@@ -10,29 +10,27 @@ from tests.odd_tables import odd_tables
 from tests.support import assert_same, frame, minute, record, rows
 from wordwash import Cleaner
 from wordwash.plans import learning, sql, streams
-from wordwash.sources.tables import read_table
+from wordwash.plans.live import open_job
+from wordwash.sources.tables import table_path
 from wordwash.sources.topics import RECORD_SCHEMA, FolderTopic
 from wordwash.streaming import activity, posts, replay, trends, words
 from wordwash.streaming.history import MAX_RANGES, SeenRecords, cover
 
-# Each job with its statement, and the input table that it takes besides a cleaner.
-CLEANING_JOBS = [
-    (posts.PostsByRecordId, streams.STREAM_UPSERT_BY_RECORD_ID_SQL, None),
-    (posts.Validation, streams.STREAM_VALIDATE_RECORDS_SQL, None),
-    (posts.LemmaPosts, streams.STREAM_LEMMA_POSTS_SQL, "lexicon"),
-    (posts.FirstDeliveries, streams.STREAM_DROP_RESENT_SQL, None),
-    (posts.AuthorLatest, streams.STREAM_AUTHOR_LATEST_SQL, None),
-    (posts.SearchAlerts, streams.STREAM_SEARCH_ALERTS_SQL, "saved_searches"),
-    (words.WordCounts, streams.STREAM_WORD_COUNT_SQL, None),
-    (words.HourlyWordCounts, streams.STREAM_HOURLY_WORD_COUNTS_SQL, None),
-    (words.NewWords, streams.STREAM_NEW_WORDS_SQL, "posts"),
-    (trends.WordBursts, streams.STREAM_WORD_BURSTS_SQL, None),
-    (activity.AuthorSessions, streams.STREAM_AUTHOR_SESSIONS_SQL, None),
-]
-RAW_JOBS = [
-    (trends.TopHashtags, streams.STREAM_SLIDING_TOP_HASHTAGS_SQL),
-    (activity.ReplyTimes, streams.STREAM_REPLY_TIMES_SQL),
-]
+RESULTS = {
+    "posts_by_record_id": streams.STREAM_UPSERT_BY_RECORD_ID_SQL,
+    "validation": streams.STREAM_VALIDATE_RECORDS_SQL,
+    "lemma_posts": streams.STREAM_LEMMA_POSTS_SQL,
+    "first_deliveries": streams.STREAM_DROP_RESENT_SQL,
+    "author_latest": streams.STREAM_AUTHOR_LATEST_SQL,
+    "search_alerts": streams.STREAM_SEARCH_ALERTS_SQL,
+    "word_counts": streams.STREAM_WORD_COUNT_SQL,
+    "hourly_word_counts": streams.STREAM_HOURLY_WORD_COUNTS_SQL,
+    "new_words": streams.STREAM_NEW_WORDS_SQL,
+    "top_hashtags": streams.STREAM_SLIDING_TOP_HASHTAGS_SQL,
+    "word_bursts": streams.STREAM_WORD_BURSTS_SQL,
+    "author_sessions": streams.STREAM_AUTHOR_SESSIONS_SQL,
+    "reply_times": streams.STREAM_REPLY_TIMES_SQL,
+}
 
 
 def deliver(job, *records):
@@ -62,18 +60,25 @@ def run_with_outages(new_job, folder: Path):
     return deliver(new_job(), *records[2 * third :])
 
 
-@pytest.mark.parametrize(
-    ("kind", "statement", "table"), CLEANING_JOBS, ids=[job[0].__name__ for job in CLEANING_JOBS]
-)
-def test_jobs_on_cleaned_text_survive_outages(spark, odd, tmp_path, kind, statement, table):
-    inputs = [read_table(spark, odd.path, table)] if table else []
-    found = run_with_outages(lambda: kind(spark, tmp_path, Cleaner(), *inputs), tmp_path)
-    assert_same(found, odd.sql(statement))
+@pytest.mark.parametrize("name", RESULTS)
+def test_jobs_survive_outages(spark, odd, tmp_path, name):
+    found = run_with_outages(lambda: open_job(spark, name, odd.path, tmp_path), tmp_path)
+    assert_same(found, odd.sql(RESULTS[name]))
 
 
-@pytest.mark.parametrize(("kind", "statement"), RAW_JOBS, ids=[job[0].__name__ for job in RAW_JOBS])
-def test_jobs_on_raw_text_survive_outages(spark, odd, tmp_path, kind, statement):
-    assert_same(run_with_outages(lambda: kind(spark, tmp_path), tmp_path), odd.sql(statement))
+def test_a_single_file_is_replayed_in_batches_from_a_copy_that_is_then_removed(spark, odd):
+    dump = table_path(odd.path, "topic_records")
+    with replay.in_batches(spark, dump, min_batches=3) as topic:
+        copied = spark.read.parquet(topic.path)
+        assert len(copied.inputFiles()) > 2 * topic.batch_limit
+        assert_same(copied, odd.sql("FROM topic_records"))
+    assert Path(dump).exists() and not Path(topic.path).exists()
+
+
+def test_a_dump_is_halved_even_if_all_its_times_are_equal(spark):
+    records = frame(spark, [record(n, "ann", "text") for n in (-1, 0, 0)], RECORD_SCHEMA)
+    halves = [rows(half.select("record_offset")) for half in replay.split_in_half(records)]
+    assert halves == [[(-1,)], [(0,), (0,)]]
 
 
 def test_a_crash_in_mid_merge_and_a_lost_checkpoint_double_nothing(spark, tmp_path, monkeypatch):
@@ -92,7 +97,8 @@ def test_a_crash_in_mid_merge_and_a_lost_checkpoint_double_nothing(spark, tmp_pa
 def test_a_late_record_joins_two_sessions(spark, tmp_path):
     job = activity.AuthorSessions(spark, tmp_path, Cleaner())
     assert deliver(job, record(0, "ann", "one"), record(1, "ann", "two words", 60)).count() == 2
-    assert rows(deliver(job, record(2, "ann", "middle", 30))) == [("ann", minute(0), minute(60), 3, 4)]
+    joined = deliver(job, record(2, "ann", "middle", 30))
+    assert rows(joined) == [("ann", minute(0), minute(60), 3, 4)]
 
 
 def test_late_records_withdraw_a_burst(spark, tmp_path):
@@ -121,7 +127,8 @@ def test_closed_hours_lack_only_late_records(spark, small):
 
 def test_a_lateness_limit_lets_old_payloads_be_forgotten(spark, tmp_path):
     job = posts.FirstDeliveries(spark, tmp_path, Cleaner(), lateness="1 hour")
-    deliver(job, record(0, "ann", "early"), record(1, "ann", "early"), record(2, "ann", "new", 3000))
+    early = [record(offset, "ann", "early") for offset in (0, 1)]
+    deliver(job, *early, record(2, "ann", "new", 3000))
     found = deliver(job, record(3, "ann", "too late"), record(4, "ann", "new", 3001))
     assert_same(found.select("text"), [("early",), ("new",)])
 
@@ -144,9 +151,9 @@ def test_heavy_words_among_more_words_than_the_sketch_holds(spark, tmp_path):
 
 def test_heavy_words_of_odd_records(spark, odd):
     counts = Counter(dict(rows(odd.sql(streams.STREAM_WORD_COUNT_SQL))))
-    found = {word: estimate for word, estimate, _ in rows(streams.stream_heavy_words(spark, odd.path))}
+    found = dict(rows(streams.stream_heavy_words(spark, odd.path).drop("total_words")))
     assert {word for word in counts if counts[word] >= 0.002 * counts.total()} <= set(found)
-    assert all(estimate == counts[word] >= 0.0015 * counts.total() for word, estimate in found.items())
+    assert all(found[word] == counts[word] >= 0.0015 * counts.total() for word in found)
 
 
 def test_the_stream_scores_texts_as_the_archive_does(spark, odd):

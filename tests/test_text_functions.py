@@ -85,7 +85,11 @@ def test_white_space_is_what_python_calls_so(spark):
 
 
 def test_rules_of_ones_own(spark):
-    rules = (Rule("gr8", "great"), Rule("yay", "yes", Match.STRETCHED), Rule("z", "$\\", Match.ENDING))
+    rules = (
+        Rule("gr8", "great"),
+        Rule("yay", "yes", Match.STRETCHED),
+        Rule("z", "$\\", Match.ENDING),
+    )
     found = apply(spark, lambda value: fix_abbreviations(value, rules), ["Gr8 yayyy catz, support"])
     assert found == ["great yes cat$\\, support"]
 
@@ -99,7 +103,11 @@ def test_rules_can_be_left_out(spark):
 
 
 def test_very_long_texts_are_cleaned_whole(spark):
-    texts = ["http://a.b" + "/x" * 200_000 + " end", " " * 300_000 + "end", "word " * 200_000 + "end"]
+    texts = [
+        "http://a.b" + "/x" * 200_000 + " end",
+        " " * 300_000 + "end",
+        "word " * 200_000 + "end",
+    ]
     cleaned = apply(spark, cleaning.clean_text, texts)
     assert [len(found) for found in cleaned] == [3, 3, 1_000_003]
     assert apply(spark, fix_abbreviations, ["a" + " " * 300_000 + "u "])[0].endswith(" you")
@@ -128,7 +136,8 @@ def test_days_and_hours_are_those_of_utc(spark):
 
 
 GENERATED_TEXT = st.lists(
-    st.sampled_from(COMMON + ODD_PIECES + SEPARATORS * 3) | st.text("arkntow@#:/._ 1É\n", max_size=4)
+    st.sampled_from(COMMON + ODD_PIECES + SEPARATORS * 3)
+    | st.text("arkntow@#:/._ 1É\n", max_size=4)
 ).map("".join)
 
 

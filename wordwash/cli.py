@@ -1,27 +1,50 @@
-"""The command line: run the cleaning stream, or any ready-made job."""
+"""The command line: run the cleaning stream, another streaming job, or any ready-made job."""
 
 import argparse
 import inspect
 import logging
 import signal
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 from wordwash.plans.catalog import JOBS
+from wordwash.plans.live import LIVE_JOBS, open_job
+from wordwash.sources.topics import open_topic
 from wordwash.streaming.cleaning import CleaningStream
 from wordwash.streaming.settings import Settings
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Master, memory and all other Spark settings are left to ``spark-submit``."""
+    options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("wordwash").setLevel(logging.INFO)
+    options.command(options)
+
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wordwash", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
     stream = commands.add_parser("stream", help="clean a topic, with settings from the environment")
-    stream.add_argument("--until-drained", action="store_true", help="end when nothing is left")
     stream.set_defaults(command=_stream)
 
+    watch = commands.add_parser("watch", help="keep a streaming job's tables current from a topic")
+    watch.add_argument("job", choices=LIVE_JOBS, metavar="job", help=", ".join(LIVE_JOBS))
+    watch.add_argument("address", help="the Kafka servers, or the folder that holds the topic")
+    watch.add_argument("topic")
+    watch.add_argument("data_dir", help="the folder of input tables")
+    watch.add_argument("job_dir", help="the job's tables and checkpoint; the same at every start")
+    watch.add_argument("--batch-limit", type=int, help="most records (Kafka) or files per batch")
+    watch.set_defaults(command=_watch)
+
+    for streaming in (stream, watch):
+        pace = streaming.add_mutually_exclusive_group()
+        pace.add_argument("--until-drained", action="store_true", help="end when nothing is left")
+        pace.add_argument("--every", help="the time between batches, such as '1 minute'")
+
     run = commands.add_parser("run", help="run a job and write its result as Parquet")
     run.add_argument("job", choices=JOBS, metavar="job", help="a name that 'list' shows")
     run.add_argument("data_dir", help="the folder of input tables")
@@ -29,11 +52,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     run.set_defaults(command=_run)
 
     commands.add_parser("list", help="show the jobs").set_defaults(command=_list)
-
-    options = parser.parse_args(arguments)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("wordwash").setLevel(logging.INFO)
-    options.command(options)
+    return parser
 
 
 def _stream(options: argparse.Namespace) -> None:
@@ -42,16 +61,16 @@ def _stream(options: argparse.Namespace) -> None:
     except ValueError as error:
         raise SystemExit(f"wordwash: {error}") from error
     spark = SparkSession.builder.appName(settings.app_name).getOrCreate()
-    trigger = {"availableNow": True} if options.until_drained else {}
+    with _until_told_to_stop():
+        CleaningStream(spark, settings).run(**_trigger(options))
 
-    # A request to terminate stops the writer in good order, as Ctrl-C does.
-    former_handler = signal.signal(signal.SIGTERM, signal.default_int_handler)
-    try:
-        CleaningStream(spark, settings).run(**trigger)
-    except KeyboardInterrupt:
-        logging.getLogger(__name__).info("stopped on request")
-    finally:
-        signal.signal(signal.SIGTERM, former_handler)
+
+def _watch(options: argparse.Namespace) -> None:
+    spark = SparkSession.builder.appName(options.job).getOrCreate()
+    topic = open_topic(spark, options.address, options.topic, options.batch_limit)
+    job = open_job(spark, options.job, options.data_dir, options.job_dir)
+    with _until_told_to_stop():
+        job.run(topic.stream(), **_trigger(options))
 
 
 def _run(options: argparse.Namespace) -> None:
@@ -62,3 +81,21 @@ def _run(options: argparse.Namespace) -> None:
 def _list(_: argparse.Namespace) -> None:
     for name, job in JOBS.items():
         print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
+
+
+def _trigger(options: argparse.Namespace) -> dict[str, object]:
+    if options.until_drained:
+        return {"availableNow": True}
+    return {"processingTime": options.every} if options.every else {}
+
+
+@contextmanager
+def _until_told_to_stop() -> Iterator[None]:
+    """Let a request to terminate stop the writer in good order, as Ctrl-C does."""
+    former_handler = signal.signal(signal.SIGTERM, signal.default_int_handler)
+    try:
+        yield
+    except KeyboardInterrupt:
+        logging.getLogger(__name__).info("stopped on request")
+    finally:
+        signal.signal(signal.SIGTERM, former_handler)

@@ -53,9 +53,14 @@ def lower_without_links(text: Column) -> Column:
     return F.when(text.contains("://"), remove_links(F.lower(text))).otherwise(F.lower(text))
 
 
+def delete_marks(unlinked: Column) -> Column:
+    """The next three steps in one scan: delete mentions, punctuation and digits."""
+    return F.regexp_replace(unlinked, _MENTION_MARK_OR_DIGIT, "")
+
+
 def remaining_words(unlinked: Column) -> Column:
-    """The plain words of :func:`lower_without_links` once mentions, marks and digits are gone."""
-    return plain_words(_delete_marks(unlinked))
+    """The plain words of :func:`lower_without_links` after :func:`delete_marks`."""
+    return plain_words(delete_marks(unlinked))
 
 
 def words_without_features(text: Column) -> Column:
@@ -63,14 +68,15 @@ def words_without_features(text: Column) -> Column:
     return remaining_words(lower_without_links(text))
 
 
-def expand_words(words: Column, rules: Sequence[Rule] = ABBREVIATIONS) -> Column:
-    """Stage two: a list of lower-case words with its shorthand expanded, word by word."""
+def expansion(word: Column, rules: Sequence[Rule] = ABBREVIATIONS) -> Column:
+    """The list of words that the rules make of one lower-case word."""
+    replacement = F.array_remove(F.split(expand_word(word, rules), " "), "")
+    return F.when(may_change(word, rules), replacement).otherwise(F.array(word))
 
-    def expand(word: Column) -> Column:
-        replacement = F.array_remove(F.split(expand_word(word, rules), " "), "")
-        return F.when(may_change(word, rules), replacement).otherwise(F.array(word))
 
-    return F.flatten(F.transform(words, expand))
+def expand_words(words: Column, rules: Sequence[Rule] = ABBREVIATIONS) -> Column:
+    """Stage two: a list of lower-case words with its shorthand expanded, word by word."""
+    return F.flatten(F.transform(words, lambda word: expansion(word, rules)))
 
 
 def drop_stopwords(words: Column, stopwords: Iterable[str] = ENGLISH_STOPWORDS) -> Column:
@@ -80,7 +86,7 @@ def drop_stopwords(words: Column, stopwords: Iterable[str] = ENGLISH_STOPWORDS)
 
 def remove_features(text: Column) -> Column:
     """Stage one as text. It starts with a space if the first word went and a later one stayed."""
-    remainder = _delete_marks(lower_without_links(text))
+    remainder = delete_marks(lower_without_links(text))
     lead = F.when(remainder.rlike(rf"\A{SPACE}*+{PLAIN_WORD}"), "").otherwise(" ")
     return F.rtrim(F.concat(lead, join_words(plain_words(remainder))))
 
@@ -97,7 +103,3 @@ def clean_text(
 ) -> Column:
     """All three stages; the empty string if no word survives."""
     return join_words(drop_stopwords(expand_words(words_without_features(text), rules), stopwords))
-
-
-def _delete_marks(unlinked: Column) -> Column:
-    return F.regexp_replace(unlinked, _MENTION_MARK_OR_DIGIT, "")

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-POST_SCHEMA = StructType([StructField("author_id", StringType()), StructField("text", StringType())])
+POST_SCHEMA = StructType().add("author_id", StringType()).add("text", StringType())
 
 _UNPARSED = "_unparsed"
 _READ_OPTIONS = {

@@ -21,6 +21,11 @@ def split_runs(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(f"{WORD_CHAR}+|{NOT_WORD_CHAR}+"), 0)
 
 
+def is_run(text: Column) -> Column:
+    """Whether a text is one run of word characters."""
+    return text.rlike(rf"\A{WORD_CHAR}+\z")
+
+
 def join_words(words: Column) -> Column:
     """Words joined by single spaces."""
     return F.array_join(words, " ")

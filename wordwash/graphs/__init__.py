@@ -1 +1 @@
-"""Algorithms on networks given as ``source, target, weight``, with at most one row per link."""
+"""Algorithms on weighted networks, each a loop of joins and aggregations."""

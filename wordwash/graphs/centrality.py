@@ -6,8 +6,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordwash.graphs.links import LINKS_PER_SHARD, Network
-from wordwash.operators.execution import materialize
+from wordwash.graphs.links import LINKS_PER_SHARD, Network, cached_network
+from wordwash.operators.execution import SetAside, materialize, temporary_tables
 
 # So many steps run as one Spark query; then their results are stored, tested and extrapolated.
 _STEPS_PER_CYCLE = 6
@@ -31,27 +31,34 @@ def pagerank(
     Steps end when none changes any score by more than ``tolerance * (1 - damping)``, which proves
     every score to be within the relative ``tolerance`` of the solution.
     """
+    with (
+        temporary_tables(links.sparkSession) as set_aside,
+        cached_network(links, set_aside, links_per_shard) as network,
+    ):
+        scores = _settle(network, damping, tolerance, set_aside)
+        return materialize(network.nodes.join(scores, "node").drop("node", "shards"))
+
+
+def _settle(network: Network, damping: float, tolerance: float, set_aside: SetAside) -> DataFrame:
+    """``node, score`` after as many cycles of steps as the tolerance calls for."""
     floor = 1 - damping
     history = [f"score_{step}" for step in range(_STEPS_PER_CYCLE + 1)]
     latest, previous = F.col(history[-1]), F.col(history[-2])
     moving = F.count_if(F.abs(latest - previous) > tolerance * floor + _ROUNDING_NOISE * latest)
 
-    with Network(links, links_per_shard) as network:
-        scores, start = network.nodes, F.lit(1.0)
-        for cycle in itertools.count():
-            scores = scores.select("node", "shards", start.alias(history[0]))
-            for step in range(1, len(history)):
-                scores = _step(network, scores, history[:step], history[step], damping)
-            scores = materialize(scores)
-            unsettled, products = scores.agg(moving, _change_products(history)).first()
-            if not unsettled:
-                break
-            start = latest
-            if cycle < _EXTRAPOLATED_CYCLES:
-                start = F.greatest(_extrapolated(history[1:], np.array(products)), F.lit(floor))
-
-    final = scores.select("node", latest.alias("score"))
-    return network.nodes.join(final, "node").drop("node", "shards")
+    scores, start = network.nodes, F.lit(1.0)
+    for cycle in itertools.count():
+        scores = scores.select("node", "shards", start.alias(history[0]))
+        for step in range(1, len(history)):
+            scores = _step(network, scores, history[:step], history[step], damping)
+        scores = set_aside(scores)
+        unsettled, products = scores.agg(moving, _change_products(history)).first()
+        if not unsettled:
+            break
+        start = latest
+        if cycle < _EXTRAPOLATED_CYCLES:
+            start = F.greatest(_extrapolated(history[1:], np.array(products)), F.lit(floor))
+    return scores.select("node", latest.alias("score"))
 
 
 def _step(

@@ -1,87 +1,120 @@
-"""Communities of high modularity, by a parallel form of the Louvain method."""
+"""Communities of high modularity, by a parallel form of the Louvain method.
+
+The network is given as cliques, sets of nodes that are all linked to each other. Their links are
+never listed, because a clique of thousands would have millions. Strength and modularity follow
+exactly from how many of a clique's members each community holds.
+"""
 
 import itertools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordwash.graphs.components import contract, follow, name_groups
-from wordwash.graphs.links import both_ways
-from wordwash.operators.execution import join_summary, materialize
+from wordwash.graphs.components import follow, name_groups
+from wordwash.operators.execution import SetAside, temporary_tables
 
 
-def find_communities(links: DataFrame, min_gain: float = 0.01) -> DataFrame:
-    """``name, strength, community, size`` for every node of undirected, weighted links.
+def find_communities(cliques: DataFrame, min_gain: float = 0.01) -> DataFrame:
+    """``name, strength, community, size`` for every node of the cliques ``names, weight``.
 
     Nodes move to the neighbouring community that gains most; then communities become the nodes of
     a smaller network, and move in turn. Either ends when modularity rises by less than
     ``min_gain``. A community is called by its least name.
     """
-    links = materialize(both_ways(links))
-    total = links.agg(F.sum("weight")).first()[0] or 1
-    merges = []
-    while True:
-        groups, gain = _move_nodes(links, total, min_gain)
-        merges.append(groups)
-        if gain < min_gain:
-            return name_groups(follow(merges), "community")
-        between = contract(links, groups).groupBy("source", "target")
-        links = materialize(between.agg(F.sum("weight").alias("weight")))
-
-
-def _move_nodes(links: DataFrame, total: int, min_gain: float) -> tuple[DataFrame, float]:
+    numbered = cliques.withColumn("clique", F.monotonically_increasing_id())
+    with temporary_tables(cliques.sparkSession) as set_aside:
+        members = set_aside(
+            numbered.select(
+                "clique",
+                "weight",
+                F.explode("names").alias("name"),
+                F.lit(1).alias("seats"),
+                (F.col("weight") * (F.array_size("names") - 1)).alias("strength"),
+            )
+        )
+        total = members.agg(F.sum("strength")).first()[0] or 1
+        merges = []
+        while True:
+            groups, gain = _move_nodes(members, total, min_gain, set_aside)
+            merges.append(groups)
+            if gain < min_gain:
+                return name_groups(follow(merges), "community")
+            members = set_aside(_merge_nodes(members, groups))
+
+
+def _merge_nodes(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Make each group one node, which holds the ``seats`` of all its nodes in a clique."""
+    return (
+        members.join(groups.select("name", "group"), "name")
+        .groupBy("clique", "weight", F.col("group").alias("name"))
+        .agg(F.sum("seats").alias("seats"), F.sum("strength").alias("strength"))
+    )
+
+
+def _move_nodes(
+    members: DataFrame, total: int, min_gain: float, set_aside: SetAside
+) -> tuple[DataFrame, float]:
     """The best ``name, strength, group`` found on one network, and its gain over single nodes."""
-    nodes = links.groupBy(F.col("source").alias("name")).agg(F.sum("weight").alias("strength"))
-    state = materialize(nodes.withColumn("group", F.col("name")))
-    links = materialize(links.join(state.selectExpr("name AS source", "strength"), "source"))
+    nodes = members.groupBy("name").agg(F.sum("strength").alias("strength"))
+    state = set_aside(nodes.withColumn("group", F.col("name")))
+    placed = state.withColumn("mass", F.col("strength"))
     tried = []
     for step in itertools.count():
-        choices = materialize(_choose(links, state, total, step))
+        choices = set_aside(_choose(_offers(members, placed), total, step))
         modularity = (choices.agg(F.sum("fit")).first()[0] or 0) / total
         tried.append((modularity, state))
         if step and modularity - tried[-2][0] < min_gain:
             break
-        state = choices.select("name", "strength", "group")
+        state = choices.drop("fit")
+        masses = state.groupBy("group").agg(F.sum("strength").alias("mass"))
+        placed = state.join(set_aside(masses), "group")
     modularity, state = max(tried, key=lambda outcome: outcome[0])
     return state, modularity - tried[0][0]
 
 
-def _choose(links: DataFrame, state: DataFrame, total: int, step: int) -> DataFrame:
+def _offers(members: DataFrame, placed: DataFrame) -> DataFrame:
+    """How much link weight can ``pull`` each node to each group, and how much it has ``inside``.
+
+    Each clique draws a member two ways: to its own group, and to the largest other one there.
+    """
+    in_clique = Window.partitionBy("clique")
+    held = F.sum("seats").over(Window.partitionBy("clique", "group")).alias("held")
+    own, leader = F.col("own"), F.col("leader")
+    runner_up = F.max(F.when(own != leader, own)).over(in_clique)
+    at_home, link = F.col("at_home"), F.col("weight") * F.col("seats")
+    others = F.when(at_home, F.col("held") - F.col("seats")).otherwise(F.col("held"))
+    return (
+        members.drop("strength")
+        .join(placed, "name")
+        .repartition("clique")
+        .withColumn("own", F.struct(held, "mass", "group"))
+        .withColumn("leader", F.max(own).over(in_clique))
+        .withColumn("rival", F.when(own == leader, runner_up).otherwise(leader))
+        .select("name", "strength", "weight", "seats", F.posexplode(F.array("own", "rival")))
+        .select("name", "strength", "weight", "seats", "col.*", F.expr("pos = 0 AS at_home"))
+        .where(F.col("group").isNotNull())
+        .groupBy("name", "strength", "group", "mass", "at_home")
+        .agg(F.sum(link * others).alias("pull"), F.sum(link * (F.col("held") - 1)).alias("inside"))
+    )
+
+
+def _choose(offers: DataFrame, total: int, step: int) -> DataFrame:
     """Each node's next ``group``, and as ``fit`` its present contribution to modularity.
 
     All nodes move at once, so neighbours might swap places for ever. Moves to a heavier group
     can't form a cycle and are always allowed; others only for a changing half of the nodes.
     """
-    masses = state.groupBy("group").agg(F.sum("strength").alias("mass"))
-    placed = join_summary(state, masses, "group")
-    offers = links.join(placed.selectExpr("name AS target", "group", "mass"), "target").select(
-        F.col("source").alias("name"),
-        "strength",
-        "group",
-        "mass",
-        "weight",
-        F.when(F.col("source") != F.col("target"), F.col("weight")).alias("pull"),
-    )
-    options = (
-        offers.unionByName(placed, allowMissingColumns=True)
-        .groupBy("name", "strength", "group", "mass")
-        .agg(
-            *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("weight", "pull")),
-            F.max(F.col("weight").isNull()).alias("at_home"),
-        )
-    )
-
     at_home, share = F.col("at_home"), F.col("strength") / total
     gain = F.col("pull") - share * (F.col("mass") - F.when(at_home, F.col("strength")).otherwise(0))
     option = F.struct("mass", "group").alias("option")
-    is_free = F.lit(step > 0) & (F.pmod(F.xxhash64(F.lit(step), "name"), F.lit(2)) == 0)
+    is_free = F.lit(step > 0) & (F.pmod(F.xxhash64(F.lit(str(step)), "name"), F.lit(2)) == 0)
     chosen = F.when(is_free, F.col("best")).otherwise(F.greatest("best", "home"))
     return (
-        options.groupBy("name", "strength")
+        offers.groupBy("name", "strength")
         .agg(
             F.max(F.struct(gain, at_home, option))["option"].alias("best"),
             F.max(F.when(at_home, option)).alias("home"),
-            F.max(F.when(at_home, F.col("weight") - share * F.col("mass"))).alias("fit"),
+            F.max(F.when(at_home, F.col("inside") - share * F.col("mass"))).alias("fit"),
         )
         .select("name", "strength", chosen["group"].alias("group"), "fit")
     )

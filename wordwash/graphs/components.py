@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordwash.graphs.links import both_ways
-from wordwash.operators.execution import join_summary, materialize
+from wordwash.operators.execution import join_summary, materialize, temporary_tables
+
+_ENDS = ("source", "target")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -14,19 +16,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     itself, with the least hash. The network shrinks by a constant factor, so even a long chain
     takes a logarithmic number of steps, and each is cheaper than the last.
     """
-    links = materialize(links.select("source", "target"))
-    merges = [_choose_groups(links, 0)]
-    while not (links := materialize(_between_groups(links, merges[-1]))).isEmpty():
-        merges.append(_choose_groups(links, len(merges)))
-    return name_groups(follow(merges), "component")
-
-
-def contract(links: DataFrame, groups: DataFrame) -> DataFrame:
-    """Replace both ends of every link by their ``group`` in ``name, group``."""
-    for end in ("source", "target"):
-        links = links.join(groups.select(F.col("name").alias(end), "group"), end)
-        links = links.drop(end).withColumnRenamed("group", end)
-    return links
+    with temporary_tables(links.sparkSession) as set_aside:
+        links = set_aside(links.select(*_ENDS))
+        merges = [set_aside(_choose_groups(links, 0))]
+        while not (links := set_aside(_between_groups(links, merges[-1]))).isEmpty():
+            merges.append(set_aside(_choose_groups(links, len(merges))))
+        return name_groups(follow(merges), "component")
 
 
 def follow(merges: list[DataFrame]) -> DataFrame:
@@ -50,11 +45,12 @@ def name_groups(members: DataFrame, into: str) -> DataFrame:
 
 
 def _choose_groups(links: DataFrame, step: int) -> DataFrame:
+    # As a number, the step would become part of the generated code, to be compiled each time.
     own, other = (
-        F.struct(F.xxhash64(F.lit(step), end).alias("lot"), F.col(end).alias("name"))
-        for end in ("source", "target")
+        F.struct(F.xxhash64(F.lit(str(step)), end).alias("lot"), F.col(end).alias("name"))
+        for end in _ENDS
     )
-    return materialize(
+    return (
         both_ways(links)
         .groupBy(F.col("source").alias("name"))
         .agg(F.count("*").alias("links"), F.min(F.least(own, other))["name"].alias("group"))
@@ -62,10 +58,11 @@ def _choose_groups(links: DataFrame, step: int) -> DataFrame:
 
 
 def _between_groups(links: DataFrame, groups: DataFrame) -> DataFrame:
-    ends = ("source", "target")
+    for end in _ENDS:
+        links = links.join(groups.select(F.col("name").alias(end), "group"), end)
+        links = links.drop(end).withColumnRenamed("group", end)
     return (
-        contract(links, groups)
-        .where(F.col("source") != F.col("target"))
-        .select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target"))
+        links.where(F.col("source") != F.col("target"))
+        .select(F.least(*_ENDS).alias("source"), F.greatest(*_ENDS).alias("target"))
         .distinct()
     )

@@ -1,12 +1,18 @@
-"""Links that are joined with a value per node, step after step."""
+"""Links ``source, target, weight`` that are joined with a value per node, step after step."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordwash.operators.execution import materialize
+from wordwash.operators.execution import SetAside
+from wordwash.session import fitted_partitions
 
 # The links of a node with more than this many are dealt out to several tasks.
 LINKS_PER_SHARD = 250_000
+_LINKS_PER_PARTITION = 2_000_000
 
 
 def both_ways(links: DataFrame) -> DataFrame:
@@ -17,65 +23,75 @@ def both_ways(links: DataFrame) -> DataFrame:
     return links.select(F.inline(F.array(forth, back)), *others)
 
 
+@dataclass(frozen=True)
 class Network:
-    """Directed links between numbered nodes, cached by source for the length of a ``with`` block.
+    """Directed ``links`` between numbered nodes, partitioned and sorted by ``keys``.
 
     ``nodes`` has the columns ``name, node, links_in, links_out, strength, shards``; strength is
-    the weight of the outgoing links. Every node also has a link to itself marked ``own``, of weight
+    the weight of the outgoing links. Every node also has a link to itself marked ``own``, of share
     zero, by which it takes part in every step and carries values from one step to the next.
     """
 
-    def __init__(self, links: DataFrame, links_per_shard: int = LINKS_PER_SHARD):
-        links = materialize(links.select("source", "target", "weight"))
-        ends = links.select("weight", F.posexplode(F.array("source", "target")).alias("end", "name"))
-        leaves = F.col("end") == 0
-        self.nodes = materialize(
-            ends.groupBy("name")
-            .agg(
-                F.count_if(~leaves).alias("links_in"),
-                F.count_if(leaves).alias("links_out"),
-                F.sum(F.when(leaves, F.col("weight")).otherwise(0)).alias("strength"),
-            )
-            .withColumn("node", F.monotonically_increasing_id())
-            .withColumn("shards", F.floor(F.col("links_out") / links_per_shard) + 1)
-        )
-        self.size, self.total_weight, most_shards = self.nodes.agg(
-            F.count("*"), F.sum("strength"), F.max("shards")
-        ).first()
-        self._keys = ["node", "shard"] if (most_shards or 1) > 1 else ["node"]
-        self._links = self._numbered(links)
-
-    def __enter__(self) -> "Network":
-        self._links.persist().count()
-        return self
-
-    def __exit__(self, *_: object) -> None:
-        self._links.unpersist()
+    nodes: DataFrame
+    links: DataFrame
+    keys: list[str]
 
     def send(self, values: DataFrame) -> DataFrame:
-        """Join ``node, shards, ...`` with the links that leave it: ``target, weight, share, own``.
+        """Join ``node, shards, ...`` with the links that leave it: ``target, share, own``.
 
         Only the values are shuffled. ``share`` is the link's part of its source's strength.
         """
-        if "shard" in self._keys:
-            values = values.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-        return self._links.join(values.hint("merge"), self._keys)
-
-    def _numbered(self, links: DataFrame) -> DataFrame:
-        sources = self.nodes.select(F.col("name").alias("source"), "node", "strength", "shards")
-        targets = self.nodes.select(F.col("name").alias("target"), F.col("node").alias("other"))
-        real = (
-            links.join(sources, "source")
-            .join(targets, "target")
-            .select(
-                "node",
-                F.pmod(F.xxhash64("other"), F.col("shards")).alias("shard"),
-                F.col("other").alias("target"),
-                "weight",
-                (F.col("weight") / F.col("strength")).alias("share"),
-                F.lit(False).alias("own"),
-            )
+        if "shard" in self.keys:
+            shards = F.sequence(F.lit(0), F.col("shards") - 1)
+            values = values.withColumn("shard", F.explode(shards))
+        return self.links.join(values.hint("merge"), self.keys)
+
+
+@contextmanager
+def cached_network(
+    links: DataFrame, set_aside: SetAside, links_per_shard: int = LINKS_PER_SHARD
+) -> Iterator[Network]:
+    """A network, cached for a ``with`` block. A lost part is read again from the shared folder."""
+    links = set_aside(links.select("source", "target", "weight"))
+    nodes = set_aside(_nodes(links, links_per_shard))
+    size, most_shards = nodes.agg(F.sum("links_out"), F.max("shards")).first()
+    keys = ["node", "shard"] if (most_shards or 1) > 1 else ["node"]
+    with fitted_partitions(links.sparkSession, (size or 0) // _LINKS_PER_PARTITION) as partitions:
+        cached = _numbered(links, nodes).repartition(partitions, *keys).sortWithinPartitions(keys)
+        try:
+            cached.persist().count()
+            yield Network(nodes, cached, keys)
+        finally:
+            cached.unpersist()
+
+
+def _nodes(links: DataFrame, links_per_shard: int) -> DataFrame:
+    leaves = F.col("end") == 0
+    return (
+        links.select("weight", F.posexplode(F.array("source", "target")).alias("end", "name"))
+        .groupBy("name")
+        .agg(
+            F.count_if(~leaves).alias("links_in"),
+            F.count_if(leaves).alias("links_out"),
+            F.sum(F.when(leaves, F.col("weight")).otherwise(0)).alias("strength"),
+        )
+        .withColumn("node", F.monotonically_increasing_id())
+        .withColumn("shards", F.floor(F.col("links_out") / links_per_shard) + 1)
+    )
+
+
+def _numbered(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    sources = nodes.select(F.col("name").alias("source"), "node", "strength", "shards")
+    targets = nodes.select(F.col("name").alias("target"), F.col("node").alias("other"))
+    real = (
+        links.join(sources, "source")
+        .join(targets, "target")
+        .select(
+            "node",
+            F.pmod(F.xxhash64("other"), F.col("shards")).alias("shard"),
+            F.col("other").alias("target"),
+            (F.col("weight") / F.col("strength")).alias("share"),
+            F.lit(False).alias("own"),
         )
-        own = self.nodes.selectExpr("node", "0", "node AS target", "0", "0", "true")
-        partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return real.union(own).repartition(partitions, *self._keys).sortWithinPartitions(self._keys)
+    )
+    return real.union(nodes.selectExpr("node", "0", "node AS target", "0", "true"))

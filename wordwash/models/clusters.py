@@ -18,13 +18,13 @@ _SHARPNESS = 8
 
 
 def author_clusters(
-    posts: DataFrame, clusters: int = 10, min_words: int = 20, passes: int = 8, seed: int = 0
+    uses: DataFrame, clusters: int = 10, min_words: int = 20, passes: int = 8, seed: int = 0
 ) -> DataFrame:
     """``author_id, words, cluster, similarity`` for the authors with at least ``min_words`` words.
 
     Centres are found on hashed words; the similarity to the cluster is exact, on the words.
     """
-    scores = author_word_scores(posts)
+    scores = author_word_scores(uses)
     authors = materialize(
         scores.groupBy("author_id")
         .agg(F.sum("count").alias("words"), F.sqrt(F.sum(F.col("score") ** 2)).alias("length"))

@@ -64,7 +64,7 @@ def best_tags(
     texts: pa.ListArray, tags: pa.Array, evidence: np.ndarray, prior: np.ndarray
 ) -> pa.ListArray:
     """For each word in lists of words, the tag for which its cues give most ``evidence``."""
-    buckets = cue_buckets(texts)
+    buckets = cue_buckets(texts) % len(evidence)
     best = np.empty(buckets.shape[1], dtype=np.int32)
     for start in range(0, len(best), _TOKENS_PER_STEP):
         step = slice(start, start + _TOKENS_PER_STEP)

@@ -10,7 +10,7 @@ from pyspark import cloudpickle
 # These functions travel with the task, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_ROWS_PER_PRODUCT = 1024
+_CELLS_PER_PRODUCT = 1 << 20
 
 
 class SparseBatch:
@@ -70,32 +70,28 @@ def by_cosine(scores: np.ndarray, rows: SparseBatch, sharpness: float) -> np.nda
     return shares / np.maximum(shares.sum(axis=1, keepdims=True), np.finfo(float).tiny)
 
 
-def nearest(queries: np.ndarray, targets: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each query, the numbers of the targets with the greatest dot products, and those."""
-    count = min(count, len(targets))
-    numbers, products = [], []
-    for start in range(0, len(queries), _ROWS_PER_PRODUCT):
-        block = queries[start : start + _ROWS_PER_PRODUCT] @ targets.T
-        best = np.argpartition(block, -count, axis=1)[:, -count:]
-        best = np.take_along_axis(best, np.argsort(-np.take_along_axis(block, best, 1)), 1)
-        numbers.append(best)
-        products.append(np.take_along_axis(block, best, 1))
-    return np.concatenate(numbers), np.concatenate(products)
-
-
-def nearest_words(queries: pa.Table, targets: pa.Table, count: int) -> pa.Table:
-    """:func:`nearest` for tables of ``word, vector``, giving ``word, neighbour, similarity``."""
-    numbers, products = np.zeros((0, 0), dtype=int), np.zeros(0)
-    if len(queries) and len(targets):
-        vectors = (to_matrix(side["vector"].combine_chunks()) for side in (queries, targets))
-        numbers, products = nearest(*vectors, count)
-    return pa.table(
-        {
-            "word": queries["word"].take(np.arange(len(numbers)).repeat(numbers.shape[1])),
-            "neighbour": targets["word"].take(numbers.ravel()),
-            "similarity": products.ravel().astype(np.float64),
-        }
-    )
+def nearest_words(
+    batches: Iterator[pa.RecordBatch], targets: pa.Table, count: int
+) -> Iterator[pa.RecordBatch]:
+    """``word, neighbour, similarity``: the ``count`` targets with the greatest dot products.
+
+    Both sides are ``word, vector``. Of targets that tie, the earlier ones are taken.
+    """
+    if not len(targets):
+        return
+    words, vectors = targets["word"].combine_chunks(), to_matrix(targets["vector"].combine_chunks())
+    step = max(1, _CELLS_PER_PRODUCT // len(targets))
+    for batch in batches:
+        for start in range(0, len(batch), step):
+            queries = batch.slice(start, step)
+            products, rows = to_matrix(queries["vector"]) @ vectors.T, np.arange(len(queries))
+            places = []
+            for _ in range(min(count, len(targets))):
+                best = products.argmax(axis=1)
+                found = [queries["word"], words.take(best), products[rows, best].astype(np.float64)]
+                places.append(pa.record_batch(found, ["word", "neighbour", "similarity"]))
+                products[rows, best] = -np.inf
+            yield from pa.Table.from_batches(places).combine_chunks().to_batches()
 
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:

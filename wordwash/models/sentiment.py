@@ -38,7 +38,9 @@ class SentimentModel:
             F.count_if(is_word), _sum_by_label(is_word), _sum_by_label(~is_word)
         ).first()
 
-        likelihoods = (F.log((F.col(label) + 1) / (n + vocabulary)) for label, n in zip(LABELS, words))
+        likelihoods = (
+            F.log((F.col(label) + 1) / (n + vocabulary)) for label, n in zip(LABELS, words)
+        )
         priors = [math.log(n / sum(labelled)) if n else _IMPOSSIBLE for n in labelled]
         table = counts.where(is_word).select("word", F.array(*likelihoods).alias("value"))
         return cls(table.union(posts.sparkSession.range(1).select(F.lit(_PRIOR), F.lit(priors))))

@@ -30,13 +30,19 @@ class SubjectModel:
     def __init__(self, vocabulary: DataFrame, counts: np.ndarray):
         self.vocabulary = vocabulary
         self.counts = counts
-        self._buckets = WordLookup(vocabulary.withColumn("value", sparse.bucket_of(BUCKETS, "word")))
+        bucket = sparse.bucket_of(BUCKETS, "word")
+        self._buckets = WordLookup(vocabulary.withColumn("value", bucket))
 
     @classmethod
     def fit(
-        cls, posts: DataFrame, subjects: int = 12, min_posts: int = 5, passes: int = 8, seed: int = 0
+        cls,
+        posts: DataFrame,
+        subjects: int = 12,
+        min_posts: int = 5,
+        passes: int = 8,
+        seed: int = 0,
     ) -> "SubjectModel":
-        """Learn by expectation-maximisation from the words found in at least ``min_posts`` posts."""
+        """Learn by expectation-maximisation from the words of at least ``min_posts`` posts."""
         holders = count_words(posts.select(F.array_distinct("words").alias("words")))
         vocabulary = materialize(holders.where(F.col("count") >= min_posts).select("word"))
         model = cls(vocabulary, np.random.default_rng(seed).gamma(4, size=(subjects, BUCKETS)))

@@ -17,8 +17,9 @@ from wordwash.operators.execution import evaluate_once, join_summary
 from wordwash.operators.lexicon import commonest_tags, shortest
 from wordwash.operators.lookup import WordLookup
 
-# The model is at most BUCKETS x MAX_TAGS floats, 64 MB. Tag sets have fewer than 50 tags.
-MAX_TAGS = 64
+# The model is at most MAX_WEIGHTS floats, 64 MB. Beyond 64 tags, more cues share each bucket.
+MAX_WEIGHTS = 1 << 24
+MAX_TAGS = 1 << 12
 _SMOOTHING = 1.0
 _BASELINE_TAG = "NN"
 
@@ -31,7 +32,7 @@ class Tagger:
 
     @classmethod
     def train(cls, sentences: DataFrame, path: str) -> "Tagger":
-        """Learn from the ``tokens`` (word, tag) of sentences, and save the model in a new folder."""
+        """Learn from the ``tokens`` (word, tag) of sentences; save the model in a new folder."""
 
         @F.arrow_udf("array<array<int>>")
         def cues(words: pa.Array) -> pa.Array:
@@ -56,7 +57,9 @@ class Tagger:
     def tag(self, rows: DataFrame, words: str = "words", into: str = "tags") -> DataFrame:
         """Add one tag for each of a list of words; null tags if the model has seen no token."""
         totals = self._counts.groupBy("tag").agg(F.sum("count").alias("total"))
-        tags = [row.tag for row in totals.orderBy(F.desc("total"), "tag").take(MAX_TAGS)]
+        tags = [row.tag for row in totals.orderBy(F.desc("total"), "tag").take(MAX_TAGS + 1)]
+        if len(tags) > MAX_TAGS:
+            raise ValueError(f"a tag set can't have more than {MAX_TAGS} tags")
         if not tags:
             return rows.withColumn(into, F.transform(words, lambda _: F.lit(None).cast("string")))
         model = rows.sparkSession.sparkContext.broadcast((pa.array(tags), *self._evidence(tags)))
@@ -70,10 +73,11 @@ class Tagger:
     def _evidence(self, tags: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """By how much each cue raises the log-odds of each tag, and the tags' log priors."""
         number = F.array_position(string_array(tags), F.col("tag")) - 1
-        seen = self._counts.select("bucket", number, "count").where(number >= 0).toArrow()
+        buckets = min(BUCKETS, MAX_WEIGHTS // len(tags))
+        seen = self._counts.groupBy(F.col("bucket") % buckets, number).sum("count").toArrow()
         bucket, tag, count = (values.to_numpy() for values in seen.columns)
         prior = np.bincount(tag, count) / count.sum()
-        evidence = np.zeros((BUCKETS, len(tags)), dtype=np.float32)
+        evidence = np.zeros((buckets, len(tags)), dtype=np.float32)
         evidence[bucket, tag] = np.log1p(count / (_SMOOTHING * prior[tag]))
         return evidence, np.log(prior).astype(np.float32)
 

@@ -4,24 +4,19 @@ The vectors are a truncated SVD of positive pointwise mutual information (Levy a
 Unlike word2vec, that reads the corpus once and never holds the vocabulary in one place.
 """
 
-import math
-
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordwash.models import kernels, sparse
-from wordwash.models.kernels import nearest, nearest_words, to_lists, to_matrix
-from wordwash.operators.execution import evaluate_once, join_summary, materialize
+from wordwash.models.kernels import nearest_words
+from wordwash.operators.execution import SetAside, evaluate_once, materialize, temporary_tables
 from wordwash.operators.ordering import top_per_group
 
 CONTEXT_BUCKETS = 1 << 14
-MAX_CELLS = 1 << 14
 
 # Raising context counts to this power keeps rare contexts from dominating.
 _CONTEXT_DAMPING = 0.75
-_QUERIES_PER_MEMBER = 4
 
 
 def word_vectors(
@@ -32,97 +27,78 @@ def word_vectors(
     passes: int = 3,
     seed: int = 0,
 ) -> DataFrame:
-    """``word, vector`` of unit length for the words seen ``min_count`` times next to another."""
-    rows = materialize(sparse.to_sparse_rows(_associations(posts, window, min_count), "word"))
-    rows = _normalized(rows, "amounts")
-    basis = np.random.default_rng(seed).normal(size=(size, CONTEXT_BUCKETS))
-    for _ in range(passes):
-        basis = np.linalg.qr(sparse.weighted_sums(rows, basis, kernels.by_score).T).Q.T
-    vectors = _normalized(sparse.with_scores(rows, basis, "vector"), "vector")
-    return materialize(vectors.select("word", F.col("vector").cast("array<float>")))
-
-
-def nearest_neighbours(
-    vectors: DataFrame, limit: int = 5, cell_size: int = 2048, probes: int = 16
-) -> DataFrame:
-    """``word, rank, neighbour, similarity``: the other words with the greatest cosine.
-
-    Words are filed in cells around pivot words, and each searches its ``probes`` nearest cells in
-    full. The result is exact up to ``cell_size * probes`` words, and approximate beyond.
+    """``word, count, vector`` of unit length for the words seen ``min_count`` times by another."""
+    with temporary_tables(posts.sparkSession) as set_aside:
+        associations = _associations(set_aside(_contexts(posts, window)), min_count, set_aside)
+        rows = set_aside(_normalized(associations, "amounts"))
+        basis = np.random.default_rng(seed).normal(size=(size, CONTEXT_BUCKETS))
+        for _ in range(passes):
+            basis = np.linalg.qr(sparse.weighted_sums(rows, basis, kernels.by_score).T).Q.T
+        vectors = _normalized(sparse.with_scores(rows, basis, "vector"), "vector")
+        return materialize(vectors.select("word", "count", F.col("vector").cast("array<float>")))
+
+
+def nearest_neighbours(vectors: DataFrame, limit: int = 5, one_word_in: int = 100_000) -> DataFrame:
+    """``word, rank, neighbour, similarity``: for every word, the established ones most like it.
+
+    A replacement rule leads from any word to an established one, which makes up at least one in
+    ``one_word_in`` words of the text. There can't be more of those than that number, so they are
+    sent to every task, and the greatest cosines are found exactly.
     """
-    cells = min(math.ceil(vectors.count() / cell_size), MAX_CELLS)
-    pivots = vectors.orderBy(F.xxhash64("word")).limit(cells).toArrow()["vector"].combine_chunks()
-    shared = vectors.sparkSession.sparkContext.broadcast(to_matrix(pivots))
-
-    @F.arrow_udf("array<bigint>")
-    def nearest_cells(vector: pa.Array) -> pa.Array:
-        return to_lists(nearest(to_matrix(vector), shared.value, probes)[0])
-
-    placed = materialize(vectors.withColumn("cells", nearest_cells("vector")))
-    visits = placed.select("word", "vector", F.posexplode("cells").alias("choice", "cell"))
-
-    # A crowded cell is cut into slices of its members and lanes of its visitors, so that every
-    # task gets a bounded number of both.
-    is_home = F.col("choice") == 0
-    loads = visits.groupBy("cell").agg(
-        F.ceil(F.count_if(is_home) / cell_size).alias("slices"),
-        F.ceil(F.count("*") / (cell_size * _QUERIES_PER_MEMBER)).alias("lanes"),
-    )
-    visits = join_summary(visits, loads.where(F.col("slices") > 0), "cell")
-    queries = _deal(visits, one_of="lanes", all_of="slices")
-    members = _deal(visits.where(is_home), one_of="slices", all_of="lanes")
-
-    def search(asking: pa.Table, filed: pa.Table) -> pa.Table:
-        return nearest_words(asking, filed, limit + 1)
-
-    task = ("cell", "slices", "lanes")
-    found = (
-        queries.groupBy(*task)
-        .cogroup(members.groupBy(*task))
-        .applyInArrow(search, "word string, neighbour string, similarity double")
-        .where(F.col("word") != F.col("neighbour"))
+    is_established = F.col("count") >= vectors.agg(F.sum("count")).scalar() / one_word_in
+    established = vectors.where(is_established).select("word", "vector").toArrow().sort_by("word")
+    shared = vectors.sparkSession.sparkContext.broadcast(established)
+    found = vectors.select("word", "vector").mapInArrow(
+        lambda batches: nearest_words(batches, shared.value, limit + 1),
+        "word string, neighbour string, similarity double",
     )
-    best = top_per_group(found, ["word"], [F.desc("similarity"), "neighbour"], limit)
+    others = found.where(F.col("word") != F.col("neighbour"))
+    best = top_per_group(others, ["word"], [F.desc("similarity"), "neighbour"], limit)
     return best.select("word", "rank", "neighbour", "similarity")
 
 
-def _deal(visits: DataFrame, one_of: str, all_of: str) -> DataFrame:
-    """Replace the count ``one_of`` by one number below it, and ``all_of`` by each below it."""
-    return visits.select(
-        *(F.col(name).alias(name) for name in ("word", "vector", "cell")),
-        F.pmod(F.xxhash64("word"), F.col(one_of)).alias(one_of),
-        F.explode(F.sequence(F.lit(0), F.col(all_of) - 1)).alias(all_of),
-    )
-
-
-def _associations(posts: DataFrame, window: int, min_count: int) -> DataFrame:
-    """``word, bucket, amount``: how much likelier than chance a context is near a word."""
+def _contexts(posts: DataFrame, window: int) -> DataFrame:
+    """``word, bucket, times, uses``: how often the words of a bucket stand near a word.
 
-    def around(word: Column, index: Column) -> Column:
-        offsets = [offset for offset in range(-window, window + 1) if offset]
-        near = F.array(*(F.get("words", index + offset) for offset in offsets))
-        return F.struct(word.alias("word"), F.array_compact(near).alias("near"))
-
-    counts = materialize(
-        posts.select(F.inline(F.transform("words", around)))
-        .select("word", F.posexplode("near").alias("position", "context"))
+    A use of the word is counted with the word before it, or at the start with the word after it.
+    """
+    position, offset = F.col("position"), F.col("offset")
+    counts_the_use = offset == F.when(position == 0, 1).otherwise(-1)
+    return (
+        posts.select("words", F.posexplode("words").alias("position", "word"))
+        .withColumn("offset", F.explode(F.lit([n for n in range(-window, window + 1) if n])))
+        .withColumn("context", F.get("words", position + offset))
+        .where(F.col("context").isNotNull())
         .groupBy("word", sparse.bucket_of(CONTEXT_BUCKETS, "context").alias("bucket"))
-        .agg(F.count("*").alias("count"), F.count_if(F.col("position") == 0).alias("uses"))
-    )
-    words = (
-        counts.groupBy("word")
-        .agg(F.sum("count").alias("contexts"), F.sum("uses").alias("all_uses"))
-        .where(F.col("all_uses") >= min_count)
+        .agg(F.count("*").alias("times"), F.count_if(counts_the_use).alias("uses"))
     )
-    buckets = materialize(
-        counts.groupBy("bucket").agg((F.sum("count") ** _CONTEXT_DAMPING).alias("mass"))
-    )
-    chance = F.col("mass") / buckets.agg(F.sum("mass")).scalar()
+
+
+def _associations(contexts: DataFrame, min_count: int, set_aside: SetAside) -> DataFrame:
+    """A sparse row for each word, of how much likelier than chance each context is near it."""
+    mass = F.sum("times") ** _CONTEXT_DAMPING
+    masses = set_aside(contexts.groupBy("bucket").agg(mass.alias("mass")))
+    chance = F.col("mass") / masses.agg(F.sum("mass")).scalar()
+    entry = F.struct("bucket", (F.col("times") / chance).alias("scaled"))
+    above_chance = F.filter("entries", lambda seen: seen["scaled"] > F.col("times"))
     return (
-        join_summary(counts, words, "word")
-        .join(buckets, "bucket")
-        .withColumn("amount", F.log(F.col("count") / F.col("contexts") / chance))
-        .where(F.col("amount") > 0)
+        contexts.join(masses, "bucket")
+        .select("word", "times", "uses", entry.alias("entry"))
+        .repartition("word")
+        .groupBy("word")
+        .agg(
+            F.sum("uses").alias("count"),
+            F.sum("times").alias("times"),
+            F.collect_list("entry").alias("entries"),
+        )
+        .where(F.col("count") >= min_count)
+        .withColumn("entries", above_chance)
+        .select(
+            "word",
+            "count",
+            F.col("entries.bucket").alias("buckets"),
+            F.transform("entries.scaled", lambda n: F.log(n / F.col("times"))).alias("amounts"),
+        )
     )
 
 

@@ -1,5 +1,6 @@
 """DataFrame operators.
 
 Those that analyse cleaned text take posts with a ``words`` column, as
-:meth:`wordwash.operators.cleaning.Cleaner.with_words` adds it.
+:meth:`wordwash.operators.cleaning.Cleaner.with_words` adds it. Where it doesn't matter which words
+share a post they take ``uses`` instead, the rows of ``Cleaner.each_word``.
 """

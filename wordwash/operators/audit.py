@@ -1,8 +1,8 @@
-"""What cleaning does to an archive: how much each stage removes, and which words it rewrites."""
+"""What cleaning does to an archive: how much each stage removes, and what its rules affect."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordwash.functions.abbreviations import (
@@ -12,9 +12,11 @@ from wordwash.functions.abbreviations import (
     fix_abbreviations,
     may_change,
 )
-from wordwash.functions.arrays import string_array, word_tallies
+from wordwash.functions.arrays import string_array
 from wordwash.functions.cleaning import (
+    delete_marks,
     expand_words,
+    lower_without_links,
     plain_words,
     remove_digits,
     remove_links,
@@ -22,7 +24,8 @@ from wordwash.functions.cleaning import (
     remove_punctuation,
     words_without_features,
 )
-from wordwash.functions.text import join_words, split_words
+from wordwash.functions.patterns import WORD_CHAR
+from wordwash.functions.text import is_run, join_words, split_words
 from wordwash.operators.cleaning import Cleaner
 from wordwash.operators.execution import evaluate_once
 
@@ -86,10 +89,7 @@ def abbreviation_changes(
     words = words_without_features(F.col("text"))
     changed = F.filter(words, lambda w: may_change(w, rules) & (expand_word(w, rules) != w))
     return (
-        evaluate_once(posts, "words", changed)
-        .select(F.inline(word_tallies(F.col("words"))))
-        .groupBy("word")
-        .agg(F.sum("count").alias("occurrences"), F.count("*").alias("posts"))
+        _occurrences_and_posts(posts, changed)
         .join(lexicon.select("word", F.lit(True).alias("listed")), "word", "left")
         .select(
             "word",
@@ -99,3 +99,66 @@ def abbreviation_changes(
             F.col("listed").isNotNull().alias("in_lexicon"),
         )
     )
+
+
+def lost_words(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """The words of ``text`` that stage one drops for not being plain, with the ``reason``.
+
+    ``letters`` is what a word has of a-z. If the lexicon knows that and it is long enough, a real
+    word was lost, such as one with an emoji attached, and the row is marked ``recoverable``.
+    """
+    pieces = F.explode(F.split(lower_without_links(F.col("text")), " ")).alias("piece")
+    word, letters = F.col("word"), F.col("letters")
+    reason = F.when(word == letters, "short").when(letters == "", "foreign").otherwise("mixed")
+    known = lexicon.where(F.length(word) >= 3).selectExpr("word AS letters", "true AS recoverable")
+    return (
+        posts.select(pieces)
+        .groupBy("piece")
+        .count()
+        .select(F.explode(split_words(delete_marks(F.col("piece")))).alias("word"), "count")
+        .where(F.array_size(plain_words(word)) == 0)
+        .groupBy("word")
+        .agg(F.sum("count").alias("occurrences"))
+        .withColumn("letters", F.regexp_replace(word, "[^a-z]+", ""))
+        .join(known, "letters", "left")
+        .select("word", reason.alias("reason"), "occurrences", "letters", "recoverable")
+        .fillna(False)
+    )
+
+
+def slang_rule_usage(posts: DataFrame, slang_rules: DataFrame) -> DataFrame:
+    """Each shorthand rule with how often its term occurs in ``text``, and its ``status``.
+
+    A rule is 'unmatchable' if its term isn't one lower-case word, 'undecided' if it has no
+    expansion, 'unused' if no post has the term, and otherwise 'active'.
+    """
+    bare = remove_mentions(lower_without_links(F.col("text")))
+    runs = F.regexp_extract_all(bare, F.lit(f"{WORD_CHAR}+"), 0)
+    usage = _occurrences_and_posts(posts, runs).withColumnRenamed("word", "term")
+    term = F.col("term")
+    status = (
+        F.when(~is_run(term) | (term != F.lower(term)), "unmatchable")
+        .when(F.col("expansion").isNull(), "undecided")
+        .when(F.col("posts").isNull(), "unused")
+        .otherwise("active")
+    )
+    return (
+        slang_rules.join(usage, "term", "left")
+        .select(term, "expansion", status.alias("status"), "occurrences", "posts")
+        .fillna(0)
+    )
+
+
+def _occurrences_and_posts(posts: DataFrame, words: Column) -> DataFrame:
+    """A post gives all its words and then its distinct ones, so one aggregation counts both."""
+    is_occurrence = F.col("position") < F.array_size("words")
+    both = F.concat("words", F.array_distinct("words"))
+    return (
+        evaluate_once(posts, "words", words)
+        .select("words", F.posexplode(both).alias("position", "word"))
+        .groupBy("word")
+        .agg(
+            F.count_if(is_occurrence).alias("occurrences"),
+            F.count_if(~is_occurrence).alias("posts"),
+        )
+    )

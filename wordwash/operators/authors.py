@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from wordwash.functions.times import utc_day
 from wordwash.operators.cleaning import Cleaner
-from wordwash.operators.counts import count_words
 from wordwash.operators.execution import join_summary, materialize
 from wordwash.operators.ordering import top_per_group
 
@@ -43,9 +42,9 @@ def author_profiles(posts: DataFrame, cleaner: Cleaner) -> DataFrame:
     )
 
 
-def author_word_scores(posts: DataFrame) -> DataFrame:
+def author_word_scores(uses: DataFrame) -> DataFrame:
     """``author_id, word, count, score``: TF-IDF with all of an author's posts as one document."""
-    counts = materialize(count_words(posts.where(F.col("author_id").isNotNull()), "author_id"))
+    counts = materialize(uses.dropna(subset="author_id").groupBy("author_id", "word").count())
     authors = counts.agg(F.count_distinct("author_id")).scalar()
     users = counts.groupBy("word").agg(F.count("*").alias("users"))
     rarity = users.select("word", F.log(authors / F.col("users")).alias("rarity"))
@@ -54,8 +53,8 @@ def author_word_scores(posts: DataFrame) -> DataFrame:
     )
 
 
-def author_keywords(posts: DataFrame, limit: int = 5) -> DataFrame:
+def author_keywords(uses: DataFrame, limit: int = 5) -> DataFrame:
     """The words that best set each author apart. Scores equal to six decimals count as a tie."""
     order = [F.round("score", 6).desc(), "word"]
-    best = top_per_group(author_word_scores(posts), ["author_id"], order, limit)
+    best = top_per_group(author_word_scores(uses), ["author_id"], order, limit)
     return best.select("author_id", "rank", "word", "count", "score")

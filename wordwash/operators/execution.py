@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from wordwash.session import checkpoint_root, shared_folder
 from wordwash.sources.files import OwnFolders
 
+SetAside = Callable[[DataFrame], DataFrame]
+
 
 def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """``withColumn`` for a costly expression, on a table or a stream.
@@ -29,14 +31,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def temporary_tables(spark: SparkSession) -> Iterator[SetAside]:
     """Give a :func:`materialize` whose tables are removed at the end of the ``with`` block."""
-    folders = OwnFolders(spark)
     prefix = f"{checkpoint_root(spark)}/temporary-"
-    try:
+    with OwnFolders(spark) as folders:
         yield lambda rows: _through_files(spark, rows, folders.new(prefix))
-    finally:
-        folders.discard_all()
 
 
 def join_summary(

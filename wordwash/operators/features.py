@@ -75,20 +75,8 @@ def mention_edges(posts: DataFrame) -> DataFrame:
     return mention_pairs(posts).select(F.inline(both), "mutual").where(F.col("posts") > 0)
 
 
-def hashtag_links(posts: DataFrame) -> DataFrame:
-    """``source, target, weight``: how many posts hold both of two hashtags, once per pair.
-
-    Posts with the same hashtags are counted first, and each set of hashtags is expanded once.
-    """
-    tags = F.sort_array(F.array_distinct(hashtags(F.col("text"))))
-    size = F.array_size("tags")
-    return (
-        evaluate_once(posts, "tags", tags)
-        .where(size > 1)
-        .groupBy("tags")
-        .count()
-        .select("*", F.posexplode("tags").alias("index", "source"))
-        .withColumn("target", F.explode(F.slice("tags", F.col("index") + 2, size)))
-        .groupBy("source", "target")
-        .agg(F.sum("count").alias("weight"))
-    )
+def hashtag_sets(posts: DataFrame) -> DataFrame:
+    """``names, weight``: each set of two or more hashtags, and how many posts have just those."""
+    names = F.sort_array(F.array_distinct(hashtags(F.col("text"))))
+    tagged = evaluate_once(posts, "names", names).where(F.array_size("names") > 1)
+    return tagged.groupBy("names").agg(F.count("*").alias("weight"))

@@ -127,7 +127,7 @@ def word_class_rollup(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 
 def lexicon_gaps(counts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """The counted words that the lexicon lacks, with the shortest known lemma they may come from."""
+    """The counted words that the lexicon lacks, with the shortest known lemma that fits them."""
     guesses = [
         F.struct(
             F.lit(initial).alias("initial"),

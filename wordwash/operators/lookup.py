@@ -5,7 +5,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordwash.operators.execution import evaluate_once, join_summary, materialize
+from wordwash.operators.execution import evaluate_once, materialize
 
 MAX_BROADCAST_BYTES = 32 << 20
 _ENTRY_OVERHEAD_BYTES = 16
@@ -20,10 +20,13 @@ class WordLookup:
     """
 
     def __init__(self, entries: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
-        self._entries = entries.select("word", "value").dropna()
+        self.entries = entries.select("word", "value").dropna()
         entry_bytes = F.octet_length(F.concat("word", F.col("value").cast("string")))
-        size = self._entries.agg(F.sum(entry_bytes + _ENTRY_OVERHEAD_BYTES)).first()[0] or 0
-        self._look_up = self._broadcast_function() if size <= max_broadcast_bytes else None
+        size = self.entries.agg(F.sum(entry_bytes + _ENTRY_OVERHEAD_BYTES)).first()[0] or 0
+        if size <= max_broadcast_bytes:
+            self._look_up = self._broadcast_function()
+        else:
+            self._look_up, self.entries = None, materialize(self.entries)
 
     def attach(self, rows: DataFrame, words: str, into: str) -> DataFrame:
         """Add a list ``into`` with the value, or null, for each element of the list ``words``."""
@@ -34,12 +37,12 @@ class WordLookup:
         return self._attach_by_join(rows, words, into)
 
     def _broadcast_function(self):
-        table = self._entries.toArrow()
-        shared = self._entries.sparkSession.sparkContext.broadcast(
+        table = self.entries.toArrow()
+        shared = self.entries.sparkSession.sparkContext.broadcast(
             (table["word"].combine_chunks(), table["value"].combine_chunks())
         )
 
-        @F.arrow_udf(f"array<{self._entries.schema['value'].dataType.simpleString()}>")
+        @F.arrow_udf(f"array<{self.entries.schema['value'].dataType.simpleString()}>")
         def look_up(lists: pa.Array) -> pa.Array:
             known, values = shared.value
             found = values.take(pc.index_in(lists.values, known))
@@ -51,7 +54,7 @@ class WordLookup:
         numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
         tokens = numbered.select("_row", F.posexplode(words).alias("position", "word"))
         in_order = F.sort_array(F.collect_list(F.struct("position", "value")))["value"]
-        found = join_summary(tokens, self._entries, "word", "left").groupBy("_row")
+        found = tokens.join(self.entries, "word", "left").groupBy("_row")
         values = F.when(F.array_size(words) == 0, F.array()).otherwise(F.col("_found"))
         return (
             numbered.join(found.agg(in_order.alias("_found")), "_row", "left")

@@ -1,11 +1,13 @@
 """Keep stored tables up to date by writing only what changes."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordwash.functions.times import utc_day
 from wordwash.operators.cleaning import Cleaner
-from wordwash.operators.execution import materialize
+from wordwash.operators.execution import materialize, temporary_tables
 from wordwash.operators.lexicon import commonest_tags
 from wordwash.operators.records import RECORD_KEY, decode
 from wordwash.sources.stored import DELETED, KeyedTable, TotalsTable
@@ -81,17 +83,19 @@ class WordCountTable:
         dated = posts.withColumn("day", utc_day(F.col("posted_at")))
         self._table.write(self._count(dated), "archive")
 
-    def load_days(self, records: DataFrame) -> list[str]:
+    def load_days(self, records: DataFrame) -> list[date]:
         """Add whole UTC days of wire records, one load per day, and return the days in order.
 
-        The records are read and cleaned once, however many days they span.
+        The records are cleaned once, however many days they span. Those of finished days aren't.
         """
-        posts = decode(records.select(*RECORD_KEY, "record_time", "value").distinct())
-        dated = posts.withColumn("day", utc_day(F.col("record_time")))
-        loads = materialize(self._count(dated, "day").sortWithinPartitions("day"))
-        days = sorted(row.day.isoformat() for row in loads.select("day").distinct().collect())
-        for day in days:
-            self._table.write(loads.where(F.col("day") == F.lit(day).cast("date")), f"day-{day}")
+        dated = records.select(*RECORD_KEY, utc_day(F.col("record_time")).alias("day"), "value")
+        days = sorted(row.day for row in dated.select("day").distinct().collect())
+        if pending := [day for day in days if not self._table.has(f"day-{day}")]:
+            posts = decode(dated.where(F.col("day").isin(pending)).distinct())
+            with temporary_tables(self._table.spark) as set_aside:
+                loads = set_aside(self._count(posts, "day").sortWithinPartitions("day"))
+                for day in pending:
+                    self._table.write(loads.where(F.col("day") == day), f"day-{day}")
         return days
 
     def _count(self, dated: DataFrame, *keys: str) -> DataFrame:

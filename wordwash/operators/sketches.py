@@ -5,19 +5,18 @@ from pyspark.sql import functions as F
 
 from wordwash.operators.counts import with_day
 
-# 2**13 HyperLogLog registers give a standard error of 1.2%, and take 8 kB at most.
-REGISTER_BITS = 13
+# 2**14 HyperLogLog registers give a standard error of 0.8%, and take 16 kB at most.
+REGISTER_BITS = 14
 
 # Count-min: each row of counters overshoots by 1 / WIDTH of all words on average.
 COUNTER_ROWS = 5
 COUNTER_WIDTH = 1 << 16
 
 
-def daily_sketches(posts: DataFrame) -> DataFrame:
+def daily_sketches(uses: DataFrame) -> DataFrame:
     """``day, words, sketch``: each day's number of words and a HyperLogLog of them."""
     return (
-        with_day(posts)
-        .select("day", F.explode("words").alias("word"))
+        with_day(uses)
         .groupBy("day")
         .agg(F.count("*").alias("words"), F.hll_sketch_agg("word", REGISTER_BITS).alias("sketch"))
     )
@@ -43,13 +42,13 @@ def vocabulary_sizes(sketches: DataFrame) -> DataFrame:
     )
 
 
-def word_reach(posts: DataFrame) -> DataFrame:
+def word_reach(uses: DataFrame) -> DataFrame:
     """Each word's exact count and the estimated number of authors who use it."""
     # Names are hashed because Spark's sketch passes over empty strings.
     author = F.when(F.col("author_id").isNotNull(), F.xxhash64("author_id"))
     authors = F.hll_sketch_estimate(F.hll_sketch_agg("author", REGISTER_BITS))
     return (
-        posts.select(author.alias("author"), F.explode("words").alias("word"))
+        uses.select(author.alias("author"), "word")
         .groupBy("word")
         .agg(F.count("*").alias("count"), authors.alias("authors"))
     )

@@ -57,8 +57,29 @@ def topic_lateness(records: DataFrame, block_bits: int = BLOCK_BITS) -> DataFram
     )
 
 
+def partition_load(records: DataFrame) -> DataFrame:
+    """Each partition's deliveries and payload bytes, and how much its busiest sender accounts for.
+
+    Repeated deliveries count, since they load the consumer like any other.
+    """
+    key, sent = F.col("record_key"), F.col("sent")
+    busiest = F.min(F.when(key.isNotNull(), F.struct((-sent).alias("less"), key)))
+    return (
+        records.groupBy("topic_partition", key)
+        .agg(F.count("*").alias("sent"), F.sum(F.octet_length("value")).alias("size"))
+        .groupBy("topic_partition")
+        .agg(
+            F.sum(sent).alias("deliveries"),
+            F.coalesce(F.sum("size"), F.lit(0)).alias("payload_bytes"),
+            F.count(key).alias("senders"),
+            F.try_validate_utf8(busiest["record_key"].cast("string")).alias("top_sender"),
+            (-busiest["less"] / F.sum(sent)).alias("top_sender_share"),
+        )
+    )
+
+
 def payload_field_profile(records: DataFrame) -> DataFrame:
-    """How many records have each top-level field with each JSON type, and whether that's expected."""
+    """How many records have each top-level field with each JSON type, and if that is expected."""
     fields = payload_fields(F.col("value")).alias("fields")
     expected = F.col("field").isin(POST_SCHEMA.names) & F.col("json_type").isin("string", "null")
     return (

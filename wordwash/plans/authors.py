@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wordwash.operators import authors, features
 from wordwash.plans import sql
-from wordwash.plans.inputs import load_cleaner, posts_with_words
+from wordwash.plans.inputs import load_cleaner, word_uses
 from wordwash.sources.tables import read_texts
 
 
@@ -67,7 +67,7 @@ FROM signed LEFT JOIN vocabulary USING (author_id) GROUP BY author_id, size, top
 
 def author_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five words that best set each author apart from the others."""
-    return authors.author_keywords(posts_with_words(spark, data_dir))
+    return authors.author_keywords(word_uses(spark, data_dir))
 
 
 AUTHOR_KEYWORDS_SQL = f"""

@@ -23,7 +23,7 @@ CLEAN_POSTS_SQL = f"SELECT post_id, author_id, cleaned AS text, posted_at FROM {
 def reclean_after_stopword_change(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Move the cleaned table from the 'english' to the 'social' stopwords, and list what changed."""
+    """Move the cleaned table from the 'english' to the 'social' stopwords; list what changed."""
     table = _store_cleaned(spark, data_dir, output_dir)
     before = table.read()
     cleaner = load_cleaner(spark, data_dir, "social")
@@ -73,12 +73,14 @@ SELECT post_id, cleaned AS text, replaced FROM {sql.kept("rewritten")}
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many posts, words and distinct words are left after each stage of cleaning."""
-    return audit.cleaning_funnel(read_texts(spark, data_dir, "posts"), load_cleaner(spark, data_dir))
+    posts = read_texts(spark, data_dir, "posts")
+    return audit.cleaning_funnel(posts, load_cleaner(spark, data_dir))
 
 
 CLEANING_FUNNEL_SQL = f"""
 WITH staged AS (
-    SELECT text, {sql.plain(sql.feature_free("text"))} AS plain, words FROM {sql.with_words("posts")}
+    SELECT text, {sql.plain(sql.feature_free("text"))} AS plain, words
+    FROM {sql.with_words("posts")}
 ), lists AS (
     SELECT 1 AS n, {sql.split("text")} AS words FROM staged
     UNION ALL SELECT 2, {sql.split("plain")} FROM staged
@@ -133,6 +135,46 @@ FROM counted WHERE replacement <> word
 """
 
 
+def lost_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that cleaning drops as too short or not a-z, marking those worth recovering."""
+    posts = read_texts(spark, data_dir, "posts")
+    return audit.lost_words(posts, read_table(spark, data_dir, "lexicon"))
+
+
+LOST_WORDS_SQL = f"""
+SELECT word,
+       CASE WHEN regexp_full_match(word, '[a-z]+') THEN 'short'
+            WHEN regexp_matches(word, '[a-z]') THEN 'mixed' ELSE 'foreign' END AS reason,
+       count(*) AS occurrences, {sql.delete("word", "[^a-z]")} AS letters,
+       length(letters) >= 3 AND letters IN (SELECT word FROM lexicon) AS recoverable
+FROM (SELECT unnest({sql.feature_free("text")}) AS word FROM posts)
+WHERE NOT regexp_full_match(word, '[a-z]{{3,}}') GROUP BY word
+"""
+
+
+def slang_rule_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each shorthand rule applies, to find dead rules and those worth deciding."""
+    posts = read_texts(spark, data_dir, "posts")
+    return audit.slang_rule_usage(posts, read_table(spark, data_dir, "slang_rules"))
+
+
+SLANG_RULE_USAGE_SQL = f"""
+WITH runs AS (
+    SELECT post_id, unnest({sql.runs(sql.delete(sql.lower("text"), sql.LINK, f"@{sql.WORD}+"))})
+           AS run
+    FROM posts
+), rules AS (
+    SELECT *, regexp_full_match(term, '{sql.WORD}+') AND term = {sql.lower("term")} AS fits
+    FROM slang_rules
+)
+SELECT term, expansion,
+       CASE WHEN NOT fits THEN 'unmatchable' WHEN expansion IS NULL THEN 'undecided'
+            WHEN count(run) = 0 THEN 'unused' ELSE 'active' END AS status,
+       count(run) AS occurrences, count(DISTINCT post_id) AS posts
+FROM rules LEFT JOIN runs ON run = CASE WHEN fits THEN term END GROUP BY term, expansion, fits
+"""
+
+
 def _store_cleaned(spark: SparkSession, data_dir: str, output_dir: str | None) -> KeyedTable:
     folder = output_dir or shared_folder(spark, "cleaned-posts")
     table = KeyedTable(spark, folder, SCHEMAS["posts"], ["post_id"])

@@ -1,5 +1,6 @@
 """The cleaning stream, run over the stored topic with folders for its sinks."""
 
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import UTC, datetime
 from functools import partial, reduce
@@ -73,17 +74,17 @@ def stream_clean_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     The third run finds nothing new. Each post carries the number of the run that wrote it.
     """
     folder = shared_folder(spark, "restart")
-    topic = FolderTopic(spark, f"{folder}/raw")
-    settings = replace(_settings(topic, folder), starting_position="earliest")
+    output = f"{folder}/cleaned"
     cleaner = load_cleaner(spark, data_dir)
-    output = f"{folder}/{settings.output_topic}"
-    deliveries = replay.split_evenly(read_table(spark, data_dir, "topic_records"), 2)
-    for run_number, delivery in enumerate([*deliveries, None], start=1):
-        if delivery is not None:
-            topic.publish(delivery)
-        numbered = partial(_with_run_number, run_number=run_number)
-        sink = Sink("archive", numbered, connectors.parquet(output))
-        CleaningStream(spark, settings, cleaner, [sink]).run(availableNow=True)
+    deliveries = replay.split_in_half(read_table(spark, data_dir, "topic_records"))
+    with replay.temporary_topic(spark) as topic:
+        settings = replace(_settings(topic, folder), starting_position="earliest")
+        for run_number, delivery in enumerate([*deliveries, None], start=1):
+            if delivery is not None:
+                topic.publish(delivery)
+            numbered = partial(_with_run_number, run_number=run_number)
+            sink = Sink("archive", numbered, connectors.parquet(output))
+            CleaningStream(spark, settings, cleaner, [sink]).run(availableNow=True)
     stored = spark.read.schema(f"{_CLEANED_SCHEMA}, run_number int").parquet(output)
     return stored.drop("record_time")
 
@@ -93,15 +94,15 @@ def stream_clean_from_latest(
 ) -> DataFrame:
     """Attach the stream to the topic as it stood at ``first_start``, passing over its backlog."""
     folder = shared_folder(spark, "from-latest")
-    topic = FolderTopic(spark, f"{folder}/raw")
-    settings = _settings(topic, folder)
-    output = f"{folder}/{settings.output_topic}"
+    output = f"{folder}/cleaned"
+    cleaner = load_cleaner(spark, data_dir)
     sink = Sink("archive", lambda posts: posts, connectors.parquet(output))
-    stream = CleaningStream(spark, settings, load_cleaner(spark, data_dir), [sink])
     moment = int(first_start.timestamp()) * 1_000_000 + first_start.microsecond
-    for delivery in replay.split_at(read_table(spark, data_dir, "topic_records"), [moment]):
-        topic.publish(delivery)
-        stream.run(availableNow=True)
+    with replay.temporary_topic(spark) as topic:
+        stream = CleaningStream(spark, _settings(topic, folder), cleaner, [sink])
+        for delivery in replay.split_at(read_table(spark, data_dir, "topic_records"), [moment]):
+            topic.publish(delivery)
+            stream.run(availableNow=True)
     return spark.read.schema(_CLEANED_SCHEMA).parquet(output)
 
 
@@ -115,13 +116,18 @@ FROM {sql.KEPT_DELIVERIES} JOIN starts USING (topic_partition) WHERE record_offs
 """
 
 
-def _deliver(spark: SparkSession, data_dir: str, *kinds, min_batches: int = 1) -> dict[str, DataFrame]:
+def _deliver(
+    spark: SparkSession,
+    data_dir: str,
+    *kinds: Callable[[SparkSession, Settings], Sink],
+    min_batches: int = 1,
+) -> dict[str, DataFrame]:
     """Stream the whole topic to sinks of these kinds, and give their content by name."""
-    topic = replay.in_batches(spark, table_path(data_dir, "topic_records"), min_batches)
-    folder = shared_folder(spark, "cleaned")
-    settings = replace(_settings(topic, folder), starting_position="earliest")
-    sinks = [kind(spark, settings) for kind in kinds]
-    CleaningStream(spark, settings, load_cleaner(spark, data_dir), sinks).run(availableNow=True)
+    folder, cleaner = shared_folder(spark, "cleaned"), load_cleaner(spark, data_dir)
+    with replay.in_batches(spark, table_path(data_dir, "topic_records"), min_batches) as topic:
+        settings = replace(_settings(topic, folder), starting_position="earliest")
+        sinks = [kind(spark, settings) for kind in kinds]
+        CleaningStream(spark, settings, cleaner, sinks).run(availableNow=True)
     return {sink.name: sink.target.read() for sink in sinks}
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wordwash.operators import sketches
-from wordwash.plans.inputs import archive_word_counts, posts_with_words
+from wordwash.plans.inputs import archive_word_counts, posts_with_words, word_uses
 from wordwash.session import shared_folder
 from wordwash.sources.stored import Table
 from wordwash.sources.tables import read_table
@@ -13,7 +13,7 @@ def approx_daily_vocabulary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Vocabulary size per day, per trailing week and to date, from stored daily sketches."""
-    daily = sketches.daily_sketches(posts_with_words(spark, data_dir))
+    daily = sketches.daily_sketches(word_uses(spark, data_dir))
     return sketches.vocabulary_sizes(_stored(daily, output_dir))
 
 
@@ -28,7 +28,7 @@ def approx_word_frequencies(
 
 def approx_word_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many authors use each word, to tell widespread words from one account's repetition."""
-    return sketches.word_reach(posts_with_words(spark, data_dir))
+    return sketches.word_reach(word_uses(spark, data_dir))
 
 
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

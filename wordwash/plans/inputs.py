@@ -27,3 +27,8 @@ def archive_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def posts_with_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """All archived posts, with their cleaned ``words``."""
     return load_cleaner(spark, data_dir).with_words(read_texts(spark, data_dir, "posts"))
+
+
+def word_uses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row for each use of a cleaned ``word`` in the archive, with its post's other columns."""
+    return load_cleaner(spark, data_dir).each_word(read_texts(spark, data_dir, "posts"))

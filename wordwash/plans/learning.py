@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 from wordwash.models import clusters, sentiment, tagger, vectors
 from wordwash.models.subjects import SubjectModel, describe_subjects
 from wordwash.operators.execution import materialize
-from wordwash.plans.inputs import posts_with_words
+from wordwash.plans.inputs import posts_with_words, word_uses
 from wordwash.session import shared_folder
 from wordwash.sources.tables import read_table, read_texts
 
 _log = logging.getLogger(__name__)
 
 
-def train_pos_tagger(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def train_pos_tagger(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Train a tagger on four fifths of the sentences and tag the rest, to measure its accuracy.
 
     Saves the ``tagger``, and a ``report`` of its accuracy beside that of a lexicon.
@@ -61,7 +63,7 @@ def train_sentiment(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def topic_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Find twelve subjects in the cleaned posts, save the model, and give each post its main one."""
+    """Find twelve subjects in the posts, save the model, and give each post its main one."""
     posts = _kept_words(spark, data_dir)
     model = SubjectModel.fit(posts)
     model.save(output_dir or shared_folder(spark, "subjects"))
@@ -70,7 +72,7 @@ def topic_model(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 def author_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the authors into ten clusters by the words they use."""
-    return clusters.author_clusters(posts_with_words(spark, data_dir))
+    return clusters.author_clusters(word_uses(spark, data_dir))
 
 
 def word_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

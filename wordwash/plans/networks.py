@@ -8,7 +8,7 @@ from wordwash.graphs.communities import find_communities
 from wordwash.graphs.components import connected_components
 from wordwash.graphs.links import both_ways
 from wordwash.operators.cooccurrence import word_links
-from wordwash.operators.features import hashtag_links, mention_edges, mention_pairs
+from wordwash.operators.features import hashtag_sets, mention_edges, mention_pairs
 from wordwash.plans.authors import MENTION_EDGES_SQL
 from wordwash.plans.inputs import posts_with_words
 from wordwash.sources.tables import read_texts
@@ -54,5 +54,5 @@ FROM circles
 
 def hashtag_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the hashtags that are used together into communities of related subjects."""
-    found = find_communities(hashtag_links(read_texts(spark, data_dir, "posts")))
+    found = find_communities(hashtag_sets(read_texts(spark, data_dir, "posts")))
     return found.selectExpr("name AS hashtag", "strength", "community")

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wordwash.operators import topic_health
 from wordwash.operators.records import RECORD_KEY, decode, encode
+from wordwash.operators.recovery import recover
 from wordwash.plans import sql
+from wordwash.plans.inputs import load_cleaner
 from wordwash.sources.tables import read_table, read_texts
 
 
@@ -54,6 +56,53 @@ FROM fields GROUP BY field, json_type
 """
 
 
+def recover_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned posts that the stream drops only because they are cut off or laid out oddly."""
+    recovered = recover(read_texts(spark, data_dir, "topic_records"))
+    return load_cleaner(spark, data_dir).clean(recovered).distinct()
+
+
+RECOVER_RECORDS_SQL = f"""
+WITH failed AS (
+    SELECT topic_partition, record_offset, CASE WHEN json_valid(utf8) THEN utf8 END AS whole,
+           try(decode(unhex(regexp_extract(hex(value), '^(..)*20')))) || '"}}' AS shortened,
+           CASE WHEN whole IS NULL AND json_valid(shortened) THEN shortened END AS closed
+    FROM {sql.RECORDS} WHERE text IS NULL
+), tried AS (
+    SELECT topic_partition, record_offset, list_filter([
+               ['wrapped', whole ->> '$.data.author_id', whole ->> '$.data.text'],
+               ['capitalised', whole ->> '$.author_id', whole ->> '$.Text'],
+               ['body', whole ->> '$.author_id', whole ->> '$.body'],
+               ['array', whole ->> '$[0]', whole ->> '$[1]'],
+               ['cut_off', closed ->> '$.author_id', closed ->> '$.text']
+           ], lambda found: found[3] IS NOT NULL)[1] AS post
+    FROM failed
+)
+SELECT topic_partition, record_offset, post[1] AS repair, post[2] AS author_id, cleaned AS text
+FROM {sql.kept("tried", "post[3]")}
+"""
+
+
+def partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each partition delivers and who sends most of it, to see why one lags."""
+    return topic_health.partition_load(read_table(spark, data_dir, "topic_records"))
+
+
+PARTITION_LOAD_SQL = """
+WITH busiest AS (
+    SELECT DISTINCT ON (topic_partition) topic_partition, record_key AS sender, count(*) AS sent
+    FROM topic_records WHERE sender IS NOT NULL GROUP BY ALL ORDER BY sent DESC, sender
+), totals AS (
+    SELECT topic_partition, count(*) AS deliveries,
+           coalesce(sum(octet_length(value)), 0)::BIGINT AS payload_bytes,
+           count(DISTINCT record_key) AS senders
+    FROM topic_records GROUP BY ALL
+)
+SELECT totals.*, try(decode(sender)) AS top_sender, sent / deliveries AS top_sender_share
+FROM totals LEFT JOIN busiest USING (topic_partition)
+"""
+
+
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offset ranges that never arrived, which the cleaning stream passes over in silence."""
     return topic_health.offset_gaps(read_table(spark, data_dir, "topic_records"))

@@ -7,7 +7,6 @@ from wordwash.plans import sql
 from wordwash.plans.inputs import load_cleaner
 from wordwash.session import shared_folder
 from wordwash.sources.tables import read_table, read_texts, table_path
-from wordwash.sources.topics import FolderTopic
 from wordwash.streaming import activity, posts, replay, trends, words
 from wordwash.streaming.job import StreamJob
 
@@ -17,9 +16,9 @@ _STREAM_WORDS = f"(SELECT *, unnest(words) AS word FROM {sql.KEPT_DELIVERIES})"
 def stream_upsert_by_record_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store posts under ids made from their records, then replay the topic without doubling any."""
     job = posts.PostsByRecordId(spark, _folder(spark), load_cleaner(spark, data_dir))
-    topic = replay.in_batches(spark, table_path(data_dir, "topic_records"), min_batches=1)
-    for run in ("first-run", "replay"):
-        replay.drain(job, topic, checkpoint=f"{job.folder}/{run}")
+    with replay.in_batches(spark, table_path(data_dir, "topic_records"), min_batches=1) as topic:
+        for run in ("first-run", "replay"):
+            replay.drain(job, topic, checkpoint=f"{job.folder}/{run}")
     return job.read()
 
 
@@ -134,10 +133,10 @@ def stream_closed_hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     The topic arrives in two deliveries in its own order. The last hours are still open at the end.
     """
     job = words.ClosedHourCounts(spark, _folder(spark), load_cleaner(spark, data_dir))
-    topic = FolderTopic(spark, f"{job.folder}/raw")
-    for delivery in replay.split_evenly(read_texts(spark, data_dir, "topic_records"), 2):
-        topic.publish(delivery)
-        replay.drain(job, topic)
+    with replay.temporary_topic(spark) as topic:
+        for delivery in replay.split_evenly(read_texts(spark, data_dir, "topic_records"), 2):
+            topic.publish(delivery)
+            replay.drain(job, topic)
     return job.read()
 
 
@@ -250,6 +249,6 @@ def _folder(spark: SparkSession) -> str:
 
 
 def _replay(job: StreamJob, data_dir: str, min_batches: int = 2) -> DataFrame:
-    dump = table_path(data_dir, "topic_records")
-    replay.drain(job, replay.in_batches(job.spark, dump, min_batches))
+    with replay.in_batches(job.spark, table_path(data_dir, "topic_records"), min_batches) as topic:
+        replay.drain(job, topic)
     return job.read()

@@ -40,3 +40,16 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def fitted_partitions(spark: SparkSession, needed: int) -> Iterator[int]:
+    """Lower the number of shuffle partitions to what is ``needed``, but not below one per core.
+
+    This is for streaming state and co-partitioned joins, whose partitions Spark can't coalesce.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    wanted = max(needed, spark.sparkContext.defaultParallelism)
+    partitions = min(wanted, int(spark.conf.get(setting)))
+    with session_settings(spark, {setting: str(partitions)}):
+        yield partitions

@@ -1,7 +1,7 @@
 """Folders on whatever file system Spark is set up for: HDFS, an object store or a local disk."""
 
 import uuid
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import SparkSession
 
@@ -27,6 +27,18 @@ def extent(spark: SparkSession, location: str) -> Extent:
     return Extent(summary.getFileCount() - markers, summary.getLength())
 
 
+def row_groups(spark: SparkSession, location: str) -> int:
+    """The number of row groups in a Parquet file or folder. This opens every file."""
+    system, path = _locate(spark, location)
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    listing, groups = system.listFiles(path, True), 0
+    while listing.hasNext():
+        file = listing.next().getPath()
+        if not file.getName().startswith(("_", ".")):
+            groups += reader.readFooter(system.getConf(), file).getBlocks().size()
+    return groups
+
+
 def is_file(spark: SparkSession, location: str) -> bool:
     """Whether a path names a single file."""
     system, path = _locate(spark, location)
@@ -46,12 +58,22 @@ def make_folder(spark: SparkSession, location: str) -> None:
 
 
 class OwnFolders:
-    """Hands out fresh folder names, and can remove those folders but no others."""
+    """Hands out fresh folder names, and can remove those folders but no others.
+
+    Used in a ``with`` block, it removes all of them at the end.
+    """
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._made: set[str] = set()
 
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        for location in list(self._made):
+            self.discard(location)
+
     def new(self, prefix: str) -> str:
         """A path that starts with ``prefix`` and has never been used."""
         location = f"{prefix}{uuid.uuid4().hex}"
@@ -65,11 +87,6 @@ class OwnFolders:
             system, path = _locate(self._spark, location)
             system.delete(path, True)
 
-    def discard_all(self) -> None:
-        """Remove every folder that :meth:`new` of this object named."""
-        for location in list(self._made):
-            self.discard(location)
-
 
 def _locate(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)

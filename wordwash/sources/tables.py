@@ -20,8 +20,8 @@ SCHEMAS = {
     "saved_searches": "search_id bigint, phrase string",
 }
 
-# A Parquet file smaller than this is taken to be one row group, which only one task can read.
-_SPLIT_BYTES = 8 << 20
+# Spark gives no task less of a file than this, and never less than a row group.
+_SPLIT_BYTES = 4 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -47,5 +47,8 @@ def spread(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     stored = files.extent(spark, path)
-    splits = max(stored.files, stored.size // _SPLIT_BYTES)
-    return rows.repartition(cores) if 2 * splits <= cores else rows
+    if 2 * stored.files > cores:
+        return rows
+    if 2 * (stored.size // _SPLIT_BYTES) > cores and 2 * files.row_groups(spark, path) > cores:
+        return rows
+    return rows.repartition(cores)

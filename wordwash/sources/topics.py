@@ -36,18 +36,24 @@ class KafkaTopic:
         return self._subscribe("latest")
 
     def options(self, starting_offsets: str) -> dict[str, str]:
-        """The source options. Offsets that have expired don't stop the stream."""
+        """The source options.
+
+        Offsets that have expired don't stop the stream, and a busy partition is shared out among
+        as many tasks as its share of the batch calls for.
+        """
         limit = {"maxOffsetsPerTrigger": str(self.batch_limit)} if self.batch_limit else {}
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": starting_offsets,
             "failOnDataLoss": "false",
+            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
             **limit,
         }
 
     def _subscribe(self, starting_offsets: str) -> DataFrame:
-        return from_kafka(self.spark.readStream.load(format="kafka", **self.options(starting_offsets)))
+        reader = self.spark.readStream.format("kafka").options(**self.options(starting_offsets))
+        return from_kafka(reader.load())
 
 
 def from_kafka(rows: DataFrame) -> DataFrame:
@@ -71,9 +77,9 @@ class FolderTopic:
     path: str
     batch_limit: int | None = None
 
-    def publish(self, records: DataFrame) -> None:
-        """Add records to the topic."""
-        records.write.mode("append").parquet(self.path)
+    def publish(self, records: DataFrame, per_file: int = 0) -> None:
+        """Add records to the topic, at most ``per_file`` in a file if that is given."""
+        records.write.option("maxRecordsPerFile", per_file).parquet(self.path, mode="append")
 
     def stream(self) -> DataFrame:
         """All records in the topic, and those to come."""

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wordwash.operators.cleaning import Cleaner
@@ -22,6 +23,9 @@ class CleaningStream:
 
     Sinks are handed ``topic_partition, record_offset, record_time, author_id, text``. Each choice
     of sinks keeps its progress in a folder of its own under the checkpoint location.
+
+    Bad records are dropped without an error. To show how many, each batch's progress report has
+    the observed metrics ``received`` (records, texts) and ``cleaned`` (posts).
     """
 
     def __init__(
@@ -76,7 +80,10 @@ class CleaningStream:
         )
         from_latest = settings.starting_position == "latest"
         records = topic.stream_from_latest(checkpoint) if from_latest else topic.stream()
-        return self._cleaner.clean(decode(records.select(*RECORD_KEY, "record_time", "value")))
+        posts = decode(records.select(*RECORD_KEY, "record_time", "value")).observe(
+            "received", F.count("*").alias("records"), F.count("text").alias("texts")
+        )
+        return self._cleaner.clean(posts).observe("cleaned", F.count("*").alias("posts"))
 
     def _fan_out(self, posts: DataFrame, label: str) -> None:
         """If a sink fails the whole batch is repeated, and folder sinks that have it skip it."""

@@ -24,6 +24,14 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = str(folder)
 
+    def run(self, records: DataFrame, checkpoint: str | None = None, **trigger: object) -> None:
+        """Start, and wait until the writer ends. A failure of the writer is raised."""
+        query = self.start(records, checkpoint, **trigger)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
     def start(
         self, records: DataFrame, checkpoint: str | None = None, **trigger: object
     ) -> StreamingQuery:

@@ -1,36 +1,45 @@
 """Run a streaming job over a stored dump of a topic, to backfill its tables or to rehearse it."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordwash.operators.execution import join_summary
-from wordwash.session import session_settings, shared_folder
+from wordwash.session import checkpoint_root, fitted_partitions
 from wordwash.sources import files
 from wordwash.sources.topics import RECORD_SCHEMA, FolderTopic
 from wordwash.streaming.job import StreamJob
 
 _BATCH_BYTES_PER_CORE = 512 << 20
 _BYTES_PER_STATE_PARTITION = 64 << 20
-_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
-def in_batches(spark: SparkSession, dump: str, min_batches: int = 2) -> FolderTopic:
+@contextmanager
+def temporary_topic(spark: SparkSession) -> Iterator[FolderTopic]:
+    """A new topic in the shared folder, which is removed at the end of the ``with`` block."""
+    with files.OwnFolders(spark) as folders:
+        yield FolderTopic(spark, folders.new(f"{checkpoint_root(spark)}/topic-"))
+
+
+@contextmanager
+def in_batches(spark: SparkSession, dump: str, min_batches: int = 2) -> Iterator[FolderTopic]:
     """A dump as a topic that takes at least ``min_batches`` batches, and more if it is large.
 
-    The dump is read where it lies, unless it has too few files for that.
+    A batch is made of whole files. The dump is read where it lies unless it has too few of them;
+    then a temporary copy is cut into one file per batch and core.
     """
     cores = spark.sparkContext.defaultParallelism
     stored = files.extent(spark, dump)
     batches = max(min_batches, math.ceil(stored.size / (cores * _BATCH_BYTES_PER_CORE)))
-    if stored.files < min_batches:
-        records = spark.read.schema(RECORD_SCHEMA).parquet(dump)
-        dump = shared_folder(spark, "topic")
-        FolderTopic(spark, dump).publish(records.repartition(batches * cores))
-        stored = files.extent(spark, dump)
-    return FolderTopic(spark, dump, math.ceil(stored.files / batches))
+    with temporary_topic(spark) as copy:
+        if stored.files < min_batches:
+            records = spark.read.schema(RECORD_SCHEMA).parquet(dump)
+            copy.publish(records, per_file=math.ceil(records.count() / (batches * cores)))
+            dump, stored = copy.path, files.extent(spark, copy.path)
+        yield FolderTopic(spark, dump, math.ceil(stored.files / batches))
 
 
 def drain(job: StreamJob, topic: FolderTopic, checkpoint: str | None = None) -> None:
@@ -38,15 +47,9 @@ def drain(job: StreamJob, topic: FolderTopic, checkpoint: str | None = None) ->
 
     Every state partition costs time in every batch, so a small topic gets only one per core.
     """
-    spark = job.spark
-    by_size = files.extent(spark, topic.path).size // _BYTES_PER_STATE_PARTITION
-    needed = max(spark.sparkContext.defaultParallelism, by_size)
-    with session_settings(spark, {_PARTITIONS: str(min(needed, int(spark.conf.get(_PARTITIONS))))}):
-        query = job.start(topic.stream(), checkpoint, availableNow=True)
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    size = files.extent(job.spark, topic.path).size
+    with fitted_partitions(job.spark, size // _BYTES_PER_STATE_PARTITION):
+        job.run(topic.stream(), checkpoint, availableNow=True)
 
 
 def split_at(records: DataFrame, moments: Sequence[int]) -> list[DataFrame]:
@@ -56,11 +59,7 @@ def split_at(records: DataFrame, moments: Sequence[int]) -> list[DataFrame]:
     arrive after the moment, as they did in the topic.
     """
     offset, time = F.col("record_offset"), F.unix_micros("record_time")
-    starts = F.array(*(F.min(F.when(time >= moment, offset)) for moment in moments))
-    cuts = records.groupBy("topic_partition").agg(starts.alias("_starts"))
-    passed = F.array_size(F.filter("_starts", lambda start: offset >= start))
-    placed = join_summary(records, cuts, "topic_partition")
-    return [placed.where(passed == n).select(records.columns) for n in range(len(moments) + 1)]
+    return _split(records, [F.min(F.when(time >= moment, offset)) for moment in moments])
 
 
 def split_evenly(records: DataFrame, deliveries: int) -> list[DataFrame]:
@@ -68,3 +67,17 @@ def split_evenly(records: DataFrame, deliveries: int) -> list[DataFrame]:
     shares = [part / deliveries for part in range(1, deliveries)]
     (moments,) = records.agg(F.percentile_approx(F.unix_micros("record_time"), shares)).first()
     return split_at(records, moments or [0] * len(shares))
+
+
+def split_in_half(records: DataFrame) -> list[DataFrame]:
+    """Cut every partition in the middle of its offsets, whatever the times of its records."""
+    low, high = F.min("record_offset"), F.max("record_offset")
+    return _split(records, [low + F.shiftright(high - low, 1) + 1])
+
+
+def _split(records: DataFrame, starts: Sequence[Column]) -> list[DataFrame]:
+    """One delivery more than ``starts``, the aggregates that say where a partition is cut."""
+    cuts = records.groupBy("topic_partition").agg(F.array(*starts).alias("_starts"))
+    passed = F.array_size(F.filter("_starts", lambda start: F.col("record_offset") >= start))
+    placed = join_summary(records, cuts, "topic_partition")
+    return [placed.where(passed == n).select(records.columns) for n in range(len(starts) + 1)]

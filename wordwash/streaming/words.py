@@ -1,12 +1,12 @@
-"""Running word counts. Spark's state holds the totals, and each batch publishes those it changed."""
+"""Running word counts. Spark's state holds the totals; each batch publishes those it changed."""
 
 import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordwash.functions.times import utc_hour
 from wordwash.operators.cleaning import Cleaner
-from wordwash.operators.counts import count_words
 from wordwash.operators.execution import materialize
 from wordwash.operators.records import RECORD_KEY, decode
 from wordwash.sources.stored import KeyedTable, Table
@@ -25,7 +25,7 @@ class WordCounts(StreamJob):
         self.table = KeyedTable(spark, f"{folder}/counts", schema, ["word"], prune=True)
 
     def transform(self, records: DataFrame) -> DataFrame:
-        return count_words(self._cleaner.with_words(decode(records)))
+        return self._cleaner.each_word(decode(records)).groupBy("word").count()
 
 
 class HourlyWordCounts(StreamJob):
@@ -38,7 +38,8 @@ class HourlyWordCounts(StreamJob):
         self.table = KeyedTable(spark, f"{folder}/counts", _HOURLY_SCHEMA, keys, prune=True)
 
     def transform(self, records: DataFrame) -> DataFrame:
-        return _count_by_hour(records, self._cleaner)
+        posts = decode(records).withColumn("hour_start", utc_hour(F.col("record_time")))
+        return self._cleaner.each_word(posts).groupBy("hour_start", "word").count()
 
 
 class ClosedHourCounts(StreamJob):
@@ -58,24 +59,41 @@ class ClosedHourCounts(StreamJob):
         self.table = Table(spark, f"{folder}/counts", _HOURLY_SCHEMA)
 
     def transform(self, records: DataFrame) -> DataFrame:
-        return _count_by_hour(records.withWatermark("record_time", self._lateness), self._cleaner)
+        posts = decode(records.withWatermark("record_time", self._lateness))
+        return (
+            self._cleaner.each_word(posts.withColumn("hour", F.window("record_time", "1 hour")))
+            .groupBy("hour", "word")
+            .count()
+            .selectExpr("hour.start AS hour_start", "word", "count")
+        )
 
 
 class NewWords(StreamJob):
-    """The words that an archive of raw posts has never seen, with their count and first use."""
+    """The words that an archive of raw posts has never seen, with their count and first use.
+
+    The archive's common words are dropped at once, which keeps most of the text out of the state.
+    Its other words, however many they are, are dropped from what each batch has changed.
+    """
+
+    # A common word is one in so many of the archive's, and short. All of them take 8 MB at most.
+    _ONE_WORD_IN = 250_000
+    _COMMON_WORD_BYTES = 32
 
     def __init__(self, spark: SparkSession, folder: str, cleaner: Cleaner, archive: DataFrame):
         super().__init__(spark, folder)
         self._cleaner = cleaner
-        self._known = materialize(cleaner.count_words(archive).select("word"))
+        self._known = materialize(cleaner.count_words(archive))
+        total = self._known.agg(F.sum("count")).first()[0] or 0
+        is_short = F.octet_length("word") <= self._COMMON_WORD_BYTES
+        self._common = self._known.where(is_short & (F.col("count") > total // self._ONE_WORD_IN))
         schema = "word string, count bigint, first_seen timestamp, first_author_id string"
         self.table = KeyedTable(spark, f"{folder}/words", schema, ["word"], prune=True)
 
     def transform(self, records: DataFrame) -> DataFrame:
         first_use = F.min(F.struct("record_time", *RECORD_KEY, "author_id"))
         return (
-            self._cleaner.with_words(decode(records))
-            .withColumn("word", F.explode("words"))
+            self._cleaner.each_word(decode(records))
+            .join(F.broadcast(self._common), "word", "anti")
             .groupBy("word")
             .agg(
                 F.count("*").alias("count"),
@@ -85,7 +103,6 @@ class NewWords(StreamJob):
         )
 
     def store(self, batch: DataFrame, label: str) -> None:
-        """Known words go only now that each has one row, so no common word skews the join."""
         super().store(batch.join(self._known, "word", "anti"), label)
 
 
@@ -117,8 +134,7 @@ class HeavyWords(StreamJob):
         most_that_can_pass = math.ceil(1 / (self._threshold - self.ERROR))
         leaders = F.expr(f"approx_top_k(word, {most_that_can_pass}, {self.TRACKED})")
         return (
-            self._cleaner.with_words(decode(records))
-            .select(F.explode("words").alias("word"))
+            self._cleaner.each_word(decode(records))
             .agg(leaders.alias("leaders"), F.count("*").alias("total_words"))
             .select(F.inline("leaders").alias("word", "estimate"), "total_words")
             .where(F.col("estimate") >= self._threshold * F.col("total_words"))
@@ -126,8 +142,3 @@ class HeavyWords(StreamJob):
 
     def store(self, batch: DataFrame, label: str) -> None:
         self.table.replace(batch)
-
-
-def _count_by_hour(records: DataFrame, cleaner: Cleaner) -> DataFrame:
-    posts = cleaner.with_words(decode(records)).withColumn("hour", F.window("record_time", "1 hour"))
-    return count_words(posts, "hour").selectExpr("hour.start AS hour_start", "word", "count")

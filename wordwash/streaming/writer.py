@@ -10,11 +10,13 @@ from wordwash.session import session_settings
 from wordwash.sources.connectors import Connector
 
 # State lives in RocksDB, off the heap, unless the session has made a choice of its own.
+# Keeping count of its rows would cost one more lookup for every write.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
