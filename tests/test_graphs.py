@@ -7,10 +7,12 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
-from tests.support import assert_same, frame, rows
+from tests.support import assert_same, frame, physical_plan, rows
 from wordwash.graphs.centrality import pagerank
 from wordwash.graphs.communities import find_communities
 from wordwash.graphs.components import connected_components
+from wordwash.graphs.links import cached_network
+from wordwash.operators.execution import temporary_tables
 from wordwash.plans import authors, networks, sql
 
 LINKS = "source string, target string, weight bigint"
@@ -49,6 +51,14 @@ def test_pagerank_with_a_sharded_hub_a_cycle_and_dead_ends(spark):
     assert dict(rows(found)) == pytest.approx(solve(links), rel=1e-6)
 
 
+def test_a_step_neither_shuffles_nor_sorts_the_links(spark):
+    links = link_table(spark, {("a", "b"): 1, ("b", "c"): 2})
+    with temporary_tables(spark) as set_aside, cached_network(links, set_aside) as network:
+        plan = physical_plan(network.send(network.nodes.select("node", "shards")))
+    above_links = plan[plan.index("SortMergeJoin") : plan.index("InMemoryTableScan")]
+    assert "Exchange" not in above_links and "Sort " not in above_links
+
+
 def test_keyword_rank(spark, odd):
     links = Counter()
     for words in odd.cleaned_words().values():

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same, frame, physical_plan, rows
-from wordwash.operators import cleaning, lexicon
+from wordwash.operators import cleaning, execution, lexicon
 from wordwash.operators.lookup import WordLookup
 from wordwash.operators.ordering import GREATEST, SUM, with_preceding, with_range_blocks
 from wordwash.plans.catalog import JOBS, STATEMENTS
@@ -48,6 +48,29 @@ def test_word_lists_that_must_be_joined(spark, odd, monkeypatch, name):
         assert_same(JOBS[name](spark, odd.path), odd.sql(STATEMENTS[name]))
 
 
+@pytest.mark.parametrize("name", ["spelling_suggestions", "author_keywords", "search_posts"])
+def test_summaries_that_must_be_merged(spark, odd, monkeypatch, name):
+    monkeypatch.setattr(execution, "MAX_BROADCAST_FILE_BYTES", 0)
+    result = JOBS[name](spark, odd.path)
+    assert "BroadcastExchange" not in physical_plan(result)
+    assert_same(result, odd.sql(STATEMENTS[name]))
+
+
+def test_a_hot_key_is_split_when_it_meets_a_large_summary(spark, monkeypatch):
+    monkeypatch.setattr(execution, "MAX_BROADCAST_FILE_BYTES", 0)
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
+    table = spark.range(0, 60_000, numPartitions=8).select(key, F.xxhash64("id").alias("filler"))
+    small_tasks = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
+    }
+    with session_settings(spark, small_tasks):
+        joined = execution.join_summary(table, table.groupBy("key").count(), "key")
+        assert len(joined.collect()) == 60_000
+    assert "skew=true" in physical_plan(joined)
+
+
 def test_running_values_carry_across_blocks(spark):
     values = random.Random(1).choices(range(100), k=300)
     table = frame(spark, list(enumerate(values)), "place int, value int")

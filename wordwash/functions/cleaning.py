@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wordwash.functions.abbreviations import ABBREVIATIONS, Rule, expand_word, may_change
-from wordwash.functions.arrays import is_among
+from wordwash.functions.arrays import is_among, let
 from wordwash.functions.patterns import (
     DIGIT,
     LINK,
@@ -70,8 +70,7 @@ def words_without_features(text: Column) -> Column:
 
 def expansion(word: Column, rules: Sequence[Rule] = ABBREVIATIONS) -> Column:
     """The list of words that the rules make of one lower-case word."""
-    replacement = F.array_remove(F.split(expand_word(word, rules), " "), "")
-    return F.when(may_change(word, rules), replacement).otherwise(F.array(word))
+    return F.when(may_change(word, rules), _replacement(word, rules)).otherwise(F.array(word))
 
 
 def expand_words(words: Column, rules: Sequence[Rule] = ABBREVIATIONS) -> Column:
@@ -101,5 +100,16 @@ def clean_text(
     stopwords: Iterable[str] = ENGLISH_STOPWORDS,
     rules: Sequence[Rule] = ABBREVIATIONS,
 ) -> Column:
-    """All three stages; the empty string if no word survives."""
-    return join_words(drop_stopwords(expand_words(words_without_features(text), rules), stopwords))
+    """All three stages, the last two in one pass; the empty string if no word survives."""
+    stopwords = frozenset(stopwords)
+
+    def finish(word: Column) -> Column:
+        kept = join_words(drop_stopwords(_replacement(word, rules), stopwords))
+        rewritten = let(kept, lambda words: F.when(words != "", words))
+        return F.when(may_change(word, rules), rewritten).when(~is_among(word, stopwords), word)
+
+    return join_words(F.transform(words_without_features(text), finish))
+
+
+def _replacement(word: Column, rules: Sequence[Rule]) -> Column:
+    return F.array_remove(F.split(expand_word(word, rules), " "), "")

@@ -8,12 +8,12 @@ from wordwash.functions.patterns import NOT_WORD_CHAR, SPACE, WORD_CHAR
 
 def split_words(text: Column) -> Column:
     """The non-empty pieces of a text between Unicode white space."""
-    return F.array_remove(F.split(text, SPACE), "")
+    return _split_at_space_and(text, rf"[^ -~](?<={SPACE})")
 
 
 def split_at_ascii_space(text: Column) -> Column:
     """The non-empty pieces of a text between ASCII white space; a no-break space doesn't split."""
-    return F.array_remove(F.split(text, r"\s"), "")
+    return _split_at_space_and(text, r"[\t-\r]")
 
 
 def split_runs(text: Column) -> Column:
@@ -55,3 +55,8 @@ def is_blank(text: Column) -> Column:
 def check_blanks(text: Column) -> Column:
     """:func:`is_blank` as the string ``'True'`` or ``'False'``."""
     return F.when(is_blank(text), "True").when(text.isNotNull(), "False")
+
+
+def _split_at_space_and(text: Column, other_spaces: str) -> Column:
+    """``split`` compiles its pattern anew for every row, unless that is a single character."""
+    return F.array_remove(F.split(F.regexp_replace(text, other_spaces, " "), " "), "")

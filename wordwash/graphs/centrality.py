@@ -1,6 +1,7 @@
 """Weighted PageRank, to a guaranteed tolerance."""
 
 import itertools
+import math
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,9 @@ _STEPS_PER_CYCLE = 6
 
 # Plain steps are sure to converge, so extrapolation ends after this many cycles.
 _EXTRAPOLATED_CYCLES = 20
-_ROUNDING_NOISE = 1e-12
+
+# The proof of the tolerance holds for networks of up to this many nodes.
+_MOST_NODES = 1 << 40
 
 
 def pagerank(
@@ -28,8 +31,7 @@ def pagerank(
     The scores solve ``score = 1 - damping + damping * inflow``. Scaled to sum to 1, they are the
     PageRank in which nodes without outgoing links pass their score to everyone.
 
-    Steps end when none changes any score by more than ``tolerance * (1 - damping)``, which proves
-    every score to be within the relative ``tolerance`` of the solution.
+    Steps end when their changes prove every score to be within the relative ``tolerance``.
     """
     with (
         temporary_tables(links.sparkSession) as set_aside,
@@ -44,7 +46,7 @@ def _settle(network: Network, damping: float, tolerance: float, set_aside: SetAs
     floor = 1 - damping
     history = [f"score_{step}" for step in range(_STEPS_PER_CYCLE + 1)]
     latest, previous = F.col(history[-1]), F.col(history[-2])
-    moving = F.count_if(F.abs(latest - previous) > tolerance * floor + _ROUNDING_NOISE * latest)
+    moving = F.count_if(F.abs(latest - previous) > tolerance * _leeway(latest, damping))
 
     scores, start = network.nodes, F.lit(1.0)
     for cycle in itertools.count():
@@ -61,6 +63,17 @@ def _settle(network: Network, damping: float, tolerance: float, set_aside: SetAs
     return scores.select("node", latest.alias("score"))
 
 
+def _leeway(score: Column, damping: float) -> Column:
+    """By how much a step may still change a score, per unit of tolerance.
+
+    All later steps together turn changes of ``1 - damping`` into at most the score. They multiply
+    changes in proportion to the score by at most the length of the longest walk that still counts.
+    Any blend of the two is safe. The second kind spares hubs a needless number of digits.
+    """
+    longest_walk = 2 + math.log(_MOST_NODES / (1 - damping) ** 2, 1 / damping)
+    return 0.9 * (1 - damping) + 0.1 * score / longest_walk
+
+
 def _step(
     network: Network, scores: DataFrame, earlier: list[str], name: str, damping: float
 ) -> DataFrame:

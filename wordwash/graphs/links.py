@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordwash.operators.execution import SetAside
-from wordwash.session import fitted_partitions
+from wordwash.session import fitted_partitions, session_settings
 
 # The links of a node with more than this many are dealt out to several tasks.
 LINKS_PER_SHARD = 250_000
@@ -52,15 +52,18 @@ def cached_network(
     links: DataFrame, set_aside: SetAside, links_per_shard: int = LINKS_PER_SHARD
 ) -> Iterator[Network]:
     """A network, cached for a ``with`` block. A lost part is read again from the shared folder."""
+    spark = links.sparkSession
     links = set_aside(links.select("source", "target", "weight"))
     nodes = set_aside(_nodes(links, links_per_shard))
     size, most_shards = nodes.agg(F.sum("links_out"), F.max("shards")).first()
     keys = ["node", "shard"] if (most_shards or 1) > 1 else ["node"]
-    with fitted_partitions(links.sparkSession, (size or 0) // _LINKS_PER_PARTITION) as partitions:
+    with fitted_partitions(spark, (size or 0) // _LINKS_PER_PARTITION) as partitions:
         cached = _numbered(links, nodes).repartition(partitions, *keys).sortWithinPartitions(keys)
         try:
             cached.persist().count()
-            yield Network(nodes, cached, keys)
+            # Join and partitions are fixed, so planning anew after each step would only take time.
+            with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+                yield Network(nodes, cached, keys)
         finally:
             cached.unpersist()
 

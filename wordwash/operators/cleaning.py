@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wordwash.functions.abbreviations import ABBREVIATIONS, Rule
 from wordwash.functions.arrays import is_among
 from wordwash.functions.cleaning import (
+    clean_text,
     drop_stopwords,
     expand_words,
     expansion,
@@ -46,8 +47,12 @@ class Cleaner:
 
     def clean(self, rows: DataFrame, text: str = "text") -> DataFrame:
         """Replace a column by its cleaned text, and drop the rows in which no word is left."""
-        worded = self.with_words(rows, text, _WORDS).where(F.array_size(_WORDS) > 0)
-        return worded.withColumn(text, join_words(F.col(_WORDS))).drop(_WORDS)
+        if isinstance(self._stopwords, frozenset):
+            cleaned = evaluate_once(rows, text, _cleaned(text, self._stopwords, self.rules))
+        else:
+            worded = self.with_words(rows, text, _WORDS)
+            cleaned = worded.withColumn(text, join_words(F.col(_WORDS))).drop(_WORDS)
+        return cleaned.where(column(text) != "")
 
     def with_words(
         self, rows: DataFrame, text: str | Column = "text", into: str = "words"
@@ -123,6 +128,11 @@ def _load_stopwords(table: DataFrame) -> frozenset[str] | WordLookup:
 
 
 # Building these expressions takes hundreds of calls into the JVM, so they are kept.
+@lru_cache(maxsize=16)
+def _cleaned(text: str, stopwords: frozenset[str], rules: tuple[Rule, ...]) -> Column:
+    return clean_text(column(text), stopwords, rules)
+
+
 @lru_cache(maxsize=16)
 def _expanded(unlinked: str, rules: tuple[Rule, ...]) -> Column:
     return expand_words(remaining_words(column(unlinked)), rules)

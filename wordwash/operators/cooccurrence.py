@@ -1,6 +1,6 @@
 """Words that occur side by side, or in the same post."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordwash.functions.arrays import adjacent_pairs
@@ -43,6 +43,7 @@ def frequent_word_sets(posts: DataFrame, min_posts: int = 5, one_post_in: int =
 
     Level by level, as in Apriori: pairs are made of frequent words only, and a triple only if all
     its pairs are frequent. Posts with the same frequent words are expanded once, with a weight.
+    The threshold is a share of all posts, so more posts don't make more frequent words to combine.
     """
     baskets = materialize(
         posts.where(F.array_size("words") > 0).select(F.array_distinct("words").alias("words"))
@@ -97,10 +98,6 @@ def _take_each(itemsets: DataFrame, item: str) -> DataFrame:
 
 def _keep_partners(itemsets: DataFrame, partners: DataFrame, item: str) -> DataFrame:
     """Narrow ``rest`` to the items that make a frequent pair with ``item``."""
-    joined = itemsets.join(partners.withColumnRenamed("item", item), item)
-    narrowed = evaluate_once(joined, "rest", _shared_items()).drop("partners")
-    return narrowed.where(F.array_size("rest") > 0)
-
-
-def _shared_items() -> Column:
-    return F.sort_array(F.array_intersect("partners", "rest"))
+    joined = join_summary(itemsets, partners.withColumnRenamed("item", item), item)
+    narrowed = evaluate_once(joined, "rest", F.sort_array(F.array_intersect("partners", "rest")))
+    return narrowed.drop("partners").where(F.array_size("rest") > 0)

@@ -7,10 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordwash.session import checkpoint_root, shared_folder
-from wordwash.sources.files import OwnFolders
+from wordwash.sources.files import OwnFolders, extent
 
 SetAside = Callable[[DataFrame], DataFrame]
 
+# The most that a summary may take as Parquet and still be sent to every executor.
+MAX_BROADCAST_FILE_BYTES = 10 << 20
+
 
 def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """``withColumn`` for a costly expression, on a table or a stream.
@@ -43,10 +46,15 @@ def join_summary(
 ) -> DataFrame:
     """Join rows with an aggregate that has one row per key, however unevenly the keys are used.
 
-    Spark can't split a hot key of a join whose other side comes straight from an aggregation.
-    Once stored, the summary is broadcast if it is small, and otherwise hot keys are split.
+    The summary is stored and measured. A small one is broadcast. A large one is merged with the
+    rows, where Spark splits hot keys, which it can't do against an aggregation that is still to
+    run. ``rows`` is never broadcast: Spark's estimate of exploded rows is far too low to go by.
     """
-    return rows.join(materialize(summary), on if isinstance(on, str) else list(on), how)
+    spark = summary.sparkSession
+    path = shared_folder(spark, "summary")
+    stored = _through_files(spark, summary, path)
+    strategy = "broadcast" if extent(spark, path).size <= MAX_BROADCAST_FILE_BYTES else "merge"
+    return rows.join(stored.hint(strategy), on if isinstance(on, str) else list(on), how)
 
 
 def column(name: str) -> Column:

@@ -16,7 +16,7 @@ from wordwash.functions.text import (
 )
 from wordwash.functions.times import utc_day
 from wordwash.operators.cleaning import Cleaner
-from wordwash.operators.execution import column, evaluate_once
+from wordwash.operators.execution import column, evaluate_once, join_summary
 from wordwash.operators.lookup import WordLookup
 
 # The regular English endings, each with what the base form has instead, by first letter of the tag.
@@ -140,10 +140,9 @@ def lexicon_gaps(counts: DataFrame, lexicon: DataFrame) -> DataFrame:
     known = lexicon.select(
         F.substring("tag", 1, 1).alias("initial"), "lemma", F.col("lemma").alias("known")
     )
+    gaps = counts.join(lexicon, "word", "anti").select("word", "count", F.inline_outer(fitting))
     return (
-        counts.join(lexicon, "word", "anti")
-        .select("word", "count", F.inline_outer(fitting))
-        .join(known.distinct(), ["initial", "lemma"], "left")
+        join_summary(gaps, known.distinct(), ["initial", "lemma"], "left")
         .groupBy("word", "count")
         .agg(shortest(F.col("known")).alias("suggested_lemma"))
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordwash.operators.execution import materialize
+from wordwash.operators.execution import join_summary, materialize
 
 # Stands for any one letter in a pattern. No word holds a space.
 _WILDCARD = " "
@@ -18,10 +18,8 @@ def spelling_suggestions(counts: DataFrame, lexicon: DataFrame) -> DataFrame:
     listed = lexicon.select("word", F.lit(True).alias("listed"))
     words = materialize(counts.join(listed, "word", "left"))
     known = words.where(F.col("listed").isNotNull())
-    reachable = known.select(F.explode(F.sequence(F.length("word") - 1, F.length("word") + 1)))
-    unknown = words.where(F.col("listed").isNull()).join(
-        reachable.toDF("length").distinct(), F.length("word") == F.col("length"), "semi"
-    )
+    longest = known.agg(F.max(F.length("word"))).scalar()
+    unknown = words.where(F.col("listed").isNull() & (F.length("word") <= longest + 1))
 
     wildcard, nothing = F.lit(_WILDCARD), F.lit("")
     swapped = F.reverse(F.substring("word", F.col("cut") + 1, 2))
@@ -31,8 +29,7 @@ def spelling_suggestions(counts: DataFrame, lexicon: DataFrame) -> DataFrame:
 
     best = F.min(F.struct(-F.col("suggestion_count"), "suggestion"))["suggestion"]
     return (
-        _patterns(unknown, slips)
-        .join(materialize(suggestions), "pattern")
+        join_summary(_patterns(unknown, slips), suggestions, "pattern")
         .groupBy("word", "count")
         .agg(
             best.alias("suggestion"),
@@ -44,6 +41,8 @@ def spelling_suggestions(counts: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 def _patterns(words: DataFrame, patterns: list[Column]) -> DataFrame:
     """``word, count, pattern`` for every place ``cut`` before, between and after the letters."""
+    # A vocabulary that fills only one file still gives enough patterns for every core.
+    words = words.repartition(words.sparkSession.sparkContext.defaultParallelism, "word")
     cuts = words.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length("word"))))
     return cuts.select("word", "count", F.explode(F.array(*patterns)).alias("pattern")).dropna()
 

@@ -9,7 +9,7 @@ from wordwash.session import shared_folder
 from wordwash.sources import files
 from wordwash.sources.tables import read_table, read_texts, table_path
 
-_MIN_BUCKETS = 16
+_MIN_BUCKETS = 48
 _MAX_BUCKETS = 1 << 14
 _ARCHIVE_BYTES_PER_BUCKET = 256 << 20
 

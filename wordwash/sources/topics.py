@@ -12,6 +12,9 @@ from wordwash.sources.tables import SCHEMAS, spread
 
 RECORD_SCHEMA = SCHEMAS["topic_records"]
 
+# Small row groups let all cores share a batch, even if it has only a few files.
+_ROW_GROUP_BYTES = 4 << 20
+
 
 def is_folder(address: str) -> bool:
     """Whether an address is an absolute path or a file system URI, rather than a list of hosts."""
@@ -79,7 +82,8 @@ class FolderTopic:
 
     def publish(self, records: DataFrame, per_file: int = 0) -> None:
         """Add records to the topic, at most ``per_file`` in a file if that is given."""
-        records.write.option("maxRecordsPerFile", per_file).parquet(self.path, mode="append")
+        writer = records.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer.option("maxRecordsPerFile", per_file).parquet(self.path, mode="append")
 
     def stream(self) -> DataFrame:
         """All records in the topic, and those to come."""
@@ -95,14 +99,14 @@ class FolderTopic:
     def stream_from_latest(self, checkpoint: str) -> DataFrame:
         """The records beyond each partition's last offset at the first start.
 
-        Those offsets are stored in the checkpoint folder once, so a restart keeps them.
+        Those offsets, one row per partition, are stored with the checkpoint for later starts.
         """
         backlog = Table(self.spark, f"{checkpoint}/backlog", "topic_partition long, last long")
         held = self.spark.read.schema(RECORD_SCHEMA).parquet(self.path).groupBy("topic_partition")
         backlog.write(held.agg(F.max("record_offset").alias("last")), "first-start")
         return (
             self.stream()
-            .join(backlog.read(), "topic_partition", "left")
+            .join(F.broadcast(backlog.read()), "topic_partition", "left")
             .where(F.col("last").isNull() | (F.col("record_offset") > F.col("last")))
             .drop("last")
         )

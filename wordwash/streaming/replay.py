@@ -16,6 +16,9 @@ from wordwash.streaming.job import StreamJob
 _BATCH_BYTES_PER_CORE = 512 << 20
 _BYTES_PER_STATE_PARTITION = 64 << 20
 
+# Files of a copy may exceed an even share, so that no remainders make a batch outnumber the cores.
+_FILE_SLACK = 1.25
+
 
 @contextmanager
 def temporary_topic(spark: SparkSession) -> Iterator[FolderTopic]:
@@ -29,7 +32,7 @@ def in_batches(spark: SparkSession, dump: str, min_batches: int = 2) -> Iterator
     """A dump as a topic that takes at least ``min_batches`` batches, and more if it is large.
 
     A batch is made of whole files. The dump is read where it lies unless it has too few of them;
-    then a temporary copy is cut into one file per batch and core.
+    then a temporary copy is cut into about one file per batch and core.
     """
     cores = spark.sparkContext.defaultParallelism
     stored = files.extent(spark, dump)
@@ -37,7 +40,8 @@ def in_batches(spark: SparkSession, dump: str, min_batches: int = 2) -> Iterator
     with temporary_topic(spark) as copy:
         if stored.files < min_batches:
             records = spark.read.schema(RECORD_SCHEMA).parquet(dump)
-            copy.publish(records, per_file=math.ceil(records.count() / (batches * cores)))
+            share = records.count() / (batches * cores)
+            copy.publish(records, per_file=max(1, int(_FILE_SLACK * share)))
             dump, stored = copy.path, files.extent(spark, copy.path)
         yield FolderTopic(spark, dump, math.ceil(stored.files / batches))
 
