@@ -1,4 +1,4 @@
-"""The main job: its settings, sinks, restarts and command line."""
+"""The main job: its settings, sinks, restarts and command line. All posts are made up."""
 
 import json
 import logging

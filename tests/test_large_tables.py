@@ -1,14 +1,16 @@
 """The ways that operators take once a table is too large to be sent to every task."""
 
 import random
+from collections import Counter
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, combinations
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same, frame, physical_plan, rows
 from wordwash.operators import cleaning, execution, lexicon
+from wordwash.operators.itemsets import frequent_word_sets
 from wordwash.operators.lookup import WordLookup
 from wordwash.operators.ordering import GREATEST, SUM, with_preceding, with_range_blocks
 from wordwash.plans.catalog import JOBS, STATEMENTS
@@ -71,6 +73,19 @@ def test_a_hot_key_is_split_when_it_meets_a_large_summary(spark, monkeypatch):
     assert "skew=true" in physical_plan(joined)
 
 
+@pytest.mark.parametrize("long_basket", [0, 4, 100], ids=["all_long", "mixed", "all_short"])
+def test_pruning_long_posts_loses_no_word_set(spark, long_basket):
+    chance, letters = random.Random(8), "abcdefghijklmnopqrstuvwxyz"
+    sizes = chance.choices([0, 1, 2, 3, 4, 14], [1, 1, 5, 8, 8, 2], k=200)
+    lists = [chance.choices(letters, range(1, 27), k=size) for size in sizes]
+    counts = Counter(
+        chosen for words in lists for n in (2, 3) for chosen in combinations(sorted(set(words)), n)
+    )
+    posts = frame(spark, [(words,) for words in [*lists, None]], "words array<string>")
+    found = frequent_word_sets(posts, long_basket=long_basket).select("words", "posts")
+    assert_same(found, [(" ".join(chosen), n) for chosen, n in counts.items() if n >= 5])
+
+
 def test_running_values_carry_across_blocks(spark):
     values = random.Random(1).choices(range(100), k=300)
     table = frame(spark, list(enumerate(values)), "place int, value int")

@@ -45,8 +45,11 @@ def test_upserts_deletes_and_replacement(spark, tmp_path):
     changes = [("a", 5, False), ("b", None, True), (None, 4, False)]
     table.write(frame(spark, changes, f"{SCHEMA}, {DELETED} boolean"))
     assert_same(table.read(), [("a", 5), (None, 4)])
+    earlier = sorted(str(folder) for folder in tmp_path.iterdir())
+    assert table.unused_folders() == []
     table.replace(frame(spark, [("z", 0)], SCHEMA))
     assert_same(table.read(), [("z", 0)])
+    assert table.unused_folders() == earlier
 
 
 def test_compaction_keeps_the_content_and_bounds_the_folders(spark, tmp_path):

@@ -1,4 +1,7 @@
-"""Streaming jobs give the same result however records arrive and whenever the job crashes."""
+"""Streaming jobs give the same result however records arrive and whenever the job crashes.
+
+All posts are made up.
+"""
 
 import random
 from collections import Counter

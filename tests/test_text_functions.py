@@ -1,4 +1,7 @@
-"""The column functions, on examples worked out by hand and on generated text."""
+"""The column functions, on examples worked out by hand and on generated text.
+
+All posts, names and addresses are made up.
+"""
 
 import re
 from datetime import date, datetime

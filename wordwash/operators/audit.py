@@ -151,11 +151,12 @@ def slang_rule_usage(posts: DataFrame, slang_rules: DataFrame) -> DataFrame:
 
 def _occurrences_and_posts(posts: DataFrame, words: Column) -> DataFrame:
     """A post gives all its words and then its distinct ones, so one aggregation counts both."""
-    is_occurrence = F.col("position") < F.array_size("words")
+    is_occurrence = F.col("position") < F.col("length")
     both = F.concat("words", F.array_distinct("words"))
     return (
         evaluate_once(posts, "words", words)
-        .select("words", F.posexplode(both).alias("position", "word"))
+        .withColumn("length", F.array_size("words"))
+        .select("length", F.posexplode(both).alias("position", "word"))
         .groupBy("word")
         .agg(
             F.count_if(is_occurrence).alias("occurrences"),

@@ -1,12 +1,10 @@
-"""Words that occur side by side, or in the same post."""
+"""Words that occur side by side."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordwash.functions.arrays import adjacent_pairs
-from wordwash.functions.text import join_words
-from wordwash.operators.execution import evaluate_once, join_summary, materialize
-from wordwash.operators.lookup import WordLookup
+from wordwash.operators.execution import join_summary, materialize
 
 
 def count_bigrams(posts: DataFrame) -> DataFrame:
@@ -36,68 +34,3 @@ def word_links(posts: DataFrame) -> DataFrame:
         .groupBy(F.least(*ends).alias("source"), F.greatest(*ends).alias("target"))
         .agg(F.count("*").alias("weight"))
     )
-
-
-def frequent_word_sets(posts: DataFrame, min_posts: int = 5, one_post_in: int = 2000) -> DataFrame:
-    """The pairs and triples of words found in ``min_posts`` posts and one in ``one_post_in``.
-
-    Level by level, as in Apriori: pairs are made of frequent words only, and a triple only if all
-    its pairs are frequent. Posts with the same frequent words are expanded once, with a weight.
-    The threshold is a share of all posts, so more posts don't make more frequent words to combine.
-    """
-    baskets = materialize(
-        posts.where(F.array_size("words") > 0).select(F.array_distinct("words").alias("words"))
-    )
-    total = baskets.count()
-    is_frequent = F.col("posts") >= max(min_posts, -(-total // one_post_in))
-
-    def frequent(rows: DataFrame, *items: str) -> DataFrame:
-        return rows.groupBy(*items).agg(F.sum("posts").alias("posts")).where(is_frequent)
-
-    # Words become numbers that rise with frequency. Sets grow towards commoner words, so the
-    # commonest words, which pair with everything, have the fewest possible extensions.
-    held = baskets.select(F.explode("words").alias("word"), F.lit(1).alias("posts"))
-    by_frequency = frequent(held, "word").orderBy("posts", "word")
-    items = materialize(by_frequency.select("word", F.monotonically_increasing_id().alias("value")))
-    itemsets = materialize(
-        WordLookup(items)
-        .attach(baskets, "words", "items")
-        .groupBy(F.sort_array(F.array_compact("items")).alias("rest"))
-        .agg(F.count("*").alias("posts"))
-        .where(F.array_size("rest") > 1)
-    )
-
-    singles = _take_each(itemsets, "a")
-    pairs = materialize(frequent(singles.withColumn("b", F.explode("rest")), "a", "b"))
-    partners = pairs.groupBy(F.col("a").alias("item")).agg(F.collect_list("b").alias("partners"))
-    doubles = _take_each(_keep_partners(singles, partners, "a"), "b")
-    extended = _keep_partners(doubles, partners, "b").withColumn("c", F.explode("rest"))
-    sets = pairs.unionByName(frequent(extended, "a", "b", "c"), allowMissingColumns=True)
-
-    for item in "abc":
-        sets = sets.join(items.toDF(f"word_{item}", item), item, "left")
-    words = F.sort_array(F.array_compact(F.array("word_a", "word_b", "word_c")))
-    return sets.select(
-        join_words(words).alias("words"),
-        F.array_size(words).alias("size"),
-        "posts",
-        (F.col("posts") / total).alias("support"),
-    )
-
-
-def _take_each(itemsets: DataFrame, item: str) -> DataFrame:
-    """One row per item of ``rest`` but the last, in which ``rest`` is the items after it."""
-    size = F.array_size("rest")
-    leading = F.slice("rest", 1, size - 1)
-    return (
-        itemsets.select("*", F.posexplode(leading).alias("index", item))
-        .withColumn("rest", F.slice("rest", F.col("index") + 2, size))
-        .drop("index")
-    )
-
-
-def _keep_partners(itemsets: DataFrame, partners: DataFrame, item: str) -> DataFrame:
-    """Narrow ``rest`` to the items that make a frequent pair with ``item``."""
-    joined = join_summary(itemsets, partners.withColumnRenamed("item", item), item)
-    narrowed = evaluate_once(joined, "rest", F.sort_array(F.array_intersect("partners", "rest")))
-    return narrowed.drop("partners").where(F.array_size("rest") > 0)

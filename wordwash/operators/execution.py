@@ -1,6 +1,6 @@
 """Small means to get the physical plan that large inputs need."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,20 +41,25 @@ def temporary_tables(spark: SparkSession) -> Iterator[SetAside]:
         yield lambda rows: _through_files(spark, rows, folders.new(prefix))
 
 
-def join_summary(
-    rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join rows with an aggregate that has one row per key, however unevenly the keys are used.
+def join_side(summary: DataFrame) -> DataFrame:
+    """Store and measure the smaller side of a join, and fix the join's strategy by its size.
 
-    The summary is stored and measured. A small one is broadcast. A large one is merged with the
-    rows, where Spark splits hot keys, which it can't do against an aggregation that is still to
-    run. ``rows`` is never broadcast: Spark's estimate of exploded rows is far too low to go by.
+    A small one is broadcast. A large one is merged with the other side, and Spark then splits hot
+    keys, which it can't do against an aggregation that is still to run. The other side is never
+    broadcast: Spark's estimate of exploded rows is far too low to go by.
     """
     spark = summary.sparkSession
     path = shared_folder(spark, "summary")
     stored = _through_files(spark, summary, path)
-    strategy = "broadcast" if extent(spark, path).size <= MAX_BROADCAST_FILE_BYTES else "merge"
-    return rows.join(stored.hint(strategy), on if isinstance(on, str) else list(on), how)
+    is_small = extent(spark, path).size <= MAX_BROADCAST_FILE_BYTES
+    return stored.hint("broadcast" if is_small else "merge")
+
+
+def join_summary(
+    rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows with an aggregate, however unevenly they use its keys; see :func:`join_side`."""
+    return rows.join(join_side(summary), on, how)
 
 
 def column(name: str) -> Column:

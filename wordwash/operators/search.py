@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wordwash.functions.arrays import word_positions, word_tallies
 from wordwash.operators.cleaning import Cleaner
-from wordwash.operators.execution import join_summary, materialize
+from wordwash.operators.execution import join_side, join_summary, materialize
 from wordwash.operators.ordering import top_per_group
 from wordwash.sources import files
 
@@ -74,11 +74,11 @@ def rank_posts(
     """
     terms = searches.select("search_id", F.explode("terms").alias("word"))
     wanted = terms.select("word", F.lit(True).alias("wanted")).distinct()
-    tallies = posts.select(
-        "post_id",
-        F.array_size("words").alias("length"),
-        F.posexplode(word_tallies(F.col("words"))).alias("index", "tally"),
-    ).select("post_id", "length", "tally.*", (F.col("index") == 0).alias("stands_for_post"))
+    tallies = (
+        posts.withColumn("length", F.array_size("words"))
+        .select("post_id", "length", F.posexplode(word_tallies(F.col("words"))))
+        .select("post_id", "length", "col.*", (F.col("pos") == 0).alias("stands_for_post"))
+    )
 
     # One pass keeps the postings of searched words, and one row per post for the corpus figures.
     kept = materialize(
@@ -113,7 +113,7 @@ class SearchMatcher:
 
     def __init__(self, searches: DataFrame):
         by_length = F.transform("terms", lambda term: F.struct(F.length(term), term.alias("term")))
-        self._filed = materialize(searches.withColumn("_word", F.array_max(by_length)["term"]))
+        self._filed = join_side(searches.withColumn("_word", F.array_max(by_length)["term"]))
 
     def matches(self, posts: DataFrame) -> DataFrame:
         """The rows of ``posts``, once for each ``search_id`` that they match."""

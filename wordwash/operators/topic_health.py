@@ -12,7 +12,7 @@ from wordwash.operators.ordering import GREATEST, with_preceding
 from wordwash.operators.records import RECORD_KEY
 
 # A task orders 2**BLOCK_BITS consecutive offsets at a time.
-BLOCK_BITS = 18
+BLOCK_BITS = 16
 
 
 def offset_gaps(records: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordwash.functions.times import utc_day
-from wordwash.operators import cooccurrence, counts
+from wordwash.operators import cooccurrence, counts, itemsets
 from wordwash.operators.maintenance import WordCountTable
 from wordwash.plans import sql
 from wordwash.plans.inputs import (
@@ -146,7 +146,7 @@ FROM bigrams QUALIFY count >= 5
 
 def frequent_word_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs and triples of cleaned words that often share a post."""
-    return cooccurrence.frequent_word_sets(posts_with_words(spark, data_dir))
+    return itemsets.frequent_word_sets(posts_with_words(spark, data_dir))
 
 
 FREQUENT_WORD_SETS_SQL = f"""

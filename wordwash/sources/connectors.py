@@ -5,6 +5,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+# The names under which Spark finds the connectors.
+KAFKA = "kafka"
+CASSANDRA = "org.apache.spark.sql.cassandra"
+REDIS = "org.apache.spark.sql.redis"
+
 
 @dataclass(frozen=True)
 class Connector:
@@ -22,19 +27,19 @@ class Connector:
 
 def kafka(servers: str, topic: str) -> Connector:
     """A Kafka topic, for rows with a ``value``."""
-    return Connector("kafka", {"kafka.bootstrap.servers": servers, "topic": topic})
+    return Connector(KAFKA, {"kafka.bootstrap.servers": servers, "topic": topic})
 
 
 def cassandra(host: str, keyspace: str, table: str) -> Connector:
     """An existing Cassandra table."""
     options = {"spark.cassandra.connection.host": host, "keyspace": keyspace, "table": table}
-    return Connector("org.apache.spark.sql.cassandra", options)
+    return Connector(CASSANDRA, options)
 
 
 def redis(host: str, port: int, table: str) -> Connector:
     """Redis hashes under the keys ``TABLE:ID``, for rows with an ``id``."""
     options = {"host": host, "port": str(port), "table": table, "key.column": "id"}
-    return Connector("org.apache.spark.sql.redis", options, streams=False)
+    return Connector(REDIS, options, streams=False)
 
 
 def parquet(path: str) -> Connector:

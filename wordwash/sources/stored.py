@@ -89,6 +89,14 @@ class Table:
         self._store(self._stored_form(rows, number), 1, number, "")
         self._retire(before)
 
+    def unused_folders(self) -> list[str]:
+        """The folders that newer writes have superseded, for whoever clears up after earlier runs.
+
+        Deleting one leaves the content as it is, but makes the table forget that folder's label.
+        """
+        self._parts = self._list_parts()
+        return sorted(part.path for part in set(self._parts) - set(self._live_parts()))
+
     def _stored_form(self, rows: DataFrame, number: int) -> DataFrame:
         return rows.select(self.schema.names)
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordwash.sources import files
+from wordwash.sources import connectors, files
 from wordwash.sources.stored import Table
 from wordwash.sources.tables import SCHEMAS, spread
 
@@ -55,8 +55,8 @@ class KafkaTopic:
         }
 
     def _subscribe(self, starting_offsets: str) -> DataFrame:
-        reader = self.spark.readStream.format("kafka").options(**self.options(starting_offsets))
-        return from_kafka(reader.load())
+        reader = self.spark.readStream.format(connectors.KAFKA)
+        return from_kafka(reader.load(**self.options(starting_offsets)))
 
 
 def from_kafka(rows: DataFrame) -> DataFrame:
