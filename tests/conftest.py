@@ -22,11 +22,15 @@ MANY_SMALL_QUERIES = {
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone that is no whole number of hours from UTC, which no result may show."""
+    """A session in a zone that is no whole number of hours from UTC, which no result may show.
+
+    Failed tasks and stages are tried again, as they are on a cluster.
+    """
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,4]")
         .config(map=MANY_SMALL_QUERIES)
         .config("spark.driver.memory", "4g")
+        .config("spark.stage.maxConsecutiveAttempts", "20")
         .config("spark.sql.crossJoin.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")

@@ -98,7 +98,7 @@ def _change_products(history: list[str]) -> Column:
 def _extrapolated(scores: list[str], products: np.ndarray) -> Column:
     """Reduced rank extrapolation: the blend of the steps' results that would change least.
 
-    It cuts the number of steps, and so of shuffles, to about a third.
+    It cuts the number of steps, and so of shuffles, by half or more.
     """
     gram = np.zeros((len(scores), len(scores)))
     gram[np.triu_indices(len(scores))] = products

@@ -1,6 +1,6 @@
 """Clean the text of a table or a stream. Only counting shuffles."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Hashable, Iterable, Sequence
 from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +16,7 @@ from wordwash.functions.cleaning import (
     lower_without_links,
     remaining_words,
     remove_mentions,
+    words_without_features,
 )
 from wordwash.functions.grammar import replace_words
 from wordwash.functions.stopwords import ENGLISH_STOPWORDS
@@ -48,7 +49,8 @@ class Cleaner:
     def clean(self, rows: DataFrame, text: str = "text") -> DataFrame:
         """Replace a column by its cleaned text, and drop the rows in which no word is left."""
         if isinstance(self._stopwords, frozenset):
-            cleaned = evaluate_once(rows, text, _cleaned(text, self._stopwords, self.rules))
+            all_stages = _applied(clean_text, text, self._stopwords, self.rules)
+            cleaned = evaluate_once(rows, text, all_stages)
         else:
             worded = self.with_words(rows, text, _WORDS)
             cleaned = worded.withColumn(text, join_words(F.col(_WORDS))).drop(_WORDS)
@@ -58,8 +60,9 @@ class Cleaner:
         self, rows: DataFrame, text: str | Column = "text", into: str = "words"
     ) -> DataFrame:
         """Add the list of a text's cleaned words, which is null for null text. All rows stay."""
-        unlinked = lower_without_links(column(text) if isinstance(text, str) else text)
-        expanded = rows.withColumn(into, unlinked).withColumn(into, _expanded(into, self.rules))
+        typed = column(text) if isinstance(text, str) else text
+        plain = rows.withColumn(into, words_without_features(typed))
+        expanded = plain.withColumn(into, _applied(expand_words, into, self.rules))
         return self.without_stopwords(expanded, into)
 
     def each_word(self, rows: DataFrame, text: str = "text") -> DataFrame:
@@ -84,7 +87,7 @@ class Cleaner:
     def without_stopwords(self, rows: DataFrame, words: str = "words") -> DataFrame:
         """Take the stopwords out of a column that holds lists of words."""
         if isinstance(self._stopwords, frozenset):
-            return evaluate_once(rows, words, _without(words, self._stopwords))
+            return evaluate_once(rows, words, _applied(drop_stopwords, words, self._stopwords))
         kept = F.filter(column(words), lambda _, index: F.col("_stopped")[index].isNull())
         marked = self._stopwords.attach(rows, words, "_stopped")
         return evaluate_once(marked, words, kept).drop("_stopped")
@@ -93,11 +96,11 @@ class Cleaner:
         words = (
             rows.withColumn("_word", F.explode(remaining_words(column(unlinked))))
             .drop(unlinked)
-            .withColumn("word", F.explode(_expansion("_word", self.rules)))
+            .withColumn("word", F.explode(_applied(expansion, "_word", self.rules)))
             .drop("_word")
         )
         if isinstance(self._stopwords, frozenset):
-            return words.where(~_is_among("word", self._stopwords))
+            return words.where(~_applied(is_among, "word", self._stopwords))
         return words.join(self._stopwords.entries, "word", "anti").select(words.columns)
 
 
@@ -127,27 +130,7 @@ def _load_stopwords(table: DataFrame) -> frozenset[str] | WordLookup:
     return WordLookup(words.distinct().withColumn("value", F.lit(True)))
 
 
-# Building these expressions takes hundreds of calls into the JVM, so they are kept.
-@lru_cache(maxsize=16)
-def _cleaned(text: str, stopwords: frozenset[str], rules: tuple[Rule, ...]) -> Column:
-    return clean_text(column(text), stopwords, rules)
-
-
-@lru_cache(maxsize=16)
-def _expanded(unlinked: str, rules: tuple[Rule, ...]) -> Column:
-    return expand_words(remaining_words(column(unlinked)), rules)
-
-
-@lru_cache(maxsize=16)
-def _without(words: str, stopwords: frozenset[str]) -> Column:
-    return drop_stopwords(column(words), stopwords)
-
-
-@lru_cache(maxsize=16)
-def _expansion(word: str, rules: tuple[Rule, ...]) -> Column:
-    return expansion(column(word), rules)
-
-
-@lru_cache(maxsize=16)
-def _is_among(word: str, stopwords: frozenset[str]) -> Column:
-    return is_among(column(word), stopwords)
+@lru_cache(maxsize=64)
+def _applied(function: Callable[..., Column], name: str, *settings: Hashable) -> Column:
+    """A function of the named column. It is kept, as building it takes hundreds of JVM calls."""
+    return function(column(name), *settings)
