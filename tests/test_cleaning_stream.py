@@ -3,6 +3,7 @@
 import json
 import logging
 import re
+import signal
 from dataclasses import replace
 from functools import partial
 
@@ -181,6 +182,21 @@ def test_the_command_line_streams(spark, settings, publish, monkeypatch):
     assert delivered_texts(spark, settings) == ["hello day"]
 
 
+@pytest.mark.parametrize("kind", [signal.SIGINT, signal.SIGTERM], ids=["interrupt", "terminate"])
+def test_a_signal_ends_the_command_even_before_the_writer_runs(spark, settings, monkeypatch, kind):
+    for name in REQUIRED:
+        monkeypatch.setenv(ENVIRONMENT[name], getattr(settings, name))
+    start = CleaningStream.start
+
+    def start_after_signal(stream):
+        signal.raise_signal(kind)
+        return start(stream)
+
+    monkeypatch.setattr(CleaningStream, "start", start_after_signal)
+    cli.main(["stream"])
+    assert not spark.streams.active
+
+
 def test_the_command_line_watches_a_topic_and_resumes(spark, odd, publish, tmp_path):
     folder = f"{tmp_path}/job"
     command = ["watch", "word_counts", str(tmp_path), "raw", odd.path, folder, "--until-drained"]

@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 import signal
+import threading
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -61,7 +62,7 @@ def _stream(options: argparse.Namespace) -> None:
     except ValueError as error:
         raise SystemExit(f"wordwash: {error}") from error
     spark = SparkSession.builder.appName(settings.app_name).getOrCreate()
-    with _until_told_to_stop():
+    with _until_told_to_stop(spark):
         CleaningStream(spark, settings).run(**_trigger(options))
 
 
@@ -69,7 +70,7 @@ def _watch(options: argparse.Namespace) -> None:
     spark = SparkSession.builder.appName(options.job).getOrCreate()
     topic = open_topic(spark, options.address, options.topic, options.batch_limit)
     job = open_job(spark, options.job, options.data_dir, options.job_dir)
-    with _until_told_to_stop():
+    with _until_told_to_stop(spark):
         job.run(topic.stream(), **_trigger(options))
 
 
@@ -90,12 +91,25 @@ def _trigger(options: argparse.Namespace) -> dict[str, object]:
 
 
 @contextmanager
-def _until_told_to_stop() -> Iterator[None]:
-    """Let a request to terminate stop the writer in good order, as Ctrl-C does."""
-    former_handler = signal.signal(signal.SIGTERM, signal.default_int_handler)
+def _until_told_to_stop(spark: SparkSession) -> Iterator[None]:
+    """Let Ctrl-C or a request to terminate stop the writers in good order."""
+    ended = threading.Event()
+
+    def stop_writers() -> None:
+        logging.getLogger(__name__).info("stopping on request")
+        # The request may come before the writer has started.
+        while not ended.wait(0.1):
+            for query in spark.streams.active:
+                query.stop()
+
+    def on_signal(*_: object) -> None:
+        # The main thread is in the middle of a call into the JVM, and can't make another.
+        threading.Thread(target=stop_writers).start()
+
+    former = {kind: signal.signal(kind, on_signal) for kind in (signal.SIGINT, signal.SIGTERM)}
     try:
         yield
-    except KeyboardInterrupt:
-        logging.getLogger(__name__).info("stopped on request")
     finally:
-        signal.signal(signal.SIGTERM, former_handler)
+        ended.set()
+        for kind, handler in former.items():
+            signal.signal(kind, handler)
