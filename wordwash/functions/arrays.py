@@ -12,6 +12,11 @@ def string_array(values: Iterable[str]) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
 
 
+def long_array(values: Iterable[int]) -> Column:
+    """A constant array of 64-bit integers; see :func:`string_array`."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<bigint>")
+
+
 def is_among(word: Column, words: Iterable[str]) -> Column:
     """Whether a word is one of the given ones; Spark compiles the list into a hash set."""
     return word.isin(sorted(set(words)))

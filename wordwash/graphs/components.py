@@ -4,24 +4,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordwash.graphs.links import both_ways
-from wordwash.operators.execution import join_summary, materialize, temporary_tables
+from wordwash.operators.execution import SetAside, join_summary, materialize, temporary_tables
 
 _ENDS = ("source", "target")
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, keep: SetAside = materialize) -> DataFrame:
     """``name, links, component, size`` for every node of undirected links between different nodes.
 
     A component is called by its least name. In each step every node merges into the neighbour, or
     itself, with the least hash. The network shrinks by a constant factor, so even a long chain
-    takes a logarithmic number of steps, and each is cheaper than the last.
+    takes a logarithmic number of steps, and each is cheaper than the last. ``keep`` stores the
+    tables that the result reads.
     """
     with temporary_tables(links.sparkSession) as set_aside:
         links = set_aside(links.select(*_ENDS))
         merges = [set_aside(_choose_groups(links, 0))]
         while not (links := set_aside(_between_groups(links, merges[-1]))).isEmpty():
             merges.append(set_aside(_choose_groups(links, len(merges))))
-        return name_groups(follow(merges), "component")
+        return name_groups(follow(merges), "component", keep)
 
 
 def follow(merges: list[DataFrame]) -> DataFrame:
@@ -37,11 +38,11 @@ def follow(merges: list[DataFrame]) -> DataFrame:
     return final
 
 
-def name_groups(members: DataFrame, into: str) -> DataFrame:
+def name_groups(members: DataFrame, into: str, keep: SetAside = materialize) -> DataFrame:
     """Replace ``group`` by the least ``name`` in it, and add its ``size``."""
-    members = materialize(members)
+    members = keep(members)
     groups = members.groupBy("group").agg(F.min("name").alias(into), F.count("*").alias("size"))
-    return join_summary(members, groups, "group").drop("group")
+    return join_summary(members, groups, "group", set_aside=keep).drop("group")
 
 
 def _choose_groups(links: DataFrame, step: int) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordwash.session import checkpoint_root, shared_folder
-from wordwash.sources.files import OwnFolders, extent
+from wordwash.sources.files import OwnFolders
 
 SetAside = Callable[[DataFrame], DataFrame]
 
@@ -41,25 +41,32 @@ def temporary_tables(spark: SparkSession) -> Iterator[SetAside]:
         yield lambda rows: _through_files(spark, rows, folders.new(prefix))
 
 
-def join_side(summary: DataFrame) -> DataFrame:
+def join_side(summary: DataFrame, set_aside: SetAside = materialize) -> DataFrame:
     """Store and measure the smaller side of a join, and fix the join's strategy by its size.
 
     A small one is broadcast. A large one is merged with the other side, and Spark then splits hot
     keys, which it can't do against an aggregation that is still to run. The other side is never
     broadcast: Spark's estimate of exploded rows is far too low to go by.
     """
-    spark = summary.sparkSession
-    path = shared_folder(spark, "summary")
-    stored = _through_files(spark, summary, path)
-    is_small = extent(spark, path).size <= MAX_BROADCAST_FILE_BYTES
+    stored = set_aside(summary)
+    is_small = stored_bytes(stored) <= MAX_BROADCAST_FILE_BYTES
     return stored.hint("broadcast" if is_small else "merge")
 
 
 def join_summary(
-    rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner"
+    rows: DataFrame,
+    summary: DataFrame,
+    on: str | list[str],
+    how: str = "inner",
+    set_aside: SetAside = materialize,
 ) -> DataFrame:
     """Join rows with an aggregate, however unevenly they use its keys; see :func:`join_side`."""
-    return rows.join(join_side(summary), on, how)
+    return rows.join(join_side(summary, set_aside), on, how)
+
+
+def stored_bytes(stored: DataFrame) -> int:
+    """The size of the files behind a table that :func:`materialize` returned."""
+    return int(str(stored._jdf.queryExecution().analyzed().stats().sizeInBytes()))
 
 
 def column(name: str) -> Column:

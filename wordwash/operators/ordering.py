@@ -1,12 +1,17 @@
 """Ranks and running values for groups too large for one task."""
 
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordwash.operators.execution import materialize
+from wordwash.functions.arrays import long_array
+from wordwash.operators.execution import SetAside, materialize
+
+# Spark's increasing ids count the rows of a partition in this many low bits.
+_ROW_BITS = 33
 
 
 class Fold(NamedTuple):
@@ -66,3 +71,19 @@ def with_range_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFra
     The cuts come from a sample, so the rows are stored to keep a retry from moving them.
     """
     return materialize(rows.repartitionByRange(*order).withColumn("block", F.spark_partition_id()))
+
+
+def numbered(
+    rows: DataFrame, order: Sequence[Column | str], into: str, set_aside: SetAside = materialize
+) -> tuple[DataFrame, int]:
+    """The rows numbered from 0 without gaps along ``order``, and how many there are.
+
+    Each task numbers its own range. Only one count per task reaches the calling process.
+    """
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    stored = set_aside(ranges.withColumn(into, F.monotonically_increasing_id()))
+    block = F.shiftright(into, _ROW_BITS).cast("int")
+    sizes = dict(stored.groupBy(block).count().collect())
+    starts = [0, *accumulate(sizes.get(index, 0) for index in range(max(sizes, default=0) + 1))]
+    number = long_array(starts)[block] + F.col(into) % (1 << _ROW_BITS)
+    return stored.withColumn(into, number), starts[-1]
