@@ -28,7 +28,8 @@ def text_slices(texts: pa.Array) -> Iterator[pa.LargeStringArray]:
     starts = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
     firsts = np.flatnonzero(np.diff(starts // SLICE_BYTES, prepend=-1))
     for first, end in pairwise([*firsts.tolist(), len(texts)]):
-        yield texts[first:end].cast(pa.large_string())
+        # The copy makes the offsets start at 0; Arrow's ascii_lower garbles texts otherwise.
+        yield pa.concat_arrays([texts[first:end]]).cast(pa.large_string())
 
 
 def text_bytes(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
