@@ -1,11 +1,15 @@
 """Connected components by random contraction (Bögeholz, Brand and Todor, 2020)."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordwash.graphs.links import both_ways
 from wordwash.operators.execution import SetAside, join_summary, materialize, temporary_tables
 
+# Once contraction has left no more links than this, one task merges what is left.
+LINKS_PER_TASK = 200_000
+
 _ENDS = ("source", "target")
 
 
@@ -20,8 +24,9 @@ def connected_components(links: DataFrame, keep: SetAside = materialize) -> Data
     with temporary_tables(links.sparkSession) as set_aside:
         links = set_aside(links.select(*_ENDS))
         merges = [set_aside(_choose_groups(links, 0))]
-        while not (links := set_aside(_between_groups(links, merges[-1]))).isEmpty():
+        while (links := set_aside(_between_groups(links, merges[-1]))).count() > LINKS_PER_TASK:
             merges.append(set_aside(_choose_groups(links, len(merges))))
+        merges.append(set_aside(_merge_the_rest(links)))
         return name_groups(follow(merges), "component", keep)
 
 
@@ -58,6 +63,25 @@ def _choose_groups(links: DataFrame, step: int) -> DataFrame:
     )
 
 
+def _merge_the_rest(links: DataFrame) -> DataFrame:
+    kind = links.schema["source"].dataType.simpleString()
+
+    def union_find(rest: pa.Table) -> pa.Table:
+        parents = {}
+
+        def root(name):
+            while (parent := parents.setdefault(name, name)) != name:
+                parents[name], name = parents[parent], parent
+            return name
+
+        for source, target in zip(rest["source"].to_pylist(), rest["target"].to_pylist()):
+            parents[root(source)] = root(target)
+        found = {"name": list(parents), "group": list(map(root, list(parents)))}
+        return pa.table({key: pa.array(names, rest["source"].type) for key, names in found.items()})
+
+    return links.groupBy().applyInArrow(union_find, f"name {kind}, group {kind}")
+
+
 def _between_groups(links: DataFrame, groups: DataFrame) -> DataFrame:
     for end in _ENDS:
         links = links.join(groups.select(F.col("name").alias(end), "group"), end)
