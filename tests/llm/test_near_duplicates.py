@@ -72,12 +72,11 @@ def test_groups_equal_brute_force(spark):
 
 
 def test_small_tiles_alone_find_every_link(spark, monkeypatch):
-    # Every bucket is led by a document that is no member of it, so nothing is settled early.
-    members = near_duplicates._bucket_members
+    # All follow a leader that doesn't exist, so nothing is settled early.
     monkeypatch.setattr(
         near_duplicates,
-        "_bucket_members",
-        lambda *given: members(*given).selectExpr("* EXCEPT (leader)", "-1L AS leader"),
+        "_followers",
+        lambda signed, _: signed.selectExpr("doc_id", "-1L AS leader", "true AS in_crowd"),
     )
     monkeypatch.setattr(near_duplicates, "SHINGLES_PER_TILE", 3_000)
     monkeypatch.setattr(execution, "MAX_BROADCAST_FILE_BYTES", 0)

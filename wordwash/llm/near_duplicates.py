@@ -4,9 +4,10 @@ Documents that agree in a band of their signatures share a bucket. The groups ar
 checking all pairs of every bucket would give, but those pairs are never listed:
 
 1. Documents with equal shingle sets are represented by one of them.
-2. The members of a bucket are compared with its first one. That settles a bucket of copies.
-3. In buckets that still hold several groups, a document is set aside if too few of its shingles
-   occur in other groups at all. That settles a bucket of texts that only share a passage.
+2. The members of a bucket follow its first one, and are compared with that leader once, however
+   many buckets they share with it. That settles a bucket of copies.
+3. Where a leader's followers are still in several groups, one is set aside if too few of its
+   shingles occur in other groups at all. That settles a bucket of texts that only share a passage.
 4. What is left is compared in tiles of bounded size, which return only links that join groups.
 """
 
@@ -31,6 +32,8 @@ from wordwash.operators.tiles import meet_in_tiles
 ROWS_PER_BAND = 5
 SHINGLES_PER_TILE = 500_000
 
+_DESCRIBED = "doc_id long, digest binary, n_shingles long"
+
 
 def near_duplicate_groups(
     docs: DataFrame, width: int = 5, similarity: float = 0.8, miss: float = 1e-6, seed: int = 0
@@ -48,22 +51,18 @@ def near_duplicate_groups(
     if not 0 < similarity <= 1:
         raise ValueError("similarity must be above 0 and at most 1")
     least = Fraction(similarity).limit_denominator(10_000)
-    docs = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"),
-        F.xxhash64("text").alias("text_hash"),
-        F.col("text").alias("text"),
-    )
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"))
     with temporary_tables(docs.sparkSession) as set_aside:
         signed = set_aside(_sign(docs, width, _bands_needed(similarity, miss), seed))
         linkable = signed.where("doc_id IS NOT NULL AND n_shingles > 0")
         firsts = set_aside(linkable.groupBy("digest").agg(F.min("doc_id").alias("first_id")))
         copies = linkable.join(firsts, "digest")
-        members = _bucket_members(copies.where("doc_id = first_id"), set_aside)
-        sets = set_aside(_shingles_of(docs, members, width, set_aside))
+        followers = _followers(copies.where("doc_id = first_id"), set_aside)
+        sets = set_aside(_shingles_of(docs, followers, width, set_aside))
 
         equal = copies.where("doc_id != first_id").select("doc_id", "first_id")
-        groups = _groups(equal.union(_links_to_leaders(members, sets, least)), set_aside)
-        bridges = set_aside(_links_between_groups(members, sets, groups, least, set_aside))
+        groups = _groups(equal.union(_links_to_leaders(followers, sets, least)), set_aside)
+        bridges = set_aside(_links_between_groups(followers, sets, groups, least, set_aside))
         labelled = _relabel(signed.withColumn("group", F.col("doc_id")), groups)
         if not bridges.isEmpty():
             labelled = _relabel(labelled, _groups(bridges, set_aside))
@@ -110,8 +109,12 @@ def _sets_by_slice(
         done = 0
         for texts in text_slices(batch["text"]):
             sets = shingle_sets(texts, width)
-            keys = batch.select(["doc_id", "text_hash"]).slice(done, len(texts))
-            yield keys.append_column("n_shingles", pa.array(map(len, sets), pa.int64())), sets
+            described = {
+                "doc_id": batch["doc_id"].slice(done, len(texts)),
+                "digest": pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()),
+                "n_shingles": pa.array(map(len, sets), pa.int64()),
+            }
+            yield pa.record_batch(described), sets
             done += len(texts)
 
 
@@ -120,48 +123,52 @@ def _sign(docs: DataFrame, width: int, bands: int, seed: int) -> DataFrame:
         hasher = CirculantMinHash(bands * ROWS_PER_BAND, seed)
         for rows, sets in _sets_by_slice(batches, width):
             buckets = band_keys(hasher.signatures(sets), bands)
-            digests = pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary())
-            yield rows.append_column("digest", digests).append_column("buckets", to_lists(buckets))
+            yield rows.append_column("buckets", to_lists(buckets))
+
+    return docs.mapInArrow(sign, f"{_DESCRIBED}, buckets array<long>")
 
-    schema = "doc_id long, text_hash long, n_shingles long, digest binary, buckets array<long>"
-    return docs.mapInArrow(sign, schema)
 
+def _followers(signed: DataFrame, set_aside: SetAside) -> DataFrame:
+    """``doc_id, leader, in_crowd``: who leads a document's buckets, and if one has a third member.
 
-def _bucket_members(signed: DataFrame, set_aside: SetAside) -> DataFrame:
-    """``bucket, doc_id, text_hash, leader`` for the buckets that hold different documents."""
-    signed = set_aside(signed.select("doc_id", "text_hash", "buckets"))
-    entries = signed.select("doc_id", "text_hash", F.explode("buckets").alias("bucket"))
-    shared = (
+    Most shared buckets have two members, whom the aggregation already names.
+    """
+    signed = set_aside(signed.select("doc_id", "buckets"))
+    entries = signed.select("doc_id", F.explode("buckets").alias("bucket"))
+    shared = set_aside(
         entries.groupBy("bucket")
-        .agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
+        .agg(F.min("doc_id"), F.max("doc_id"), F.count("*"))
+        .toDF("bucket", "leader", "last", "n")
         .where("leader < last")
-        .drop("last")
     )
-    return set_aside(entries.join(join_side(shared, set_aside), "bucket"))
+    crowds = join_side(shared.where("n > 2").select("bucket", "leader"), set_aside)
+    return set_aside(
+        entries.join(crowds, "bucket")
+        .where("doc_id != leader")
+        .selectExpr("doc_id", "leader", "true AS in_crowd")
+        .union(shared.selectExpr("last", "leader", "false"))
+        .groupBy("doc_id", "leader")
+        .agg(F.some("in_crowd").alias("in_crowd"))
+    )
 
 
-def _shingles_of(docs: DataFrame, members: DataFrame, width: int, set_aside: SetAside) -> DataFrame:
+def _shingles_of(docs: DataFrame, pairs: DataFrame, width: int, set_aside: SetAside) -> DataFrame:
     """The full sets of only those documents that share a bucket; storing all would cost more."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, sets in _sets_by_slice(batches, width):
             yield rows.append_column("shingles", pa.array(sets, pa.list_(pa.int64())))
 
-    keys = ["doc_id", "text_hash"]
-    wanted = docs.join(join_side(members.select(keys).distinct(), set_aside), keys, "left_semi")
-    schema = "doc_id long, text_hash long, n_shingles long, shingles array<long>"
-    return wanted.dropDuplicates(keys).mapInArrow(shingle, schema)
+    ids = pairs.select(F.explode(F.array("doc_id", "leader")).alias("doc_id")).distinct()
+    wanted = docs.join(join_side(ids, set_aside), "doc_id", "left_semi").distinct()
+    return wanted.mapInArrow(shingle, f"{_DESCRIBED}, shingles array<long>")
 
 
-def _links_to_leaders(members: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
+def _links_to_leaders(followers: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
     leaders = sets.selectExpr("doc_id AS leader", "n_shingles AS n_others", "shingles AS others")
     shared = F.array_size(F.array_intersect("shingles", "others")).cast("long")
     return (
-        members.where("doc_id != leader")
-        .groupBy("doc_id", "text_hash")
-        .agg(F.collect_set("leader").alias("leaders"))
-        .join(sets, ["doc_id", "text_hash"])
-        .select("doc_id", "n_shingles", "shingles", F.explode("leaders").alias("leader"))
+        followers.join(sets, "doc_id")
         .join(leaders, "leader")
         .where(_is_link(shared, F.col("n_shingles"), F.col("n_others"), least))
         .select("doc_id", "leader")
@@ -179,24 +186,25 @@ def _relabel(rows: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _links_between_groups(
-    members: DataFrame, sets: DataFrame, groups: DataFrame, least: Fraction, set_aside: SetAside
+    followers: DataFrame, sets: DataFrame, groups: DataFrame, least: Fraction, set_aside: SetAside
 ) -> DataFrame:
-    keys = ["doc_id", "text_hash"]
-    followers = members.where("doc_id != leader").withColumn("group", F.col("doc_id"))
-    unsettled = _in_mixed_buckets(set_aside(_relabel(followers, groups)), set_aside)
-    suspects = sets.join(join_side(unsettled.select(*keys, "group").distinct(), set_aside), keys)
-    hopeful = set_aside(unsettled.join(_with_enough_foreign(suspects, least, set_aside), keys))
-
-    # Members of a bucket's largest group need not meet each other.
-    sizes = hopeful.groupBy("bucket", "group").agg(F.sum("n_shingles").alias("size"))
-    largest = sizes.groupBy("bucket").agg(
-        F.max(F.struct("size", "group"))["group"].alias("largest"), F.count("*").alias("groups")
+    crowds = followers.where("in_crowd").selectExpr("leader AS cell", "doc_id", "doc_id AS group")
+    crowds = set_aside(_relabel(crowds, groups))
+    contested = (
+        crowds.groupBy("cell", "group")
+        .count()
+        .groupBy("cell")
+        .agg(F.max(F.struct("count", "group"))["group"].alias("largest"), F.count("*").alias("n"))
+        .where("n > 1")
     )
-    contested = join_side(largest.where("groups > 1"), set_aside)
-    contenders = set_aside(hopeful.join(contested, "bucket"))
-    everyone = contenders.join(sets.drop("n_shingles"), keys).selectExpr(
-        "bucket AS cell", "doc_id AS id", "n_shingles AS weight", "group", "largest", "shingles"
+    unsettled = set_aside(crowds.join(join_side(contested, set_aside), "cell"))
+    suspects = join_side(unsettled.select("doc_id", "group").distinct(), set_aside)
+    hopeful = _with_enough_foreign(sets.join(suspects, "doc_id"), least, set_aside)
+    hopeful = set_aside(sets.join(hopeful, ["doc_id", "digest"], "left_semi"))
+    everyone = unsettled.join(hopeful, "doc_id").selectExpr(
+        "cell", "doc_id AS id", "n_shingles AS weight", "group", "largest", "shingles"
     )
+    # The members of a crowd's largest group need not meet each other.
     return meet_in_tiles(
         everyone.where("group != largest"),
         everyone,
@@ -207,25 +215,16 @@ def _links_between_groups(
     ).distinct()
 
 
-def _in_mixed_buckets(members: DataFrame, set_aside: SetAside) -> DataFrame:
-    return members.join(join_side(_in_several_groups(members, "bucket"), set_aside), "bucket")
-
-
-def _in_several_groups(rows: DataFrame, key: str) -> DataFrame:
-    is_mixed = F.min("group") < F.max("group")
-    return rows.groupBy(key).agg(is_mixed.alias("is_mixed")).where("is_mixed").select(key)
-
-
 def _with_enough_foreign(sets: DataFrame, least: Fraction, set_aside: SetAside) -> DataFrame:
     """The documents that would be linked to one that held just their shingles of other groups."""
     uses = sets.withColumn("shingle", F.explode("shingles"))
+    spread = uses.groupBy("shingle").agg((F.min("group") < F.max("group")).alias("is_foreign"))
     foreign = F.col("count")
     return (
-        uses.join(join_side(_in_several_groups(uses, "shingle"), set_aside), "shingle")
-        .groupBy("doc_id", "text_hash", "n_shingles")
+        uses.join(join_side(spread.where("is_foreign"), set_aside), "shingle")
+        .groupBy("doc_id", "digest", "n_shingles")
         .count()
         .where(_is_link(foreign, F.col("n_shingles"), foreign, least))
-        .drop("count")
     )
 
 
