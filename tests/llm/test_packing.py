@@ -21,7 +21,7 @@ TOKENIZER = Tokenizer.from_file(tokenizer_path())
 ENCODER = Encoder(tokenizer_path())
 
 # Fragments on whose edges the byte-level pattern decides differently.
-FRAGMENTS = [*"as.,'1é字 \n\t\x1c\x85\xa0  　", "  ", "'ll", "word", "<|endoftext|>"]
+FRAGMENTS = [*"as.,'1é字 \n\t\x1c\x85\xa0  　", "  ", "'ll", ".\nA", "<|endoftext|>"]
 
 
 def ids_of(text):

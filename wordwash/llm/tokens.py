@@ -2,19 +2,23 @@
 
 import os
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
-from wordwash.llm.ragged import cut_bytes, offsets_of, text_bytes, text_slices
+from wordwash.llm.ragged import cut_bytes, text_bytes, text_slices
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_CHUNKS_PER_CALL = 512
+_CHUNKS_PER_CALL = 256
+_IDS = pa.large_list(pa.uint32())
+
+# Latin, Greek or Cyrillic letters, which the byte-level pattern is sure to match as one word.
+_PLAIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ɏα-ωА-я]+\z"
 
 # The next-to-last bytes of the UTF-8 forms of all white space outside ASCII.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
@@ -76,15 +80,25 @@ class Encoder:
         return cut_bytes(data, cuts), np.searchsorted(cuts, offsets)
 
     def _encode_each(self, chunks: pa.LargeStringArray) -> pa.LargeListArray:
-        lengths, ids = np.zeros(len(chunks), np.int64), [np.zeros(0, np.uint32)]
-        step = _CHUNKS_PER_CALL if self._by_word else 1
-        for start in range(0, len(chunks), step):
-            part = chunks[start : start + step].to_pylist()
-            encodings = self._tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            lists = [encoding.ids for encoding in encodings]
-            lengths[start : start + step] = list(map(len, lists))
-            ids.append(np.fromiter(chain.from_iterable(lists), np.uint32))
-        return pa.LargeListArray.from_arrays(offsets_of(lengths), np.concatenate(ids))
+        is_word = pc.match_substring_regex(chunks, _PLAIN_WORD).to_numpy(False) & self._by_word
+        words, others = chunks.filter(is_word), chunks.filter(~is_word)
+        parts = [
+            encode(texts[start : start + _CHUNKS_PER_CALL].to_numpy(False).tolist())
+            for encode, texts in ((self._encode_words, words), (self._encode_texts, others))
+            for start in range(0, len(texts), _CHUNKS_PER_CALL)
+        ]
+        places = np.where(is_word, np.cumsum(is_word), len(words) + np.cumsum(~is_word)) - 1
+        return pa.chunked_array(parts, _IDS).combine_chunks().take(places)
+
+    def _encode_words(self, words: list[str]) -> pa.LargeListArray:
+        """Single words need no splitting, and go straight to the merges."""
+        spelled = normalizers.ByteLevel().normalize_str
+        merged = map(self._tokenizer.model.tokenize, spelled("\n".join(words)).split(spelled("\n")))
+        return pa.array([[token.id for token in tokens] for tokens in merged], _IDS)
+
+    def _encode_texts(self, texts: list[str]) -> pa.LargeListArray:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], _IDS)
 
 
 def _stops_at_word_ends(tokenizer: Tokenizer) -> bool:
@@ -104,10 +118,14 @@ def _stops_at_word_ends(tokenizer: Tokenizer) -> bool:
 def _word_ends(data: np.ndarray) -> np.ndarray:
     """Places where the byte-level pattern is sure to start a new match.
 
-    These are a space after anything but white space, and a stop or comma after a letter a-z.
+    These are a space after anything but white space, a stop or comma after a letter a-z, and a
+    capital A-Z after a stop and one line break.
     """
     second_last, last, here = data[:-2], data[1:-1], data[2:]
     maybe_space = (last <= 0x20) | ((last >= 0x80) & np.isin(second_last, _WIDE_SPACE_BYTES))
     after_letter = (last >= ord("a")) & (last <= ord("z"))
     is_mark = (here == ord(".")) | (here == ord(","))
-    return 2 + np.flatnonzero(((here == ord(" ")) & ~maybe_space) | (is_mark & after_letter))
+    after_line = (second_last == ord(".")) & (last == ord("\n"))
+    is_capital = (here >= ord("A")) & (here <= ord("Z"))
+    is_gap = (here == ord(" ")) & ~maybe_space
+    return 2 + np.flatnonzero(is_gap | (is_mark & after_letter) | (is_capital & after_line))
