@@ -20,6 +20,12 @@ MANY_SMALL_QUERIES = {
 }
 
 
+def data_dir() -> Path:
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return Path(folder)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a zone that is no whole number of hours from UTC, which no result may show.
@@ -46,19 +52,19 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def small():
-    return Tables(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return Tables(data_dir() / "sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium():
     """Enough rows for models to learn from."""
-    return Tables(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return Tables(data_dir() / "sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large():
     """Thousands of active authors; a few hundred are too few to show ten clusters."""
-    return Tables(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return Tables(data_dir() / "sf0.1")
 
 
 @pytest.fixture(scope="session")

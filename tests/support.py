@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -80,6 +81,16 @@ def assert_same(result: DataFrame, expected: pa.Table | list[tuple]) -> None:
     assert _fractions(found) == pytest.approx(_fractions(expected), rel=1e-9)
 
 
+def streamed(table: DataFrame, operator: Callable[[DataFrame], DataFrame], folder: Path):
+    """The result of an operator that gets the table as a stream, in two batches."""
+    spark = table.sparkSession
+    table.repartition(2).write.parquet(f"{folder}/input")
+    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", 1)
+    writer = operator(reader.parquet(f"{folder}/input")).writeStream.trigger(availableNow=True)
+    writer.start(f"{folder}/output", checkpointLocation=f"{folder}/progress").awaitTermination()
+    return spark.read.parquet(f"{folder}/output")
+
+
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 

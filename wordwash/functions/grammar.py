@@ -18,6 +18,11 @@ def is_content_tag(tag: Column) -> Column:
     return tag.isin([known for tags in CONTENT_TAGS.values() for known in tags])
 
 
+def is_verb_tag(tag: Column) -> Column:
+    """Whether a word with this tag takes its verb lemma rather than its noun lemma."""
+    return tag.contains("V") | tag.contains("v")
+
+
 def word_class(tag: Column) -> Column:
     """'noun', 'adjective', 'verb' or 'other'; 'unknown' for a null tag."""
     named = F.when(tag.isNull(), "unknown")

@@ -6,7 +6,13 @@ A lexicon has one reading per word. :mod:`wordwash.models.tagger` reads words in
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordwash.functions.grammar import content_text, is_content_tag, replace_words, word_class
+from wordwash.functions.grammar import (
+    content_text,
+    is_content_tag,
+    is_verb_tag,
+    replace_words,
+    word_class,
+)
 from wordwash.functions.text import (
     join_words,
     replace_ending,
@@ -63,6 +69,50 @@ def lemmatize(
     return found.withColumn(into, replaced).drop("_words", "_lemmas")
 
 
+def lemmatize_with_suffix_rules(
+    rows: DataFrame,
+    lexicon: DataFrame,
+    inflections: DataFrame,
+    text: str = "text",
+    into: str = "lemm_text",
+) -> DataFrame:
+    """:func:`lemmatize`, also for the words whose lemma the lexicon lacks.
+
+    Such a word takes its shortest lemma in ``inflections``, or else the shortest known lemma that
+    one of :data:`SUFFIX_RULES` leads to; ``by_rule`` counts the latter. A word with a tag is read
+    only as a verb or only as a noun. The rules are run backwards over the lexicon, once, so the
+    texts need a single lookup and may be a stream.
+    """
+    forms = (
+        F.when(
+            F.col("tag").startswith(initial),
+            F.struct(replace_ending(F.col("lemma"), base, ending), F.lit(initial.lower())),
+        )
+        for initial, rules in SUFFIX_RULES.items()
+        for ending, base in rules
+    )
+    regular = lexicon.select(F.inline(F.array(*forms)).alias("word", "word_class"), "lemma")
+    irregular = inflections.select(regular.columns).where(F.col("word_class").isin("n", "v"))
+    fits_tag = F.col("tag").isNull() | (is_verb_tag(F.col("tag")) == (F.col("word_class") == "v"))
+    best = F.min(F.struct("resort", F.length("lemma"), "lemma"))
+    reading = F.struct(best["lemma"].alias("lemma"), (best["resort"] == 2).alias("by_rule"))
+    lemmas = WordLookup(
+        irregular.withColumn("resort", F.lit(1))
+        .union(regular.withColumn("resort", F.lit(2)))
+        .join(lexicon.select("word", "tag"), "word", "left")
+        .where(fits_tag)
+        .select("word", "lemma", "resort")
+        .union(lexicon.select("word", "lemma", F.lit(0)))
+        .where(F.col("word").isNotNull() & (F.col("lemma") != ""))
+        .groupBy("word")
+        .agg(reading.alias("value"))
+    )
+    found = lemmas.attach(_with_split(rows, text), "_words", "_lemmas")
+    replaced = join_words(replace_words(F.col("_words"), F.col("_lemmas.lemma")))
+    by_rule = F.array_size(F.filter("_lemmas", lambda lemma: lemma["by_rule"])).cast("long")
+    return found.withColumns({into: replaced, "by_rule": by_rule}).drop("_words", "_lemmas")
+
+
 class ContentLemmas:
     """All text operations in a row: strip non-ASCII, clean, keep content words, take lemmas."""
 

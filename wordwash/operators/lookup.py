@@ -1,22 +1,25 @@
 """Look up every word of a text in a table, and keep the words in their order."""
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, StructField, StructType
 
-from wordwash.operators.execution import evaluate_once, materialize
+from wordwash.operators.execution import column, evaluate_once, materialize
 
 MAX_BROADCAST_BYTES = 32 << 20
 _ENTRY_OVERHEAD_BYTES = 16
+_GROUPS_PER_PARTITION = 64
 
 
 class WordLookup:
-    """A table with a unique ``word`` and a ``value`` of any type, ready to be applied to texts.
+    """A table with a unique ``word`` and a ``value`` of any type, for tables and streams of texts.
 
     A table measured to be within ``max_broadcast_bytes`` is sent to the texts, which then need no
-    shuffle and may be a stream. A join can't do that: it has to regroup the exploded words by
-    text, which shuffles the whole corpus. Larger tables take that way all the same.
+    shuffle; ``look_up`` is then the function from a column of word lists to their values. A larger
+    table is joined with the exploded words, which have to be shuffled back into their texts.
     """
 
     def __init__(self, entries: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
@@ -24,40 +27,69 @@ class WordLookup:
         entry_bytes = F.octet_length(F.concat("word", F.col("value").cast("string")))
         size = self.entries.agg(F.sum(entry_bytes + _ENTRY_OVERHEAD_BYTES)).first()[0] or 0
         if size <= max_broadcast_bytes:
-            self._look_up = self._broadcast_function()
+            self.look_up = self._broadcast_function()
         else:
-            self._look_up, self.entries = None, materialize(self.entries)
+            self.look_up, self.entries = None, materialize(self.entries)
 
     def attach(self, rows: DataFrame, words: str, into: str) -> DataFrame:
         """Add a list ``into`` with the value, or null, for each element of the list ``words``."""
-        if self._look_up is not None:
-            return evaluate_once(rows, into, self._look_up(words))
-        if rows.isStreaming:
-            raise ValueError("this table is too large to broadcast; apply it inside foreachBatch")
-        return self._attach_by_join(rows, words, into)
+        if self.look_up is not None:
+            return evaluate_once(rows, into, self.look_up(words))
+        join = self._join_stream if rows.isStreaming else self._join_table
+        size = F.array_size(words)
+        values = F.when(size == 0, F.array()).when(size > 0, F.col("_found"))
+        return join(rows, words).withColumn(into, values).drop("_found")
 
     def _broadcast_function(self):
         table = self.entries.toArrow()
-        shared = self.entries.sparkSession.sparkContext.broadcast(
-            (table["word"].combine_chunks(), table["value"].combine_chunks())
-        )
+        # A worker builds the dictionary when it first loads the broadcast, and then keeps it.
+        places = {word: place for place, word in enumerate(table["word"].to_numpy())}
+        context = self.entries.sparkSession.sparkContext
+        shared = context.broadcast((places, table["value"].combine_chunks()))
 
         @F.arrow_udf(f"array<{self.entries.schema['value'].dataType.simpleString()}>")
         def look_up(lists: pa.Array) -> pa.Array:
             known, values = shared.value
-            found = values.take(pc.index_in(lists.values, known))
+            words = lists.values.dictionary_encode()
+            found = pa.array(list(map(known.get, words.dictionary.to_numpy(False))), pa.int32())
+            found = values.take(found.take(words.indices))
             return pa.ListArray.from_arrays(lists.offsets, found, mask=lists.is_null())
 
         return look_up
 
-    def _attach_by_join(self, rows: DataFrame, words: str, into: str) -> DataFrame:
+    def _join_table(self, rows: DataFrame, words: str) -> DataFrame:
         numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
         tokens = numbered.select("_row", F.posexplode(words).alias("position", "word"))
         in_order = F.sort_array(F.collect_list(F.struct("position", "value")))["value"]
         found = tokens.join(self.entries, "word", "left").groupBy("_row")
-        values = F.when(F.array_size(words) == 0, F.array()).otherwise(F.col("_found"))
+        return numbered.join(found.agg(in_order.alias("_found")), "_row", "left").drop("_row")
+
+    def _join_stream(self, rows: DataFrame, words: str) -> DataFrame:
+        """All words of a text are in one batch, so a grouped map regroups them without any state.
+
+        The text's columns travel with its first word.
+        """
+        names = rows.columns
+        fields = [StructField(old.name, old.dataType, True, old.metadata) for old in rows.schema]
+        schema = StructType(fields).add("_found", ArrayType(self.entries.schema["value"].dataType))
+        arrow_schema = to_arrow_schema(schema)
+
+        def regroup(tokens: pa.Table) -> pa.Table:
+            tokens = tokens.sort_by([("_row", "ascending"), ("_position", "ascending")])
+            firsts = np.flatnonzero(tokens["_position"].fill_null(0).to_numpy() == 0)
+            offsets = np.append(firsts, len(tokens)).astype(np.int32)
+            found = pa.ListArray.from_arrays(offsets, tokens["_value"].combine_chunks())
+            texts = tokens.select(names).take(firsts)
+            return texts.append_column("_found", found).cast(arrow_schema)
+
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        is_first = F.coalesce("_position", F.lit(0)) == 0
         return (
-            numbered.join(found.agg(in_order.alias("_found")), "_row", "left")
-            .withColumn(into, values)
-            .drop("_row", "_found")
+            rows.withColumn("_row", F.uuid())
+            .select("*", F.posexplode_outer(words).alias("_position", "_token"))
+            .withColumns({name: F.when(is_first, column(name)) for name in names})
+            .join(self.entries.toDF("_token", "_value"), "_token", "left")
+            .withColumn("_group", F.pmod(F.xxhash64("_row"), partitions * _GROUPS_PER_PARTITION))
+            .groupBy("_group")
+            .applyInArrow(regroup, schema)
         )

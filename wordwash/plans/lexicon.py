@@ -14,6 +14,17 @@ from wordwash.sources.tables import SCHEMAS, read_table, read_texts
 _RAW_WORDS = f"(SELECT post_id, {sql.tokens(sql.split('text'))} FROM posts)"
 
 
+def _guesses(words: str) -> str:
+    """A subquery: each word with the ``guess`` of each suffix rule that fits, and its class."""
+    return f"""(
+        SELECT *, regexp_replace(word, rule[1] || '$', rule[2]) AS guess
+        FROM {words} JOIN (
+            SELECT initial, split(unnest(split(rules, ' ')), ':') AS rule
+            FROM (VALUES ('N', 's: ses:s ves:f xes:x zes:z ches:ch shes:sh men:man ies:y'),
+                         ('V', 's: ies:y es:e es: ed:e ed: ing:e ing:')) AS listed (initial, rules)
+        ) ON ends_with(word, rule[1]))"""
+
+
 def pos_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only the nouns, adjectives and verbs of each post."""
     posts = read_texts(spark, data_dir, "posts").select("post_id", "text")
@@ -99,23 +110,47 @@ def lexicon_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LEXICON_GAPS_SQL = f"""
 WITH gaps AS (FROM {sql.WORD_COUNTS} ANTI JOIN lexicon USING (word)),
-rules AS (
-    SELECT 'N' AS initial,
-           unnest(split('s: ses:s ves:f xes:x zes:z ches:ch shes:sh men:man ies:y', ' ')) AS rule
-    UNION ALL SELECT 'V', unnest(split('s: ies:y es:e es: ed:e ed: ing:e ing:', ' '))
-), guesses AS (
-    SELECT word, initial,
-           regexp_replace(word, split_part(rule, ':', 1) || '$', split_part(rule, ':', 2)) AS guess
-    FROM gaps JOIN rules ON ends_with(word, split_part(rule, ':', 1))
-), valid AS (
+valid AS (
     SELECT word, first(guess ORDER BY length(guess), guess) AS suggested_lemma
-    FROM guesses SEMI JOIN lexicon ON lemma = guess AND tag[1] = initial
+    FROM {_guesses("gaps")} SEMI JOIN lexicon ON lemma = guess AND tag[1] = initial
     WHERE guess <> '' GROUP BY word
 )
 SELECT word, count, suggested_lemma FROM gaps LEFT JOIN valid USING (word)
 """
 
 
+def lemmatize_with_suffix_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned posts in base forms, with suffix rules for regular forms that no table lists."""
+    posts = read_texts(spark, data_dir, "posts").select("post_id", "text")
+    tables = (read_table(spark, data_dir, name) for name in ("lexicon", "inflections"))
+    cleaned = load_cleaner(spark, data_dir).clean(posts)
+    return lexicon.lemmatize_with_suffix_rules(cleaned, *tables).drop("text")
+
+
+LEMMATIZE_WITH_SUFFIX_RULES_SQL = f"""
+WITH classed AS (
+    SELECT word, unnest(CASE WHEN tag IS NULL THEN ['n', 'v']
+                             WHEN regexp_matches(tag, '[Vv]') THEN ['v']
+                             ELSE ['n'] END) AS word_class
+    FROM {sql.WORD_COUNTS} LEFT JOIN lexicon USING (word)
+), irregular AS (
+    SELECT word, first(lemma ORDER BY length(lemma), lemma) AS listed
+    FROM classed JOIN inflections USING (word, word_class) WHERE lemma <> '' GROUP BY word
+), regular AS (
+    SELECT word, first(guess ORDER BY length(guess), guess) AS guessed
+    FROM {_guesses("classed")} SEMI JOIN lexicon ON lemma = guess AND tag[1] = initial
+    WHERE guess <> '' AND word_class = lower(initial) GROUP BY word
+)
+SELECT post_id,
+       string_agg(coalesce(nullif(lemma, ''), listed, guessed, word), ' ' ORDER BY place)
+           AS lemm_text,
+       count(guessed) FILTER (coalesce(nullif(lemma, ''), listed) IS NULL) AS by_rule
+FROM {sql.POST_WORDS} LEFT JOIN lexicon USING (word)
+     LEFT JOIN irregular USING (word) LEFT JOIN regular USING (word)
+GROUP BY post_id
+"""
+
+
 def spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A known word for each unknown one that is one slip away, as material for new rules."""
     counts = archive_word_counts(spark, data_dir)
