@@ -5,16 +5,19 @@ from collections import Counter
 from functools import partial
 from itertools import accumulate, combinations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same, frame, physical_plan, rows
-from wordwash.operators import cleaning, execution, lexicon
+from tests.support import assert_same, frame, physical_plan, rows, streamed
+from wordwash.operators import cleaning, execution, itemsets, lexicon, long_baskets
 from wordwash.operators.itemsets import frequent_word_sets
 from wordwash.operators.lookup import WordLookup
-from wordwash.operators.ordering import GREATEST, SUM, with_preceding, with_range_blocks
+from wordwash.operators.ordering import GREATEST, SUM, numbered, with_preceding, with_range_blocks
+from wordwash.operators.tiles import meet_in_tiles
 from wordwash.plans.catalog import JOBS, STATEMENTS
 from wordwash.session import session_settings
+from wordwash.sources.tables import read_table
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -30,11 +33,20 @@ def test_lookup_keeps_order_repeats_and_empty_lists(spark, limit):
     assert_same(found.select("values"), [(values,) for values in expected])
 
 
-def test_a_large_lookup_refuses_a_stream(spark):
-    lookup = WordLookup(frame(spark, [("a", 1)], "word string, value int"), 0)
-    stream = spark.readStream.format("rate").load().select(F.array(F.lit("a")).alias("words"))
-    with pytest.raises(ValueError, match="foreachBatch"):
-        lookup.attach(stream, "words", "values")
+def test_word_lists_that_must_be_joined_serve_a_stream(spark, odd, monkeypatch, tmp_path):
+    posts, words, forms, slang = (
+        read_table(spark, odd.path, name)
+        for name in ("posts", "lexicon", "inflections", "slang_rules")
+    )
+
+    def analyse(texts):
+        texts = lexicon.lemmatize(cleaning.expand_slang(texts, slang), words, into="plain")
+        return lexicon.lemmatize_with_suffix_rules(lexicon.pos_filter(texts, words), words, forms)
+
+    expected = rows(analyse(posts.union(posts)))
+    for module in (cleaning, lexicon):
+        monkeypatch.setattr(module, "WordLookup", partial(WordLookup, max_broadcast_bytes=0))
+    assert_same(streamed(posts.union(posts), analyse, tmp_path), expected)
 
 
 @pytest.mark.parametrize(
@@ -73,8 +85,14 @@ def test_a_hot_key_is_split_when_it_meets_a_large_summary(spark, monkeypatch):
     assert "skew=true" in physical_plan(joined)
 
 
-@pytest.mark.parametrize("long_basket", [0, 4, 100], ids=["all_long", "mixed", "all_short"])
-def test_pruning_long_posts_loses_no_word_set(spark, long_basket):
+@pytest.mark.parametrize(
+    ("long_basket", "shard"),
+    [(0, 10_000), (4, 10_000), (4, 60), (100, 10_000)],
+    ids=["all_long", "mixed", "sharded", "all_short"],
+)
+def test_counting_long_posts_apart_loses_no_word_set(spark, monkeypatch, long_basket, shard):
+    monkeypatch.setattr(itemsets, "ITEMS_PER_SHARD", shard)
+    monkeypatch.setattr(long_baskets, "_COUNTERS", 40)
     chance, letters = random.Random(8), "abcdefghijklmnopqrstuvwxyz"
     sizes = chance.choices([0, 1, 2, 3, 4, 14], [1, 1, 5, 8, 8, 2], k=200)
     lists = [chance.choices(letters, range(1, 27), k=size) for size in sizes]
@@ -97,3 +115,23 @@ def test_running_values_carry_across_blocks(spark):
     found = with_preceding(blocks, [], ["place"], total=(SUM, value), peak=(GREATEST, value))
     expected = zip(range(300), accumulate(values, initial=0), [None, *accumulate(values, max)])
     assert sorted(rows(found.select("place", "total", "peak"))) == list(expected)
+
+
+def test_rows_are_numbered_across_ranges(spark):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found, count = numbered(spark.range(500), [F.desc("id")], "number")
+    assert count == 500 and sorted(rows(found)) == [(n, 499 - n) for n in range(500)]
+
+
+def test_rows_of_a_hot_cell_meet_once_in_small_tiles(spark):
+    table = spark.range(120).selectExpr("id", "if(id < 90, 0, id DIV 5) AS cell", "1 AS weight")
+
+    def compare(left, right):
+        pairs = left.join(right, "cell", right_suffix="2").select(["cell", "id", "id2"])
+        return pairs.append_column("tile", pa.repeat(max(len(left), len(right)), len(pairs)))
+
+    schema = "cell long, id long, id2 long, tile long"
+    met = meet_in_tiles(table.where("id < 100"), table, compare, schema, 20, execution.materialize)
+    expected = table.where("id < 100").join(table.toDF("id2", "cell", "_"), "cell")
+    assert_same(met.drop("tile"), rows(expected.select("cell", "id", "id2")))
+    assert met.agg(F.max("tile")).first()[0] <= 30

@@ -4,46 +4,58 @@ Frequent words become numbered items, and posts with the same items become one b
 being extended has its items so far in ``a`` and ``b``, and the items that may follow in ``rest``.
 """
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordwash.functions.text import join_words
-from wordwash.operators.execution import evaluate_once, join_side, materialize
+from wordwash.operators.execution import (
+    SetAside,
+    evaluate_once,
+    join_side,
+    materialize,
+    temporary_tables,
+)
+from wordwash.operators.long_baskets import NO_ITEM, count_sets
 from wordwash.operators.lookup import WordLookup
 
-# A basket with more items than this is long, and gives only the pairs that can still be frequent.
+# The sets of a basket with more items than this are counted in matrices, and not listed as rows.
 LONG_BASKET = 32
+ITEMS_PER_SHARD = 4_000_000
+
+_MAX_GROUPS = 32
 
 
 def frequent_word_sets(
     posts: DataFrame, min_posts: int = 5, one_post_in: int = 2000, long_basket: int = LONG_BASKET
 ) -> DataFrame:
     """``words, size, posts, support`` for the sets in ``min_posts`` and one in ``one_post_in``."""
-    held = materialize(
-        posts.where(F.array_size("words") > 0).select(F.array_distinct("words").alias("words"))
-    )
-    total = held.count()
-    needed = max(min_posts, -(-total // one_post_in))
-    items = materialize(_frequent_items(held, needed))
-    baskets = materialize(
-        WordLookup(items)
-        .attach(held, "words", "items")
-        .groupBy(F.sort_array(F.array_compact("items")).alias("rest"))
-        .agg(F.count("*").alias("posts"))
-        .where(F.array_size("rest") > 1)
-    )
-    pairs = materialize(_frequent_pairs(baskets, needed, long_basket))
-    sets = pairs.unionByName(_frequent_triples(baskets, pairs, needed), allowMissingColumns=True)
-
-    for item in "abc":
-        sets = sets.join(items.toDF(f"word_{item}", item), item, "left")
-    words = F.sort_array(F.array_compact(F.array("word_a", "word_b", "word_c")))
-    return sets.select(
-        join_words(words).alias("words"),
-        F.array_size(words).alias("size"),
-        "posts",
-        (F.col("posts") / total).alias("support"),
-    )
+    with temporary_tables(posts.sparkSession) as set_aside:
+        held = set_aside(
+            posts.where(F.array_size("words") > 0).select(F.array_distinct("words").alias("words"))
+        )
+        total = held.count()
+        needed = max(min_posts, -(-total // one_post_in))
+        items = set_aside(_frequent_items(held, needed))
+        baskets = set_aside(
+            WordLookup(items)
+            .attach(held, "words", "items")
+            .groupBy(F.sort_array(F.array_compact("items")).alias("rest"))
+            .agg(F.count("*").alias("posts"))
+            .where(F.array_size("rest") > 1)
+        )
+        sets = _frequent_sets(baskets, needed, long_basket, set_aside)
+        for item in "abc":
+            sets = sets.join(items.toDF(f"word_{item}", item), item, "left")
+        words = F.sort_array(F.array("word_a", "word_b", "word_c"))
+        return materialize(
+            sets.select(
+                join_words(words).alias("words"),
+                F.nvl2("word_c", F.lit(3), F.lit(2)).alias("size"),
+                "posts",
+                (F.col("posts") / total).alias("support"),
+            )
+        )
 
 
 def _frequent_items(held: DataFrame, needed: int) -> DataFrame:
@@ -56,33 +68,54 @@ def _frequent_items(held: DataFrame, needed: int) -> DataFrame:
     return ordered.select("word", F.monotonically_increasing_id().alias("value"))
 
 
-def _frequent_pairs(baskets: DataFrame, needed: int, long_basket: int) -> DataFrame:
-    """Count the pairs of short baskets, and then look for the hopeful ones in long baskets.
-
-    The long baskets that hold ``a`` are its reserve: they can add no more than that to its pairs.
-    Only an item whose reserve alone is enough has to be tried with every item after it.
-    """
+def _frequent_sets(
+    baskets: DataFrame, needed: int, long_basket: int, set_aside: SetAside
+) -> DataFrame:
+    """``a, b, c, posts``. In short baskets, a triple counts only if all its pairs are frequent."""
     is_long = F.array_size("rest") > long_basket
     short, long = baskets.where(~is_long), baskets.where(is_long)
-    reserves = materialize(_count(_extend(long, "a"), "a").toDF("a", "reserve"))
-    hopeful = materialize(
-        _count(_extend(_take_each(short, "a"), "b"), "a", "b")
-        .join(reserves, "a", "left")
-        .where(F.col("posts") + F.coalesce("reserve", F.lit(0)) >= needed)
-        .drop("reserve")
-    )
-    limits = F.when(F.col("reserve") < needed, F.coalesce("partners", F.array()))
-    allowed = reserves.join(_partners(hopeful), "a", "left").select("a", limits.alias("partners"))
-    in_long = _extend(_keep_partners(_take_each(long, "a"), join_side(allowed), "a"), "b")
-    return _count(hopeful.unionByName(in_long), "a", "b").where(F.col("posts") >= needed)
+    shards = -(-(long.agg(F.sum(F.array_size("rest"))).first()[0] or 0) // ITEMS_PER_SHARD)
+
+    def frequent(listed: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
+        counts = _count(listed)
+        if shards:
+            counts = set_aside(counts)
+            counts = _count(counts.union(_in_long_baskets(long, shards, counts, pairs, needed)))
+        return counts.where(F.col("posts") >= needed)
+
+    short_pairs = _extend(_take_each(short, "a"), "b").withColumn("c", F.lit(NO_ITEM).cast("long"))
+    pairs = set_aside(frequent(short_pairs))
+    partners = join_side(_partners(pairs), set_aside)
+    for item in "ab":
+        short = _keep_partners(_take_each(short, item), partners, item)
+    return pairs.union(frequent(_extend(short, "c"), pairs))
 
 
-def _frequent_triples(baskets: DataFrame, pairs: DataFrame, needed: int) -> DataFrame:
-    """A triple is counted only if all three of its pairs are frequent."""
-    partners = join_side(_partners(pairs))
-    for item in "ab":
-        baskets = _keep_partners(_take_each(baskets, item), partners, item)
-    return _count(_extend(baskets, "c"), "a", "b", "c").where(F.col("posts") >= needed)
+def _in_long_baskets(
+    baskets: DataFrame, shards: int, counts: DataFrame, pairs: DataFrame | None, needed: int
+) -> DataFrame:
+    """What long baskets add to the ``counts`` of pairs or, given the frequent pairs, of triples.
+
+    A task takes one shard of the baskets and one group of first items. With a single shard it knows
+    each set's total, and returns only the frequent ones; otherwise one sum per set and shard.
+    """
+    cores = baskets.sparkSession.sparkContext.defaultParallelism
+    groups = max(1, min(_MAX_GROUPS, cores // shards))
+    known, least = (counts, needed) if shards == 1 else (counts.limit(0), 1)
+    known, size = (known, 2) if pairs is None else (known.union(pairs), 3)
+
+    def count(task: tuple[pa.Scalar], some: pa.Table, given: pa.Table) -> pa.Table:
+        return count_sets(some, given, task[0].as_py() % groups, groups, size, least)
+
+    first_task = F.pmod(F.xxhash64("rest"), shards) * groups
+    each_group = F.sequence(first_task, first_task + groups - 1)
+    each_shard = F.sequence(F.col("a") % groups, F.lit(shards * groups - 1), F.lit(groups))
+    left, right = (
+        rows.withColumn("task", F.explode(tasks)).repartition(2 * shards * groups, "task")
+        for rows, tasks in ((baskets, each_group), (known, each_shard))
+    )
+    both = left.groupBy("task").cogroup(right.groupBy("task"))
+    return both.applyInArrow(count, "a long, b long, c long, posts long")
 
 
 def _take_each(rows: DataFrame, item: str) -> DataFrame:
@@ -96,9 +129,9 @@ def _take_each(rows: DataFrame, item: str) -> DataFrame:
 
 
 def _keep_partners(rows: DataFrame, partners: DataFrame, item: str) -> DataFrame:
-    """Narrow ``rest`` to the partners of ``item``; a null list allows all items."""
+    """Narrow ``rest`` to the partners of ``item``."""
     joined = rows.join(partners.toDF(item, "partners"), item)
-    shared = F.coalesce(F.sort_array(F.array_intersect("partners", "rest")), "rest")
+    shared = F.sort_array(F.array_intersect("partners", "rest"))
     return evaluate_once(joined, "rest", shared).drop("partners").where(F.array_size("rest") > 0)
 
 
@@ -111,5 +144,5 @@ def _extend(rows: DataFrame, item: str) -> DataFrame:
     return rows.withColumn(item, F.explode("rest")).drop("rest")
 
 
-def _count(rows: DataFrame, *items: str) -> DataFrame:
-    return rows.groupBy(*items).agg(F.sum("posts").alias("posts"))
+def _count(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("a", "b", "c").agg(F.sum("posts").alias("posts"))
