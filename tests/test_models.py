@@ -9,15 +9,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same, frame, rows
+from tests.support import assert_same, frame, physical_plan, rows, streamed
+from wordwash import Tagger, lemmatize_in_context
 from wordwash.functions.grammar import CONTENT_TAGS
 from wordwash.models import vectors
 from wordwash.models.sentiment import LABELS, SentimentModel
 from wordwash.models.subjects import SubjectModel
-from wordwash.models.tagger import Tagger, tag_tokens
-from wordwash.plans import learning, sql
+from wordwash.models.tagger import tag_tokens
+from wordwash.plans import learning, sql, streams
 from wordwash.plans.inputs import posts_with_words
-from wordwash.sources.tables import SCHEMAS
+from wordwash.sources.tables import SCHEMAS, read_table
 
 WORD_LISTS = "words array<string>"
 
@@ -67,11 +68,52 @@ def test_a_saved_tagger_reads_context_within_one_text_only(spark, tmp_path):
     assert tags(None, []) == [None, ()]
 
 
-def test_a_large_tag_set_loses_no_tag(spark, tmp_path):
-    examples = [[(f"{n:03}", f"T{n}")] for n in range(150)]
+def test_a_large_tag_set_loses_no_tag_and_keeps_its_width(spark, tmp_path):
+    examples = [[(f"{n:04}", f"T{n}")] for n in range(5_000)]
     sentences = frame(spark, list(enumerate(examples)), SCHEMAS["tagged_sentences"])
-    found = rows(tag_tokens(Tagger.train(sentences, f"{tmp_path}/tagger"), sentences))
-    assert len(found) == 150 and all(tag == predicted for *_, tag, predicted in found)
+    Tagger.train(sentences, f"{tmp_path}/tagger", bucket_bits=24)
+    found = rows(tag_tokens(Tagger.load(spark, f"{tmp_path}/tagger"), sentences))
+    assert len(found) == 5_000 and all(tag == predicted for *_, tag, predicted in found)
+
+
+def test_a_joined_tagger_on_a_stream_agrees_with_a_broadcast_one(
+    spark, small, tmp_path, monkeypatch
+):
+    sentences, posts, forms = (
+        read_table(spark, small.path, name) for name in ("tagged_sentences", "posts", "inflections")
+    )
+    strays = [(-n, [("the", f"X{n}"), (f"stray{n}", f"X{n}")]) for n in range(1, 100)]
+    sentences = sentences.union(frame(spark, strays, SCHEMAS["tagged_sentences"]))
+    posts = posts.select("post_id", F.col("text").alias("body"))
+    broadcast = Tagger.train(sentences, f"{tmp_path}/tagger")
+    expected = lemmatize_in_context(posts, broadcast, forms, "body")
+    assert physical_plan(expected).count("ArrowEvalPython") == 1
+
+    monkeypatch.setattr("wordwash.models.tagger.MAX_BROADCAST_BYTES", 0)
+    joined = Tagger.load(spark, f"{tmp_path}/tagger")
+    found = streamed(posts, lambda s: lemmatize_in_context(s, joined, forms, "body"), tmp_path)
+    assert_same(found, rows(expected))
+
+
+@pytest.mark.parametrize("on_stream", [False, True], ids=["table", "stream"])
+def test_known_words_get_the_tag_that_their_context_calls_for(spark, large, on_stream):
+    seen = defaultdict(Counter)
+    tokens = read_table(spark, large.path, "tagged_sentences").select(F.inline("tokens"))
+    for word, tag in rows(tokens):
+        seen[word].update([tag] if tag else [])
+    if on_stream:
+        tagged = streams.stream_lemmatize_in_context(spark, large.path)
+    else:
+        posts = read_table(spark, large.path, "posts")
+        tagged = learning.lemmatize_in_context(spark, large.path).join(posts, "post_id")
+    right = defaultdict(list)
+    for text, tags in rows(tagged.select("text", "tags").dropna()):
+        for before, word, tag in zip(["", *text.split()], text.split(), tags):
+            if seen[word].total() >= 5:
+                right["any"].append(tag in seen[word])
+            if before in ("the", "to") and min(seen[word]["NN"], seen[word]["VB"]) >= 5:
+                right[before].append(tag == {"the": "NN", "to": "VB"}[before])
+    assert len(right) == 3 and all(np.mean(cases) >= 0.9 for cases in right.values())
 
 
 def test_lemmas_follow_the_tags(spark, odd):
@@ -206,18 +248,33 @@ def test_words_used_alike_become_neighbours(spark):
     assert all(word[0] == neighbour[0] and word != neighbour for word, _, neighbour, _ in found)
 
 
-@pytest.mark.parametrize("established", [400, 150])
-def test_every_word_gets_exactly_its_nearest_established_words(spark, established):
-    points = np.random.default_rng(4).normal(size=(400, 8)) + 2
+def test_rare_words_find_each_other_and_few_neighbours_are_missed(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "WORDS_PER_TILE", 500)
+    chance = np.random.default_rng(4)
+    points = chance.normal(size=(4_000, 12))
+    points[:1_500] += 6
+    points[-1] = points[-2] + 0.01
     points /= np.linalg.norm(points, axis=1, keepdims=True)
-    values = [(str(n), 10**6 if n < established else 5, points[n].tolist()) for n in range(400)]
+    values = [(str(n), 5 + 10**12 // (n + 1) ** 4, at.tolist()) for n, at in enumerate(points)]
     table = frame(spark, values, "word string, count bigint, vector array<float>")
-    found = vectors.nearest_neighbours(table, limit=3)
-    cosines = points @ points[:established].T
+    found = rows(vectors.nearest_neighbours(table, limit=3).drop("similarity"))
+    assert len(found) == 12_000 and {("3998", 1, "3999"), ("3999", 1, "3998")} <= set(found)
+
+    cosines = points @ points.T
     np.fill_diagonal(cosines, -1)
-    order = np.argsort(-cosines, axis=1)
-    expected = [(str(n), rank + 1, str(order[n, rank])) for n in range(400) for rank in range(3)]
-    assert_same(found.drop("similarity"), expected)
+    nearest = np.argsort(-cosines, axis=1)[:, :3]
+    assert np.mean([int(other) in nearest[int(word)] for word, _, other in found]) >= 0.97
+
+
+def test_a_subject_model_converges_and_keeps_its_width(spark, tmp_path, caplog):
+    chance = random.Random(9)
+    lists = [(chance.choices("abcde" if n % 2 else "vwxyz", k=6),) for n in range(200)]
+    posts = frame(spark, lists, WORD_LISTS)
+    SubjectModel.fit(posts, subjects=2, buckets=999, tolerance=1e-4).save(str(tmp_path))
+    model = SubjectModel.load(spark, str(tmp_path))
+    assert model.counts.shape == (2, 999) and "not converged" not in caplog.text
+    kinds = {(words[0] < "f", subject) for words, subject in rows(model.assign(posts))}
+    assert kinds in ({(True, 0), (False, 1)}, {(True, 1), (False, 0)})
 
 
 def test_word_neighbours_of_odd_posts(spark, odd):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wordwash.models import kernels, sparse
 from wordwash.operators.authors import author_word_scores
-from wordwash.operators.execution import join_summary, materialize
+from wordwash.operators.execution import SetAside, join_summary, materialize, temporary_tables
 
 BUCKETS = 1 << 16
 
@@ -18,43 +18,50 @@ _SHARPNESS = 8
 
 
 def author_clusters(
-    uses: DataFrame, clusters: int = 10, min_words: int = 20, passes: int = 8, seed: int = 0
+    uses: DataFrame,
+    clusters: int = 10,
+    min_words: int = 20,
+    buckets: int = BUCKETS,
+    tolerance: float = 0.02,
+    seed: int = 0,
 ) -> DataFrame:
     """``author_id, words, cluster, similarity`` for the authors with at least ``min_words`` words.
 
-    Centres are found on hashed words; the similarity to the cluster is exact, on the words.
+    Centres are found on words hashed into ``buckets``, until a pass moves less than the share
+    ``tolerance`` of their weight. The similarity to the cluster is exact, on the words.
     """
-    scores = author_word_scores(uses)
-    authors = materialize(
-        scores.groupBy("author_id")
-        .agg(F.sum("count").alias("words"), F.sqrt(F.sum(F.col("score") ** 2)).alias("length"))
-        .where(F.col("words") >= min_words)
-    )
-    vectors = materialize(
-        scores.where(F.col("score") > 0)
-        .join(authors, "author_id")
-        .select("author_id", "word", (F.col("score") / F.col("length")).alias("amount"))
-    )
-    hashed = vectors.withColumn("bucket", sparse.bucket_of(BUCKETS, "word"))
-    rows = materialize(sparse.to_sparse_rows(hashed, "author_id"))
+    with temporary_tables(uses.sparkSession) as set_aside:
+        scores = author_word_scores(uses, set_aside)
+        authors = set_aside(
+            scores.groupBy("author_id")
+            .agg(F.sum("count").alias("words"), F.sqrt(F.sum(F.col("score") ** 2)).alias("length"))
+            .where(F.col("words") >= min_words)
+        )
+        vectors = set_aside(
+            scores.where(F.col("score") > 0)
+            .join(authors, "author_id")
+            .select("author_id", "word", (F.col("score") / F.col("length")).alias("amount"))
+        )
+        hashed = vectors.withColumn("bucket", sparse.bucket_of(buckets, "word"))
+        rows = set_aside(sparse.to_sparse_rows(hashed, "author_id"))
 
-    centres = np.random.default_rng(seed).exponential(size=(clusters, BUCKETS))
-    sharing = partial(kernels.by_cosine, sharpness=_SHARPNESS)
-    for _ in range(passes):
-        centres = sparse.weighted_sums(rows, kernels.unit_rows(centres), sharing)
-    members = _assign(rows, kernels.unit_rows(centres))
+        start = np.random.default_rng(seed).exponential(size=(clusters, buckets))
+        sharing = partial(kernels.by_cosine, sharpness=_SHARPNESS)
+        centres = sparse.settle(rows, start, kernels.unit_rows, sharing, tolerance)
+        members = _assign(rows, kernels.unit_rows(centres), set_aside)
 
-    return (
-        authors.join(_similarities(vectors.join(members, "author_id")), "author_id", "left")
-        .select("author_id", "words", "cluster", "similarity")
-        .fillna(0)
-    )
+        similarities = _similarities(vectors.join(members, "author_id"), set_aside)
+        return materialize(
+            authors.join(similarities, "author_id", "left")
+            .select("author_id", "words", "cluster", "similarity")
+            .fillna(0)
+        )
 
 
-def _assign(rows: DataFrame, centres: np.ndarray) -> DataFrame:
+def _assign(rows: DataFrame, centres: np.ndarray, set_aside: SetAside) -> DataFrame:
     """Give authors their nearest centre. A cluster left empty gets the author who fits worst."""
     scores = F.col("scores")
-    members = materialize(
+    members = set_aside(
         sparse.with_scores(rows, centres).select(
             "author_id",
             sparse.best_component(scores).alias("cluster"),
@@ -69,15 +76,15 @@ def _assign(rows: DataFrame, centres: np.ndarray) -> DataFrame:
     return members.select("author_id", cluster.alias("cluster"))
 
 
-def _similarities(entries: DataFrame) -> DataFrame:
+def _similarities(entries: DataFrame, set_aside: SetAside) -> DataFrame:
     """The cosine of each author's unit vector with the sum of those in their cluster."""
-    sums = materialize(entries.groupBy("cluster", "word").agg(F.sum("amount").alias("total")))
+    sums = set_aside(entries.groupBy("cluster", "word").agg(F.sum("amount").alias("total")))
     lengths = sums.groupBy("cluster").agg(F.sqrt(F.sum(F.col("total") ** 2)).alias("norm"))
     products = (
         entries.join(sums, ["cluster", "word"])
         .groupBy("author_id", "cluster")
         .agg(F.sum(F.col("amount") * F.col("total")).alias("product"))
     )
-    return join_summary(products, lengths, "cluster").withColumn(
+    return join_summary(products, lengths, "cluster", set_aside=set_aside).withColumn(
         "similarity", F.col("product") / F.col("norm")
     )

@@ -14,16 +14,15 @@ from pyspark import cloudpickle
 # These functions travel with the task, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BUCKET_BITS = 18
-BUCKETS = 1 << BUCKET_BITS
+CUES_PER_WORD = 12
 
 # Fibonacci hashing: 2**64 divided by the golden ratio.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_TOKENS_PER_STEP = 2048
+_WEIGHTS_PER_STEP = 1 << 22
 
 
-def cue_buckets(texts: pa.ListArray) -> np.ndarray:
-    """Cues x tokens: the bucket of every cue of every word in lists of words."""
+def cue_buckets(texts: pa.ListArray, bits: int) -> np.ndarray:
+    """Cues x tokens: the bucket, of so many bits, of every cue of every word in lists of words."""
     words = pc.dictionary_encode(texts.flatten().fill_null(""))
     form, casing, end1, end2, end3 = (
         trait[words.indices.to_numpy()] for trait in _traits(words.dictionary)
@@ -50,26 +49,51 @@ def cue_buckets(texts: pa.ListArray) -> np.ndarray:
         [beside(form, 1)],
         [beside(end2, 1)],
     ]
-    return np.stack([_bucket(kind, parts) for kind, parts in enumerate(cues)])
+    return np.stack([_bucket(kind, parts, bits) for kind, parts in enumerate(cues)])
 
 
-def cue_lists(texts: pa.ListArray) -> pa.ListArray:
+def cue_lists(texts: pa.ListArray, bits: int) -> pa.ListArray:
     """For each word in lists of words, the list of its :func:`cue_buckets`."""
-    buckets = cue_buckets(texts)
+    buckets = cue_buckets(texts, bits)
     starts = np.arange(buckets.shape[1] + 1, dtype=np.int32) * len(buckets)
     return _regroup(pa.ListArray.from_arrays(starts, buckets.T.ravel()), texts)
 
 
 def best_tags(
-    texts: pa.ListArray, tags: pa.Array, evidence: np.ndarray, prior: np.ndarray
+    texts: pa.ListArray, bits: int, tags: pa.Table, used: np.ndarray, evidence: pa.ListArray
 ) -> pa.ListArray:
-    """For each word in lists of words, the tag for which its cues give most ``evidence``."""
-    buckets = cue_buckets(texts) % len(evidence)
+    """For each word in lists of words, the one of ``tag, prior`` that its cues speak for most.
+
+    For each ``used`` bucket, and once more for all others, ``evidence`` lists ``number, weight``:
+    the tags that were seen with it. Of tags that tie, the earlier is taken.
+    """
+    buckets, prior = cue_buckets(texts, bits), tags["prior"].to_numpy()
     best = np.empty(buckets.shape[1], dtype=np.int32)
-    for start in range(0, len(best), _TOKENS_PER_STEP):
-        step = slice(start, start + _TOKENS_PER_STEP)
-        best[step] = (evidence.take(buckets[:, step], axis=0).sum(axis=0) + prior).argmax(axis=1)
-    return _regroup(tags.take(best), texts)
+    tokens = max(1, _WEIGHTS_PER_STEP // (len(buckets) * len(tags)))
+    for start in range(0, len(best), tokens):
+        step = slice(start, start + tokens)
+        places, distinct = pd.factorize(buckets[:, step].ravel())
+        nearest = np.searchsorted(used, distinct)
+        is_used = used.take(nearest, mode="clip") == distinct
+        seen = evidence.take(np.where(is_used, nearest, len(used)))
+        numbers, weights = (values.to_numpy() for values in seen.flatten().flatten())
+        dense = np.zeros((len(distinct), len(tags)), dtype=np.int32)
+        dense[seen.value_parent_indices().to_numpy(), numbers] = weights
+        scores = sum(dense.take(cue, axis=0) for cue in places.reshape(len(buckets), -1))
+        best[step] = (scores + prior).argmax(axis=1)
+    return _regroup(tags["tag"].combine_chunks().take(best), texts)
+
+
+def most_voted(texts: pa.Array) -> pa.Array:
+    """:func:`best_tags` for words that bring their evidence, as lists ``tag, prior, weight``."""
+    words = texts.flatten()
+    votes = pa.Table.from_struct_array(words.flatten())
+    votes = votes.append_column("word", words.value_parent_indices())
+    sums = votes.group_by(["word", "tag", "prior"]).aggregate([("weight", "sum")])
+    order = [("word", "ascending"), ("score", "descending"), ("tag", "ascending")]
+    ranked = sums.append_column("score", pc.add(sums["weight_sum"], sums["prior"])).sort_by(order)
+    firsts = np.searchsorted(ranked["word"].to_numpy(), np.arange(len(words)))
+    return _regroup(ranked["tag"].take(firsts).combine_chunks(), texts)
 
 
 def _traits(words: pa.Array) -> list[np.ndarray]:
@@ -85,11 +109,11 @@ def _hash(strings: pa.Array) -> np.ndarray:
     return pd.util.hash_array(strings.to_numpy(zero_copy_only=False), categorize=False)
 
 
-def _bucket(kind: int, parts: list[np.ndarray]) -> np.ndarray:
+def _bucket(kind: int, parts: list[np.ndarray], bits: int) -> np.ndarray:
     mixed = np.full(len(parts[0]), kind + 1, dtype=np.uint64) * _MULTIPLIER
     for part in parts:
         mixed = (mixed ^ part) * _MULTIPLIER
-    return (mixed >> np.uint64(64 - BUCKET_BITS)).astype(np.int32)
+    return (mixed >> np.uint64(64 - bits)).astype(np.int32)
 
 
 def _regroup(per_word: pa.Array, texts: pa.ListArray) -> pa.ListArray:

@@ -70,28 +70,39 @@ def by_cosine(scores: np.ndarray, rows: SparseBatch, sharpness: float) -> np.nda
     return shares / np.maximum(shares.sum(axis=1, keepdims=True), np.finfo(float).tiny)
 
 
-def nearest_words(
-    batches: Iterator[pa.RecordBatch], targets: pa.Table, count: int
-) -> Iterator[pa.RecordBatch]:
+def nearest_centres(vectors: pa.ListArray, centres: np.ndarray, count: int) -> pa.ListArray:
+    """For each vector, the numbers of the ``count`` centres with the greatest dot products."""
+    return to_lists(_greatest_products(to_matrix(vectors), centres, count)[0])
+
+
+def nearest_words(queries: pa.Table, targets: pa.Table, count: int) -> pa.Table:
     """``word, neighbour, similarity``: the ``count`` targets with the greatest dot products.
 
-    Both sides are ``word, vector``. Of targets that tie, the earlier ones are taken.
+    Both sides are ``id, vector``. Of targets that tie, the alphabetically first are taken.
     """
-    if not len(targets):
-        return
-    words, vectors = targets["word"].combine_chunks(), to_matrix(targets["vector"].combine_chunks())
-    step = max(1, _CELLS_PER_PRODUCT // len(targets))
-    for batch in batches:
-        for start in range(0, len(batch), step):
-            queries = batch.slice(start, step)
-            products, rows = to_matrix(queries["vector"]) @ vectors.T, np.arange(len(queries))
-            places = []
-            for _ in range(min(count, len(targets))):
-                best = products.argmax(axis=1)
-                found = [queries["word"], words.take(best), products[rows, best].astype(np.float64)]
-                places.append(pa.record_batch(found, ["word", "neighbour", "similarity"]))
-                products[rows, best] = -np.inf
-            yield from pa.Table.from_batches(places).combine_chunks().to_batches()
+    targets = targets.sort_by("id")
+    matrices = (to_matrix(side["vector"].combine_chunks()) for side in (queries, targets))
+    best, products = _greatest_products(*matrices, count)
+    words = queries["id"].take(np.arange(len(queries)).repeat(best.shape[1]))
+    found = [words, targets["id"].take(best.ravel()), products.ravel()]
+    return pa.table(found, ["word", "neighbour", "similarity"])
+
+
+def _greatest_products(
+    queries: np.ndarray, targets: np.ndarray, count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    best = np.zeros((len(queries), min(count, len(targets))), np.int32)
+    values = np.zeros(best.shape)
+    step = max(1, _CELLS_PER_PRODUCT // max(len(targets), 1))
+    for start in range(0, len(queries) if best.size else 0, step):
+        part = slice(start, start + step)
+        products = queries[part] @ targets.T
+        rows = np.arange(len(products))
+        for place in range(best.shape[1]):
+            best[part, place] = chosen = products.argmax(axis=1)
+            values[part, place] = products[rows, chosen]
+            products[rows, chosen] = -np.inf
+    return best, values
 
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wordwash.functions.arrays import string_array
 from wordwash.models.sparse import best_component
-from wordwash.operators.execution import evaluate_once, materialize
+from wordwash.operators.execution import SetAside, evaluate_once, materialize
 from wordwash.operators.lookup import WordLookup
 
 LABELS = ("negative", "neutral", "positive")
@@ -25,9 +25,9 @@ class SentimentModel:
         self._table = table
 
     @classmethod
-    def fit(cls, posts: DataFrame) -> "SentimentModel":
+    def fit(cls, posts: DataFrame, keep: SetAside = materialize) -> "SentimentModel":
         """Learn from the ``words`` and ``sentiment`` of posts, with add-one smoothing."""
-        counts = materialize(
+        counts = keep(
             posts.where(F.array_size("words") > 0)
             .select("sentiment", F.explode(F.array_append("words", _PRIOR)).alias("word"))
             .groupBy("word")

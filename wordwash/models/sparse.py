@@ -5,6 +5,9 @@ model, which is a components x buckets matrix, is as large for any vocabulary an
 A pass shuffles none of the rows, only one partial matrix per task.
 """
 
+import logging
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -50,6 +53,29 @@ def weighted_sums(rows: DataFrame, weights: np.ndarray, sharing: kernels.Sharing
         shared.destroy()
 
 
+def settle(
+    rows: DataFrame,
+    start: np.ndarray,
+    weigh: Callable[[np.ndarray], np.ndarray],
+    sharing: kernels.Sharing,
+    tolerance: float,
+    max_passes: int = 200,
+) -> np.ndarray:
+    """Repeat :func:`weighted_sums` until a pass shifts less than ``tolerance`` of their mass.
+
+    Near a random start the shifts are small too, but growing, so they also have to have fallen.
+    """
+    sums, last_shift = weighted_sums(rows, weigh(start), sharing), 0.0
+    for _ in range(1, max_passes):
+        before, sums = sums, weighted_sums(rows, weigh(sums), sharing)
+        shift = np.abs(sums - before).sum() / 2
+        if shift <= min(tolerance * sums.sum(), last_shift):
+            return sums
+        last_shift = shift
+    logging.getLogger(__name__).warning("the fit has not converged in %d passes", max_passes)
+    return sums
+
+
 def with_scores(rows: DataFrame, weights: np.ndarray, into: str = "scores") -> DataFrame:
     """Add the list of each row's dot products with the components of ``weights``."""
     shared = rows.sparkSession.sparkContext.broadcast(weights.astype(np.float32))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wordwash.functions.text import join_words
 from wordwash.models import kernels, sparse
 from wordwash.operators.counts import count_words
-from wordwash.operators.execution import join_summary, materialize
+from wordwash.operators.execution import SetAside, join_summary, materialize, temporary_tables
 from wordwash.operators.lookup import WordLookup
 from wordwash.operators.ordering import top_per_group
 
@@ -30,7 +30,7 @@ class SubjectModel:
     def __init__(self, vocabulary: DataFrame, counts: np.ndarray):
         self.vocabulary = vocabulary
         self.counts = counts
-        bucket = sparse.bucket_of(BUCKETS, "word")
+        bucket = sparse.bucket_of(counts.shape[1], "word")
         self._buckets = WordLookup(vocabulary.withColumn("value", bucket))
 
     @classmethod
@@ -39,37 +39,44 @@ class SubjectModel:
         posts: DataFrame,
         subjects: int = 12,
         min_posts: int = 5,
-        passes: int = 8,
+        buckets: int = BUCKETS,
+        tolerance: float = 0.02,
         seed: int = 0,
+        keep: SetAside = materialize,
     ) -> "SubjectModel":
-        """Learn by expectation-maximisation from the words of at least ``min_posts`` posts."""
+        """Learn by expectation-maximisation from the words of at least ``min_posts`` posts.
+
+        Words are hashed into ``buckets``, which should outnumber them. The fit ends when a pass
+        moves less than the share ``tolerance`` of the words. ``keep`` stores the vocabulary.
+        """
         holders = count_words(posts.select(F.array_distinct("words").alias("words")))
-        vocabulary = materialize(holders.where(F.col("count") >= min_posts).select("word"))
-        model = cls(vocabulary, np.random.default_rng(seed).gamma(4, size=(subjects, BUCKETS)))
-        rows = materialize(model._encode(posts).select("buckets", "amounts"))
+        vocabulary = keep(holders.where(F.col("count") >= min_posts).select("word"))
+        model = cls(vocabulary, np.random.default_rng(seed).gamma(4, size=(subjects, buckets)))
         sharing = partial(kernels.by_likelihood, evidence=_EVIDENCE)
-        for _ in range(passes):
-            model.counts = sparse.weighted_sums(rows, model._log_probabilities(), sharing)
+        with temporary_tables(posts.sparkSession) as set_aside:
+            rows = set_aside(model._encode(posts).select("buckets", "amounts"))
+            model.counts = sparse.settle(rows, model.counts, _log_probabilities, sharing, tolerance)
         return model
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SubjectModel":
         """Read a model that :meth:`save` wrote."""
-        counts = spark.read.parquet(f"{path}/counts")
-        subjects = counts.agg(F.max(F.array_size("sums"))).first()[0] or 1
-        vocabulary = spark.read.parquet(f"{path}/vocabulary")
-        return cls(vocabulary, sparse.from_table(counts, (subjects, BUCKETS)))
+        shape = tuple(spark.read.parquet(f"{path}/shape").first())
+        counts = sparse.from_table(spark.read.parquet(f"{path}/counts"), shape)
+        return cls(spark.read.parquet(f"{path}/vocabulary"), counts)
 
     def save(self, path: str) -> None:
-        """Write the model to a new folder."""
+        """Write the model, with its numbers of subjects and buckets, to a new folder."""
         spark = self.vocabulary.sparkSession
         self.vocabulary.write.parquet(f"{path}/vocabulary")
         spark.createDataFrame(sparse.to_table(self.counts)).write.parquet(f"{path}/counts")
+        shape = spark.range(1, numPartitions=1).select(*map(F.lit, self.counts.shape))
+        shape.toDF("subjects", "buckets").write.parquet(f"{path}/shape")
 
     def assign(self, posts: DataFrame) -> DataFrame:
         """The posts with a vocabulary word, with only such ``words`` and their main ``subject``."""
         return (
-            sparse.with_scores(self._encode(posts), self._log_probabilities())
+            sparse.with_scores(self._encode(posts), _log_probabilities(self.counts))
             .withColumn("subject", sparse.best_component(F.col("scores")))
             .drop("buckets", "amounts", "scores")
         )
@@ -84,10 +91,11 @@ class SubjectModel:
             .withColumn("amounts", F.array_repeat(F.lit(1), F.array_size(found)))
         )
 
-    def _log_probabilities(self) -> np.ndarray:
-        used = self.counts.any(axis=0).sum()
-        totals = self.counts.sum(axis=1, keepdims=True) + _SMOOTHING * max(used, 1)
-        return np.log((self.counts + _SMOOTHING) / totals)
+
+def _log_probabilities(counts: np.ndarray) -> np.ndarray:
+    used = counts.any(axis=0).sum()
+    totals = counts.sum(axis=1, keepdims=True) + _SMOOTHING * max(used, 1)
+    return np.log((counts + _SMOOTHING) / totals)
 
 
 def describe_subjects(assigned: DataFrame, limit: int = 10) -> DataFrame:

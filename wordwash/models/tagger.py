@@ -1,50 +1,63 @@
 """A part-of-speech tagger that reads a word's context, and lemmas that follow from its tags.
 
 The tagger is naive Bayes over cues: a word, its endings and capitals, and its neighbours. Training
-is one aggregation. Cues are hashed, so the model has a fixed size and tagging needs no shuffle.
+is one aggregation. Cues are hashed, so the model doesn't grow with the vocabulary.
 """
 
+from collections.abc import Callable
+from functools import cached_property
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordwash.functions.arrays import string_array
-from wordwash.functions.grammar import content_text, replace_words
+from wordwash.functions.grammar import content_text, is_verb_tag, replace_words
 from wordwash.functions.text import join_words, split_words
-from wordwash.models.cues import BUCKETS, best_tags, cue_lists
-from wordwash.operators.execution import evaluate_once, join_summary
+from wordwash.models.cues import CUES_PER_WORD, best_tags, cue_lists, most_voted
+from wordwash.operators.execution import column, evaluate_once, join_summary
 from wordwash.operators.lexicon import commonest_tags, shortest
 from wordwash.operators.lookup import WordLookup
 
-# The model is at most MAX_WEIGHTS floats, 64 MB. Beyond 64 tags, more cues share each bucket.
-MAX_WEIGHTS = 1 << 24
-MAX_TAGS = 1 << 12
+BUCKET_BITS = 18
+MAX_BROADCAST_BYTES = 128 << 20
+
+_ENTRY_BYTES = 16
 _SMOOTHING = 1.0
+# Logarithms are kept in whole millionths, so that their sums don't depend on the plan.
+_UNITS = 1_000_000
 _BASELINE_TAG = "NN"
 
 
 class Tagger:
-    """``bucket, tag, count``: how often each hashed cue was seen with each tag."""
+    """``bucket, tag, count, bits``: how often each hashed cue was seen with each tag.
+
+    A model measured to be within :data:`MAX_BROADCAST_BYTES` is sent to the texts, and a larger one
+    is joined with their cues. Both ways give the same tags, on tables and streams.
+    """
 
     def __init__(self, counts: DataFrame):
         self._counts = counts
+        size = F.sum(F.octet_length("tag") + _ENTRY_BYTES)
+        measures = counts.agg(F.max("bits"), F.sum("count"), size)
+        self._bits, self._total, self._bytes = measures.first()
 
     @classmethod
-    def train(cls, sentences: DataFrame, path: str) -> "Tagger":
-        """Learn from the ``tokens`` (word, tag) of sentences; save the model in a new folder."""
-
-        @F.arrow_udf("array<array<int>>")
-        def cues(words: pa.Array) -> pa.Array:
-            return cue_lists(words)
+    def train(cls, sentences: DataFrame, path: str, bucket_bits: int = BUCKET_BITS) -> "Tagger":
+        """Learn from the ``tokens`` (word, tag) of sentences; save the model in a new folder.
 
+        Cues are hashed to ``bucket_bits`` bits, at most 31. Allow some ten buckets for each word.
+        """
+        cues = _cues(F.col("tokens.word"), bucket_bits)
         (
-            evaluate_once(sentences.select("tokens"), "cues", cues(F.col("tokens.word")))
+            evaluate_once(sentences.select("tokens"), "cues", cues)
             .select(F.inline(F.arrays_zip("tokens", "cues")))
             .where(F.col("tokens.word").isNotNull() & F.col("tokens.tag").isNotNull())
             .select("tokens.tag", F.explode("cues").alias("bucket"))
             .groupBy("bucket", "tag")
             .count()
+            .withColumn("bits", F.lit(bucket_bits))
             .write.parquet(path)
         )
         return cls.load(sentences.sparkSession, path)
@@ -52,34 +65,72 @@ class Tagger:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Tagger":
         """Read a model that :meth:`train` saved."""
-        return cls(spark.read.schema("bucket int, tag string, count bigint").parquet(path))
+        stored = spark.read.schema("bucket int, tag string, count bigint, bits int").parquet(path)
+        return cls(stored.fillna(BUCKET_BITS, "bits"))
 
     def tag(self, rows: DataFrame, words: str = "words", into: str = "tags") -> DataFrame:
         """Add one tag for each of a list of words; null tags if the model has seen no token."""
-        totals = self._counts.groupBy("tag").agg(F.sum("count").alias("total"))
-        tags = [row.tag for row in totals.orderBy(F.desc("total"), "tag").take(MAX_TAGS + 1)]
-        if len(tags) > MAX_TAGS:
-            raise ValueError(f"a tag set can't have more than {MAX_TAGS} tags")
-        if not tags:
-            return rows.withColumn(into, F.transform(words, lambda _: F.lit(None).cast("string")))
-        model = rows.sparkSession.sparkContext.broadcast((pa.array(tags), *self._evidence(tags)))
+        if self.choose_tags is not None:
+            return evaluate_once(rows, into, self.choose_tags(words))
+        evidence, commonest = self._joined_model
+        cued = evaluate_once(rows, "_cues", F.flatten(_cues(F.col(words), self._bits)))
+
+        def votes(_: Column, place: Column) -> Column:
+            own = (F.col("_cues")[place * CUES_PER_WORD + cue] for cue in range(CUES_PER_WORD))
+            return F.array_append(F.flatten(F.array_compact(F.array(*own))), commonest)
+
+        tags = F.arrow_udf(most_voted, "array<string>")(F.transform(words, votes))
+        return evaluate_once(evidence.attach(cued, "_cues", "_cues"), into, tags).drop("_cues")
+
+    @cached_property
+    def choose_tags(self) -> Callable[[str], Column] | None:
+        """The function from a column of word lists to their tags, if the model can be broadcast."""
+        if not self._total:
+            return lambda words: F.transform(words, lambda _: F.lit(None).cast("string"))
+        if self._bytes > MAX_BROADCAST_BYTES:
+            return None
+        seen = self._evidence().toArrow().sort_by("bucket").combine_chunks()
+        tags = seen.group_by(["tag", "prior"]).aggregate([]).sort_by("tag")
+        used, starts = np.unique(seen["bucket"], return_index=True)
+        numbers = pc.index_in(seen["tag"], tags["tag"])
+        entries = pa.table({"number": numbers, "weight": seen["weight"]})
+        offsets = np.append(starts, [len(seen)] * 2).astype(np.int32)
+        evidence = pa.ListArray.from_arrays(offsets, entries.to_struct_array().combine_chunks())
+        model = self._counts.sparkSession.sparkContext.broadcast((self._bits, tags, used, evidence))
 
         @F.arrow_udf("array<string>")
         def choose_tags(texts: pa.Array) -> pa.Array:
             return best_tags(texts, *model.value)
 
-        return evaluate_once(rows, into, choose_tags(words))
+        return choose_tags
+
+    @cached_property
+    def _joined_model(self) -> tuple[WordLookup, Column]:
+        """Each bucket's votes, and an empty vote for the tag that wins without any evidence."""
+        evidence = self._evidence()
+        votes = F.collect_list(F.struct("tag", "prior", "weight")).alias("value")
+        tag, prior = evidence.orderBy(F.desc("prior"), "tag").select("tag", "prior").first()
+        empty = F.named_struct(*map(F.lit, ("tag", tag, "prior", prior, "weight", 0)))
+        return WordLookup(evidence.groupBy(F.col("bucket").alias("word")).agg(votes), 0), empty
+
+    def _evidence(self) -> DataFrame:
+        """By what ``weight`` each cue raises the log-odds of each tag, and the tag's log prior."""
+        shares = self._counts.groupBy("tag").agg((F.sum("count") / self._total).alias("share"))
+        weight = F.log1p(F.col("count") / (_SMOOTHING * F.col("share")))
+        return self._counts.join(shares, "tag").select(
+            "bucket",
+            "tag",
+            (_UNITS * F.log("share")).cast("int").alias("prior"),
+            (_UNITS * weight).cast("int").alias("weight"),
+        )
+
+
+def _cues(words: Column, bits: int) -> Column:
+    @F.arrow_udf("array<array<int>>")
+    def cues(texts: pa.Array) -> pa.Array:
+        return cue_lists(texts, bits)
 
-    def _evidence(self, tags: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """By how much each cue raises the log-odds of each tag, and the tags' log priors."""
-        number = F.array_position(string_array(tags), F.col("tag")) - 1
-        buckets = min(BUCKETS, MAX_WEIGHTS // len(tags))
-        seen = self._counts.groupBy(F.col("bucket") % buckets, number).sum("count").toArrow()
-        bucket, tag, count = (values.to_numpy() for values in seen.columns)
-        prior = np.bincount(tag, count) / count.sum()
-        evidence = np.zeros((buckets, len(tags)), dtype=np.float32)
-        evidence[bucket, tag] = np.log1p(count / (_SMOOTHING * prior[tag]))
-        return evidence, np.log(prior).astype(np.float32)
+    return cues(words)
 
 
 def tag_tokens(tagger: Tagger, sentences: DataFrame) -> DataFrame:
@@ -109,25 +160,31 @@ def accuracy_report(predictions: DataFrame, training: DataFrame) -> DataFrame:
     )
 
 
-def lemmatize_in_context(posts: DataFrame, tagger: Tagger, inflections: DataFrame) -> DataFrame:
+def lemmatize_in_context(
+    rows: DataFrame, tagger: Tagger, inflections: DataFrame, text: str = "text"
+) -> DataFrame:
     """Add the ``tags`` of a text's words, its ``content_text`` and its ``lemm_text``.
 
     A word tagged as a verb takes its shortest verb lemma, and any other its shortest noun lemma.
+    The rows may be a table or a stream.
     """
     by_class = (
         shortest(F.when(F.col("word_class") == name, F.col("lemma"))).alias(name) for name in "nv"
     )
     readings = WordLookup(inflections.groupBy("word").agg(F.struct(*by_class).alias("value")))
-    tagged = tagger.tag(evaluate_once(posts, "words", split_words(F.col("text"))))
+    rows = evaluate_once(rows, "_words", split_words(column(text)))
+    if tagger.choose_tags is not None and readings.look_up is not None:
+        # Within one expression, the words are sent to Python once for both.
+        both = F.struct(tagger.choose_tags("_words"), readings.look_up("_words"))
+        rows = rows.select("*", F.inline(F.array(both)).alias("_tags", "_readings"))
+    else:
+        rows = readings.attach(tagger.tag(rows, "_words", "_tags"), "_words", "_readings")
 
     def lemma(tag: Column, reading: Column) -> Column:
-        return F.when(tag.contains("V") | tag.contains("v"), reading["v"]).otherwise(reading["n"])
+        return F.when(is_verb_tag(tag), reading["v"]).otherwise(reading["n"])
 
-    words = F.col("words")
-    lemmas = replace_words(words, F.zip_with("tags", "readings", lemma))
-    return (
-        readings.attach(tagged, "words", "readings")
-        .withColumn("content_text", content_text(words, F.col("tags")))
-        .withColumn("lemm_text", join_words(lemmas))
-        .drop("words", "readings")
-    )
+    words, tags = F.col("_words"), F.col("_tags")
+    lemmas = replace_words(words, F.zip_with(tags, "_readings", lemma))
+    return rows.withColumns(
+        {"tags": tags, "content_text": content_text(words, tags), "lemm_text": join_words(lemmas)}
+    ).drop("_words", "_tags", "_readings")

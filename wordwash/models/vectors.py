@@ -4,16 +4,23 @@ The vectors are a truncated SVD of positive pointwise mutual information (Levy a
 Unlike word2vec, that reads the corpus once and never holds the vocabulary in one place.
 """
 
+import math
+
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordwash.models import kernels, sparse
-from wordwash.models.kernels import nearest_words
+from wordwash.models.kernels import nearest_centres, nearest_words
 from wordwash.operators.execution import SetAside, evaluate_once, materialize, temporary_tables
 from wordwash.operators.ordering import top_per_group
+from wordwash.operators.tiles import meet_in_tiles
 
 CONTEXT_BUCKETS = 1 << 14
+WORDS_PER_TILE = 20_000
+
+_CENTRING_PASSES = 2
 
 # Raising context counts to this power keeps rare contexts from dominating.
 _CONTEXT_DAMPING = 0.75
@@ -26,38 +33,72 @@ def word_vectors(
     min_count: int = 5,
     passes: int = 3,
     seed: int = 0,
+    buckets: int = CONTEXT_BUCKETS,
+    keep: SetAside = materialize,
 ) -> DataFrame:
-    """``word, count, vector`` of unit length for the words seen ``min_count`` times by another."""
+    """``word, count, vector`` of unit length for the words seen ``min_count`` times by another.
+
+    Every word has a vector of its own; only its contexts are hashed, into so many ``buckets``. The
+    SVD is the randomized one, whose error falls geometrically with the number of ``passes``.
+    """
     with temporary_tables(posts.sparkSession) as set_aside:
-        associations = _associations(set_aside(_contexts(posts, window)), min_count, set_aside)
+        contexts = set_aside(_contexts(posts, window, buckets))
+        associations = _associations(contexts, min_count, set_aside)
         rows = set_aside(_normalized(associations, "amounts"))
-        basis = np.random.default_rng(seed).normal(size=(size, CONTEXT_BUCKETS))
+        basis = np.random.default_rng(seed).normal(size=(size, buckets))
         for _ in range(passes):
             basis = np.linalg.qr(sparse.weighted_sums(rows, basis, kernels.by_score).T).Q.T
         vectors = _normalized(sparse.with_scores(rows, basis, "vector"), "vector")
-        return materialize(vectors.select("word", "count", F.col("vector").cast("array<float>")))
+        return keep(vectors.select("word", "count", F.col("vector").cast("array<float>")))
 
 
-def nearest_neighbours(vectors: DataFrame, limit: int = 5, one_word_in: int = 100_000) -> DataFrame:
-    """``word, rank, neighbour, similarity``: for every word, the established ones most like it.
+def nearest_neighbours(vectors: DataFrame, limit: int = 5, probes: int = 20) -> DataFrame:
+    """``word, rank, neighbour, similarity``: for every word, the words most like it, however rare.
 
-    A replacement rule leads from any word to an established one, which makes up at least one in
-    ``one_word_in`` words of the text. There can't be more of those than that number, so they are
-    sent to every task, and the greatest cosines are found exactly.
+    Each of n words lives in the nearest of about 2√n k-means cells, and is compared exactly with
+    the words of its ``probes`` nearest cells. More probes miss fewer neighbours. Only the centres
+    reach the calling process, and a crowded cell is shared among several tasks.
     """
-    is_established = F.col("count") >= vectors.agg(F.sum("count")).scalar() / one_word_in
-    established = vectors.where(is_established).select("word", "vector").toArrow().sort_by("word")
-    shared = vectors.sparkSession.sparkContext.broadcast(established)
-    found = vectors.select("word", "vector").mapInArrow(
-        lambda batches: nearest_words(batches, shared.value, limit + 1),
-        "word string, neighbour string, similarity double",
-    )
-    others = found.where(F.col("word") != F.col("neighbour"))
-    best = top_per_group(others, ["word"], [F.desc("similarity"), "neighbour"], limit)
-    return best.select("word", "rank", "neighbour", "similarity")
+    vectors = vectors.select(F.col("word").alias("id"), "vector", F.lit(1).alias("weight"))
+    centres = _centres(vectors, math.ceil(2 * math.sqrt(vectors.count())))
+    with temporary_tables(vectors.sparkSession) as set_aside:
+        placed = set_aside(vectors.withColumn("cell", _nearest_cells(centres, probes)))
+        found = meet_in_tiles(
+            placed.withColumn("cell", F.explode("cell")),
+            placed.withColumn("cell", F.col("cell")[0]),
+            lambda asking, residents: nearest_words(asking, residents, limit + 1),
+            "word string, neighbour string, similarity double",
+            WORDS_PER_TILE,
+            set_aside,
+        )
+        others = found.where(F.col("word") != F.col("neighbour"))
+        best = top_per_group(others, ["word"], [F.desc("similarity"), "neighbour"], limit)
+        return materialize(best.select("word", "rank", "neighbour", "similarity"))
+
+
+def _centres(vectors: DataFrame, count: int) -> np.ndarray:
+    """Random vectors, moved to the middle of their cells. An index needs no converged centres."""
+
+    def matrix(rows: DataFrame) -> np.ndarray:
+        return kernels.unit_rows(kernels.to_matrix(rows.toArrow()["vector"].combine_chunks()))
+
+    centres = matrix(vectors.orderBy(F.xxhash64("id")).select("vector").limit(count))
+    for _ in range(_CENTRING_PASSES if count else 0):
+        sums = ", ".join(f"sum(vector[{place}])" for place in range(centres.shape[1]))
+        cells = vectors.withColumn("cell", _nearest_cells(centres, 1)[0]).groupBy("cell")
+        centres = matrix(cells.agg(F.expr(f"array({sums})").alias("vector")))
+    return centres
+
+
+def _nearest_cells(centres: np.ndarray, count: int) -> Column:
+    @F.arrow_udf("array<int>")
+    def cells(vectors: pa.Array) -> pa.Array:
+        return nearest_centres(vectors, centres, count)
+
+    return cells("vector")
 
 
-def _contexts(posts: DataFrame, window: int) -> DataFrame:
+def _contexts(posts: DataFrame, window: int, buckets: int) -> DataFrame:
     """``word, bucket, times, uses``: how often the words of a bucket stand near a word.
 
     A use of the word is counted with the word before it, or at the start with the word after it.
@@ -69,7 +110,7 @@ def _contexts(posts: DataFrame, window: int) -> DataFrame:
         .withColumn("offset", F.explode(F.lit([n for n in range(-window, window + 1) if n])))
         .withColumn("context", F.get("words", position + offset))
         .where(F.col("context").isNotNull())
-        .groupBy("word", sparse.bucket_of(CONTEXT_BUCKETS, "context").alias("bucket"))
+        .groupBy("word", sparse.bucket_of(buckets, "context").alias("bucket"))
         .agg(F.count("*").alias("times"), F.count_if(counts_the_use).alias("uses"))
     )
 

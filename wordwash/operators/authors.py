@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wordwash.functions.times import utc_day
 from wordwash.operators.cleaning import Cleaner
-from wordwash.operators.execution import join_summary, materialize
+from wordwash.operators.execution import SetAside, join_summary, materialize
 from wordwash.operators.ordering import top_per_group
 
 
@@ -42,13 +42,13 @@ def author_profiles(posts: DataFrame, cleaner: Cleaner) -> DataFrame:
     )
 
 
-def author_word_scores(uses: DataFrame) -> DataFrame:
+def author_word_scores(uses: DataFrame, keep: SetAside = materialize) -> DataFrame:
     """``author_id, word, count, score``: TF-IDF with all of an author's posts as one document."""
-    counts = materialize(uses.dropna(subset="author_id").groupBy("author_id", "word").count())
+    counts = keep(uses.dropna(subset="author_id").groupBy("author_id", "word").count())
     authors = counts.agg(F.count_distinct("author_id")).scalar()
     users = counts.groupBy("word").agg(F.count("*").alias("users"))
     rarity = users.select("word", F.log(authors / F.col("users")).alias("rarity"))
-    return join_summary(counts, rarity, "word").select(
+    return join_summary(counts, rarity, "word", set_aside=keep).select(
         "author_id", "word", "count", (F.col("count") * F.col("rarity")).alias("score")
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wordwash.models import clusters, sentiment, tagger, vectors
 from wordwash.models.subjects import SubjectModel, describe_subjects
-from wordwash.operators.execution import materialize
+from wordwash.operators.execution import materialize, temporary_tables
 from wordwash.plans.inputs import posts_with_words, word_uses
 from wordwash.session import shared_folder
 from wordwash.sources.tables import read_table, read_texts
@@ -49,25 +49,28 @@ def train_sentiment(spark: SparkSession, data_dir: str, output_dir: str | None =
     Saves the ``model``, and a ``report`` of the other fifth by true and predicted label.
     """
     folder = output_dir or shared_folder(spark, "sentiment")
-    posts = _kept_words(spark, data_dir)
     labels = read_table(spark, data_dir, "post_labels")
-    sentiment.SentimentModel.fit(sentiment.training_posts(posts, labels)).save(f"{folder}/model")
-    predicted = sentiment.SentimentModel.load(spark, f"{folder}/model").predict(posts)
-    scored = materialize(
-        sentiment.with_roles(predicted, labels).select(
-            "post_id", "role", "sentiment", "predicted", "confidence"
+    with temporary_tables(spark) as set_aside:
+        posts = set_aside(_kept_words(spark, data_dir))
+        training = sentiment.training_posts(posts, labels)
+        sentiment.SentimentModel.fit(training, set_aside).save(f"{folder}/model")
+        predicted = sentiment.SentimentModel.load(spark, f"{folder}/model").predict(posts)
+        scored = materialize(
+            sentiment.with_roles(predicted, labels).select(
+                "post_id", "role", "sentiment", "predicted", "confidence"
+            )
         )
-    )
     _report(sentiment.confusion_counts(scored), folder)
     return scored
 
 
 def topic_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find twelve subjects in the posts, save the model, and give each post its main one."""
-    posts = _kept_words(spark, data_dir)
-    model = SubjectModel.fit(posts)
-    model.save(output_dir or shared_folder(spark, "subjects"))
-    return describe_subjects(model.assign(posts))
+    with temporary_tables(spark) as set_aside:
+        posts = set_aside(_kept_words(spark, data_dir))
+        model = SubjectModel.fit(posts, keep=set_aside)
+        model.save(output_dir or shared_folder(spark, "subjects"))
+        return describe_subjects(model.assign(posts))
 
 
 def author_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,13 +80,14 @@ def author_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each word's five nearest words by learned vectors, to find synonyms and shorthand."""
-    return vectors.nearest_neighbours(vectors.word_vectors(posts_with_words(spark, data_dir)))
+    with temporary_tables(spark) as set_aside:
+        learned = vectors.word_vectors(posts_with_words(spark, data_dir), keep=set_aside)
+        return vectors.nearest_neighbours(learned)
 
 
 def _kept_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned once, for both training and prediction."""
     posts = posts_with_words(spark, data_dir).select("post_id", "words")
-    return materialize(posts.where(F.array_size("words") > 0))
+    return posts.where(F.array_size("words") > 0)
 
 
 def _report(figures: DataFrame, folder: str) -> None:
