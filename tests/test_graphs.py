@@ -84,7 +84,9 @@ def test_author_influence(spark, request, size):
     assert all(mentioned_by == incoming[account] for account, mentioned_by, _ in found)
 
 
-def test_components_of_a_long_chain_a_star_and_a_pair(spark):
+@pytest.mark.parametrize("links_per_task", [0, 50])
+def test_components_of_a_long_chain_a_star_and_a_pair(spark, monkeypatch, links_per_task):
+    monkeypatch.setattr("wordwash.graphs.components.LINKS_PER_TASK", links_per_task)
     chain = [f"c{n:03}" for n in range(300)]
     random.Random(2).shuffle(chain)
     links = [*pairwise(chain), *(("star", f"ray{n}") for n in range(50)), ("y", "x")]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import frame, physical_plan, rows
 from wordwash import Cleaner, decode, lemmatize, pos_filter, word_count
 from wordwash.operators.ordering import top_per_group
-from wordwash.session import fitted_partitions, session_settings
+from wordwash.session import fitted_partitions, session_settings, side_session
 from wordwash.sources.tables import read_table, spread
 
 
@@ -85,9 +85,11 @@ def test_a_large_file_is_spread_only_if_it_is_one_row_group(spark, tmp_path, in_
     assert is_spread == (in_one_group and cores > 1)
 
 
-def test_fixed_partitions_are_fitted_to_the_need(spark):
-    cores = spark.sparkContext.defaultParallelism
-    with session_settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
-        for needed, expected in [(0, cores), (3000, 3000), (9000, 5000)]:
-            with fitted_partitions(spark, needed):
-                assert spark.conf.get("spark.sql.shuffle.partitions") == str(expected)
+def test_fixed_partitions_follow_the_need_in_a_session_of_their_own(spark):
+    partitions, zone = "spark.sql.shuffle.partitions", "spark.sql.session.timeZone"
+    before = spark.conf.get(partitions)
+    for needed, expected in [(0, spark.sparkContext.defaultParallelism), (9000, 9000)]:
+        side = side_session(spark, fitted_partitions(spark, needed))
+        assert side.conf.get(partitions) == str(expected)
+        assert side.conf.get(zone) == spark.conf.get(zone)
+    assert spark.conf.get(partitions) == before

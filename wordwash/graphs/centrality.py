@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordwash.graphs.links import LINKS_PER_SHARD, Network, cached_network
-from wordwash.operators.execution import SetAside, materialize, temporary_tables
+from wordwash.operators.execution import SetAside, materialize, read_in, temporary_tables
 
 # So many steps run as one Spark query; then their results are stored, tested and extrapolated.
 _STEPS_PER_CYCLE = 6
@@ -38,7 +38,8 @@ def pagerank(
         cached_network(links, set_aside, links_per_shard) as network,
     ):
         scores = _settle(network, damping, tolerance, set_aside)
-        return materialize(network.nodes.join(scores, "node").drop("node", "shards"))
+        ranked = network.nodes.join(scores, "node").drop("node", "shards", "weight_in")
+        return read_in(links.sparkSession, materialize(ranked))
 
 
 def _settle(network: Network, damping: float, tolerance: float, set_aside: SetAside) -> DataFrame:
@@ -48,7 +49,9 @@ def _settle(network: Network, damping: float, tolerance: float, set_aside: SetAs
     latest, previous = F.col(history[-1]), F.col(history[-2])
     moving = F.count_if(F.abs(latest - previous) > tolerance * _leeway(latest, damping))
 
-    scores, start = network.nodes, F.lit(1.0)
+    # Scores are nearly in proportion to incoming weight, above all where links run both ways.
+    mean_weight = network.nodes.agg(F.avg("weight_in")).first()[0] or 1
+    scores, start = network.nodes, floor + damping * F.col("weight_in") / mean_weight
     for cycle in itertools.count():
         scores = scores.select("node", "shards", start.alias(history[0]))
         for step in range(1, len(history)):

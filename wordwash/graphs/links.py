@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordwash.operators.execution import SetAside
-from wordwash.session import fitted_partitions, session_settings
+from wordwash.operators.execution import SetAside, read_in
+from wordwash.session import fitted_partitions, side_session
 
 # The links of a node with more than this many are dealt out to several tasks.
 LINKS_PER_SHARD = 250_000
@@ -27,9 +27,9 @@ def both_ways(links: DataFrame) -> DataFrame:
 class Network:
     """Directed ``links`` between numbered nodes, partitioned and sorted by ``keys``.
 
-    ``nodes`` has the columns ``name, node, links_in, links_out, strength, shards``; strength is
-    the weight of the outgoing links. Every node also has a link to itself marked ``own``, of share
-    zero, by which it takes part in every step and carries values from one step to the next.
+    ``nodes`` has the columns ``name, node, links_in, weight_in, links_out, strength, shards``;
+    strength is the weight of the outgoing links. Every node also has a link to itself marked
+    ``own``, of share zero, by which it takes part in every step and carries values to the next.
     """
 
     nodes: DataFrame
@@ -51,21 +51,24 @@ class Network:
 def cached_network(
     links: DataFrame, set_aside: SetAside, links_per_shard: int = LINKS_PER_SHARD
 ) -> Iterator[Network]:
-    """A network, cached for a ``with`` block. A lost part is read again from the shared folder."""
+    """A network in a session of its own, cached for a ``with`` block.
+
+    A lost part is read again from the shared folder.
+    """
     spark = links.sparkSession
     links = set_aside(links.select("source", "target", "weight"))
     nodes = set_aside(_nodes(links, links_per_shard))
     size, most_shards = nodes.agg(F.sum("links_out"), F.max("shards")).first()
     keys = ["node", "shard"] if (most_shards or 1) > 1 else ["node"]
-    with fitted_partitions(spark, (size or 0) // _LINKS_PER_PARTITION) as partitions:
-        cached = _numbered(links, nodes).repartition(partitions, *keys).sortWithinPartitions(keys)
-        try:
-            cached.persist().count()
-            # Join and partitions are fixed, so planning anew after each step would only take time.
-            with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-                yield Network(nodes, cached, keys)
-        finally:
-            cached.unpersist()
+    # Join and partitions are fixed, so planning anew after each step would only take time.
+    settings = fitted_partitions(spark, (size or 0) // _LINKS_PER_PARTITION)
+    side = side_session(spark, settings | {"spark.sql.adaptive.enabled": "false"})
+    numbered = read_in(side, set_aside(_numbered(links, nodes)))
+    cached = numbered.repartition(*keys).sortWithinPartitions(keys).persist()
+    try:
+        yield Network(read_in(side, nodes), cached, keys)
+    finally:
+        cached.unpersist()
 
 
 def _nodes(links: DataFrame, links_per_shard: int) -> DataFrame:
@@ -75,6 +78,7 @@ def _nodes(links: DataFrame, links_per_shard: int) -> DataFrame:
         .groupBy("name")
         .agg(
             F.count_if(~leaves).alias("links_in"),
+            F.sum(F.when(leaves, 0).otherwise(F.col("weight"))).alias("weight_in"),
             F.count_if(leaves).alias("links_out"),
             F.sum(F.when(leaves, F.col("weight")).otherwise(0)).alias("strength"),
         )

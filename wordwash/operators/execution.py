@@ -30,7 +30,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     They are then computed once however often they are used, outlive any executor, and have a true
     size from which Spark decides whether to broadcast them.
     """
-    return _through_files(rows.sparkSession, rows, shared_folder(rows.sparkSession, "stage"))
+    return _through_files(rows, shared_folder(rows.sparkSession, "stage"))
 
 
 @contextmanager
@@ -38,7 +38,7 @@ def temporary_tables(spark: SparkSession) -> Iterator[SetAside]:
     """Give a :func:`materialize` whose tables are removed at the end of the ``with`` block."""
     prefix = f"{checkpoint_root(spark)}/temporary-"
     with OwnFolders(spark) as folders:
-        yield lambda rows: _through_files(spark, rows, folders.new(prefix))
+        yield lambda rows: _through_files(rows, folders.new(prefix))
 
 
 def join_side(summary: DataFrame, set_aside: SetAside = materialize) -> DataFrame:
@@ -69,11 +69,16 @@ def stored_bytes(stored: DataFrame) -> int:
     return int(str(stored._jdf.queryExecution().analyzed().stats().sizeInBytes()))
 
 
+def read_in(spark: SparkSession, stored: DataFrame) -> DataFrame:
+    """A table that :func:`materialize` returned, as a DataFrame of another session."""
+    return spark.read.schema(stored.schema).parquet(*stored.inputFiles())
+
+
 def column(name: str) -> Column:
     """The top-level column of exactly this name, even if it holds dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def _through_files(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+def _through_files(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -42,14 +42,18 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
-@contextmanager
-def fitted_partitions(spark: SparkSession, needed: int) -> Iterator[int]:
-    """Lower the number of shuffle partitions to what is ``needed``, but not below one per core.
+def fitted_partitions(spark: SparkSession, needed: int) -> dict[str, str]:
+    """The setting for as many shuffle partitions as are ``needed``, and one per core at least.
 
-    This is for streaming state and co-partitioned joins, whose partitions Spark can't coalesce.
+    This is for streaming state and co-partitioned joins, whose partitions Spark can't adapt.
     """
-    setting = "spark.sql.shuffle.partitions"
-    wanted = max(needed, spark.sparkContext.defaultParallelism)
-    partitions = min(wanted, int(spark.conf.get(setting)))
-    with session_settings(spark, {setting: str(partitions)}):
-        yield partitions
+    return {"spark.sql.shuffle.partitions": str(max(needed, spark.sparkContext.defaultParallelism))}
+
+
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like the caller's but for some settings, which the caller's queries never see."""
+    side = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if side.conf.isModifiable(key):
+            side.conf.set(key, value)
+    return side
