@@ -16,8 +16,10 @@ from wordwash import CleaningStream, Settings, cli
 from wordwash.plans import delivery, sql
 from wordwash.plans.catalog import JOBS
 from wordwash.plans.live import open_job
+from wordwash.sources.tables import read_table
 from wordwash.sources.topics import RECORD_SCHEMA, FolderTopic, KafkaTopic, from_kafka, open_topic
-from wordwash.streaming.settings import ENVIRONMENT
+from wordwash.streaming import replay
+from wordwash.streaming.settings import ENVIRONMENT, STARTING_POSITIONS
 from wordwash.streaming.sinks import configured_sinks, topic_sink
 
 UUID = "[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}"
@@ -97,6 +99,50 @@ def test_the_backlog_is_skipped_at_the_first_start_only(spark, settings, publish
     assert delivered_texts(spark, settings) == ["new partition", "sent"]
 
 
+@pytest.mark.parametrize("position", STARTING_POSITIONS)
+def test_a_sink_is_added_without_losing_or_doubling(spark, settings, publish, tmp_path, position):
+    settings = replace(settings, table_address=str(tmp_path), keyspace="space", table_name="posts")
+    settings = replace(settings, starting_position=position)
+    CleaningStream(spark, settings).run(availableNow=True)
+    publish(record(0, "ann", "earlier"))
+    CleaningStream(spark, settings).run(availableNow=True)
+    publish(record(1, "ann", "meanwhile"))
+    stream = CleaningStream(spark, replace(settings, store_address=str(tmp_path), store_table="kv"))
+    stream.run(availableNow=True)
+    assert delivered_texts(spark, settings) == ["earlier", "meanwhile"]
+    assert rows(stream.sinks[-1].target.read().select("text")) == [("meanwhile",)]
+
+
+@pytest.mark.parametrize("position", STARTING_POSITIONS)
+def test_a_sole_folder_stays_flat_and_tied_to_its_progress(
+    spark, settings, publish, tmp_path, position
+):
+    settings = replace(settings, starting_position=position)
+    for offset in range(3):
+        CleaningStream(spark, settings).run(availableNow=True)
+        publish(record(offset, "ann", "post"))
+    with pytest.raises(ValueError, match="progress of other sinks"):
+        CleaningStream(spark, replace(settings, store_address="/store", store_table="new")).start()
+    with pytest.raises(ValueError, match="another checkpoint"):
+        CleaningStream(spark, replace(settings, checkpoint=f"{tmp_path}/other")).start()
+    CleaningStream(spark, settings).run(availableNow=True)
+    assert spark.read.parquet(f"{tmp_path}/cleaned").count() == 3
+    assert [path.name for path in tmp_path.glob("cleaned/*/")] == ["_spark_metadata"]
+
+
+def test_many_files_are_read_in_place_in_limited_batches(spark, odd, tmp_path, monkeypatch):
+    for name in ("topic_records", "stop_words"):
+        read_table(spark, odd.path, name).repartition(4).write.parquet(f"{tmp_path}/{name}.parquet")
+    monkeypatch.setattr(FolderTopic, "publish", None)
+    monkeypatch.setattr(replay, "_BATCH_BYTES_PER_CORE", 1)
+    restarted = delivery.stream_clean_restart(spark, str(tmp_path))
+    assert_same(restarted.select("author_id", "text"), odd.sql(CLEANED))
+    assert_same(restarted.select("run_number").distinct(), [(1,), (2,)])
+    attached = delivery.stream_clean_from_latest(spark, str(tmp_path))
+    assert_same(attached, odd.sql(delivery.STREAM_CLEAN_FROM_LATEST_SQL))
+    assert len(restarted.inputFiles()) == len(attached.inputFiles()) == 4
+
+
 def test_a_running_stream_picks_up_records_and_stops(spark, settings, publish):
     stream = CleaningStream(spark, settings)
     query = stream.start()

@@ -10,11 +10,11 @@ from pathlib import Path
 import pytest
 
 from tests.odd_tables import odd_tables
-from tests.support import assert_same, frame, minute, record, rows
+from tests.support import Tables, assert_same, frame, minute, record, rows
 from wordwash import Cleaner
 from wordwash.plans import learning, sql, streams
 from wordwash.plans.live import open_job
-from wordwash.sources.tables import table_path
+from wordwash.sources.tables import read_table, table_path
 from wordwash.sources.topics import RECORD_SCHEMA, FolderTopic
 from wordwash.streaming import activity, posts, replay, trends, words
 from wordwash.streaming.history import MAX_RANGES, SeenRecords, cover
@@ -78,12 +78,6 @@ def test_a_single_file_is_replayed_in_batches_from_a_copy_that_is_then_removed(s
     assert Path(dump).exists() and not Path(topic.path).exists()
 
 
-def test_a_dump_is_halved_even_if_all_its_times_are_equal(spark):
-    records = frame(spark, [record(n, "ann", "text") for n in (-1, 0, 0)], RECORD_SCHEMA)
-    halves = [rows(half.select("record_offset")) for half in replay.split_in_half(records)]
-    assert halves == [[(-1,)], [(0,), (0,)]]
-
-
 def test_a_crash_in_mid_merge_and_a_lost_checkpoint_double_nothing(spark, tmp_path, monkeypatch):
     tagged = [record(0, "ann", "#tea"), record(1, "bob", "#tea")]
     crashing = trends.TopHashtags(spark, tmp_path, hours=1)
@@ -120,12 +114,44 @@ def test_closed_hours_are_written_once_and_later_records_dropped(spark, tmp_path
     assert_same(later, [(minute(0), "tea", 3), (minute(60), "cake", 1)])
 
 
-def test_closed_hours_lack_only_late_records(spark, small):
-    exact = {row[:2]: row[2] for row in rows(small.sql(streams.STREAM_HOURLY_WORD_COUNTS_SQL))}
-    found = rows(streams.stream_closed_hour_counts(spark, small.path))
-    assert len({row[:2] for row in found}) == len(found)
-    assert all(count <= exact[hour, word] for hour, word, count in found)
-    assert sum(row[2] for row in found) > 0.9 * sum(exact.values())
+def test_hours_close_as_the_spans_of_a_replay_pass(spark, tmp_path):
+    records = [
+        record(0, "ann", "first", 10),
+        record(1, "ann", "late within its span", 5),
+        record(2, "ann", None, 300),
+        record(3, "ann", "next span", 370),
+        record(4, "ann", "dropped", 179),
+        record(5, "ann", "kept", 180),
+        record(6, "ann", "open", 720),
+        record(0, "bob", "elsewhere", 179, partition=1),
+    ]
+    tables = Tables.write(tmp_path, topic_records=records)
+    found = streams.stream_closed_hour_counts(spark, tables.path)
+    hours = {0: "first late within its span", 120: "elsewhere", 180: "kept", 360: "next span"}
+    assert_same(found, [(minute(at), word, 1) for at in hours for word in hours[at].split()])
+
+
+def test_remembered_payloads_take_no_room_for_their_text(spark, tmp_path):
+    chance = random.Random(7)
+
+    def state_bytes(letters):
+        job = posts.FirstDeliveries(spark, tmp_path / str(letters), Cleaner())
+        texts = ("".join(chance.choices("bcdfghjklm ", k=letters)) + " end" for _ in range(100))
+        stored = deliver(job, *(record(n, "ann", text) for n, text in enumerate(texts)))
+        assert stored.count() == 100
+        return sum(file.stat().st_size for file in Path(job.folder).glob("checkpoint/state/**/*.*"))
+
+    assert state_bytes(20_000) < 1.1 * state_bytes(20)
+
+
+def test_a_restart_keeps_the_tagger(spark, odd, tmp_path):
+    open_job(spark, "lemmas_in_context", odd.path, tmp_path)
+    nothing_to_learn = read_table(spark, odd.path, "tagged_sentences").limit(0)
+    tables = nothing_to_learn, read_table(spark, odd.path, "inflections")
+    found = run_with_outages(lambda: posts.LemmasInContext(spark, tmp_path, *tables), tmp_path)
+    assert_same(found, rows(streams.stream_lemmatize_in_context(spark, odd.path)))
+    places = odd.sql("SELECT topic_partition, record_offset FROM topic_records")
+    assert_same(found.select(places.column_names), places)
 
 
 def test_a_lateness_limit_lets_old_payloads_be_forgotten(spark, tmp_path):

@@ -13,7 +13,7 @@ from wordwash.plans import sql
 from wordwash.plans.inputs import load_cleaner
 from wordwash.session import shared_folder
 from wordwash.sources import connectors, files
-from wordwash.sources.tables import read_table, table_path
+from wordwash.sources.tables import table_path
 from wordwash.sources.topics import FolderTopic
 from wordwash.streaming import replay
 from wordwash.streaming.cleaning import CleaningStream
@@ -69,19 +69,16 @@ FROM {sql.KEPT_DELIVERIES} GROUP BY author_id, cleaned
 
 
 def stream_clean_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse an outage: half the topic arrives while the stream is down, and none is lost.
+    """Rehearse an outage: part of the topic arrives while the stream is down, and none is lost.
 
     The third run finds nothing new. Each post carries the number of the run that wrote it.
     """
     folder = shared_folder(spark, "restart")
     output = f"{folder}/cleaned"
     cleaner = load_cleaner(spark, data_dir)
-    deliveries = replay.split_in_half(read_table(spark, data_dir, "topic_records"))
-    with replay.temporary_topic(spark) as topic:
-        settings = replace(_settings(topic, folder), starting_position="earliest")
-        for run_number, delivery in enumerate([*deliveries, None], start=1):
-            if delivery is not None:
-                topic.publish(delivery)
+    with replay.in_batches(spark, table_path(data_dir, "topic_records")) as topic:
+        for run_number, arrived in enumerate([replay.first_delivery(topic), topic, topic], start=1):
+            settings = replace(_settings(arrived, folder), starting_position="earliest")
             numbered = partial(_with_run_number, run_number=run_number)
             sink = Sink("archive", numbered, connectors.parquet(output))
             CleaningStream(spark, settings, cleaner, [sink]).run(availableNow=True)
@@ -97,12 +94,10 @@ def stream_clean_from_latest(
     output = f"{folder}/cleaned"
     cleaner = load_cleaner(spark, data_dir)
     sink = Sink("archive", lambda posts: posts, connectors.parquet(output))
-    moment = int(first_start.timestamp()) * 1_000_000 + first_start.microsecond
-    with replay.temporary_topic(spark) as topic:
-        stream = CleaningStream(spark, _settings(topic, folder), cleaner, [sink])
-        for delivery in replay.split_at(read_table(spark, data_dir, "topic_records"), [moment]):
-            topic.publish(delivery)
-            stream.run(availableNow=True)
+    with replay.in_batches(spark, table_path(data_dir, "topic_records"), min_batches=1) as dump:
+        topic = replay.PastTopic(spark, dump.path, dump.batch_limit, moment=first_start)
+        stream = CleaningStream(spark, _settings(topic, folder), cleaner, [sink], topic)
+        stream.run(availableNow=True)
     return spark.read.schema(_CLEANED_SCHEMA).parquet(output)
 
 

@@ -13,6 +13,7 @@ LIVE_JOBS = {
     "posts_by_record_id": (posts.PostsByRecordId, "stop_words"),
     "validation": (posts.Validation, "stop_words"),
     "lemma_posts": (posts.LemmaPosts, "stop_words", "lexicon"),
+    "lemmas_in_context": (posts.LemmasInContext, "tagged_sentences", "inflections"),
     "first_deliveries": (posts.FirstDeliveries, "stop_words"),
     "author_latest": (posts.AuthorLatest, "stop_words"),
     "search_alerts": (posts.SearchAlerts, "stop_words", "saved_searches"),

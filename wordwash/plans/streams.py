@@ -1,8 +1,11 @@
 """The streaming jobs, run to the end of the stored topic."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wordwash.models.sentiment import SentimentModel, training_posts
+from wordwash.operators.execution import temporary_tables
 from wordwash.plans import sql
 from wordwash.plans.inputs import load_cleaner
 from wordwash.session import shared_folder
@@ -57,6 +60,13 @@ SELECT * FROM {sql.content_lemmas(sql.DELIVERIES, "topic_partition, record_offse
 """
 
 
+def stream_lemmatize_in_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tag each arriving post with a trained tagger, keep its content words and pick lemmas."""
+    sentences = read_texts(spark, data_dir, "tagged_sentences")
+    inflections = read_table(spark, data_dir, "inflections")
+    return _replay(posts.LemmasInContext(spark, _folder(spark), sentences, inflections), data_dir)
+
+
 def stream_drop_resent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the stream, passing each payload on only once per UTC day."""
     job = posts.FirstDeliveries(spark, _folder(spark), load_cleaner(spark, data_dir))
@@ -102,7 +112,8 @@ def stream_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, cleaner = _folder(spark), load_cleaner(spark, data_dir)
     labels = read_table(spark, data_dir, "post_labels")
     training = cleaner.with_words(training_posts(read_texts(spark, data_dir, "posts"), labels))
-    SentimentModel.fit(training).save(f"{folder}/model")
+    with temporary_tables(spark) as set_aside:
+        SentimentModel.fit(training, set_aside).save(f"{folder}/model")
     job = posts.SentimentScoring(spark, folder, cleaner, f"{folder}/model")
     return _replay(job, data_dir, min_batches=1)
 
@@ -127,19 +138,38 @@ FROM {_STREAM_WORDS} GROUP BY ALL
 """
 
 
-def stream_closed_hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_closed_hour_counts(
+    spark: SparkSession, data_dir: str, span: timedelta = timedelta(hours=6)
+) -> DataFrame:
     """Append each hour's word counts once, two hours after its end, and drop later records.
 
-    The topic arrives in two deliveries in its own order. The last hours are still open at the end.
+    The topic arrives in its own order, one ``span`` of time per batch, and hours close between
+    batches. A shorter span means smaller batches and less state. The last hours stay open.
     """
     job = words.ClosedHourCounts(spark, _folder(spark), load_cleaner(spark, data_dir))
-    with replay.temporary_topic(spark) as topic:
-        for delivery in replay.split_evenly(read_texts(spark, data_dir, "topic_records"), 2):
-            topic.publish(delivery)
-            replay.drain(job, topic)
+    replay.in_order_of_time(job, read_table(spark, data_dir, "topic_records"), span)
     return job.read()
 
 
+STREAM_CLOSED_HOUR_COUNTS_SQL = f"""
+WITH delivered AS (
+    SELECT *, time_bucket(INTERVAL 6 HOUR, max(record_time) OVER clock) AS delivery
+    FROM {sql.with_words(sql.DELIVERIES)}
+    WINDOW clock AS (PARTITION BY topic_partition ORDER BY record_offset)
+), progress AS (
+    SELECT delivery, lag(max(record_time)) OVER (ORDER BY delivery) AS reached,
+           max(max(record_time)) OVER () AS final
+    FROM delivered GROUP BY delivery
+)
+SELECT hour_start, word, count(*) AS count
+FROM (SELECT delivery, date_trunc('hour', record_time) AS hour_start, unnest(words) AS word
+      FROM delivered) JOIN progress USING (delivery)
+WHERE hour_start + INTERVAL 3 HOUR <= final
+  AND coalesce(hour_start + INTERVAL 3 HOUR > reached, true)
+GROUP BY ALL
+"""
+
+
 def stream_new_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of the stream that the archive has never seen, with their first use."""
     archive = read_texts(spark, data_dir, "posts")

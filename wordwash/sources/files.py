@@ -80,6 +80,13 @@ class OwnFolders:
         self._made.add(location)
         return location
 
+    def move(self, folder: str, part: str, to: str) -> None:
+        """Rename a part of one of these folders, within that folder."""
+        system, path = _locate(self._spark, f"{folder}/{part}")
+        _, target = _locate(self._spark, f"{folder}/{to}")
+        if folder not in self._made or not system.rename(path, target):
+            raise OSError(f"could not move {part} to {to} in {folder}")
+
     def discard(self, location: str) -> None:
         """Remove a folder if :meth:`new` of this object named it."""
         if location in self._made:

@@ -27,8 +27,9 @@ _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 # Spark's default timestamp encoding has no statistics, so a scan couldn't skip old hours.
 _WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
-# Keyed tables combine this many writes into one folder, that many of those into one, and so on.
+# Tables combine this many writes into one folder, that many of those into one, and so on.
 COMPACT_AFTER = 8
+_COMPACT_BYTES = 8 << 30
 
 
 class _Part(NamedTuple):
@@ -81,6 +82,7 @@ class Table:
             return False
         number = self._next_number()
         self._store(self._stored_form(rows, number), number, number, label or "")
+        self._compact()
         return True
 
     def replace(self, rows: DataFrame) -> None:
@@ -114,6 +116,26 @@ class Table:
             rows.write.option(_MARK_SUCCESS, "true").parquet(path)
         self._parts.append(_Part(first, last, label, path))
 
+    def _compact(self) -> None:
+        merged: list[_Part] = []
+        while len(tail := self._equal_tail()) >= COMPACT_AFTER:
+            if (rows := self._combined(tail)) is None:
+                break
+            self._store(rows, tail[-1].first, tail[0].last, "")
+            merged += tail
+        self._retire(merged)
+
+    def _combined(self, parts: list[_Part]) -> DataFrame | None:
+        """The rows of some parts as one write; appended rows are worth rewriting only if few."""
+        if not self._prune:
+            return None
+        size = sum(files.extent(self.spark, part.path).size for part in parts)
+        return self._scan(parts).hint("rebalance") if size <= _COMPACT_BYTES else None
+
+    def _equal_tail(self) -> list[_Part]:
+        live = self._live_parts()
+        return list(takewhile(lambda part: part.writes <= live[0].writes, live))[:COMPACT_AFTER]
+
     def _retire(self, parts: list[_Part]) -> None:
         """Those superseded just now may still have readers; remove the ones from last time."""
         if self._prune and parts:
@@ -167,27 +189,13 @@ class _FoldedTable(Table, ABC):
             rows = rows.where(where)
         return self._fold(rows) if len(self._live_parts()) > 1 else rows
 
-    def write(self, rows: DataFrame, label: str | None = None) -> bool:
-        written = super().write(rows, label)
-        self._compact()
-        return written
-
     @abstractmethod
     def _fold(self, rows: DataFrame) -> DataFrame:
         """Reduce stored rows to one per key."""
 
-    def _compact(self) -> None:
-        merged: list[_Part] = []
-        while len(tail := self._equal_tail()) >= COMPACT_AFTER:
-            folded = self._fold(self._scan(tail))
-            ordered = folded.sortWithinPartitions(self.keys) if self.keys else folded
-            self._store(ordered, tail[-1].first, tail[0].last, "")
-            merged += tail
-        self._retire(merged)
-
-    def _equal_tail(self) -> list[_Part]:
-        live = self._live_parts()
-        return list(takewhile(lambda part: part.writes <= live[0].writes, live))
+    def _combined(self, parts: list[_Part]) -> DataFrame | None:
+        folded = self._fold(self._scan(parts))
+        return folded.sortWithinPartitions(self.keys) if self.keys else folded
 
 
 class KeyedTable(_FoldedTable):

@@ -85,6 +85,10 @@ class FolderTopic:
         writer = records.write.option("parquet.block.size", _ROW_GROUP_BYTES)
         writer.option("maxRecordsPerFile", per_file).parquet(self.path, mode="append")
 
+    def held(self) -> DataFrame:
+        """The records that the topic holds now."""
+        return self.spark.read.schema(RECORD_SCHEMA).parquet(self.path)
+
     def stream(self) -> DataFrame:
         """All records in the topic, and those to come."""
         reader = self.spark.readStream.schema(RECORD_SCHEMA)
@@ -102,7 +106,7 @@ class FolderTopic:
         Those offsets, one row per partition, are stored with the checkpoint for later starts.
         """
         backlog = Table(self.spark, f"{checkpoint}/backlog", "topic_partition long, last long")
-        held = self.spark.read.schema(RECORD_SCHEMA).parquet(self.path).groupBy("topic_partition")
+        held = self.held().groupBy("topic_partition")
         backlog.write(held.agg(F.max("record_offset").alias("last")), "first-start")
         return (
             self.stream()

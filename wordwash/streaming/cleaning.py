@@ -9,10 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wordwash.operators.cleaning import Cleaner
 from wordwash.operators.records import RECORD_KEY, decode
+from wordwash.sources import connectors, files
 from wordwash.sources.connectors import Connector
-from wordwash.sources.topics import open_topic
+from wordwash.sources.topics import FolderTopic, KafkaTopic, open_topic
 from wordwash.streaming.settings import Settings
-from wordwash.streaming.sinks import Sink, configured_sinks
+from wordwash.streaming.sinks import Folder, Sink, configured_sinks
 from wordwash.streaming.writer import Writer
 
 _log = logging.getLogger(__name__)
@@ -21,8 +22,10 @@ _log = logging.getLogger(__name__)
 class CleaningStream:
     """Cleans each post once, however many sinks there are; by default those in the settings.
 
-    Sinks are handed ``topic_partition, record_offset, record_time, author_id, text``. Each choice
-    of sinks keeps its progress in a folder of its own under the checkpoint location.
+    Sinks are handed ``topic_partition, record_offset, record_time, author_id, text``. They may
+    change from one start to the next: the stream resumes where it was, and a new sink gets the
+    posts from there on. Only a folder that is the sole sink is tied to its checkpoint, and a start
+    that would part the two is refused.
 
     Bad records are dropped without an error. To show how many, each batch's progress report has
     the observed metrics ``received`` (records, texts) and ``cleaned`` (posts).
@@ -34,11 +37,15 @@ class CleaningStream:
         settings: Settings,
         cleaner: Cleaner | None = None,
         sinks: Sequence[Sink] | None = None,
+        topic: KafkaTopic | FolderTopic | None = None,
     ):
         self._spark = spark
         self._settings = settings
         self._cleaner = cleaner or Cleaner()
         self.sinks = list(sinks or configured_sinks(spark, settings))
+        self._topic = topic or open_topic(
+            spark, settings.source_address, settings.input_topic, settings.batch_limit
+        )
         self._query: StreamingQuery | None = None
 
     def run(self, **trigger: object) -> None:
@@ -52,10 +59,12 @@ class CleaningStream:
     def start(self, **trigger: object) -> StreamingQuery:
         """Start in the background. Without a trigger, batches follow each other at once."""
         name = "_".join(sink.name for sink in self.sinks)
-        checkpoint = f"{self._settings.checkpoint}/{name}"
+        checkpoint = self._progress_folder()
         writer = Writer(f"{self._settings.app_name}_{name}_writer", checkpoint, trigger)
         posts = self._cleaned_posts(checkpoint)
         match self.sinks:
+            case [Sink(shape=shape, target=Folder(path=path))]:
+                self._query = writer.to_connector(shape(posts), connectors.parquet(path))
             case [Sink(shape=shape, target=Connector(streams=True) as connector)]:
                 self._query = writer.to_connector(shape(posts), connector)
             case [Sink(shape=shape, target=target)]:
@@ -73,12 +82,26 @@ class CleaningStream:
         except Exception:
             _log.exception("could not stop the writer of %s", self._settings.app_name)
 
+    def _progress_folder(self) -> str:
+        """Where this start keeps its progress, provided that it would lose or double nothing."""
+        root = self._settings.checkpoint
+        folders = [sink.target for sink in self.sinks if isinstance(sink.target, Folder)]
+        is_sole_folder = len(folders) == len(self.sinks) == 1
+        name = f"only-{self.sinks[0].name}" if is_sole_folder else "progress"
+        started = {path.split("/")[-2] for path in files.find(self._spark, f"{root}/*/metadata")}
+        if started - {name}:
+            raise ValueError(
+                f"{root} holds the progress of other sinks ({', '.join(sorted(started))}), which "
+                "these can't resume; restore the sinks, or start a new stream for the new ones"
+            )
+        for folder in folders:
+            is_foreign_log = folder.has_sink_log() and not (is_sole_folder and started)
+            if is_foreign_log or (is_sole_folder and not folder.is_new()):
+                raise ValueError(f"{folder.path} was filled under another checkpoint than {root}")
+        return f"{root}/{name}"
+
     def _cleaned_posts(self, checkpoint: str) -> DataFrame:
-        settings = self._settings
-        topic = open_topic(
-            self._spark, settings.source_address, settings.input_topic, settings.batch_limit
-        )
-        from_latest = settings.starting_position == "latest"
+        topic, from_latest = self._topic, self._settings.starting_position == "latest"
         records = topic.stream_from_latest(checkpoint) if from_latest else topic.stream()
         posts = decode(records.select(*RECORD_KEY, "record_time", "value")).observe(
             "received", F.count("*").alias("records"), F.count("text").alias("texts")

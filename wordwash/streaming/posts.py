@@ -1,5 +1,9 @@
 """Streaming jobs whose result is posts."""
 
+import uuid
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,10 +11,12 @@ from wordwash.functions.payloads import record_id
 from wordwash.functions.text import join_words
 from wordwash.functions.times import utc_day
 from wordwash.models.sentiment import SentimentModel
+from wordwash.models.tagger import Tagger, lemmatize_in_context
 from wordwash.operators.cleaning import Cleaner
 from wordwash.operators.lexicon import ContentLemmas
 from wordwash.operators.records import RECORD_KEY, decode, validate
 from wordwash.operators.search import SearchMatcher, search_terms
+from wordwash.sources import files
 from wordwash.sources.stored import KeyedTable, Table
 from wordwash.streaming.job import RecordJob, StreamJob
 
@@ -45,8 +51,9 @@ class Validation(StreamJob):
         super().__init__(spark, folder)
         self._cleaner = cleaner
         common = f"{_RECORD}, status string, value_bytes bigint"
-        self.table = Table(spark, f"{folder}/accepted", f"{common}, author_id string, text string")
-        self.quarantine = Table(spark, f"{folder}/quarantine", f"{common}, value binary")
+        good, bad = f"{common}, author_id string, text string", f"{common}, value binary"
+        self.table = Table(spark, f"{folder}/accepted", good, prune=True)
+        self.quarantine = Table(spark, f"{folder}/quarantine", bad, prune=True)
 
     def transform(self, records: DataFrame) -> DataFrame:
         return validate(records, self._cleaner).select(
@@ -82,14 +89,35 @@ class LemmaPosts(StreamJob):
         super().__init__(spark, folder)
         self._lemmas = ContentLemmas(cleaner, lexicon)
         schema = f"{_RECORD}, author_id string, lemm_text string"
-        self.table = Table(spark, f"{folder}/lemmas", schema)
+        self.table = Table(spark, f"{folder}/lemmas", schema, prune=True)
 
     def transform(self, records: DataFrame) -> DataFrame:
-        return decode(records.select(*RECORD_KEY, "value"))
+        return self._lemmas.apply(decode(records.select(*RECORD_KEY, "value")))
 
-    def store(self, batch: DataFrame, label: str) -> None:
-        """The lookup happens here, where a lexicon too large to broadcast can be joined."""
-        self.table.write(self._lemmas.apply(batch), label)
+
+class LemmasInContext(StreamJob):
+    """Appends each record's text with its tags, content words and lemmas.
+
+    The tagger is trained at the first start and saved in the job's folder, so restarts keep it.
+    """
+
+    output_mode = "append"
+
+    def __init__(
+        self, spark: SparkSession, folder: str, sentences: DataFrame, inflections: DataFrame
+    ):
+        super().__init__(spark, folder)
+        if trained := files.find(spark, f"{folder}/tagger-*/_SUCCESS"):
+            self._tagger = Tagger.load(spark, min(trained).removesuffix("/_SUCCESS"))
+        else:
+            self._tagger = Tagger.train(sentences, f"{folder}/tagger-{uuid.uuid4().hex}")
+        self._inflections = inflections
+        texts = "text string, tags array<string>, content_text string, lemm_text string"
+        self.table = Table(spark, f"{folder}/lemmas", f"{_RECORD}, {texts}", prune=True)
+
+    def transform(self, records: DataFrame) -> DataFrame:
+        posts = decode(records.select(*RECORD_KEY, "value")).drop("author_id")
+        return lemmatize_in_context(posts, self._tagger, self._inflections)
 
 
 class FirstDeliveries(StreamJob):
@@ -99,31 +127,37 @@ class FirstDeliveries(StreamJob):
     records that come later than that are then dropped.
     """
 
+    output_mode = "append"
+
     def __init__(
         self, spark: SparkSession, folder: str, cleaner: Cleaner, lateness: str | None = None
     ):
         super().__init__(spark, folder)
         self._cleaner = cleaner
         self._lateness = lateness
-        self.table = Table(spark, f"{folder}/posts", "day date, author_id string, text string")
+        schema = "day date, author_id string, text string"
+        self.table = Table(spark, f"{folder}/posts", schema, prune=True)
 
     def transform(self, records: DataFrame) -> DataFrame:
-        """Unlike ``dropDuplicates``, an aggregation shrinks a flood of copies before the shuffle.
+        """The state holds only days and digests, and only new payloads are decoded and cleaned."""
 
-        ``current_timestamp`` is the time of the batch, also when that is repeated. A payload is
-        new if all its sightings have the same one.
-        """
+        def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            """Shrink a flood of copies before ``dropDuplicates`` sends them all to one task."""
+            for batch in batches:
+                same = pa.table(batch).group_by(["day", "value"], use_threads=False)
+                latest = same.aggregate([("record_time", "max")])
+                yield from latest.rename_columns(batch.schema.names).to_batches()
+
+        dated = records.select(utc_day(F.col("record_time")).alias("day"), "value", "record_time")
+        payloads = dated.dropna().mapInArrow(thin_out, dated.schema)
         if self._lateness:
-            records = records.withWatermark("record_time", self._lateness)
-        digested = records.withColumn("digest", F.unhex(F.sha2("value", 256)))
-        return (
-            self._cleaner.clean(decode(digested))
-            .withColumn("sighted", F.current_timestamp())
-            .groupBy(F.window("record_time", "1 day"), "digest", "author_id", "text")
-            .agg((F.min("sighted") == F.max("sighted")).alias("new"))
-            .where("new")
-            .select(utc_day(F.col("window.start")).alias("day"), "author_id", "text")
+            payloads = payloads.withWatermark("record_time", self._lateness)
+        firsts = (
+            payloads.withColumn("digest", F.unhex(F.sha2("value", 256)))
+            .withColumn("whole_day", F.window("record_time", "1 day"))
+            .dropDuplicates(["whole_day", "digest"])
         )
+        return self._cleaner.clean(decode(firsts.select("day", "value")))
 
 
 class AuthorLatest(StreamJob):
@@ -152,7 +186,7 @@ class SearchAlerts(RecordJob):
         self._cleaner = cleaner
         self._matcher = SearchMatcher(search_terms(searches, cleaner))
         schema = f"search_id bigint, {_RECORD}, author_id string, text string"
-        self.table = Table(spark, f"{folder}/alerts", schema)
+        self.table = Table(spark, f"{folder}/alerts", schema, prune=True)
 
     def transform(self, records: DataFrame) -> DataFrame:
         matches = self._matcher.matches(self._cleaner.with_words(decode(records)))
@@ -172,13 +206,10 @@ class SentimentScoring(StreamJob):
         super().__init__(spark, folder)
         self._cleaner = cleaner
         self._model = SentimentModel.load(spark, model_path)
-        self.table = Table(spark, f"{folder}/scored", f"{_RECORD}, text string, predicted string")
+        schema = f"{_RECORD}, text string, predicted string"
+        self.table = Table(spark, f"{folder}/scored", schema, prune=True)
 
     def transform(self, records: DataFrame) -> DataFrame:
         posts = self._cleaner.with_words(decode(records)).where(F.array_size("words") > 0)
-        return posts.select(*RECORD_KEY, "words")
-
-    def store(self, batch: DataFrame, label: str) -> None:
-        """Scoring happens here, where a model too large to broadcast can be joined."""
-        scored = self._model.predict(batch).withColumn("text", join_words(F.col("words")))
-        self.table.write(scored, label)
+        scored = self._model.predict(posts.select(*RECORD_KEY, "words"))
+        return scored.select(*RECORD_KEY, join_words(F.col("words")).alias("text"), "predicted")

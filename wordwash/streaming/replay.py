@@ -1,20 +1,26 @@
 """Run a streaming job over a stored dump of a topic, to backfill its tables or to rehearse it."""
 
 import math
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass, field, replace
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from wordwash.operators.execution import join_summary
-from wordwash.session import checkpoint_root, fitted_partitions
+from wordwash.functions.times import period_number
+from wordwash.operators.execution import join_summary, temporary_tables
+from wordwash.session import checkpoint_root, fitted_partitions, session_settings
 from wordwash.sources import files
 from wordwash.sources.topics import RECORD_SCHEMA, FolderTopic
 from wordwash.streaming.job import StreamJob
 
 _BATCH_BYTES_PER_CORE = 512 << 20
 _BYTES_PER_STATE_PARTITION = 64 << 20
+_MAX_NAMED_FILES = 1_000
 
 # Files of a copy may exceed an even share, so that no remainders make a batch outnumber the cores.
 _FILE_SLACK = 1.25
@@ -46,42 +52,88 @@ def in_batches(spark: SparkSession, dump: str, min_batches: int = 2) -> Iterator
         yield FolderTopic(spark, dump, math.ceil(stored.files / batches))
 
 
-def drain(job: StreamJob, topic: FolderTopic, checkpoint: str | None = None) -> None:
-    """Run a job until it has handled all that the topic holds.
+@dataclass(frozen=True)
+class PastTopic(FolderTopic):
+    """A dump, read in place, as the topic that it was at ``moment``; the rest is still to arrive.
 
-    Every state partition costs time in every batch, so a small topic gets only one per core.
+    A partition reaches the moment with its first record that is as new. Late records after that one
+    arrive after the moment, as they did in the topic.
     """
-    size = files.extent(job.spark, topic.path).size
-    with fitted_partitions(job.spark, size // _BYTES_PER_STATE_PARTITION):
-        job.run(topic.stream(), checkpoint, availableNow=True)
 
+    moment: datetime = field(kw_only=True)
 
-def split_at(records: DataFrame, moments: Sequence[int]) -> list[DataFrame]:
-    """Cut a dump into what arrived before, between and after moments (microseconds since 1970).
+    def held(self) -> DataFrame:
+        """Only the partitions and offsets of the records that had arrived; no payload is read."""
+        records = super().held()
+        start = F.min(F.when(F.col("record_time") >= self.moment, F.col("record_offset")))
+        starts = records.groupBy("topic_partition").agg(start.alias("start"))
+        return (
+            records.join(F.broadcast(starts), "topic_partition")
+            .where("start IS NULL OR record_offset < start")
+            .select("topic_partition", "record_offset")
+        )
 
-    A partition reaches a moment with its first record that is as new. Late records after that one
-    arrive after the moment, as they did in the topic.
-    """
-    offset, time = F.col("record_offset"), F.unix_micros("record_time")
-    return _split(records, [F.min(F.when(time >= moment, offset)) for moment in moments])
 
+def first_delivery(topic: FolderTopic) -> FolderTopic:
+    """A view of the topic in which only some of its files, and at most half, have arrived."""
+    with_rows = topic.held().select("_metadata.file_name").distinct().orderBy("file_name")
+    names = [re.escape(name) for (name,) in with_rows.take(2 * _MAX_NAMED_FILES)]
+    if len(names) < 2:
+        return topic
+    return replace(topic, path=f"{topic.path}/{{{','.join(names[: len(names) // 2])}}}")
 
-def split_evenly(records: DataFrame, deliveries: int) -> list[DataFrame]:
-    """:func:`split_at` the moments that make deliveries of about equal size."""
-    shares = [part / deliveries for part in range(1, deliveries)]
-    (moments,) = records.agg(F.percentile_approx(F.unix_micros("record_time"), shares)).first()
-    return split_at(records, moments or [0] * len(shares))
+
+def drain(job: StreamJob, topic: FolderTopic, checkpoint: str | None = None) -> None:
+    """Run a job until it has handled all that the topic holds."""
+    size = files.extent(job.spark, topic.path).size
+    with _running(job, topic, size, checkpoint, availableNow=True) as query:
+        query.awaitTermination()
 
 
-def split_in_half(records: DataFrame) -> list[DataFrame]:
-    """Cut every partition in the middle of its offsets, whatever the times of its records."""
-    low, high = F.min("record_offset"), F.max("record_offset")
-    return _split(records, [low + F.shiftright(high - low, 1) + 1])
+def in_order_of_time(job: StreamJob, records: DataFrame, span: timedelta) -> None:
+    """Run a job over a dump with one batch for each ``span`` of time, as its watermark needs.
 
+    A partition's clock is the latest record time up to an offset, and a record is delivered in the
+    span that its clock shows. The files of a dump follow no clock, so they are copied for the run.
+    """
+    spark = job.spark
+    period = period_number(F.col("record_time"), span // timedelta(microseconds=1))
+    steps = (
+        records.groupBy("topic_partition", period.alias("period"))
+        .agg(F.min("record_offset").alias("start"))
+        .groupBy("topic_partition")
+        .agg(F.collect_list(F.struct("start", "period")).alias("steps"))
+    )
+    passed = F.filter("steps", lambda step: step["start"] <= F.col("record_offset"))
+    with temporary_tables(spark) as set_aside, files.OwnFolders(spark) as folders:
+        folder = folders.new(f"{checkpoint_root(spark)}/topic-")
+        (
+            join_summary(records, steps, "topic_partition", set_aside=set_aside)
+            .select(*records.columns, F.array_max(passed["period"]).alias("delivery"))
+            .hint("rebalance", "delivery")
+            .write.partitionBy("delivery")
+            .parquet(f"{folder}/waiting")
+        )
+        waiting = files.find(spark, f"{folder}/waiting/delivery=*")
+        largest = max((files.extent(spark, path).size for path in waiting), default=0)
+        files.make_folder(spark, f"{folder}/arrived")
+        with _running(job, FolderTopic(spark, f"{folder}/arrived/*"), largest) as query:
+            for delivery in sorted(int(path.rpartition("=")[2]) for path in waiting):
+                folders.move(folder, f"waiting/delivery={delivery}", f"arrived/{delivery}")
+                # The first wait may be ended by a look for files that began before the move.
+                query.processAllAvailable()
+                query.processAllAvailable()
 
-def _split(records: DataFrame, starts: Sequence[Column]) -> list[DataFrame]:
-    """One delivery more than ``starts``, the aggregates that say where a partition is cut."""
-    cuts = records.groupBy("topic_partition").agg(F.array(*starts).alias("_starts"))
-    passed = F.array_size(F.filter("_starts", lambda start: F.col("record_offset") >= start))
-    placed = join_summary(records, cuts, "topic_partition")
-    return [placed.where(passed == n).select(records.columns) for n in range(len(starts) + 1)]
+
+@contextmanager
+def _running(
+    job: StreamJob, topic: FolderTopic, size: int, checkpoint: str | None = None, **trigger: object
+) -> Iterator[StreamingQuery]:
+    """Every state partition costs time in every batch, so there are as many as ``size`` needs."""
+    partitions = fitted_partitions(job.spark, size // _BYTES_PER_STATE_PARTITION)
+    with session_settings(job.spark, partitions):
+        query = job.start(topic.stream(), checkpoint, **trigger)
+    try:
+        yield query
+    finally:
+        query.stop()

@@ -8,26 +8,42 @@ from pyspark.sql import functions as F
 
 from wordwash.functions.payloads import POST_SCHEMA
 from wordwash.operators.records import encode
-from wordwash.sources import connectors
+from wordwash.sources import connectors, files
 from wordwash.sources.connectors import Connector
 from wordwash.sources.stored import Table
 from wordwash.sources.topics import is_folder
 from wordwash.streaming.settings import Settings
 
 
+class Folder(Table):
+    """A folder in place of a server. As a stream's only sink, Spark's own file sink fills it."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        super().__init__(spark, path, schema, prune=True)
+
+    def has_sink_log(self) -> bool:
+        """Whether Spark's file sink has finished a batch here."""
+        return bool(files.find(self.spark, f"{self.path}/_spark_metadata/[0-9]*"))
+
+    def read(self) -> DataFrame:
+        if self.has_sink_log():
+            return self.spark.read.schema(self.schema).parquet(self.path)
+        return super().read()
+
+
 class Sink(NamedTuple):
     """A target, and how to ``shape`` cleaned posts into its rows."""
 
     name: str
     shape: Callable[[DataFrame], DataFrame]
-    target: Connector | Table
+    target: Connector | Folder
 
 
 def topic_sink(spark: SparkSession, settings: Settings) -> Sink:
     """One JSON record per post, in Kafka or a folder."""
     address = settings.output_address or settings.source_address
     if is_folder(address):
-        folder = Table(spark, f"{address}/{settings.output_topic}", "value string")
+        folder = Folder(spark, f"{address}/{settings.output_topic}", "value string")
         return Sink("topic", _as_records, folder)
     return Sink("topic", _as_records, connectors.kafka(address, settings.output_topic))
 
@@ -37,7 +53,7 @@ def table_sink(spark: SparkSession, settings: Settings) -> Sink:
     settings.require("table_address", "keyspace", "table_name")
     place = (settings.table_address, settings.keyspace, settings.table_name)
     if is_folder(settings.table_address):
-        folder = Table(spark, "/".join(place), "id string, author_id string, text string")
+        folder = Folder(spark, "/".join(place), "id string, author_id string, text string")
         return Sink("table", _with_random_id, folder)
     return Sink("table", _with_random_id, connectors.cassandra(*place))
 
@@ -52,7 +68,7 @@ def key_value_sink(spark: SparkSession, settings: Settings) -> Sink:
 
     if is_folder(address):
         schema = "entry_key string, author_id string, text string"
-        return Sink("key_value", as_entries, Table(spark, f"{address}/{table}", schema))
+        return Sink("key_value", as_entries, Folder(spark, f"{address}/{table}", schema))
     return Sink("key_value", _with_random_id, connectors.redis(address, settings.store_port, table))
 
 

@@ -56,7 +56,7 @@ class ClosedHourCounts(StreamJob):
         super().__init__(spark, folder)
         self._cleaner = cleaner
         self._lateness = lateness
-        self.table = Table(spark, f"{folder}/counts", _HOURLY_SCHEMA)
+        self.table = Table(spark, f"{folder}/counts", _HOURLY_SCHEMA, prune=True)
 
     def transform(self, records: DataFrame) -> DataFrame:
         posts = decode(records.withWatermark("record_time", self._lateness))
