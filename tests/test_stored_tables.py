@@ -13,6 +13,7 @@ from wordwash.operators.execution import temporary_tables
 from wordwash.operators.maintenance import WordCountTable, synchronize
 from wordwash.operators.search import WordIndex
 from wordwash.plans import cleaning, search, vocabulary
+from wordwash.plans.catalog import JOBS
 from wordwash.session import checkpoint_root
 from wordwash.sources.files import OwnFolders
 from wordwash.sources.stored import COMPACT_AFTER, DELETED, KeyedTable, Table, TotalsTable
@@ -94,10 +95,31 @@ def test_synchronizing_writes_only_the_differences(spark, tmp_path):
     assert sizes == [3, 3, 0]
 
 
-def test_cleaning_twice_leaves_the_same_table(spark, odd, tmp_path):
-    for _ in range(2):
-        stored = cleaning.clean_posts(spark, odd.path, str(tmp_path))
-    assert_same(stored, odd.sql(cleaning.CLEAN_POSTS_SQL))
+def test_cleaning_again_leaves_one_plain_copy(spark, odd, small, tmp_path):
+    for _ in range(3):
+        cleaning.clean_posts(spark, odd.path, str(tmp_path))
+    with pytest.raises(ValueError, match="name a new folder"):
+        cleaning.clean_posts(spark, small.path, str(tmp_path))
+    assert_same(spark.read.parquet(str(tmp_path)), odd.sql(cleaning.CLEAN_POSTS_SQL))
+
+
+def test_small_appends_are_combined(spark, tmp_path):
+    table = Table(spark, tmp_path, SCHEMA, prune=True)
+    for number in range(2 * COMPACT_AFTER):
+        table.write(frame(spark, [("same", 1)], SCHEMA), f"w{number}")
+    assert not table.write(frame(spark, [("same", 1)], SCHEMA), f"w{number}")
+    assert rows(table.read()) == [("same", 1)] * 2 * COMPACT_AFTER
+    assert len(table.read().inputFiles()) == 2
+
+
+@pytest.mark.parametrize(
+    "name", ["frequent_word_sets", "author_clusters", "word_neighbours", "repost_origins"]
+)
+def test_a_job_leaves_only_what_its_result_reads(spark, odd, name):
+    shared = Path(checkpoint_root(spark))
+    before = set(shared.iterdir())
+    read = {Path(file).parent.name for file in JOBS[name](spark, odd.path).inputFiles()}
+    assert {folder.name for folder in set(shared.iterdir()) - before} == read
 
 
 def test_word_count_loads_in_any_order_and_repeated(spark, odd, tmp_path):

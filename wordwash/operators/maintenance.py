@@ -10,9 +10,27 @@ from wordwash.operators.cleaning import Cleaner
 from wordwash.operators.execution import materialize, temporary_tables
 from wordwash.operators.lexicon import commonest_tags
 from wordwash.operators.records import RECORD_KEY, decode
+from wordwash.sources import files
 from wordwash.sources.stored import DELETED, KeyedTable, TotalsTable
 
 
+def complete(path: str, wanted: DataFrame) -> DataFrame:
+    """Make a plain Parquet folder hold the ``wanted`` rows by adding those it lacks, and read it.
+
+    A rerun thus leaves one copy of each row. Nothing is ever deleted from the caller's folder, so
+    one that holds other rows is refused.
+    """
+    spark, missing = wanted.sparkSession, wanted
+    reader = spark.read.schema(wanted.schema)
+    if files.find(spark, f"{path}/[^_.]*"):
+        stored = reader.parquet(path)
+        if not stored.exceptAll(wanted).isEmpty():
+            raise ValueError(f"{path} holds rows that this run doesn't give; name a new folder")
+        missing = wanted.exceptAll(stored)
+    missing.write.parquet(path, mode="append")
+    return reader.parquet(path)
+
+
 def synchronize(table: KeyedTable, wanted: DataFrame) -> None:
     """Make a keyed table equal to ``wanted`` by inserts, updates and deletes, in one write."""
     values = [name for name in table.schema.names if name not in table.keys]
@@ -86,7 +104,9 @@ class WordCountTable:
     def load_days(self, records: DataFrame) -> list[date]:
         """Add whole UTC days of wire records, one load per day, and return the days in order.
 
-        The records are cleaned once, however many days they span. Those of finished days aren't.
+        The records are cleaned once, however many days they span. Those of finished days are
+        skipped, even if they are new. So load a day only when its late records are in, which the
+        job ``topic_lateness`` tells, or use :class:`wordwash.streaming.words.WordCounts`.
         """
         dated = records.select(*RECORD_KEY, utc_day(F.col("record_time")).alias("day"), "value")
         days = sorted(row.day for row in dated.select("day").distinct().collect())

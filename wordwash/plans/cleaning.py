@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wordwash.operators import audit
 from wordwash.operators.cleaning import expand_slang
-from wordwash.operators.maintenance import synchronize, text_changes
+from wordwash.operators.maintenance import complete, synchronize, text_changes
 from wordwash.plans import sql
 from wordwash.plans.inputs import load_cleaner
 from wordwash.session import shared_folder
@@ -13,8 +13,11 @@ from wordwash.sources.tables import SCHEMAS, read_table, read_texts
 
 
 def clean_posts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Clean the archive into a stored table, without the posts left empty. A rerun replaces it."""
-    return _store_cleaned(spark, data_dir, output_dir).read()
+    """Clean the archive into a Parquet table, without the posts left empty.
+
+    A rerun into the same folder adds only the posts that are new.
+    """
+    return complete(output_dir or shared_folder(spark, "cleaned-posts"), _cleaned(spark, data_dir))
 
 
 CLEAN_POSTS_SQL = f"SELECT post_id, author_id, cleaned AS text, posted_at FROM {sql.KEPT_POSTS}"
@@ -24,7 +27,9 @@ def reclean_after_stopword_change(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Move the cleaned table from the 'english' to the 'social' stopwords; list what changed."""
-    table = _store_cleaned(spark, data_dir, output_dir)
+    folder = output_dir or shared_folder(spark, "cleaned-posts")
+    table = KeyedTable(spark, folder, SCHEMAS["posts"], ["post_id"])
+    table.replace(_cleaned(spark, data_dir))
     before = table.read()
     cleaner = load_cleaner(spark, data_dir, "social")
     synchronize(table, cleaner.clean(read_texts(spark, data_dir, "posts")))
@@ -175,8 +180,5 @@ FROM rules LEFT JOIN runs ON run = CASE WHEN fits THEN term END GROUP BY term, e
 """
 
 
-def _store_cleaned(spark: SparkSession, data_dir: str, output_dir: str | None) -> KeyedTable:
-    folder = output_dir or shared_folder(spark, "cleaned-posts")
-    table = KeyedTable(spark, folder, SCHEMAS["posts"], ["post_id"])
-    table.replace(load_cleaner(spark, data_dir).clean(read_texts(spark, data_dir, "posts")))
-    return table
+def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_cleaner(spark, data_dir).clean(read_texts(spark, data_dir, "posts"))
