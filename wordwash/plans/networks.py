@@ -1,4 +1,4 @@
-"""The networks that words, mentions and hashtags form."""
+"""The networks that words, mentions, reposts and hashtags form."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,8 +7,10 @@ from wordwash.graphs.centrality import pagerank
 from wordwash.graphs.communities import find_communities
 from wordwash.graphs.components import connected_components
 from wordwash.graphs.links import both_ways
+from wordwash.operators import reposts
 from wordwash.operators.cooccurrence import word_links
 from wordwash.operators.features import hashtag_sets, mention_edges, mention_pairs
+from wordwash.plans import sql
 from wordwash.plans.authors import MENTION_EDGES_SQL
 from wordwash.plans.inputs import posts_with_words
 from wordwash.sources.tables import read_texts
@@ -52,6 +54,35 @@ FROM circles
 """
 
 
+def repost_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace each repost back to its original, to show which posts spread and inflate the counts."""
+    return reposts.repost_origins(read_texts(spark, data_dir, "posts"))
+
+
+REPOST_ORIGINS_SQL = f"""
+WITH RECURSIVE quoting AS (
+    SELECT post_id, posted_at, name, text[length(name) + 7:] AS quote
+    FROM (SELECT *, regexp_extract(text, '^RT @({sql.WORD}+): ', 1) AS name FROM posts)
+    WHERE name <> ''
+), sources AS MATERIALIZED (
+    SELECT r.post_id, first(p.post_id ORDER BY p.posted_at, p.post_id) AS source_id
+    FROM quoting r JOIN posts p ON p.author_id = name
+    WHERE (p.text = quote OR ends_with(quote, '…') AND starts_with(p.text, left(quote, -1)))
+      AND (p.posted_at < r.posted_at OR p.posted_at = r.posted_at AND p.post_id < r.post_id)
+    GROUP BY r.post_id
+), chains(post_id, reached, steps) AS (
+    SELECT post_id, source_id, 1 FROM sources
+    UNION ALL
+    SELECT c.post_id, source_id, steps + 1 FROM chains c JOIN sources s ON s.post_id = reached
+), origins AS (
+    SELECT post_id, max_by(reached, steps) AS origin_id, max(steps) AS steps FROM chains GROUP BY 1
+)
+SELECT post_id, source_id, origin_id, coalesce(steps, 0) AS depth,
+       count(origin_id) OVER (PARTITION BY origin_id) AS origin_reposts
+FROM quoting LEFT JOIN sources USING (post_id) LEFT JOIN origins USING (post_id)
+"""
+
+
 def hashtag_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the hashtags that are used together into communities of related subjects."""
     found = find_communities(hashtag_sets(read_texts(spark, data_dir, "posts")))
