@@ -78,14 +78,19 @@ class NeighbourIndex:
             return cls(keep(_coded(items, width, coder.item_codes)), size, width, coder)
 
     def search(
-        self, queries: DataFrame, k: int = 20, radius: int | None = None, recall: float = 0.97
+        self,
+        queries: DataFrame,
+        k: int = 20,
+        radius: int | None = None,
+        recall: float = 0.97,
+        sample_size: int = 256,
     ) -> DataFrame:
         """``query_id, rank, vec_id, score``: the ``k`` best found for each query, or all there are.
 
         Scores are exact inner products in double precision, and ties go to the lesser id. A query
         is never given the vector with its own id. Without a ``radius``, :meth:`measure_recall`
-        chooses the least one that reaches ``recall``. Queries that find too few vectors within the
-        radius are asked again with a wider one.
+        chooses the least one that reaches ``recall`` on ``sample_size`` queries. Queries that find
+        too few vectors within the radius are asked again with a wider one.
         """
         spark = queries.sparkSession
         if not self.size:
@@ -93,7 +98,7 @@ class NeighbourIndex:
         with temporary_tables(spark) as set_aside:
             waiting = set_aside(self._coded_queries(queries))
             if radius is None:
-                recalls = self._recalls(waiting, k)
+                recalls = self._recalls(waiting, k, sample_size)
                 radius = int(np.searchsorted(recalls, recall))
                 logging.getLogger(__name__).info("radius %d, recall %.3f", radius, recalls[radius])
             answers, step = [], TABLES
@@ -120,7 +125,7 @@ class NeighbourIndex:
     def _coded_queries(self, queries: DataFrame) -> DataFrame:
         return _coded(_usable(queries), self.width, self.coder.query_codes)
 
-    def _recalls(self, queries: DataFrame, k: int, sample_size: int = 256) -> np.ndarray:
+    def _recalls(self, queries: DataFrame, k: int, sample_size: int) -> np.ndarray:
         sample = _draw(queries, sample_size, queries.count(), seed=0)
         exact = self.items.mapInArrow(lambda items: _scan(sample, items, k), _FOUND_DDL)
         counts = np.zeros(CODE_BITS + 1)
