@@ -60,16 +60,25 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> Iterator[pa.LargeListArray]:
         """The unsigned 32-bit ids of each text, in consecutive slices; null counts as empty."""
-        chunked = [self._cut(part) for part in text_slices(texts)]
-        # Arrow can't make a dictionary of nothing, so one unused chunk is added.
-        uses = pa.chunked_array([*(chunks for chunks, _ in chunked), [b""]], pa.large_binary())
-        uses = uses.dictionary_encode().combine_chunks()
+        uses, slices = self._distinct_chunks(texts)
+        # Workers outlive their tasks, and would otherwise hold on to the most they ever needed.
+        pa.default_memory_pool().release_unused()
         known, done = self._encode_each(uses.dictionary.cast(pa.large_string())), 0
-        for chunks, first_chunks in chunked:
-            ids = known.take(uses.indices[done : done + len(chunks)])
-            done += len(chunks)
+        for first_chunks in slices:
+            ids = known.take(uses.indices[done : done + first_chunks[-1]])
+            done += first_chunks[-1]
             yield pa.LargeListArray.from_arrays(ids.offsets.take(first_chunks), ids.values)
 
+    def _distinct_chunks(self, texts: pa.Array) -> tuple[pa.DictionaryArray, list[np.ndarray]]:
+        """All chunks in order, and for each slice the chunks at which its texts start and end."""
+        chunks, slices = [], []
+        for part, first_chunks in map(self._cut, text_slices(texts)):
+            chunks.append(part.cast(pa.binary()))
+            slices.append(first_chunks)
+        # Arrow can't make a dictionary of nothing, so one unused chunk is added.
+        uses = pa.chunked_array([*chunks, [b""]], pa.binary()).dictionary_encode()
+        return uses.combine_chunks(), slices
+
     def _cut(self, texts: pa.LargeStringArray) -> tuple[pa.LargeBinaryArray, np.ndarray]:
         data, offsets = text_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
