@@ -77,6 +77,11 @@ def odd_tables() -> dict[str, list[tuple]]:
         (3 * number - 30, chance.choice(AUTHORS), text, _post_time(chance))
         for number, text in enumerate(texts)
     ]
+    quoted = [post for post in posts if post[1] and post[2]][:30]
+    for post_id, author, text, time in quoted:
+        repost = f"RT @{author}: {text}"
+        posts.append((post_id + 1, "bob", repost, time))
+        posts.append((post_id + 2, author, f"RT @bob: {repost[: post_id % 20]}…", time))
     sentiments = ["negative", "neutral", "positive", "Positive", None]
     return {
         "posts": posts,
