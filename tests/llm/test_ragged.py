@@ -1,9 +1,9 @@
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from tests.llm.corpora import prose
 from wordwash.llm import ragged
+from wordwash.llm.minhash import shingle_sets
 
 
 def test_a_large_batch_comes_back_from_its_slices():
@@ -11,7 +11,8 @@ def test_a_large_batch_comes_back_from_its_slices():
     parts = list(ragged.text_slices(pa.array(["skipped"] * 20 + [*values, None])[20:]))
     assert len(parts) > 2
     assert [text for part in parts for text in part.to_pylist()] == [*values, ""]
-    assert all(pc.ascii_lower(part) == part for part in parts)
+    sliced = [each for part in parts for each in shingle_sets(part, 2)]
+    assert all(map(np.array_equal, sliced, shingle_sets(pa.array(values), 2)))
     data, offsets = ragged.text_bytes(parts[1][9:])
     assert ragged.cut_bytes(data, offsets) == parts[1][9:].cast(pa.large_binary())
 

@@ -59,7 +59,8 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 
     Words end at ASCII white space, and A-Z is lower-cased. Fewer words make one shingle.
     """
-    pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    # The copy makes the offsets start at 0; Arrow's ascii_lower garbles texts otherwise.
+    pieces = pc.ascii_split_whitespace(pc.ascii_lower(pa.concat_arrays([texts])))
     is_word = pc.not_equal(pieces.flatten(), "")
     words = pieces.flatten().filter(is_word).cast(pa.large_binary()).dictionary_encode()
     counts = np.bincount(pieces.value_parent_indices().filter(is_word), minlength=len(texts))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from wordwash.graphs.components import connected_components
 from wordwash.llm.minhash import CirculantMinHash, band_keys, shingle_sets
-from wordwash.llm.ragged import offsets_of, text_slices
+from wordwash.llm.ragged import offsets_of, releasing, text_slices
 from wordwash.llm.rows import unwrap, wrap
 from wordwash.models.kernels import to_lists
 from wordwash.operators.execution import SetAside, join_side, materialize, temporary_tables
@@ -105,7 +105,7 @@ def _is_link(shared, size, other_size, least: Fraction):
 def _sets_by_slice(
     batches: Iterator[pa.RecordBatch], width: int
 ) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
-    for batch in batches:
+    for batch in releasing(batches):
         done = 0
         for texts in text_slices(batch["text"]):
             sets = shingle_sets(texts, width)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordwash.llm.bins import best_fit_decreasing, lay_out, lower_bound, repack_loose
-from wordwash.llm.ragged import cut_bytes, offsets_of, ranges
+from wordwash.llm.ragged import cut_bytes, offsets_of, ranges, releasing
 from wordwash.llm.rows import unwrap, wrap
 from wordwash.llm.tokens import Encoder, tokenizer_path
 from wordwash.operators.execution import SetAside, join_side, materialize, temporary_tables
@@ -38,7 +38,7 @@ def cut_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(path)
-        for batch in batches:
+        for batch in releasing(batches):
             done = 0
             for ids in encoder.encode(batch["text"]):
                 yield _pieces(batch["doc_id"][done : done + len(ids)], ids, capacity, end_id)

@@ -9,6 +9,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordwash.llm.ragged import releasing
 from wordwash.operators.execution import temporary_tables
 
 DICTIONARY_BYTES = 256 << 10
@@ -111,7 +112,7 @@ def _saved_bytes(text: Column | str, pairs: Sequence[Dictionaries]) -> Column:
             )
             return saved / len(compressors)
 
-        for texts in batches:
+        for texts in releasing(batches):
             encoded = texts.cast(pa.large_binary())
             yield pa.array([measure(data.as_py() or b"") for data in encoded], pa.float64())
 

@@ -1,5 +1,8 @@
 """Lists of unequal length, held as one NumPy array of values and one of offsets."""
 
+import ctypes
+import gc
+import sys
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -22,14 +25,35 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system, which neither Arrow nor glibc does unasked."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
+def releasing(batches: Iterator) -> Iterator:
+    """A task's Arrow batches, with memory released around the large ones.
+
+    Workers outlive their tasks, and an idle one would keep the most that it ever needed.
+    """
+    for batch in batches:
+        is_large = batch.nbytes > SLICE_BYTES
+        if is_large:
+            release_memory()
+        yield batch
+        if is_large:
+            release_memory()
+
+
 def text_slices(texts: pa.Array) -> Iterator[pa.LargeStringArray]:
     """Consecutive slices of whole texts, with nulls as empty texts."""
-    texts = texts.fill_null("")
-    starts = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
+    starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
     firsts = np.flatnonzero(np.diff(starts // SLICE_BYTES, prepend=-1))
     for first, end in pairwise([*firsts.tolist(), len(texts)]):
-        # The copy makes the offsets start at 0; Arrow's ascii_lower garbles texts otherwise.
-        yield pa.concat_arrays([texts[first:end]]).cast(pa.large_string())
+        part = texts[first:end]
+        yield (part.fill_null("") if part.null_count else part).cast(pa.large_string())
 
 
 def text_bytes(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:

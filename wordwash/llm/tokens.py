@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
-from wordwash.llm.ragged import cut_bytes, text_bytes, text_slices
+from wordwash.llm.ragged import cut_bytes, release_memory, releasing, text_bytes, text_slices
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
@@ -36,7 +36,7 @@ def token_count(text: Column | str, tokenizer: str | None = None) -> Column:
     @F.arrow_udf("long")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(path)
-        for texts in batches:
+        for texts in releasing(batches):
             lengths = [ids.value_lengths() for ids in encoder.encode(texts)]
             yield pa.chunked_array(lengths, pa.int64()).combine_chunks()
 
@@ -61,8 +61,8 @@ class Encoder:
     def encode(self, texts: pa.Array) -> Iterator[pa.LargeListArray]:
         """The unsigned 32-bit ids of each text, in consecutive slices; null counts as empty."""
         uses, slices = self._distinct_chunks(texts)
-        # Workers outlive their tasks, and would otherwise hold on to the most they ever needed.
-        pa.default_memory_pool().release_unused()
+        if len(slices) > 1:
+            release_memory()
         known, done = self._encode_each(uses.dictionary.cast(pa.large_string())), 0
         for first_chunks in slices:
             ids = known.take(uses.indices[done : done + first_chunks[-1]])
