@@ -6,6 +6,8 @@ consecutive hashes the least is kept with its position. So two texts that share
 tokens share a fingerprint there, and shared runs of fewer than ``k`` tokens never count.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ _TOKEN = rf"[^\x00-\x20{_UNSPACED}]+|[{_UNSPACED}]"
 
 # Appending to an array copies it, so the hash is rolled in runs of this many steps.
 _RUN = 16
+# Up to this k, writing out the k terms that the rolling leaves is quicker than even that.
+_MAX_WRITTEN_OUT = 8
 
 
 def winnow(text: Column | str, k: int = 4, window: int = 6) -> Column:
@@ -36,10 +40,10 @@ def winnow(text: Column | str, k: int = 4, window: int = 6) -> Column:
 
 def likeness(fingerprint: Column | str, other: Column | str) -> Column:
     """The Jaccard similarity of two fingerprints' hashes; 1 if both are empty, null for null."""
-    own, others = (F.array_distinct(_column(each)["hash"]) for each in (fingerprint, other))
-    shared = F.array_size(F.array_intersect(own, others))
-    either = F.array_size(own) + F.array_size(others) - shared
-    return F.when(either == 0, 1.0).otherwise(shared / either)
+    own, others = (_column(each)["hash"] for each in (fingerprint, other))
+    shared, either = F.array_intersect(own, others), F.array_union(own, others)
+    both_empty = F.array_size(own) + F.array_size(others) == 0
+    return F.when(both_empty, 1.0).otherwise(F.array_size(shared) / F.array_size(either))
 
 
 def as_text(fingerprint: Column | str) -> Column:
@@ -110,6 +114,11 @@ def _starts(values: Column, length: int, step: int = 1) -> Column:
 
 def _rolling_hashes(values: Column, k: int) -> Column:
     """Cyclic polynomials (Cohen, 1997): rotate the hash, then swap one token for the next."""
+
+    def written_out(_: Column, start: Column) -> Column:
+        terms = (_rotated(values[start + step], k - 1 - step) for step in range(k - 1))
+        return reduce(lambda total, term: total.bitwiseXOR(term), terms, values[start + (k - 1)])
+
     steps = F.greatest(F.array_size(values) - k, F.lit(0))
     all_swaps = F.zip_with(
         F.slice(values, 1, steps),
@@ -130,18 +139,24 @@ def _rolling_hashes(values: Column, k: int) -> Column:
     def runs(swaps: Column) -> Column:
         return F.flatten(F.transform(_starts(values, k, _RUN), lambda start: run(swaps, start)))
 
-    return let(all_swaps, runs)
+    is_quicker = F.lit(k <= _MAX_WRITTEN_OUT) & (F.array_size(values) >= k)
+    at_once = F.transform(_starts(values, k), written_out)
+    return F.when(is_quicker, at_once).otherwise(let(all_swaps, runs))
 
 
 def _window_minima(hashes: Column, window: int) -> Column:
-    def rightmost_least(start: Column) -> Column:
-        def place(backwards: Column) -> Column:
-            from_end = F.array_position(backwards, F.array_min(backwards)).cast("int")
-            return start - 1 + F.array_size(backwards) - from_end
+    """Hashes are read where they lie; building an array for each window would cost far more."""
+
+    def least(_: Column, start: Column) -> Column:
+        held = [F.get(hashes, start + step) for step in range(window)]
+        return F.least(*held) if window > 1 else held[0]
 
-        return let(F.reverse(F.slice(hashes, start, window)), place)
+    def rightmost(value: Column, start: Column) -> Column:
+        places = (start + step for step in range(window - 1, 0, -1))
+        return F.coalesce(*(F.when(F.get(hashes, at) == value, at) for at in places), start)
 
+    minima = F.transform(_starts(hashes, window), least)
     return F.transform(
-        F.array_distinct(F.transform(_starts(hashes, window), rightmost_least)),
+        F.array_distinct(F.transform(minima, rightmost)),
         lambda position: F.struct(position.alias("position"), hashes[position].alias("hash")),
     )
