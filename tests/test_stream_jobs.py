@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 
 from tests.odd_tables import odd_tables
-from tests.support import Tables, assert_same, frame, minute, record, rows
+from tests.support import Tables, assert_same, frame, minute, physical_plan, record, rows
 from wordwash import Cleaner
 from wordwash.plans import learning, sql, streams
 from wordwash.plans.live import open_job
@@ -105,6 +105,23 @@ def test_late_records_withdraw_a_burst(spark, tmp_path):
     assert rows(deliver(job, *(record(n, "bob", "storm", 60) for n in range(5, 17)))) == []
 
 
+def test_the_archive_is_not_shuffled_again_for_each_batch(spark, tmp_path, monkeypatch):
+    archive = frame(spark, [("tea",), ("z" * 40,)], "text string")
+    job = words.NewWords(spark, tmp_path, Cleaner(), archive)
+    plans, write = [], job.table.write
+
+    def watched(batch, label):
+        plans.append(physical_plan(batch))
+        return write(batch, label)
+
+    monkeypatch.setattr(job.table, "write", watched)
+    found = deliver(job, record(0, "ann", f"tea jam {'z' * 40}"))
+    assert rows(found) == [("jam", 1, minute(0), "ann")]
+    (plan,) = plans
+    assert "SortMergeJoin" in plan
+    assert "Exchange" not in plan and "Sort [" not in plan
+
+
 def test_closed_hours_are_written_once_and_later_records_dropped(spark, tmp_path):
     job = words.ClosedHourCounts(spark, tmp_path, Cleaner(), lateness="1 hour")
     assert rows(deliver(job, record(0, "ann", "tea tea", 10), record(1, "ann", "cake", 90))) == []

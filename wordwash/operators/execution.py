@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordwash.session import checkpoint_root, shared_folder
+from wordwash.session import checkpoint_root, shared_folder, side_session
 from wordwash.sources.files import OwnFolders
 
 SetAside = Callable[[DataFrame], DataFrame]
@@ -14,6 +14,8 @@ SetAside = Callable[[DataFrame], DataFrame]
 # The most that a summary may take as Parquet and still be sent to every executor.
 MAX_BROADCAST_FILE_BYTES = 10 << 20
 
+_FILE_BYTES_PER_BUCKET = 64 << 20
+
 
 def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """``withColumn`` for a costly expression, on a table or a stream.
@@ -64,6 +66,27 @@ def join_summary(
     return rows.join(join_side(summary, set_aside), on, how)
 
 
+class BucketedTable:
+    """A table that :func:`materialize` returned, checkpointed in sorted buckets of its ``key``.
+
+    It is neither shuffled nor sorted again, however many batches are joined with it.
+    """
+
+    def __init__(self, stored: DataFrame, key: str):
+        spark = stored.sparkSession
+        needed = stored_bytes(stored) // _FILE_BYTES_PER_BUCKET
+        self._key = key
+        self._buckets = max(needed, spark.sparkContext.defaultParallelism)
+        # An adaptive plan doesn't tell its checkpoint how the rows are partitioned.
+        rows = read_in(side_session(spark, {"spark.sql.adaptive.enabled": "false"}), stored)
+        self._rows = rows.repartition(self._buckets, key).sortWithinPartitions(key).checkpoint()
+
+    def unmatched(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key the table lacks. Keys aren't split, so aggregate by them first."""
+        dealt = rows.repartition(self._buckets, self._key)
+        return dealt.join(self._rows.hint("merge"), self._key, "anti")
+
+
 def stored_bytes(stored: DataFrame) -> int:
     """The size of the files behind a table that :func:`materialize` returned."""
     return int(str(stored._jdf.queryExecution().analyzed().stats().sizeInBytes()))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wordwash.functions.times import utc_hour
 from wordwash.operators.cleaning import Cleaner
-from wordwash.operators.execution import materialize
+from wordwash.operators.execution import BucketedTable, materialize, temporary_tables
 from wordwash.operators.records import RECORD_KEY, decode
 from wordwash.sources.stored import KeyedTable, Table
 from wordwash.streaming.job import StreamJob
@@ -72,7 +72,8 @@ class NewWords(StreamJob):
     """The words that an archive of raw posts has never seen, with their count and first use.
 
     The archive's common words are dropped at once, which keeps most of the text out of the state.
-    Its other words, however many they are, are dropped from what each batch has changed.
+    Its other words, however many they are, are bucketed once and dropped from what each batch has
+    changed.
     """
 
     # A common word is one in so many of the archive's, and short. All of them take 8 MB at most.
@@ -82,10 +83,13 @@ class NewWords(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, cleaner: Cleaner, archive: DataFrame):
         super().__init__(spark, folder)
         self._cleaner = cleaner
-        self._known = materialize(cleaner.count_words(archive))
-        total = self._known.agg(F.sum("count")).first()[0] or 0
-        is_short = F.octet_length("word") <= self._COMMON_WORD_BYTES
-        self._common = self._known.where(is_short & (F.col("count") > total // self._ONE_WORD_IN))
+        with temporary_tables(spark) as set_aside:
+            counts = set_aside(cleaner.count_words(archive))
+            total = counts.agg(F.sum("count")).first()[0] or 0
+            is_short = F.octet_length("word") <= self._COMMON_WORD_BYTES
+            is_common = is_short & (F.col("count") > total // self._ONE_WORD_IN)
+            self._common = materialize(counts.where(is_common).select("word"))
+            self._known = BucketedTable(counts, "word")
         schema = "word string, count bigint, first_seen timestamp, first_author_id string"
         self.table = KeyedTable(spark, f"{folder}/words", schema, ["word"], prune=True)
 
@@ -103,7 +107,7 @@ class NewWords(StreamJob):
         )
 
     def store(self, batch: DataFrame, label: str) -> None:
-        super().store(batch.join(self._known, "word", "anti"), label)
+        super().store(self._known.unmatched(batch), label)
 
 
 class HeavyWords(StreamJob):
