@@ -66,6 +66,15 @@ def test_encoding_by_word_equals_encoding_whole_texts(values):
     assert [ids for part in parts for ids in part.to_pylist()] == list(map(ids_of, values))
 
 
+@pytest.mark.parametrize("memo_bytes", [0, 2_000, 1 << 20])
+def test_ids_do_not_depend_on_how_many_words_are_remembered(memo_bytes):
+    encoder = Encoder(tokenizer_path(), memo_bytes)
+    for number in range(12):
+        values = [prose(number % 5, 120), None, prose(number, 40)] if number % 4 else [""]
+        (part,) = encoder.encode(pa.array(values))
+        assert part.to_pylist() == list(map(ids_of, values))
+
+
 def test_a_tokenizer_of_another_kind_gets_whole_texts(monkeypatch):
     monkeypatch.setattr(ragged, "SLICE_BYTES", 16)
     path = tokenizer_path().replace("byte_bpe_50k", "word_bpe_49k")

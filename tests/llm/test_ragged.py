@@ -17,5 +17,19 @@ def test_a_large_batch_comes_back_from_its_slices():
     assert ragged.cut_bytes(data, offsets) == parts[1][9:].cast(pa.large_binary())
 
 
+def test_small_batches_hold_one_slice_and_leave_the_session_as_it_was(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"rows": [len(batch)], "bytes": [batch.nbytes]})
+
+    before = spark.conf.getAll
+    docs = spark.range(0, 900, 1, 1).selectExpr("repeat('word ', 2000) AS text")
+    with ragged.small_batches(spark):
+        batches = docs.mapInArrow(sizes, "rows long, bytes long").collect()
+    assert sum(batch.rows for batch in batches) == 900
+    assert max(batch.bytes for batch in batches) < 1.05 * ragged.SLICE_BYTES
+    assert spark.conf.getAll == before
+
+
 def test_ranges():
     assert ragged.ranges(np.array([5, 9, 2]), np.array([2, 0, 3])).tolist() == [5, 6, 2, 3, 4]

@@ -7,6 +7,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wordwash.llm.ragged import small_batches
 from wordwash.llm.rows import unwrap, wrap
 from wordwash.operators.execution import SetAside, join_side, materialize, temporary_tables
 from wordwash.operators.ordering import SUM, with_preceding
@@ -77,7 +78,7 @@ def mix(
         "path": path.cast("array<string>"),
         "identity": F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")),
     }
-    with temporary_tables(docs.sparkSession) as set_aside:
+    with small_batches(docs.sparkSession), temporary_tables(docs.sparkSession) as set_aside:
         units = set_aside(
             wrap(docs, **keys, tokens=tokens.cast("long"))
             .groupBy(*keys)

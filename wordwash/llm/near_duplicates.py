@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from wordwash.graphs.components import connected_components
 from wordwash.llm.minhash import CirculantMinHash, band_keys, shingle_sets
-from wordwash.llm.ragged import offsets_of, releasing, text_slices
+from wordwash.llm.ragged import offsets_of, releasing, small_batches, text_slices
 from wordwash.llm.rows import unwrap, wrap
 from wordwash.models.kernels import to_lists
 from wordwash.operators.execution import SetAside, join_side, materialize, temporary_tables
@@ -52,7 +52,7 @@ def near_duplicate_groups(
         raise ValueError("similarity must be above 0 and at most 1")
     least = Fraction(similarity).limit_denominator(10_000)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"))
-    with temporary_tables(docs.sparkSession) as set_aside:
+    with small_batches(docs.sparkSession), temporary_tables(docs.sparkSession) as set_aside:
         signed = set_aside(_sign(docs, width, _bands_needed(similarity, miss), seed))
         linkable = signed.where("doc_id IS NOT NULL AND n_shingles > 0")
         firsts = set_aside(linkable.groupBy("digest").agg(F.min("doc_id").alias("first_id")))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordwash.llm.bins import best_fit_decreasing, lay_out, lower_bound, repack_loose
-from wordwash.llm.ragged import cut_bytes, offsets_of, ranges, releasing
+from wordwash.llm.ragged import cut_bytes, offsets_of, ranges, releasing, small_batches
 from wordwash.llm.rows import unwrap, wrap
 from wordwash.llm.tokens import Encoder, tokenizer_path
 from wordwash.operators.execution import SetAside, join_side, materialize, temporary_tables
@@ -62,7 +62,8 @@ def pack(
     and the same load, whatever the skew. Ties go by ``doc_id, piece``. Each row is placed once,
     repeated or not; a null length counts as 0. Only lengths are shuffled while planning.
     """
-    items = materialize(wrap(pieces, item=F.monotonically_increasing_id()))
+    with small_batches(pieces.sparkSession):
+        items = materialize(wrap(pieces, item=F.monotonically_increasing_id()))
     length = F.coalesce("row.length", F.lit(0)).cast("long")
     lengths = items.select("item", "row.doc_id", "row.piece", length.alias("length"))
     with temporary_tables(pieces.sparkSession) as set_aside:

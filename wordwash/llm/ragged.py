@@ -4,11 +4,15 @@ import ctypes
 import gc
 import sys
 from collections.abc import Iterator
+from contextlib import AbstractContextManager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+from wordwash.session import session_settings
 
 # Texts are worked on in slices of about this size, which bounds the temporary arrays of a task.
 SLICE_BYTES = 2 << 20
@@ -34,17 +38,25 @@ def release_memory() -> None:
 
 
 def releasing(batches: Iterator) -> Iterator:
-    """A task's Arrow batches, with memory released around the large ones.
+    """A task's Arrow batches, with memory released at the end if they were more than a slice.
 
     Workers outlive their tasks, and an idle one would keep the most that it ever needed.
     """
+    handled = 0
     for batch in batches:
-        is_large = batch.nbytes > SLICE_BYTES
-        if is_large:
-            release_memory()
+        handled += batch.nbytes
         yield batch
-        if is_large:
-            release_memory()
+    if handled > SLICE_BYTES:
+        release_memory()
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Send rows to Python one slice at a time, for the length of a ``with`` block.
+
+    Spark's own batches hold up to 64 MB of text, and every task buffers them several times outside
+    the heap. The size of a batch changes no plan and no result.
+    """
+    return session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES)})
 
 
 def text_slices(texts: pa.Array) -> Iterator[pa.LargeStringArray]:

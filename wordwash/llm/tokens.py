@@ -10,10 +10,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
-from wordwash.llm.ragged import cut_bytes, release_memory, releasing, text_bytes, text_slices
+from wordwash.llm.ragged import cut_bytes, releasing, text_bytes, text_slices
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
+# The most that a task spends on remembering words and their ids.
+MEMO_BYTES = 16 << 20
+
 _CHUNKS_PER_CALL = 256
 _IDS = pa.large_list(pa.uint32())
 
@@ -46,38 +49,43 @@ def token_count(text: Column | str, tokenizer: str | None = None) -> Column:
 class Encoder:
     """Encodes batches of texts inside a task, with the ids that the tokenizer gives whole texts.
 
-    Byte-level BPE never merges across the end of a word, so each distinct word of a batch is
-    encoded once and its ids are copied to its other uses. Other tokenizers get whole texts.
+    Byte-level BPE never merges across the end of a word, so a word is encoded once and its ids are
+    copied to its other uses. Beyond ``memo_bytes`` the words that came last are forgotten, as they
+    are the likeliest to be rare. Other tokenizers get whole texts.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, memo_bytes: int = MEMO_BYTES):
         # A task has one core, whatever the machine has.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _stops_at_word_ends(self._tokenizer)
+        self._memo_bytes = memo_bytes
+        self._known, self._ids = pa.array([], pa.large_binary()), pa.array([], _IDS)
 
     def encode(self, texts: pa.Array) -> Iterator[pa.LargeListArray]:
         """The unsigned 32-bit ids of each text, in consecutive slices; null counts as empty."""
-        uses, slices = self._distinct_chunks(texts)
-        if len(slices) > 1:
-            release_memory()
-        known, done = self._encode_each(uses.dictionary.cast(pa.large_string())), 0
-        for first_chunks in slices:
-            ids = known.take(uses.indices[done : done + first_chunks[-1]])
-            done += first_chunks[-1]
+        for chunks, first_chunks in map(self._cut, text_slices(texts)):
+            uses = chunks.dictionary_encode()
+            ids = self._look_up(uses.dictionary).take(uses.indices)
             yield pa.LargeListArray.from_arrays(ids.offsets.take(first_chunks), ids.values)
 
-    def _distinct_chunks(self, texts: pa.Array) -> tuple[pa.DictionaryArray, list[np.ndarray]]:
-        """All chunks in order, and for each slice the chunks at which its texts start and end."""
-        chunks, slices = [], []
-        for part, first_chunks in map(self._cut, text_slices(texts)):
-            chunks.append(part.cast(pa.binary()))
-            slices.append(first_chunks)
-        # Arrow can't make a dictionary of nothing, so one unused chunk is added.
-        uses = pa.chunked_array([*chunks, [b""]], pa.binary()).dictionary_encode()
-        return uses.combine_chunks(), slices
+    def _look_up(self, chunks: pa.LargeBinaryArray) -> pa.LargeListArray:
+        """The ids of distinct chunks; those that aren't known yet are encoded and remembered."""
+        while len(self._known) and self._known.nbytes + self._ids.nbytes > self._memo_bytes:
+            half = len(self._known) // 2
+            self._known, self._ids = self._known[:half], self._ids[:half]
+        # Searching this way round hashes the smaller of the two arrays.
+        found = pc.index_in(self._known, value_set=chunks)
+        places = np.full(len(chunks), -1)
+        places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
+        is_new = places < 0
+        new = chunks.filter(is_new)
+        places[is_new] = len(self._known) + np.arange(len(new))
+        self._known = pa.concat_arrays([self._known, new])
+        self._ids = pa.concat_arrays([self._ids, self._encode_each(new.cast(pa.large_string()))])
+        return self._ids.take(places)
 
     def _cut(self, texts: pa.LargeStringArray) -> tuple[pa.LargeBinaryArray, np.ndarray]:
         data, offsets = text_bytes(texts)
