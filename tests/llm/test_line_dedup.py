@@ -1,8 +1,10 @@
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import pairwise
 from os.path import commonprefix
 
+import pytest
+
 from tests.llm.corpora import prose, texts, with_clashes
 from tests.support import assert_same, frame, rows
 from wordwash.llm import drop_repeated_lines, queries, repeated_runs, suffix_array
@@ -14,19 +16,21 @@ def filled_lines(text):
     return [(number, line.strip(" \t\r\f\v")) for number, line in lines if line.strip(" \t\r\f\v")]
 
 
-def brute_force_runs(docs, min_lines, min_chars):
+def brute_force_runs(docs, min_lines, min_chars, min_docs=3):
     """Each line's longest match with all earlier ones, by plain comparison."""
     earlier = defaultdict(list)
+    holders = Counter(line for _, text in docs for line in {s for _, s in filled_lines(text)})
     for doc_id, text in sorted(docs):
-        lines, before = filled_lines(text), 0
+        lines, reached = filled_lines(text), 0
         for at, (number, line) in enumerate(lines):
             rest = [content for _, content in lines[at:]]
             length = max((len(commonprefix([rest, other])) for other in earlier[line]), default=0)
-            chars = sum(map(len, rest[:length]))
-            if length >= max(before, min_lines) and chars >= min_chars:
-                yield doc_id, number, lines[at + length - 1][0], length, chars
+            if sum(map(len, rest[:length])) < min_chars:
+                length = next((n for n in range(length) if holders[rest[n]] < min_docs), length)
+            if length >= min_lines and at + length > reached:
+                reached = at + length
+                yield doc_id, number, lines[reached - 1][0], length, sum(map(len, rest[:length]))
             earlier[line].append(rest)
-            before = length
 
 
 def brute_force_texts(docs, min_lines=1, min_chars=50):
@@ -68,7 +72,8 @@ def test_suffixes_are_sorted_and_matched_across_blocks(spark, monkeypatch):
     assert all(source < place and shared(place, source) == size for place, size, source in matches)
 
 
-def test_runs_equal_brute_force_and_name_an_earlier_copy(spark, monkeypatch):
+@pytest.mark.parametrize("min_docs", [3, 47, 1_000])
+def test_runs_equal_brute_force_and_name_an_earlier_copy(spark, monkeypatch, min_docs):
     monkeypatch.setattr(execution, "MAX_BROADCAST_FILE_BYTES", 0)
     dice = random.Random(1)
     stock = ["}", "", "  menu\r", "menu", "a longer line of text", "another one"]
@@ -76,8 +81,9 @@ def test_runs_equal_brute_force_and_name_an_earlier_copy(spark, monkeypatch):
         (number, "\n".join(dice.choice([*stock * 2, prose(dice.random(), 2)]) for _ in range(14)))
         for number in range(-5, 45)
     ]
-    runs = repeated_runs(texts(spark, docs), min_lines=2, min_chars=12)
-    assert_same(runs.drop("source_doc_id", "source_line"), list(brute_force_runs(docs, 2, 12)))
+    runs = repeated_runs(texts(spark, docs), min_lines=2, min_chars=12, min_docs=min_docs)
+    expected = list(brute_force_runs(docs, 2, 12, min_docs))
+    assert_same(runs.drop("source_doc_id", "source_line"), expected)
 
     def run_at(doc_id, first, length):
         return [line for n, line in filled_lines(dict(docs)[doc_id]) if n >= first][:length]
@@ -86,6 +92,18 @@ def test_runs_equal_brute_force_and_name_an_earlier_copy(spark, monkeypatch):
         assert source < [doc_id, first] and run_at(*source, length) == run_at(doc_id, first, length)
 
 
+def test_short_lines_go_when_several_documents_share_them(spark):
+    # Pages and their boilerplate, made up for the test.
+    cases = [
+        (0, "a\nYes.\nSign in\nNo.\nb\nOh.", "a\nYes.\nSign in\nNo.\nb\nOh."),
+        (1, "c\nSign in\nd\n Sign in\r\ne", "c\nd\ne"),
+        (2, "f\nYes.\nSign in\nNo.\ng", "f\nYes.\nNo.\ng"),
+        *[(3, "h\nOh.\ni\nOh.\nj", "h\nOh.\ni\nOh.\nj")] * 3,
+    ]
+    result = drop_repeated_lines(texts(spark, (case[:2] for case in cases)))
+    assert_same(result.select("doc_id", "text"), [(i, text) for i, _, text in cases])
+
+
 def test_odd_rows(spark):
     enough, short = "e" * 50, "s" * 49
     cases = [

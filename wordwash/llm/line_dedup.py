@@ -12,30 +12,35 @@ _PADDING = " \t\r\f\v"
 _DOCUMENT = ["doc_id", "text_hash"]
 
 
-def repeated_runs(docs: DataFrame, min_lines: int = 1, min_chars: int = 50) -> DataFrame:
+def repeated_runs(
+    docs: DataFrame, min_lines: int = 1, min_chars: int = 50, min_docs: int = 3
+) -> DataFrame:
     """The maximal runs of lines of ``doc_id, text`` that also occur earlier in the corpus.
 
     Returns ``doc_id, first_line, last_line, n_lines, n_chars, source_doc_id, source_line``. Lines
     count from 0, and the source is where an earlier copy starts: in a document with a lesser id or
-    further up in the same one. A run needs ``min_lines`` lines and ``min_chars`` characters, so a
-    short line such as a closing brace counts only as part of a longer repeat. Runs may overlap.
+    further up in the same one. A run needs ``min_lines`` lines. If each of them is in ``min_docs``
+    documents or more, it is boilerplate and counts however short it is. Any other run needs
+    ``min_chars`` characters, since a short, rare line may be repeated by chance. Runs may overlap.
 
     Lines are compared without the white space around them. Blank lines neither count nor end a
     run. Null texts and rows without an id take no part. Repeated rows are one document, and
     different texts under one id are ordered by their hash. Other columns are ignored.
     """
     with temporary_tables(docs.sparkSession) as set_aside:
-        return materialize(_runs(docs, min_lines, min_chars, set_aside).drop("text_hash"))
+        return materialize(_runs(docs, min_lines, min_chars, min_docs, set_aside).drop("text_hash"))
 
 
-def drop_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 50) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, min_lines: int = 1, min_chars: int = 50, min_docs: int = 3
+) -> DataFrame:
     """Delete the :func:`repeated_runs` from ``text``, and add or replace ``lines_removed``.
 
     Blank lines inside a run go with it. The first occurrence of every line stays. All rows and
     columns stay too: a text that was repeated throughout becomes empty, and null stays null.
     """
     with temporary_tables(docs.sparkSession) as set_aside:
-        runs = _runs(docs, min_lines, min_chars, set_aside)
+        runs = _runs(docs, min_lines, min_chars, min_docs, set_aside)
         # Overlapping runs are trimmed, so that no line is listed twice.
         previous_last = F.lag("last_line").over(Window.partitionBy(_DOCUMENT).orderBy("first_line"))
         lines = F.sequence(F.greatest("first_line", previous_last + 1), "last_line")
@@ -61,20 +66,30 @@ def _without_lines(text: Column, numbers: Column) -> Column:
     return F.array_join(let(F.split(text, "\n"), others), "\n")
 
 
-def _runs(docs: DataFrame, min_lines: int, min_chars: int, set_aside: SetAside) -> DataFrame:
-    lines = set_aside(_stretches(docs, set_aside))
+def _runs(
+    docs: DataFrame, min_lines: int, min_chars: int, min_docs: int, set_aside: SetAside
+) -> DataFrame:
+    lines = set_aside(_stretches(docs, min_docs, set_aside))
     matches = longest_earlier_matches(*suffix_array(lines, set_aside), set_aside)
-    # A match that is the tail of the one before it isn't maximal.
-    length_before = F.lag("length").over(Window.partitionBy("end").orderBy("place"))
     lasts = lines.selectExpr("place AS last_place", "line AS last_line", "chars_through AS through")
     sources = lines.selectExpr("place AS source", "doc_id AS source_doc_id", "line AS source_line")
+
+    def measured(runs: DataFrame) -> DataFrame:
+        ended = runs.drop(*lasts.columns).join(lasts, F.expr("last_place = place + length - 1"))
+        return ended.withColumn("n_chars", F.expr("through - chars_through + chars"))
+
+    # A short match counts as far as its lines are common.
+    is_short, common_length = F.col("n_chars") < min_chars, F.least("length", "common_lines")
+    # A run that reaches no further than one before it isn't maximal.
+    before = Window.partitionBy("end").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        lines.join(matches, "place", "left")
-        .withColumn("length_before", F.coalesce(length_before, F.lit(0)))
-        .where(F.col("length") >= F.greatest("length_before", F.lit(min_lines)))
-        .join(lasts, F.expr("last_place = place + length - 1"))
-        .withColumn("n_chars", F.expr("through - chars_through + chars"))
-        .where(F.col("n_chars") >= min_chars)
+        lines.join(matches, "place")
+        .transform(measured)
+        .withColumn("length", F.when(is_short, common_length).otherwise(F.col("length")))
+        .where(F.col("length") >= max(min_lines, 1))
+        .withColumn("reached", F.max(F.expr("place + length")).over(before))
+        .where("reached IS NULL OR reached < place + length")
+        .transform(measured)
         .join(sources, "source")
         .selectExpr(
             *_DOCUMENT,
@@ -84,20 +99,24 @@ def _runs(docs: DataFrame, min_lines: int, min_chars: int, set_aside: SetAside)
     )
 
 
-def _stretches(docs: DataFrame, set_aside: SetAside) -> DataFrame:
+def _stretches(docs: DataFrame, min_docs: int, set_aside: SetAside) -> DataFrame:
     """The sequences for the suffix array: stretches of lines that each occur more than once.
 
-    No repeat can hold a line that is unique, so most lines never enter the array.
+    No repeat can hold a line that is unique, so most lines never enter the array. ``common_lines``
+    tells how many lines in a row, from this one on, are each in ``min_docs`` documents or more.
     """
     lines = set_aside(_lines(docs))
     digest = ["hash", "second_hash"]
     line_ids = (
         lines.groupBy(digest)
-        .count()
+        .agg(
+            F.count("*").alias("count"),
+            (F.count_distinct(*_DOCUMENT) < min_docs).alias("is_rare"),
+        )
         .where("count > 1")
         .repartitionByRange(*digest)
         .sortWithinPartitions(digest)
-        .select(*digest, F.monotonically_increasing_id().alias("symbol"))
+        .select(*digest, "is_rare", F.monotonically_increasing_id().alias("symbol"))
     )
     repeated = set_aside(lines.join(join_side(line_ids, set_aside), digest).drop(*digest))
     placed = (
@@ -107,10 +126,13 @@ def _stretches(docs: DataFrame, set_aside: SetAside) -> DataFrame:
         .withColumn("place", F.monotonically_increasing_id())
     )
     stretch = Window.partitionBy(*_DOCUMENT, F.col("place") - F.col("position"))
+    end = F.max("place").over(stretch) + 1
+    next_rare = F.min(F.expr("IF(is_rare, place, NULL)")).over(stretch.orderBy(F.desc("place")))
     return placed.withColumns(
         {
             "start": F.min("place").over(stretch),
-            "end": F.max("place").over(stretch) + 1,
+            "end": end,
+            "common_lines": F.coalesce(next_rare, end) - F.col("place"),
             "chars_through": F.sum("chars").over(Window.partitionBy(_DOCUMENT).orderBy("place")),
         }
     )
