@@ -14,6 +14,7 @@ from tests.support import Tables, assert_same, frame, minute, physical_plan, rec
 from wordwash import Cleaner
 from wordwash.plans import learning, sql, streams
 from wordwash.plans.live import open_job
+from wordwash.sources.stored import Table
 from wordwash.sources.tables import read_table, table_path
 from wordwash.sources.topics import RECORD_SCHEMA, FolderTopic
 from wordwash.streaming import activity, posts, replay, trends, words
@@ -91,6 +92,26 @@ def test_a_crash_in_mid_merge_and_a_lost_checkpoint_double_nothing(spark, tmp_pa
     assert rows(job.read()) == [(minute(0), 1, "tea", 2)]
 
 
+def test_appended_posts_are_plain_parquet_tied_to_their_checkpoint(spark, tmp_path):
+    job = posts.FirstDeliveries(spark, tmp_path, Cleaner())
+    assert rows(job.read()) == []
+    deliver(job, record(0, "ann", "tea"))
+    assert rows(spark.read.parquet(f"{tmp_path}/posts")) == [(minute(0).date(), "ann", "tea")]
+
+    topic = FolderTopic(spark, f"{tmp_path}/raw")
+    with pytest.raises(ValueError, match="belong together"):
+        replay.drain(job, topic, f"{tmp_path}/new-checkpoint")
+    unfilled = posts.FirstDeliveries(spark, tmp_path / "other", Cleaner())
+    with pytest.raises(ValueError, match="belong together"):
+        replay.drain(unfilled, topic, f"{tmp_path}/checkpoint")
+
+
+def test_appending_never_hides_a_stored_table(spark, tmp_path):
+    Table(spark, tmp_path / "posts", "text string").write(frame(spark, [("tea",)], "text string"))
+    with pytest.raises(ValueError, match="stored table"):
+        posts.FirstDeliveries(spark, tmp_path, Cleaner())
+
+
 def test_a_late_record_joins_two_sessions(spark, tmp_path):
     job = activity.AuthorSessions(spark, tmp_path, Cleaner())
     assert deliver(job, record(0, "ann", "one"), record(1, "ann", "two words", 60)).count() == 2

@@ -4,8 +4,10 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from wordwash.operators.execution import temporary_tables
+from wordwash.sources import connectors, files
 from wordwash.sources.stored import Table
 from wordwash.streaming.history import SeenRecords
 from wordwash.streaming.writer import Writer
@@ -54,6 +56,47 @@ class StreamJob(ABC):
             batch.write.format("noop").mode("append").save()
 
 
+class AppendJob(StreamJob):
+    """A job without a ``table``: Spark's file sink appends each row once to the folder ``path``.
+
+    The sink skips the batch numbers in its log, and readers see only the files listed there. So
+    the folder is tied to one checkpoint, and a start that would skip or hide rows is refused.
+    """
+
+    output_mode = "append"
+
+    def __init__(self, spark: SparkSession, folder: str, name: str, schema: str):
+        super().__init__(spark, folder)
+        self.path = f"{self.folder}/{name}"
+        self.schema = StructType.fromDDL(schema)
+        if files.find(spark, f"{self.path}/*/_SUCCESS"):
+            raise ValueError(
+                f"{self.path} holds a stored table, which this job can't add to; read it with "
+                "wordwash.sources.stored.Table, and give the job a new folder"
+            )
+
+    def start(
+        self, records: DataFrame, checkpoint: str | None = None, **trigger: object
+    ) -> StreamingQuery:
+        checkpoint = checkpoint or f"{self.folder}/checkpoint"
+        # A batch is noted in the offsets first, then in the sink's log, and last in the commits.
+        begun = self._has_batch(f"{checkpoint}/offsets")
+        written = self._has_batch(f"{self.path}/_spark_metadata")
+        committed = self._has_batch(f"{checkpoint}/commits")
+        if (written and not begun) or (committed and not written):
+            raise ValueError(f"{self.path} and the checkpoint {checkpoint} don't belong together")
+        rows = self.transform(records).select(self.schema.names)
+        writer = Writer(type(self).__name__, checkpoint, trigger)
+        return writer.to_connector(rows, connectors.parquet(self.path))
+
+    def read(self) -> DataFrame:
+        paths = [self.path] if self._has_batch(f"{self.path}/_spark_metadata") else []
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def _has_batch(self, log: str) -> bool:
+        return bool(files.find(self.spark, f"{log}/[0-9]*"))
+
+
 class RecordJob(StreamJob):
     """A job that merges each record into its tables once, however often it is delivered.
 

@@ -18,7 +18,7 @@ from wordwash.operators.records import RECORD_KEY, decode, validate
 from wordwash.operators.search import SearchMatcher, search_terms
 from wordwash.sources import files
 from wordwash.sources.stored import KeyedTable, Table
-from wordwash.streaming.job import RecordJob, StreamJob
+from wordwash.streaming.job import AppendJob, RecordJob, StreamJob
 
 _RECORD = "topic_partition bigint, record_offset bigint"
 
@@ -80,63 +80,54 @@ class Validation(StreamJob):
         return both.select(*RECORD_KEY, "status", "text", "value_bytes")
 
 
-class LemmaPosts(StreamJob):
+class LemmaPosts(AppendJob):
     """Appends the content lemmas of each post."""
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, folder: str, cleaner: Cleaner, lexicon: DataFrame):
-        super().__init__(spark, folder)
-        self._lemmas = ContentLemmas(cleaner, lexicon)
         schema = f"{_RECORD}, author_id string, lemm_text string"
-        self.table = Table(spark, f"{folder}/lemmas", schema, prune=True)
+        super().__init__(spark, folder, "lemmas", schema)
+        self._lemmas = ContentLemmas(cleaner, lexicon)
 
     def transform(self, records: DataFrame) -> DataFrame:
         return self._lemmas.apply(decode(records.select(*RECORD_KEY, "value")))
 
 
-class LemmasInContext(StreamJob):
+class LemmasInContext(AppendJob):
     """Appends each record's text with its tags, content words and lemmas.
 
     The tagger is trained at the first start and saved in the job's folder, so restarts keep it.
     """
 
-    output_mode = "append"
-
     def __init__(
         self, spark: SparkSession, folder: str, sentences: DataFrame, inflections: DataFrame
     ):
-        super().__init__(spark, folder)
+        texts = "text string, tags array<string>, content_text string, lemm_text string"
+        super().__init__(spark, folder, "lemmas", f"{_RECORD}, {texts}")
         if trained := files.find(spark, f"{folder}/tagger-*/_SUCCESS"):
             self._tagger = Tagger.load(spark, min(trained).removesuffix("/_SUCCESS"))
         else:
             self._tagger = Tagger.train(sentences, f"{folder}/tagger-{uuid.uuid4().hex}")
         self._inflections = inflections
-        texts = "text string, tags array<string>, content_text string, lemm_text string"
-        self.table = Table(spark, f"{folder}/lemmas", f"{_RECORD}, {texts}", prune=True)
 
     def transform(self, records: DataFrame) -> DataFrame:
         posts = decode(records.select(*RECORD_KEY, "value")).drop("author_id")
         return lemmatize_in_context(posts, self._tagger, self._inflections)
 
 
-class FirstDeliveries(StreamJob):
+class FirstDeliveries(AppendJob):
     """Appends a cleaned post when its payload is first seen on a UTC day, and drops resends.
 
     Payloads are remembered for ever, unless a ``lateness`` such as "3 days" lets old days go;
     records that come later than that are then dropped.
     """
 
-    output_mode = "append"
-
     def __init__(
         self, spark: SparkSession, folder: str, cleaner: Cleaner, lateness: str | None = None
     ):
-        super().__init__(spark, folder)
+        schema = "day date, author_id string, text string"
+        super().__init__(spark, folder, "posts", schema)
         self._cleaner = cleaner
         self._lateness = lateness
-        schema = "day date, author_id string, text string"
-        self.table = Table(spark, f"{folder}/posts", schema, prune=True)
 
     def transform(self, records: DataFrame) -> DataFrame:
         """The state holds only days and digests, and only new payloads are decoded and cleaned."""
@@ -197,17 +188,14 @@ class SearchAlerts(RecordJob):
         self.table.write(batch, label)
 
 
-class SentimentScoring(StreamJob):
+class SentimentScoring(AppendJob):
     """Appends each cleaned post with its sentiment, by a saved model that stays fixed."""
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, folder: str, cleaner: Cleaner, model_path: str):
-        super().__init__(spark, folder)
+        schema = f"{_RECORD}, text string, predicted string"
+        super().__init__(spark, folder, "scored", schema)
         self._cleaner = cleaner
         self._model = SentimentModel.load(spark, model_path)
-        schema = f"{_RECORD}, text string, predicted string"
-        self.table = Table(spark, f"{folder}/scored", schema, prune=True)
 
     def transform(self, records: DataFrame) -> DataFrame:
         posts = self._cleaner.with_words(decode(records)).where(F.array_size("words") > 0)
