author_profiles: shuffle cleaned posts instead of single words

Symptom: 34 MB of posts caused 111 MB of shuffle, written and read.
Evidence: Authors seldom repeat a word within a task, so 500,000 posts still sent 3.2 million author-word rows (83 MB), and regrouping those by author sent 17 MB more.
Fix: Gather each author's cleaned posts once and count there, in more tasks as posts grow; authors with over a quarter of a task's posts are still counted before the shuffle, so none swamps a task.
Effect: at 1 GB of input CPU 460 -> 486 s, shuffle 1.28 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.67 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 436 -> 109 MB; at 6 GB of input CPU 1839 -> 1354 s, shuffle 10.19 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 2.06 -> 3.96 GB, longest task 41 -> 23 s, peak JVM execution memory of a task 872 -> 235 MB; with hot keys, at 1 GB of input CPU 395 -> 466 s, shuffle 1.10 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.66 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 436 -> 109 MB.

@@ -1,39 +1,49 @@
 """What authors write about.
 
-Words are counted by author and word first, which spreads a prolific author over all tasks.
+A prolific author's words are counted by author and word first, which spreads them over all tasks.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordwash.functions.text import join_words
 from wordwash.functions.times import utc_day
 from wordwash.operators.cleaning import Cleaner
-from wordwash.operators.execution import SetAside, join_summary, materialize
+from wordwash.operators.execution import SetAside, join_side, join_summary, materialize
 from wordwash.operators.ordering import top_per_group
 
+_POSTS_PER_TASK = 200_000
+
+# An author is prolific above this part of one task's posts, so there are under four for each task.
+_PROLIFIC_SHARE = 0.25
+
 
 def author_profiles(posts: DataFrame, cleaner: Cleaner) -> DataFrame:
-    """Each author's activity and vocabulary, and how many of their raw posts survive cleaning."""
+    """Each author's activity and vocabulary, and how many of their raw posts survive cleaning.
+
+    Most authors seldom repeat a word within a task, so counting ahead of the shuffle would send a
+    row for nearly every word. Their cleaned posts are gathered first and counted afterwards. Those
+    of prolific authors would swamp a task, and are counted where they lie.
+    """
     signed = posts.where(F.col("author_id").isNotNull())
-    activity = signed.groupBy("author_id").agg(
-        F.count("*").alias("posts"),
-        F.count_distinct(utc_day(F.col("posted_at"))).alias("active_days"),
-        F.min("posted_at").alias("first_at"),
-        F.max("posted_at").alias("last_at"),
-    )
-    vocabulary = (
-        cleaner.with_words(signed)
-        .select("author_id", F.posexplode("words").alias("position", "word"))
-        .groupBy("author_id", "word")
-        .agg(F.count("*").alias("uses"), F.count_if(F.col("position") == 0).alias("posts_opened"))
-        .groupBy("author_id")
-        .agg(
-            F.sum("posts_opened").alias("kept_posts"),
-            F.sum("uses").alias("words"),
-            F.count("*").alias("distinct_words"),
-            F.min(F.struct(-F.col("uses"), "word"))["word"].alias("top_word"),
+    activity = materialize(
+        signed.groupBy("author_id").agg(
+            F.count("*").alias("posts"),
+            F.count_distinct(utc_day(F.col("posted_at"))).alias("active_days"),
+            F.min("posted_at").alias("first_at"),
+            F.max("posted_at").alias("last_at"),
         )
     )
+    total = activity.agg(F.sum("posts")).first()[0] or 0
+    tasks = _counting_tasks(posts.sparkSession, total)
+    is_prolific = F.col("posts") > _PROLIFIC_SHARE * total / tasks
+    prolific = join_side(activity.where(is_prolific).select("author_id"))
+
+    of_prolific = cleaner.with_words(signed.join(prolific, "author_id", "semi"))
+    of_others = cleaner.with_words(signed.join(prolific, "author_id", "anti"))
+    # One row per author is stored, so the counting tasks need no room for the join or its shuffle.
+    gathered = materialize(_vocabulary(_gather_by_author(of_others, tasks)))
+    vocabulary = gathered.union(_vocabulary(of_prolific))
     counts = ["kept_posts", "words", "distinct_words"]
     return (
         activity.join(vocabulary, "author_id", "left")
@@ -58,3 +68,33 @@ def author_keywords(uses: DataFrame, limit: int = 5) -> DataFrame:
     order = [F.round("score", 6).desc(), "word"]
     best = top_per_group(author_word_scores(uses), ["author_id"], order, limit)
     return best.select("author_id", "rank", "word", "count", "score")
+
+
+def _counting_tasks(spark: SparkSession, posts: int) -> int:
+    """At least twice the session's partitions, as such a task holds partial and final counts."""
+    return max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), posts // _POSTS_PER_TASK)
+
+
+def _gather_by_author(posts: DataFrame, tasks: int) -> DataFrame:
+    """Bring each author's ``words`` together. They travel as text, in half the bytes of a list."""
+    return (
+        posts.where(F.array_size("words") > 0)
+        .select("author_id", join_words(F.col("words")).alias("cleaned"))
+        .repartition(tasks, "author_id")
+        .select("author_id", F.split("cleaned", " ").alias("words"))
+    )
+
+
+def _vocabulary(posts: DataFrame) -> DataFrame:
+    return (
+        posts.select("author_id", F.posexplode("words").alias("position", "word"))
+        .groupBy("author_id", "word")
+        .agg(F.count("*").alias("uses"), F.count_if(F.col("position") == 0).alias("posts_opened"))
+        .groupBy("author_id")
+        .agg(
+            F.sum("posts_opened").alias("kept_posts"),
+            F.sum("uses").alias("words"),
+            F.count("*").alias("distinct_words"),
+            F.min(F.struct(-F.col("uses"), "word"))["word"].alias("top_word"),
+        )
+    )
