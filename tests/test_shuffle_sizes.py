@@ -10,7 +10,7 @@ import pytest
 
 from tests.support import Tables, assert_same, frame, minute
 from wordwash import Cleaner
-from wordwash.operators import authors, execution
+from wordwash.operators import authors, counts, execution
 from wordwash.plans.catalog import JOBS, STATEMENTS
 from wordwash.sources.tables import SCHEMAS
 
@@ -93,3 +93,47 @@ def test_profiles_of_odd_posts(spark, tmp_path, monkeypatch, share, broadcast_by
     tables = Tables.write(tmp_path, posts=posts, stop_words=[("the", "english")])
     expected = tables.sql(STATEMENTS["author_profiles"])
     assert_same(JOBS["author_profiles"](spark, tables.path), expected)
+
+
+def test_authors_of_rare_words_are_not_shuffled(spark, shuffled_rows):
+    # Each of 1,000 words is in 20 of the 4,000 posts, which is under one percent.
+    posts = [(f"author{n}", WORDS[n % 200 : 1000 : 200]) for n in range(4000)]
+    worded = frame(spark, posts, "author_id string, words array<string>").coalesce(2)
+    found = counts.stopword_candidates(worded, frame(spark, [], SCHEMAS["stop_words"]))
+    assert 0 < shuffled_rows(found) < 8000
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20], ids=["merged", "broadcast"])
+@pytest.mark.parametrize(
+    ("posts", "expected"),
+    [
+        (
+            ODD_POSTS,
+            [
+                ("tea", 8, 3, 0.8, "cafe"),
+                ("jam", 4, 1, 0.4, ""),
+                ("pie", 4, 1, 0.4, ""),
+                ("what", 2, 1, 0.2, ""),
+                ("hell", 2, 1, 0.2, ""),
+            ],
+        ),
+        (ODD_POSTS + varied_posts(500), [("tea", 508, 103, 508 / 510, "cafe")]),
+        (ODD_POSTS[-1:], [("tea", 1, 0, 1.0, "cafe"), ("pie", 1, 0, 1.0, "")]),
+        (ODD_POSTS[-3:-1], []),
+    ],
+    ids=["all_common", "mostly_rare", "no_author", "no_word"],
+)
+def test_stopword_candidates_of_odd_posts(
+    spark, tmp_path, monkeypatch, posts, expected, broadcast_bytes
+):
+    monkeypatch.setattr(execution, "MAX_BROADCAST_FILE_BYTES", broadcast_bytes)
+    tables = Tables.write(tmp_path, posts=posts, stop_words=[("the", "english"), ("tea", "cafe")])
+    assert_same(JOBS["stopword_candidates"](spark, tables.path), expected)
+
+
+@pytest.mark.parametrize(("percent", "kept"), [(0, 2), (25, 2), (26, 1), (100, 1), (101, 0)])
+def test_stopword_candidates_follow_the_share_of_posts(spark, percent, kept):
+    posts = [("ann", ["tea", "jam", "jam"]), *[("bob", ["tea"])] * 3, ("cy", []), ("di", None)]
+    worded = frame(spark, posts, "author_id string, words array<string>")
+    found = counts.stopword_candidates(worded, frame(spark, [], SCHEMAS["stop_words"]), percent)
+    assert_same(found, [("tea", 4, 2, 1.0, ""), ("jam", 1, 1, 0.25, "")][:kept])

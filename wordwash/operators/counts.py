stopword_candidates: count authors only for common words

Symptom: 34 MB of posts caused 92 MB of shuffle, written and read, for a result of 87 words.
Evidence: Distinct authors were counted for the whole vocabulary, which sent 3.3 million word-author rows (84 MB) before the threshold on posts dropped nearly every word.
Fix: Set the cleaned words aside once, count posts per word, and count authors only for words in enough posts; that broadcast list is bounded by the length of an average post, not by the number of posts.
Effect: at 1 GB of input CPU 360 -> 353 s, shuffle 0.98 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.71 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 369 -> 134 MB; at 6 GB of input CPU 1478 -> 1124 s, shuffle 5.94 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 1.76 -> 4.74 GB, longest task 44 -> 29 s, peak JVM execution memory of a task 839 -> 436 MB; with hot keys, at 1 GB of input CPU 367 -> 376 s, shuffle 0.84 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.70 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 336 -> 134 MB.

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from wordwash.functions.text import split_at_ascii_space
 from wordwash.functions.times import utc_day
-from wordwash.operators.execution import column, materialize
+from wordwash.operators.execution import (
+    SetAside,
+    column,
+    join_summary,
+    materialize,
+    temporary_tables,
+)
 from wordwash.operators.ordering import SUM, top_per_group, with_preceding, with_range_blocks
 
 # Stands for "any word". No real word is empty, so adding it to each post's words lets one
@@ -84,18 +90,23 @@ def vocabulary_coverage(counts: DataFrame) -> DataFrame:
 def stopword_candidates(
     posts: DataFrame, stop_words: DataFrame, post_percent: int = 1, author_percent: int = 5
 ) -> DataFrame:
-    """Words in at least so many percent of posts and authors, with the lists that have them."""
-    held = posts.select("author_id", F.explode(_distinct_and_any(F.col("words"))).alias("word"))
-    reach = materialize(
-        held.groupBy("word").agg(
-            F.count("*").alias("posts"), F.count_distinct("author_id").alias("authors")
+    """Words in at least so many percent of posts and authors, with the lists that have them.
+
+    Counting a word's authors shuffles a row for each of them, so it is done only for the words that
+    are in enough posts. The posts' words are set aside for these two passes, to be cleaned once.
+    """
+    worded = posts.select("author_id", _distinct_and_any(F.col("words")).alias("words"))
+    with temporary_tables(posts.sparkSession) as set_aside:
+        held = _common_words_held(worded, post_percent, set_aside)
+        reach = materialize(
+            held.groupBy("word").agg(
+                F.count("*").alias("posts"), F.count_distinct("author_id").alias("authors")
+            )
         )
-    )
     overall = reach.where(F.col("word") == ANY_WORD).select(F.struct("posts", "authors")).scalar()
     lists = stop_words.groupBy("word").agg(F.sort_array(F.collect_set("list_name")).alias("lists"))
     return (
         reach.where(F.col("word") != ANY_WORD)
-        .where(100 * F.col("posts") >= post_percent * overall["posts"])
         .where(100 * F.col("authors") >= author_percent * overall["authors"])
         .join(lists, "word", "left")
         .select(
@@ -108,5 +119,21 @@ def stopword_candidates(
     )
 
 
+def _common_words_held(posts: DataFrame, percent: int, set_aside: SetAside) -> DataFrame:
+    """``author_id, word`` for those words of each post that are in so many percent of all posts.
+
+    However many posts there are, at most ``100 / percent`` times as many words as an average post
+    has can be that common.
+    """
+    pairs = ["author_id", F.explode("words").alias("word")]
+    if percent <= 0:
+        return posts.select(pairs)
+    used = set_aside(posts.dropna(subset="words"))
+    counts = set_aside(count_words(used))
+    total = counts.where(F.col("word") == ANY_WORD).select("count").scalar()
+    common = counts.where(100 * F.col("count") >= percent * total).select("word")
+    return join_summary(used.select(pairs), common, "word", "semi", set_aside)
+
+
 def _distinct_and_any(words: Column) -> Column:
     return F.when(F.array_size(words) > 0, F.array_union(words, F.array(F.lit(ANY_WORD))))
